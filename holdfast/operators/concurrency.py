@@ -1,0 +1,22 @@
+"""Submitting independent Spark jobs side by side, so that one's slow tail leaves no cores idle."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+CONCURRENT_JOBS = 8
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+
+def run_for_each(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> dict[Item, Result]:
+    """Call ``job`` for every item in threads that keep the caller's job group and tags."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+        return {item: future.result() for item, future in running.items()}

@@ -1,0 +1,207 @@
+"""Window functions over groups that may be too large for one task.
+
+A plain window sends a whole group to one task, and a pooled account can hold a third of a feed.
+``SlicedWindow`` cuts such groups into slices of consecutive rows. Each slice runs as an ordinary
+window partition and then learns what lies in the other slices from one summary row per slice.
+Groups of ordinary size stay whole, and all rows are shuffled once.
+
+The cuts come from a sample, as in a range partitioning. They only spread the work: every row is
+processed, and the result is the same wherever they fall.
+"""
+
+import math
+import uuid
+from collections import Counter
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from typing import Literal, Self
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from holdfast.functions.columns import ColumnOrName, as_column
+
+ROWS_PER_SLICE_SETTING = "spark.holdfast.rowsPerSlice"
+MAX_SLICES = 20_000
+
+_MIN_ROWS_PER_SLICE = 1_000
+_MAX_ROWS_PER_SLICE = 2_000_000
+_SLICES_PER_CORE = 4
+_SAMPLES_PER_SLICE = 20
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
+Frame = Literal["before", "after", "group"]
+
+
+@dataclass(frozen=True)
+class Scan:
+    """An aggregate of ``value`` over the rows before a row, after it, or in its whole group.
+
+    ``combine`` merges the aggregate within the row's slice with that of the other slices.
+    ``pick`` is set when the aggregate selects a value by its place in the order.
+    """
+
+    value: Column
+    frame: Frame
+    aggregate: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column]
+    pick: Callable[[Column, Column], Column] | None = None
+
+
+def last_before(value: ColumnOrName) -> Scan:
+    """The nearest non-null value among the earlier rows."""
+    return Scan(as_column(value), "before", _nearest, F.coalesce, pick=F.max_by)
+
+
+def first_after(value: ColumnOrName) -> Scan:
+    """The nearest non-null value among the later rows."""
+    return Scan(as_column(value), "after", _nearest, F.coalesce, pick=F.min_by)
+
+
+def max_of(value: ColumnOrName, frame: Frame) -> Scan:
+    """The largest value in the frame; null if there is none."""
+    return Scan(as_column(value), frame, F.max, F.greatest)
+
+
+def sum_of(value: ColumnOrName, frame: Frame) -> Scan:
+    """The sum of the values in the frame; 0 if there are none."""
+    return Scan(as_column(value), frame, F.sum, _add)
+
+
+def _nearest(value: Column) -> Column:
+    return F.last(value, ignorenulls=True)
+
+
+def _add(left: Column, right: Column) -> Column:
+    return F.zeroifnull(left) + F.zeroifnull(right)
+
+
+@dataclass(frozen=True)
+class SlicedWindow:
+    """Groups and an ascending order within them, nulls first, with cuts in the large groups.
+
+    Rows that tie in the order come in any sequence, so give an order that tells rows apart.
+    """
+
+    group: tuple[str, ...]
+    order: tuple[str, ...]
+    cuts: tuple[str, ...] = ()
+    cut_groups: frozenset[int] = frozenset()
+    slice_column: str = field(default_factory=lambda: f"_slice_{uuid.uuid4().hex[:8]}")
+
+    @classmethod
+    def fit(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Self:
+        """Choose the cuts. This scans the group and order columns of ``rows`` twice.
+
+        Give it rows that are cheap to scan and spread like those to be windowed.
+        """
+        uncut = cls(tuple(group), tuple(order))
+        keys = rows.select(*group, *order)
+        count = keys.count()
+        slices = min(math.ceil(count / _rows_per_slice(rows.sparkSession, count)), MAX_SLICES)
+        if slices < 2:
+            return uncut
+        wanted = slices * _SAMPLES_PER_SLICE
+        sample = (
+            keys.sample(min(1.0, wanted / count), seed=0)
+            .orderBy(*group, *order)
+            .select(uncut._group_hash(), F.to_json(uncut._key(), _EXACT_JSON))
+            .take(2 * wanted)
+        )
+        cuts = sample[:: max(1, len(sample) // slices)]
+        cuts_in = Counter(group_hash for group_hash, _ in cuts)
+        large = frozenset(group_hash for group_hash, found in cuts_in.items() if found > 1)
+        kept = tuple(key for group_hash, key in cuts if group_hash in large)
+        return cls(uncut.group, uncut.order, kept, large)
+
+    def with_columns(self, rows: DataFrame, **scans: Scan) -> DataFrame:
+        """Add one column per scan.
+
+        A helper column stays on the result, so that a further call needs no further shuffle.
+        """
+        if self.slice_column not in rows.columns:
+            rows = rows.withColumn(self.slice_column, self._slice_number(rows))
+        elsewhere = {name: f"_{name}_elsewhere" for name in scans}
+        if self.cuts:
+            rows = self._join_other_slices(rows, scans, elsewhere)
+        else:
+            rows = rows.withColumns({carried: F.lit(None) for carried in elsewhere.values()})
+        columns = {}
+        for name, scan in scans.items():
+            in_slice = _window([*self.group, self.slice_column], self.order, scan.frame)
+            here = scan.aggregate(scan.value).over(in_slice)
+            columns[name] = scan.combine(here, F.col(elsewhere[name]))
+        return rows.withColumns(columns).drop(*elsewhere.values())
+
+    def _join_other_slices(
+        self, rows: DataFrame, scans: dict[str, Scan], elsewhere: dict[str, str]
+    ) -> DataFrame:
+        """Attach each scan's aggregate over the other slices in its frame.
+
+        The broadcast has a row per slice of a cut group: fewer than four times ``MAX_SLICES``.
+        """
+        keys = [*self.group, self.slice_column]
+        summaries = (
+            rows.where(self._in_cut_group())
+            .groupBy(*keys)
+            .agg(*(self._summary(scan).alias(name) for name, scan in scans.items()))
+        )
+        carried = summaries.select(
+            *(F.col(key).alias(f"_of_{key}") for key in keys),
+            *(
+                scan.aggregate(F.col(name))
+                .over(_window(self.group, [self.slice_column], scan.frame))
+                .alias(elsewhere[name])
+                for name, scan in scans.items()
+            ),
+        )
+        same_slice = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in keys]
+        joined = rows.join(F.broadcast(carried), same_slice, "left")
+        return joined.drop(*(f"_of_{key}" for key in keys))
+
+    def _summary(self, scan: Scan) -> Column:
+        if scan.pick is None:
+            return scan.aggregate(scan.value)
+        return scan.pick(scan.value, F.when(scan.value.isNotNull(), F.struct(*self.order)))
+
+    def _slice_number(self, rows: DataFrame) -> Column:
+        """How many cuts lie at or before a row of a cut group, by binary search; else 0."""
+        if not self.cuts:
+            return F.lit(0)
+        key = self._key()
+        key_type = rows.select(key).schema[0].dataType.simpleString()
+        cuts = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), f"array<{key_type}>", _EXACT_JSON)
+        strides = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
+
+        def advance(passed: Column, stride: Column) -> Column:
+            further = passed + stride
+            return F.when(F.try_element_at(cuts, further) <= key, further).otherwise(passed)
+
+        found = F.aggregate(F.lit(strides), F.lit(0), advance)
+        return F.when(self._in_cut_group(), found).otherwise(0)
+
+    def _key(self) -> Column:
+        return F.struct(*self.group, *self.order)
+
+    def _group_hash(self) -> Column:
+        return F.xxhash64(F.lit(0), *self.group)
+
+    def _in_cut_group(self) -> Column:
+        return self._group_hash().isin(sorted(self.cut_groups))
+
+
+def _rows_per_slice(spark: SparkSession, count: int) -> int:
+    configured = spark.conf.get(ROWS_PER_SLICE_SETTING, None)
+    if configured:
+        return int(configured)
+    fair_share = count // (_SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
+    return min(max(fair_share, _MIN_ROWS_PER_SLICE), _MAX_ROWS_PER_SLICE)
+
+
+def _window(partition: Sequence[str], order: Sequence[str], frame: Frame) -> WindowSpec:
+    """Later rows are read as earlier rows of the reversed order, which Spark does in one pass."""
+    window = Window.partitionBy(*partition)
+    if frame == "group":
+        return window
+    direction = F.asc if frame == "before" else F.desc
+    return window.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)

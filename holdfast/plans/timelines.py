@@ -1,0 +1,243 @@
+"""Reports that follow each customer through the change feeds in time order."""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from holdfast.functions.bands import CREDIT
+from holdfast.functions.columns import named
+from holdfast.functions.dates import (
+    add_days,
+    month_range,
+    period_number,
+    utc_month,
+    utc_quarter,
+    within_days,
+)
+from holdfast.functions.ratios import percent
+from holdfast.operators.changefeed import (
+    UPDATE_ORDER,
+    customer_timelines,
+    distinct_updates,
+    is_live,
+    latest_updates,
+)
+from holdfast.operators.pairing import per_customer, splittable
+from holdfast.operators.sliced_window import SlicedWindow, first_after, last_before, max_of
+from holdfast.sources.tables import Source, read_table
+
+
+def monthly_churn_rate(spark: SparkSession, source: Source) -> DataFrame:
+    """Customers open, gained and lost in each month of the feed, and the share lost.
+
+    A customer is open unless they exited or were deleted. Until their first update, the account
+    table decides. Only the state at the turn of each month counts.
+    """
+    is_open = ~F.col("exited").eqNullSafe(1)
+    opening = per_customer(read_table(spark, source, "churn"), is_open=F.bool_and(is_open))
+    month_ends = latest_updates(
+        read_table(spark, source, "churn_updates"),
+        [(is_open & ~F.col("is_delete")).alias("is_open")],
+        within=[utc_month("changed_at").alias("month")],
+    )
+    # The opening state has a null month, which sorts first. A customer has a row per month at most.
+    was_open = F.lag("is_open", 1, False).over(Window.partitionBy("customer_id").orderBy("month"))
+    moves = (
+        month_ends.unionByName(opening, allowMissingColumns=True)
+        .withColumn("was_open", was_open)
+        .groupBy("month")
+        .agg(
+            F.count_if(F.col("is_open") & ~F.col("was_open")).alias("gained"),
+            F.count_if(F.col("was_open") & ~F.col("is_open")).alias("lost"),
+        )
+    )
+    net = F.col("gained") - F.col("lost")
+    return (
+        moves.withColumn("open_at_end", F.sum(net).over(Window.orderBy("month")))
+        .transform(_with_quiet_months)
+        .withColumn("open_at_start", F.col("open_at_end") - net)
+        .select("month_start", "open_at_start", "gained", "lost", "open_at_end")
+        .withColumn("churn_rate", percent("lost", "open_at_start"))
+    )
+
+
+def _with_quiet_months(moves: DataFrame) -> DataFrame:
+    """Carry each month's row on to the next month with updates, with nothing gained or lost."""
+    last_quiet = F.add_months(F.lead("month").over(Window.orderBy("month")), -1)
+    quiet = F.col("month_start") > F.col("month")
+    return (
+        moves.where(F.isnotnull("month"))
+        .withColumn("until", F.coalesce(last_quiet, "month"))
+        .withColumn("month_start", F.explode(month_range("month", "until")))
+        .withColumns({name: F.when(quiet, 0).otherwise(F.col(name)) for name in ("gained", "lost")})
+    )
+
+
+def credit_band_migration(spark: SparkSession, source: Source) -> DataFrame:
+    """Per quarter, how many customers moved from each credit segment to each, and how many left.
+
+    A customer's segment in a quarter is that of their last scored update in it. They come from
+    ``New`` if no earlier quarter has one.
+    """
+    scored = read_table(spark, source, "churn_updates").where(
+        is_live() & F.isnotnull("credit_score")
+    )
+    quarter_ends = latest_updates(
+        scored, ["credit_score", "exited"], [utc_quarter("changed_at").alias("quarter_start")]
+    )
+    quarters = Window.partitionBy("customer_id").orderBy("quarter_start")
+    return (
+        quarter_ends.withColumn("to_band", CREDIT.label("credit_score"))
+        .withColumn("from_band", F.lag("to_band", 1, "New").over(quarters))
+        .groupBy("quarter_start", "from_band", "to_band")
+        .agg(*named(customers=F.count("*"), exited_customers=F.count_if(F.col("exited") == 1)))
+    )
+
+
+def updates_by_region_as_of(spark: SparkSession, source: Source) -> DataFrame:
+    """Every account update with the region that the customer had at that moment.
+
+    ``region_source`` says where the region comes from: the latest customer ``update`` at or before
+    the moment, or else the ``base`` table. It is ``deleted`` or ``none`` when there is no region to
+    be had. Both feeds are merged into one timeline rather than joined on a time range.
+    """
+
+    def region(geography_id: Column, region_source: Column) -> Column:
+        return F.struct(*named(geography_id=geography_id, region_source=region_source))
+
+    deletes = F.col("is_delete")
+    moved = region(
+        F.when(~deletes, F.col("geography_id")), F.when(deletes, "deleted").otherwise("update")
+    )
+    moves = read_table(spark, source, "customerinfo_updates").select(
+        "customer_id", *UPDATE_ORDER, *named(is_account=F.lit(False), region=moved)
+    )
+    events = (
+        read_table(spark, source, "churn_updates")
+        .select("customer_id", *UPDATE_ORDER, F.lit(True).alias("is_account"), "exited")
+        .unionByName(moves, allowMissingColumns=True)
+    )
+    # The base rows have no time, which puts them first.
+    base = per_customer(
+        read_table(spark, source, "customerinfo"),
+        region=region(F.min("geography_id"), F.lit("base")),
+    )
+    timeline = distinct_updates(events, "is_account", "exited", "region").unionByName(
+        base, allowMissingColumns=True
+    )
+    return (
+        customer_timelines(events, order=["changed_at", "is_account", "update_id"])
+        .with_columns(timeline, known=last_before("region"))
+        .where("is_account")
+        .select(
+            "update_id",
+            "customer_id",
+            "changed_at",
+            "exited",
+            "known.geography_id",
+            F.coalesce("known.region_source", F.lit("none")).alias("region_source"),
+        )
+    )
+
+
+def inactivity_spells(spark: SparkSession, source: Source) -> DataFrame:
+    """Each unbroken run of a customer's inactive updates, and what ended it.
+
+    The ``outcome`` is ``active``, ``exited`` or ``deleted``, or ``open`` while the spell lasts.
+    """
+    state = (
+        F.when(F.col("is_delete"), "deleted")
+        .when(F.col("exited") == 1, "exited")
+        .when(F.col("is_active_member") == 1, "active")
+        .when(F.col("is_active_member") == 0, "inactive")
+    )
+    feed = read_table(spark, source, "churn_updates").withColumn("state", state)
+    feed = feed.dropna(subset="state")
+    inactive = F.col("state") == "inactive"
+    ending = first_after(F.when(~inactive, F.struct(*UPDATE_ORDER, "state")))
+    # Inactive updates belong to the same spell exactly if the same update ends them.
+    return (
+        customer_timelines(feed)
+        .with_columns(distinct_updates(feed, "state"), ending=ending)
+        .where(inactive)
+        .groupBy("customer_id", "ending.changed_at", "ending.update_id", "ending.state")
+        .agg(*named(opening=F.min(F.struct(*UPDATE_ORDER)), update_count=F.count("*")))
+        .select(
+            F.col("opening.update_id").alias("first_update_id"),
+            "customer_id",
+            F.col("opening.changed_at").alias("started_at"),
+            F.col("changed_at").alias("ended_at"),
+            "update_count",
+            F.coalesce("state", F.lit("open")).alias("outcome"),
+        )
+    )
+
+
+def balance_drawdowns(
+    spark: SparkSession, source: Source, peak_days: int = 30, exit_days: int = 90
+) -> DataFrame:
+    """The updates that leave an open account with at most half of its recent peak balance.
+
+    The peak is taken over the ``peak_days`` before the update. ``exit_followed`` tells whether the
+    customer exited within the ``exit_days`` after it.
+    """
+    live = read_table(spark, source, "churn_updates").where(is_live())
+    peak = F.col("peak_balance")
+    drawdowns = _with_recent_peak(live.where(F.isnotnull("balance")), peak_days).where(
+        (F.col("exited") == 0) & (peak > 0) & (F.col("balance") * 2 <= peak)
+    )
+    return _with_exit_followed(drawdowns, live.where(F.col("exited") == 1), exit_days).select(
+        "update_id", "customer_id", "changed_at", "balance", "peak_balance", "exit_followed"
+    )
+
+
+def _with_recent_peak(updates: DataFrame, days: int) -> DataFrame:
+    """Add ``peak_balance``, which is exact whenever it exceeds the update's own balance.
+
+    A sliding frame costs Spark its whole width for each row. So time is cut into periods as long
+    as the frame, and every balance is echoed one period later, at the moment it expires. The peak
+    is then the larger of two running maxima within a period: of the balances before the update,
+    and of the echoes after it (van Herk 1992; Gil and Werman 1993). Updates at the same instant
+    are ordered by balance, so none of them sees a greater one.
+    """
+
+    def with_echoes(rows: DataFrame) -> DataFrame:
+        delay = F.when(F.col("is_echo"), days).otherwise(0)
+        return (
+            rows.withColumn("is_echo", F.explode(F.lit([False, True])))
+            .withColumn("moment", add_days("changed_at", delay))
+            .withColumn("period", period_number("moment", days))
+        )
+
+    echo = F.col("is_echo")
+    window = SlicedWindow.fit(
+        with_echoes(updates), ["customer_id", "period"], ["moment", "is_echo", "balance", "update_id"]
+    )
+    maxima = window.with_columns(
+        with_echoes(distinct_updates(updates, "balance", "exited")),
+        this_period=max_of(F.when(~echo, F.col("balance")), "before"),
+        last_period=max_of(F.when(echo, F.col("balance")), "after"),
+    )
+    return maxima.where(~echo).withColumn("peak_balance", F.greatest("this_period", "last_period"))
+
+
+def _with_exit_followed(updates: DataFrame, exits: DataFrame, days: int) -> DataFrame:
+    """Add whether the customer has an exit in the ``days`` after each update.
+
+    With periods of that length, only two exits can matter: the last of the update's own period
+    and the first of the next. So each update meets one summary row, however many exits there are.
+    """
+    period = period_number("changed_at", days)
+    ahead = F.col("ahead")
+    nearby = per_customer(
+        exits.withColumn("ahead", F.explode(F.lit([0, 1]))),
+        (period - ahead).alias("exit_period"),
+        last_in_period=F.max(F.when(ahead == 0, F.col("changed_at"))),
+        first_in_next=F.min(F.when(ahead == 1, F.col("changed_at"))),
+    )
+    later_in_period = F.col("last_in_period") > F.col("changed_at")
+    followed = later_in_period | within_days("changed_at", "first_in_next", days)
+    return (
+        updates.withColumn("exit_period", period)
+        .join(splittable(nearby, "customer_id"), ["customer_id", "exit_period"], "left")
+        .withColumn("exit_followed", followed.eqNullSafe(True))
+    )

@@ -1,0 +1,39 @@
+"""The bank's tables as the reports see them."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from holdfast.operators.cleaning import clean_table
+from holdfast.sources.tables import Source, read_table
+
+
+class Bank:
+    """Opens each table of a source on first use and offers it raw or cleaned.
+
+    Cleaning is a projection that Spark folds into the scan, and it leaves cleaned tables as they
+    are. So a report gives the same result on raw tables and on a stored cleaned set.
+    """
+
+    def __init__(self, spark: SparkSession, source: Source):
+        self._spark = spark
+        self._source = source
+        self._opened: dict[str, DataFrame] = {}
+
+    def raw(self, name: str) -> DataFrame:
+        """A table as it is stored."""
+        if name not in self._opened:
+            self._opened[name] = read_table(self._spark, self._source, name)
+        return self._opened[name]
+
+    def cleaned(self, name: str) -> DataFrame:
+        """A table after its cleaning rules, if it has any."""
+        return clean_table(name, self.raw(name))
+
+    @property
+    def customers(self) -> DataFrame:
+        """Cleaned ``customerinfo``: who the customers are and when they joined."""
+        return self.cleaned("customerinfo")
+
+    @property
+    def accounts(self) -> DataFrame:
+        """Cleaned ``churn``: what the customers hold and whether they left."""
+        return self.cleaned("churn")
