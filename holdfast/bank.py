@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators.cleaning import clean_table
-from holdfast.sources.tables import Source, read_table
+from holdfast.operators.joins import broadcast_if_small
+from holdfast.sources.tables import Source, scan_table
 
 
 class Bank:
@@ -21,13 +22,17 @@ class Bank:
     def raw(self, name: str) -> DataFrame:
         """A table as it is stored."""
         if name not in self._opened:
-            self._opened[name] = read_table(self._spark, self._source, name)
+            self._opened[name] = scan_table(self._spark, self._source, name)
         return self._opened[name]
 
     def cleaned(self, name: str) -> DataFrame:
         """A table after its cleaning rules, if it has any."""
         return clean_table(name, self.raw(name))
 
+    def lookup(self, name: str) -> DataFrame:
+        """A cleaned table of codes and labels, which a join broadcasts as long as it is small."""
+        return broadcast_if_small(self.cleaned(name))
+
     @property
     def customers(self) -> DataFrame:
         """Cleaned ``customerinfo``: who the customers are and when they joined."""

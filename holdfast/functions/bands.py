@@ -1,5 +1,6 @@
 """The bank's bands for credit score, age, balance and life stage."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -16,6 +17,11 @@ class Band:
     low: int
     high: int | None = None
 
+    @property
+    def range_text(self) -> str:
+        """The range as reports print it, such as ``740-799`` or ``>= 800``."""
+        return f">= {self.low}" if self.high is None else f"{self.low}-{self.high}"
+
     def holds(self, value: ColumnOrName) -> Column:
         """Whether the value lies in the band; null for a null value."""
         value = as_column(value)
@@ -40,13 +46,13 @@ class Banding:
 
     def position(self, value: ColumnOrName) -> Column:
         """The place of the value's band in reporting order, from 1."""
-        return self._choose(value, list(range(1, len(self.labels) + 1)))
+        return self._choose(value, range(1, len(self.labels) + 1))
 
     def sort_key(self, label: ColumnOrName) -> Column:
         """A key that sorts labels in reporting order rather than alphabetically."""
         return F.array_position(F.lit(self.labels), as_column(label))
 
-    def _choose(self, value: ColumnOrName, outcomes: list) -> Column:
+    def _choose(self, value: ColumnOrName, outcomes: Sequence[str | int]) -> Column:
         value = as_column(value)
         chosen = F.when(self.bands[0].holds(value), outcomes[0])
         for band, outcome in zip(self.bands[1:], outcomes[1:]):
@@ -54,7 +60,7 @@ class Banding:
         return chosen.otherwise(outcomes[-1])
 
 
-# Credit score segments, best first, and the captions that reports print beside them.
+# Credit score segments, best first.
 CREDIT = Banding(
     (
         Band("Excellent", 800),
@@ -64,13 +70,6 @@ CREDIT = Banding(
     ),
     fallback="Poor",
 )
-CREDIT_CAPTIONS = {
-    "Excellent": ">= 800 score",
-    "Very good": "740-799 score",
-    "Good": "670-739 score",
-    "Fair": "580-669 score",
-    "Poor": "< 580 score",
-}
 
 # Age brackets. An age on the edge of two labels belongs to the younger bracket.
 AGE = Banding((Band("18-30", 18, 30), Band("30-50", 31, 50), Band("50+", 51)), fallback="Unknown")
@@ -105,20 +104,22 @@ MIDDLE_AGED = Band("Middle aged", 41, 60)
 LIFE_STAGE = Banding((ADULT, MIDDLE_AGED), fallback="Old")
 
 
-def credit_segment() -> Column:
+def credit_segment(bands: Banding = CREDIT) -> Column:
     """The ``credit_score_segment`` of a row with a ``credit_score``."""
-    return CREDIT.label("credit_score").alias("credit_score_segment")
+    return bands.label("credit_score").alias("credit_score_segment")
 
 
-def credit_caption() -> Column:
-    """The ``credit_score_range`` caption of a row with a ``credit_score_segment``."""
-    captions = F.create_map(*(F.lit(text) for entry in CREDIT_CAPTIONS.items() for text in entry))
+def credit_caption(bands: Banding = CREDIT) -> Column:
+    """The ``credit_score_range``, such as ``740-799 score``, of a ``credit_score_segment``."""
+    lowest = min(band.low for band in bands.bands)
+    ranges = [band.range_text for band in bands.bands] + [f"< {lowest}"]
+    captions = F.map_from_arrays(F.lit(bands.labels), F.lit([f"{text} score" for text in ranges]))
     return captions[F.col("credit_score_segment")].alias("credit_score_range")
 
 
-def age_bracket() -> Column:
+def age_bracket(bands: Banding = AGE) -> Column:
     """The ``age_bracket`` of a row with an ``age``."""
-    return AGE.label("age").alias("age_bracket")
+    return bands.label("age").alias("age_bracket")
 
 
 def established_life_stage(adult_age: ColumnOrName, middle_balance: ColumnOrName) -> Column:

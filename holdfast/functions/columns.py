@@ -15,11 +15,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def named(**columns: ColumnOrName) -> list[Column]:
-    """Alias each column with its keyword, in the order given."""
-    return [as_column(column).alias(name) for name, column in columns.items()]
+def any_of(conditions: Iterable[Column]) -> Column:
+    """True where at least one of the conditions holds."""
+    return reduce(or_, conditions)
 
 
 def any_null(names: Iterable[str]) -> Column:
     """True where at least one of the named columns is null."""
-    return reduce(or_, map(F.isnull, names))
+    return any_of(map(F.isnull, names))

@@ -13,9 +13,13 @@ _DAY_FIRST_SHAPE = r"\A *[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4} *\z"
 
 
 def parse_day_first(text: ColumnOrName) -> Column:
-    """Read text such as ``5/3/2019`` as 5 March 2019; other text and impossible dates give null."""
+    """Read text such as ``5/3/2019`` as 5 March 2019; other text and impossible dates give null.
+
+    Casting the reversed parts is faster than a date pattern, and no parser setting can change it.
+    """
     text = as_column(text)
-    return F.when(text.rlike(_DAY_FIRST_SHAPE), F.try_to_date(F.trim(text), "d/M/yyyy"))
+    year_first = F.array_join(F.reverse(F.split(F.trim(text), "/")), "-")
+    return F.when(text.rlike(_DAY_FIRST_SHAPE), year_first.try_cast("date"))
 
 
 def period_number(instant: ColumnOrName, days: int) -> Column:
@@ -38,6 +42,11 @@ def utc_quarter(instant: ColumnOrName) -> Column:
     return F.trunc(utc_day(instant), "quarter")
 
 
+def utc_midnight(day: ColumnOrName) -> Column:
+    """The first instant of a UTC date."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
+
+
 def add_days(instant: ColumnOrName, days: Column | int) -> Column:
     """The instant that many days of 24 hours later."""
     return F.timestamp_micros(F.unix_micros(instant) + days * MICROS_PER_DAY)

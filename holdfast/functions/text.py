@@ -16,14 +16,9 @@ DAMAGE_MARK = "?"
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 
-def strip_marks(text: ColumnOrName) -> Column:
-    """Remove every damage mark and nothing else."""
-    return F.replace(text, F.lit(DAMAGE_MARK), F.lit(""))
-
-
-def has_marks(text: ColumnOrName) -> Column:
+def has_marks(text: ColumnOrName, mark: str = DAMAGE_MARK) -> Column:
     """Whether the text holds a damage mark."""
-    return as_column(text).contains(DAMAGE_MARK)
+    return as_column(text).contains(mark)
 
 
 def fold_ascii_case(text: ColumnOrName) -> Column:
@@ -40,15 +35,15 @@ def parse_number(text: ColumnOrName, shape: str, data_type: DataType | str) -> C
     return F.when(text.rlike(rf"\A(?:{shape})\z"), text.try_cast(data_type))
 
 
-def split_fields(line: ColumnOrName, count: int) -> Column:
-    """The fields of a comma-separated line, still quoted; null unless it has exactly ``count``.
+def split_fields(line: ColumnOrName) -> Column:
+    """The fields of a comma-separated line, still quoted; null if its quoting is broken.
 
     Spark's CSV reader repairs stray and unclosed quotes. Here they make the line malformed.
     """
     line = as_column(line)
-    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z")
+    well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(well_formed, fields)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, fields)
 
 
 def field_value(field: Column) -> Column:

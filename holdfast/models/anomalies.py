@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from holdfast.bank import Bank
 from holdfast.functions.bands import age_bracket
-from holdfast.functions.columns import named
-from holdfast.operators.pairing import pair_rows
-from holdfast.sources.bank import Bank
+from holdfast.operators.joins import broadcast_if_small, join_summary, null_safe_join
+from holdfast.operators.pairing import per_customer, undisputed
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import Source
 
@@ -26,22 +26,24 @@ def score_unusual_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """Score every balance by its distance from that of its peers, in standard deviations.
 
     Peers have a similar salary and age, the same region and as many products. ``is_unusual`` marks
-    the accounts to follow up, and ``expected_balance`` shows what their peers hold.
+    the accounts to follow up, and ``expected_balance`` shows what their peers hold. There is one
+    row per account row with a balance; a detail on which the owner's rows disagree is unknown.
     """
     bank = Bank(spark, source)
-    shown = ("customer_id", "geography_id", "age", "estimated_salary", "num_of_products", "balance")
+    details = ("geography_id", "age", "estimated_salary")
+    owners = per_customer(bank.customers, **{name: undisputed(name) for name in details})
+    shown = ("customer_id", *details, "num_of_products", "balance", "exited")
     # Each salary band spans a factor of about 1.4. Missing and zero salaries form one of their own.
     salary_band = F.floor(2 * F.log2("estimated_salary")).alias("salary_band")
     accounts = materialize(
-        pair_rows(bank.customers, bank.accounts.where(F.isnotnull("balance"))).select(
-            *shown, "exited", salary_band, age_bracket()
-        )
+        join_summary(bank.accounts, owners, ["customer_id"], "left")
+        .where(F.isnotnull("balance"))
+        .select(*shown, salary_band, age_bracket())
     )
     norms = materialize(_peer_norms(accounts))
     score = F.abs(F.col("balance") - F.col("expected_balance")) / F.col("usual_deviation")
-    return accounts.join(norms, F.struct(*PEER_TRAITS) == F.col("traits")).select(
+    return null_safe_join(accounts, broadcast_if_small(norms), PEER_TRAITS).select(
         *shown,
-        "exited",
         "peers",
         "expected_balance",
         score.alias("score"),
@@ -61,7 +63,11 @@ def _peer_norms(accounts: DataFrame) -> DataFrame:
     groups = (
         accounts.withColumn("clipped", F.least(F.greatest(balance, limits[0]), limits[1]))
         .groupBy(*PEER_TRAITS)
-        .agg(*named(peers=F.count("*"), total=F.sum(clipped), squares=F.sum(clipped * clipped)))
+        .agg(
+            F.count("*").alias("peers"),
+            F.sum(clipped).alias("total"),
+            F.sum(clipped * clipped).alias("squares"),
+        )
     )
 
     def shrunk_mean(total: str) -> Column:
@@ -74,9 +80,10 @@ def _peer_norms(accounts: DataFrame) -> DataFrame:
         return mean
 
     moments = groups.select(
-        F.struct(*PEER_TRAITS).alias("traits"),
+        *PEER_TRAITS,
         "peers",
-        *named(expected_balance=shrunk_mean("total"), expected_square=shrunk_mean("squares")),
+        shrunk_mean("total").alias("expected_balance"),
+        shrunk_mean("squares").alias("expected_square"),
     )
     # A spread of at least one currency unit keeps scores finite when all peers hold the same.
     variance = F.greatest(F.col("expected_square") - F.pow("expected_balance", 2), F.lit(1.0))

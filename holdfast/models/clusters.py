@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.bank import Bank
 from holdfast.functions.ratios import percent
 from holdfast.models.features import MEASURES, measure_scales, model_customers, standardized
 from holdfast.operators.kmeans import fit_kmeans
-from holdfast.sources.bank import Bank
 from holdfast.sources.scratch import materialize
 from holdfast.sources.store import Store
 from holdfast.sources.tables import Source
@@ -31,12 +31,13 @@ def cluster_customers(
     clustering = fit_kmeans(points, "customer_id", MEASURES, count, segments)
     members = clustering.assign(points).withColumnRenamed("cluster", "segment")
     profiles = members.groupBy("segment").agg(
-        *((F.avg(name) * scale.deviation + scale.mean).alias(name) for name, scale in scales.items()),
+        *(scale.restore(F.avg(name)).alias(name) for name, scale in scales.items()),
         F.count("*").alias("customers"),
         percent(F.count_if(F.col("exited") == 1), F.count("*"), 2).alias("churn_rate"),
     )
     with Store(spark, output).publish() as version:
-        version.write("segment_profiles", profiles)
-        return version.write(
-            "customer_segments", members.select("customer_id", "segment", "squared_distance")
+        written = version.write_all(
+            segment_profiles=profiles,
+            customer_segments=members.select("customer_id", "segment", "squared_distance"),
         )
+    return written["customer_segments"]

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import named
+from holdfast.bank import Bank
 from holdfast.plans.signups import monthly_signups
-from holdfast.sources.bank import Bank
 from holdfast.sources.store import Store
 from holdfast.sources.tables import Source
 
@@ -26,8 +25,11 @@ def forecast_signups(spark: SparkSession, source: Source, output: str | None = N
     latest_year = F.max(F.year("month_start")).over(Window.partitionBy("geography_id"))
     months = months.withColumn("latest_year", latest_year)
     with Store(spark, output).publish() as version:
-        version.write("next_year", forecast_year(months, F.col("latest_year") + 1).drop("signups"))
-        return version.write("backtest", forecast_year(months, F.col("latest_year")))
+        written = version.write_all(
+            backtest=forecast_year(months, F.col("latest_year")),
+            next_year=forecast_year(months, F.col("latest_year") + 1).drop("signups"),
+        )
+    return written["backtest"]
 
 
 def forecast_year(months: DataFrame, year: Column) -> DataFrame:
@@ -74,13 +76,11 @@ def _calendar_month_trends(months: DataFrame, year: Column) -> DataFrame:
         .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
         .groupBy("geography_id", "year", "month")
         .agg(
-            *named(
-                signups=F.sum(F.when(same_month & (back == 0), signups).otherwise(0)),
-                evidence=F.sum(weight * signups),
-                level=mean(signups),
-                years_back=mean(back),
-                rise=mean(back) * mean(signups) - mean(back * signups),
-                run=mean(back * back) - mean(back) * mean(back),
-            )
+            F.sum(F.when(same_month & (back == 0), signups).otherwise(0)).alias("signups"),
+            F.sum(weight * signups).alias("evidence"),
+            mean(signups).alias("level"),
+            mean(back).alias("years_back"),
+            (mean(back) * mean(signups) - mean(back * signups)).alias("rise"),
+            (mean(back * back) - mean(back) * mean(back)).alias("run"),
         )
     )

@@ -5,9 +5,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.bank import Bank
 from holdfast.models.features import PREDICTORS, measure_scales, model_customers, standardized
 from holdfast.operators.logistic import fit_logistic
-from holdfast.sources.bank import Bank
 from holdfast.sources.scratch import materialize, small_frame
 from holdfast.sources.tables import Source
 
@@ -26,8 +26,8 @@ def fit_churn_drivers(spark: SparkSession, source: Source) -> DataFrame:
     )
     count, scales = measure_scales(customers, PREDICTORS)
     varying = [name for name in PREDICTORS if scales[name].deviation]
-    fitted = fit_logistic(standardized(customers, scales), varying, "exited") if count else None
-    ratios = {} if fitted is None else dict(zip(["intercept", *varying], map(math.exp, fitted)))
+    fitted = fit_logistic(standardized(customers, scales), "exited", varying)
+    ratios = {} if fitted is None else dict(zip([*varying, "intercept"], map(math.exp, fitted)))
     return small_frame(
         spark,
         [(term, ratios.get(term), count) for term in ("intercept", *PREDICTORS)],

@@ -1,79 +1,94 @@
-"""Each customer's risk of leaving, from a model that never saw their own outcome."""
+"""Each customer's risk of leaving, from a model that never saw their own outcome.
 
-from collections.abc import Mapping
-from functools import reduce
+The model is a logistic scorecard: the log odds are a sum of one broken line per measure and an
+intercept per region. Its terms are fixed beforehand, so nothing about a fold reaches its model.
+"""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import named
-from holdfast.models.features import PREDICTORS, measure_scales, model_customers
-from holdfast.operators.concurrency import run_for_each
-from holdfast.sources.bank import Bank
-from holdfast.sources.scratch import materialize
-from holdfast.sources.store import Store, Version, exists
+from holdfast.bank import Bank
+from holdfast.models.features import model_customers
+from holdfast.operators.joins import broadcast_if_small
+from holdfast.operators.logistic import fit_without_each_fold
+from holdfast.sources.scratch import materialize, small_frame
+from holdfast.sources.store import Store
 from holdfast.sources.tables import Source
 
 FOLDS = 5
 
-# Levels that get a coefficient of their own, so that risk need not be a straight line in a factor.
-LEVELS = {
-    "age_level": "floor(age / 5)",
-    "balance_level": "sign(balance) * floor(log2(abs(balance) + 2))",
-    "products_level": "num_of_products",
-    "gender_level": "gender_id",
-    "region_level": "geography_id",
+# The values at which each measure's line may bend. It is flat beyond the outer ones, so that
+# outliers have no leverage. A missing value counts as the middle one.
+KNOTS = {
+    "age": (0, 18, 25, 30, 35, 40, 50, 55, 60, 70, 110),
+    "estimated_salary": (0, 40_000, 80_000, 200_000, 1_000_000),
+    "credit_score": (300, 580, 670, 740, 850),
+    "tenure": (0, 2, 4, 10, 50),
+    "balance": (0, 1_000, 100_000, 250_000, 1_000_000),
+    "num_of_products": (0, 1, 2, 3, 4),
+    "has_cr_card": (0, 1),
+    "gender_id": (1, 2),
 }
 
-# The ridge penalty is a prior on each coefficient with a standard deviation of about 0.4. It holds
-# rare levels near zero and has next to no effect on the standardised measures.
-_PRIOR_PRECISION = 6.0
-_HASHED_FEATURES = 2**13
+# Regions share this many intercepts, by the remainder of their id. Unknown ones have the last.
+REGION_SLOTS = 128
+
+# The ridge penalty is a prior on each coefficient with a standard deviation of about 0.4.
+_PENALTY = 6.0
 _RISK_STEPS = 10_000
 
 
 def score_churn_risk(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Score every customer with a logistic model trained on the four folds they are not in.
+    """Score every customer with a model trained on the four folds they are not in.
 
-    Publishes the five models, the ``scores``, which it returns, and ``fold_quality``. The risk is
+    Publishes the ``models``, the ``scores``, which it returns, and ``fold_quality``. The risk is
     null only if the other folds hold no customer with a known outcome.
     """
     customers = materialize(_customers_in_folds(Bank(spark, source)))
     with Store(spark, output).publish() as version:
-
-        def train_and_save(fold: int) -> PipelineModel | None:
-            model = _train(customers.where((F.col("fold") != fold) & F.col("exited").isin(0, 1)))
-            if model:
-                model.save(_model_path(version, fold))
-            return model
-
-        models = run_for_each(spark, train_and_save, range(FOLDS))
-        scores = version.write("scores", _score(customers, models))
+        models = version.write("models", _train(customers))
+        scored = _with_risk(customers, models)
+        scores = version.write("scores", scored.select("customer_id", "fold", "exited", "risk"))
         version.write("fold_quality", fold_quality(scores))
-        return scores
+    return scores
 
 
 def score_with_stored_models(spark: SparkSession, source: Source, models: str) -> DataFrame:
-    """Score customers without training, using what ``score_churn_risk`` published at ``models``."""
-    version = Store(spark, models).latest()
-    if version is None:
-        raise FileNotFoundError(f"No models are published under {models}.")
-    stored = {
-        fold: PipelineModel.load(_model_path(version, fold))
-        for fold in range(FOLDS)
-        if exists(spark, _model_path(version, fold))
-    }
-    return _score(materialize(_customers_in_folds(Bank(spark, source))), stored)
+    """Score customers without training, by what ``score_churn_risk`` published at ``models``."""
+    customers = _customers_in_folds(Bank(spark, source))
+    scored = _with_risk(customers, _stored_models(spark, models))
+    return scored.select("customer_id", "fold", "exited", "risk")
+
+
+def balance_at_risk_by_region(
+    spark: SparkSession, source: Source, models: str | None = None
+) -> DataFrame:
+    """Per region, how many of the remaining customers and how much of their money are at risk.
+
+    Each customer who has not left counts with their risk, and overdrafts count as nothing. The
+    models are trained afresh unless ``models`` names an output of ``score_churn_risk``.
+    """
+    customers = materialize(_customers_in_folds(Bank(spark, source)))
+    fitted = _stored_models(spark, models) if models else materialize(_train(customers))
+    deposit = F.greatest("balance", F.lit(0.0))
+    return (
+        _with_risk(customers.where(F.col("exited") == 0), fitted)
+        .groupBy("geography_id")
+        .agg(
+            F.count("*").alias("customers"),
+            F.sum("risk").alias("customers_at_risk"),
+            F.round(F.sum(deposit), 2).alias("deposits"),
+            F.round(F.sum(deposit * F.col("risk")), 2).alias("deposits_at_risk"),
+        )
+    )
 
 
 def fold_quality(scores: DataFrame) -> DataFrame:
     """Per fold, how well the held-out risks are calibrated and how well they rank the leavers.
 
-    The area under the ROC curve is taken over risks rounded to four places, so nothing is sorted.
+    The area under the ROC curve is taken over risks cut to four places, so no scores are sorted.
     """
     steps = (
         scores.where(F.col("exited").isin(0, 1) & F.isnotnull("risk"))
@@ -92,55 +107,74 @@ def fold_quality(scores: DataFrame) -> DataFrame:
         steps.withColumn("outranked", stayers_below - F.col("stayers") / 2)
         .groupBy("fold")
         .agg(
-            *named(
-                customers=customers,
-                exited_share=F.sum("leavers") / customers,
-                mean_risk=F.sum("risk") / customers,
-                brier_score=F.sum("error") / customers,
-                roc_auc=F.try_divide(mean_outranked, F.sum("stayers")),
-            )
+            customers.alias("customers"),
+            (F.sum("leavers") / customers).alias("exited_share"),
+            (F.sum("risk") / customers).alias("mean_risk"),
+            (F.sum("error") / customers).alias("brier_score"),
+            F.try_divide(mean_outranked, F.sum("stayers")).alias("roc_auc"),
         )
     )
 
 
 def _customers_in_folds(bank: Bank) -> DataFrame:
-    fold = F.pmod("customer_id", F.lit(FOLDS)).cast("int").alias("fold")
     return model_customers(bank).select(
-        "customer_id", fold, "exited", *PREDICTORS, "gender_id", "geography_id"
+        "customer_id",
+        F.pmod("customer_id", F.lit(FOLDS)).cast("int").alias("fold"),
+        "exited",
+        "geography_id",
+        *(F.col(name).cast("double") for name in KNOTS),
     )
 
 
-def _train(customers: DataFrame) -> PipelineModel | None:
-    count, scales = measure_scales(customers, PREDICTORS)
-    if not count:
-        return None
-    inputs = {f"{name}_scaled": scale.standardize(name) for name, scale in scales.items()}
-    inputs |= {name: f"string({level})" for name, level in LEVELS.items()}
-    derived = ", ".join(f"{expression} AS {name}" for name, expression in inputs.items())
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {derived} FROM __THIS__"),
-        FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_HASHED_FEATURES),
-        LogisticRegression(
-            labelCol="exited",
-            family="binomial",
-            regParam=_PRIOR_PRECISION / count,
-            standardization=False,
-            tol=1e-4,
-        ),
+def _terms() -> dict[str, Column]:
+    """One term for each stretch between two knots, which rises from 0 to 1 along it."""
+    terms = {}
+    for name, knots in KNOTS.items():
+        value = f"coalesce({name}, {knots[len(knots) // 2]})"
+        for low, high in pairwise(knots):
+            ramp = f"least(greatest(({value} - {low}) / {high - low}, 0), 1)"
+            terms[f"{name} {low} to {high}"] = F.expr(ramp)
+    return terms
+
+
+def _region_slot() -> Column:
+    last = F.lit(REGION_SLOTS - 1)
+    return F.coalesce(F.pmod("geography_id", last), last).cast("int")
+
+
+def _train(customers: DataFrame) -> DataFrame:
+    """One row per fold that has a model: its ``terms``, their ``slopes`` and the ``intercepts``."""
+    terms = _terms()
+    fitted = fit_without_each_fold(
+        customers.where(F.col("exited").isin(0, 1)),
+        "exited",
+        list(terms.values()),
+        fold="fold",
+        folds=FOLDS,
+        group=_region_slot(),
+        groups=REGION_SLOTS,
+        penalty=_PENALTY,
+    )
+    models = [
+        (fold, list(terms), model[: len(terms)].tolist(), model[len(terms) :].tolist())
+        for fold, model in enumerate(fitted)
+        if model is not None
     ]
-    return Pipeline(stages=stages).fit(customers)
+    columns = "fold int, terms array<string>, slopes array<double>, intercepts array<double>"
+    return small_frame(customers.sparkSession, models, columns)
 
 
-def _score(customers: DataFrame, models: Mapping[int, PipelineModel | None]) -> DataFrame:
-    def score_fold(fold: int) -> DataFrame:
-        members = customers.where(F.col("fold") == fold)
-        risk = F.lit(None).cast("double")
-        if models.get(fold):
-            members, risk = models[fold].transform(members), vector_to_array("probability")[1]
-        return members.select("customer_id", "fold", "exited", risk.alias("risk"))
+def _stored_models(spark: SparkSession, location: str) -> DataFrame:
+    models = Store(spark, location).read("models")
+    same_shape = (F.col("terms") == F.lit(list(_terms()))) & (F.size("intercepts") == REGION_SLOTS)
+    if not models.where(~same_shape).isEmpty():
+        raise ValueError(f"The models under {location} have other terms. Train them again.")
+    return models
 
-    return reduce(DataFrame.unionByName, map(score_fold, range(FOLDS)))
 
-
-def _model_path(version: Version, fold: int) -> str:
-    return f"{version.path}/model_for_fold_{fold}"
+def _with_risk(customers: DataFrame, models: DataFrame) -> DataFrame:
+    effects = (F.col("slopes")[place] * term for place, term in enumerate(_terms().values()))
+    log_odds = sum(effects, start=F.col("intercepts")[_region_slot()])
+    return customers.join(broadcast_if_small(models), "fold", "left").select(
+        *customers.columns, (1 / (1 + F.exp(-log_odds))).alias("risk")
+    )

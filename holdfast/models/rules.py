@@ -14,9 +14,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.bank import Bank
 from holdfast.functions.ratios import percent
 from holdfast.models.features import model_customers
-from holdfast.sources.bank import Bank
 from holdfast.sources.scratch import materialize, small_frame
 from holdfast.sources.tables import Source
 

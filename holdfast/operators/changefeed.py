@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.columns import ColumnOrName
 from holdfast.operators.pairing import per_customer
-from holdfast.operators.sliced_window import SlicedWindow
 
 UPDATE_ORDER = ("changed_at", "update_id")
 
@@ -21,11 +20,6 @@ def is_live() -> Column:
     return F.isnotnull("customer_id") & ~F.col("is_delete")
 
 
-def distinct_updates(feed: DataFrame, *columns: ColumnOrName) -> DataFrame:
-    """Each update once, with its customer, its place in the order and the given columns."""
-    return per_customer(feed, *UPDATE_ORDER, *columns)
-
-
 def newest(*columns: ColumnOrName) -> Column:
     """Aggregate: a struct of the last update's ``changed_at``, ``update_id`` and given columns."""
     return F.max(F.struct(*UPDATE_ORDER, *columns))
@@ -42,6 +36,7 @@ def latest_updates(
     return latest.select("*", "latest.*").drop("latest")
 
 
-def customer_timelines(updates: DataFrame, order: Sequence[str] = UPDATE_ORDER) -> SlicedWindow:
-    """A window over each customer's updates in order, with busy customers cut into slices."""
-    return SlicedWindow.fit(updates.where(F.isnotnull("customer_id")), ["customer_id"], order)
+def apply_updates(table: DataFrame, latest: DataFrame) -> DataFrame:
+    """Replace all rows of each customer in ``latest`` by that update, or by none if it deletes."""
+    untouched = table.join(latest, "customer_id", "left_anti")
+    return untouched.unionByName(latest.where(~F.col("is_delete")).select(*table.columns))

@@ -5,37 +5,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from holdfast.functions.dates import parse_day_first
-from holdfast.functions.text import parse_number, strip_marks
+from holdfast.functions.text import DAMAGE_MARK, parse_number
 
 
 class DataQualityError(ValueError):
     """Rows break a rule that the job was asked to enforce."""
 
 
-def _is_text(rows: DataFrame, column: str) -> bool:
-    return isinstance(rows.schema[column].dataType, StringType)
-
-
-def joining_date(customers: DataFrame) -> Column:
-    """``bank_doj`` as a date, whether it is still day-first text or a date already."""
-    return parse_day_first("bank_doj") if _is_text(customers, "bank_doj") else F.col("bank_doj")
-
-
-def has_unreadable_date(customers: DataFrame) -> Column:
-    """True where ``bank_doj`` holds something that is not a date."""
-    return F.isnotnull("bank_doj") & joining_date(customers).isNull()
+def clean_table(name: str, rows: DataFrame) -> DataFrame:
+    """Apply the rules that belong to the named table. A change feed shares those of its table."""
+    if name in ("customerinfo", "customerinfo_updates"):
+        return clean_customers(rows)
+    if name in ("churn", "churn_updates"):
+        return deactivate_exited(rows)
+    if name == "activecustomer":
+        return clean_lookup(rows, "active_id")
+    return rows
 
 
 def clean_customers(customers: DataFrame) -> DataFrame:
     """Type the joining date and strip damage marks from the surname."""
-    return customers.withColumns(
-        {"bank_doj": joining_date(customers), "surname": strip_marks("surname")}
-    )
+    return customers.transform(parse_join_date).transform(strip_surname_marks)
 
 
-def exited_but_active() -> Column:
-    """True for accounts flagged both as exited and as active."""
-    return (F.col("exited") == 1) & (F.col("is_active_member") == 1)
+def parse_join_date(rows: DataFrame, column: str = "bank_doj") -> DataFrame:
+    """Turn a column of day-first text into a column of dates. Unreadable text becomes null."""
+    return rows.withColumn(column, joining_date(rows, column))
+
+
+def strip_surname_marks(
+    rows: DataFrame, column: str = "surname", mark: str = DAMAGE_MARK
+) -> DataFrame:
+    """Remove every damage mark from a text column, and nothing else."""
+    return rows.withColumn(column, F.replace(column, F.lit(mark), F.lit("")))
 
 
 def deactivate_exited(accounts: DataFrame) -> DataFrame:
@@ -44,11 +46,6 @@ def deactivate_exited(accounts: DataFrame) -> DataFrame:
     return accounts.withColumn("is_active_member", repaired)
 
 
-def has_blank_key(key: str) -> Column:
-    """True where the key is empty or only spaces. A null key is not blank."""
-    return F.trim(F.col(key).cast("string")).eqNullSafe("")
-
-
 def clean_lookup(lookup: DataFrame, key: str) -> DataFrame:
     """Drop the rows with a blank key and read the other keys as integers, or else as null."""
     if not _is_text(lookup, key):
@@ -57,29 +54,32 @@ def clean_lookup(lookup: DataFrame, key: str) -> DataFrame:
     return lookup.where(~has_blank_key(key)).withColumn(key, number)
 
 
-def clean_table(name: str, rows: DataFrame) -> DataFrame:
-    """Apply the rules that belong to the named table. A change feed shares those of its table."""
-    if name in ("customerinfo", "customerinfo_updates"):
-        return clean_customers(rows)
-    if name in ("churn", "churn_updates"):
-        return deactivate_exited(rows)
-    if name == "activecustomer":
-        return clean_lookup(rows, "active_id")
-    return rows
+def joining_date(rows: DataFrame, column: str = "bank_doj") -> Column:
+    """The column as a date, whether it is still day-first text or a date already."""
+    return parse_day_first(column) if _is_text(rows, column) else F.col(column)
+
+
+def has_unreadable_date(rows: DataFrame, column: str = "bank_doj") -> Column:
+    """True where the column holds something that is not a date."""
+    return F.isnotnull(column) & joining_date(rows, column).isNull()
 
 
-def require_none(rows: DataFrame, offending: Column, problem: str) -> None:
-    """Raise ``DataQualityError`` if any row meets the condition."""
-    count = rows.where(offending).count()
+def exited_but_active() -> Column:
+    """True for accounts flagged both as exited and as active."""
+    return (F.col("exited") == 1) & (F.col("is_active_member") == 1)
+
+
+def has_blank_key(key: str) -> Column:
+    """True where the key is empty or only spaces. A null key is not blank."""
+    return F.trim(F.col(key).cast("string")).eqNullSafe("")
+
+
+def require_none(offending: DataFrame, problem: str) -> None:
+    """Raise ``DataQualityError`` if there is any offending row."""
+    count = offending.count()
     if count:
         raise DataQualityError(f"{count} row(s) {problem}.")
 
 
-def rename_column(rows: DataFrame, old: str, new: str) -> DataFrame:
-    """Rename a column in place. Unlike ``withColumnRenamed``, refuse a missing or taken name."""
-    names = [name.lower() for name in rows.columns]
-    if old.lower() not in names:
-        raise ValueError(f"There is no column {old} to rename.")
-    if new.lower() in names:
-        raise ValueError(f"The column name {new} is taken.")
-    return rows.withColumnRenamed(old, new)
+def _is_text(rows: DataFrame, column: str) -> bool:
+    return isinstance(rows.schema[column].dataType, StringType)

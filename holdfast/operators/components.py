@@ -8,17 +8,17 @@ adds to the number of links, and a chain of length n takes about log n passes. E
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import named
-from holdfast.operators.pairing import splittable
+from holdfast.operators.joins import join_summary
 from holdfast.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
-    """Each ``node`` that is linked to another, with the smallest node it reaches as ``component``."""
-    edges = links.where(F.col(left) != F.col(right)).select(
-        *named(high=F.greatest(left, right), low=F.least(left, right))
+    """Each ``node`` that is linked to another, with the least node it reaches as ``component``."""
+    edges = materialize(
+        links.where(F.col(left) != F.col(right))
+        .select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
+        .distinct()
     )
-    edges = materialize(edges.distinct())
     while not _only_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
     return _both_ends(edges).select("node", F.col("low").alias("component")).distinct()
@@ -36,21 +36,25 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return _with_least_below(edges, "high").select(*named(high=moved, low="least")).distinct()
+    return (
+        _with_least_below(edges, "high")
+        .select(moved.alias("high"), F.col("least").alias("low"))
+        .distinct()
+    )
 
 
 def _with_least_below(edges: DataFrame, end: str) -> DataFrame:
     """Add ``least``: the least of the lesser neighbours of one end, or null if it has none."""
     least = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("least"))
-    return edges.join(splittable(least, end), end, "left")
+    return join_summary(edges, least, [end], "left")
 
 
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node with a lesser neighbour has no other link."""
-    nodes = (
+    unsettled = (
         _both_ends(edges)
         .groupBy("node")
-        .agg(*named(links=F.count("*"), least=F.min("low")))
+        .agg(F.count("*").alias("links"), F.min("low").alias("least"))
         .where((F.col("least") < F.col("node")) & (F.col("links") > 1))
     )
-    return nodes.isEmpty()
+    return unsettled.isEmpty()

@@ -11,103 +11,98 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import named
+from holdfast.functions.columns import any_of
 from holdfast.operators.pairing import per_customer
 
+ColumnPair = tuple[str, str]
+
 _RESULT_KEY = ("population", "column_a", "column_b")
 
 
 def pair_correlations(
     customers: DataFrame,
     accounts: DataFrame,
-    column_pairs: Sequence[tuple[str, str]],
-    populations: Mapping[str, Column],
+    column_pairs: Sequence[ColumnPair],
+    populations: Mapping[str, str],
 ) -> DataFrame:
-    """Correlate numeric columns of either table, within populations chosen by account columns.
+    """Correlate numeric columns of either table, in populations given as conditions on accounts.
 
     Returns ``population``, ``column_a``, ``column_b``, ``pair_count`` and the unrounded
     ``correlation`` over the pairs in which both columns are non-null. The correlation is null if
     either column is constant, and the row is missing if there is no such pair.
     """
-    wanted = list(dict.fromkeys(name for pair in column_pairs for name in pair))
-    own = [name for name in wanted if name in customers.columns]
-    own_pairs = [(a, a) for a in own] + [(a, b) for a, b in column_pairs if a in own and b in own]
-    member_of = F.array(*(F.when(rule, name) for name, rule in populations.items()))
-    account_values = accounts.select(
-        "customer_id",
-        member_of.alias("member_of"),
-        *(F.col(name).cast("double") for name in wanted if name not in own),
-    )
-    joined = _customer_moments(customers, own, own_pairs).join(account_values, "customer_id")
-
-    def within(a: str, b: str) -> Column:
-        return F.col(_covariance_name(a, b)) if (a, b) in own_pairs else F.lit(0.0)
-
-    def cell(a: str, b: str) -> Column:
-        moments = named(x=a, y=b, xx=within(a, a), yy=within(b, b), xy=within(a, b))
-        return F.struct(*named(column_a=F.lit(a), column_b=F.lit(b)), *moments)
+    measures = list(dict.fromkeys(name for pair in column_pairs for name in pair))
+    products = [(name, name) for name in measures] + list(column_pairs)
+    own = [name for name in measures if name in customers.columns]
+    own_products = [(a, b) for a, b in products if a in own and b in own]
+    members = accounts.where(any_of(map(F.expr, populations.values())))
+    cells = _customer_moments(customers, own, own_products).join(members, "customer_id")
+
+    def covariance(a: str, b: str) -> str:
+        within_cells = f" + avg(covariance_{a}_{b})" if (a, b) in own_products else ""
+        return f"covar_pop({a}, {b}){within_cells}"
+
+    def axis(name: str) -> str:
+        low, high = (f"{name}_low", f"{name}_high") if name in own else (name, name)
+        return (
+            f"struct(avg(double({name})) AS mean, {covariance(name, name)} AS variance, "
+            f"double(min({low})) AS low, double(max({high})) AS high)"
+        )
 
-    cells = joined.select(
-        "member_of", "weight", F.inline(F.array(*(cell(a, b) for a, b in column_pairs)))
+    moments = (
+        f"struct('{a}' AS column_a, '{b}' AS column_b, {axis(a)} AS x, {axis(b)} AS y, "
+        f"{covariance(a, b)} AS covariance)"
+        for a, b in column_pairs
+    )
+    # Spark's covariance takes no weights, so first pool each class of cells that are equally heavy
+    # and lack the same measures. With n customer rows there are at most sqrt(2n) weights.
+    classes = cells.groupBy(
+        "weight",
+        *(F.isnull(name).alias(f"lacks_{name}") for name in measures),
+        *(F.expr(rule).alias(f"is_{name}") for name, rule in populations.items()),
+    ).agg(
+        (F.count("*") * F.col("weight")).alias("pairs"),
+        F.expr(f"array({', '.join(moments)})").alias("moments"),
+    )
+    member_of = F.array(*(F.when(F.col(f"is_{name}"), name) for name in populations))
+    return _pool(
+        classes.select("pairs", "moments", F.explode(member_of).alias("population"))
+        .select("population", "pairs", F.inline("moments"))
+        .where("population IS NOT NULL AND covariance IS NOT NULL")
     )
-    return _pool_classes(_pool_equal_weights(cells.dropna(subset=["x", "y"])))
-
-
-def _covariance_name(a: str, b: str) -> str:
-    return f"covariance_{a}_{b}"
-
-
-def _mean(name: str) -> Column:
-    """Aggregate: the mean, free of rounding noise when all values are equal."""
-    return F.when(F.min(name) == F.max(name), F.min(name)).otherwise(F.avg(name))
-
-
-def _covariance(a: str, b: str) -> Column:
-    """Aggregate: the population covariance, exactly 0 when all values of ``a`` are equal."""
-    return F.when(F.min(a) == F.max(a), 0.0).otherwise(F.covar_pop(a, b))
 
 
 def _customer_moments(
-    customers: DataFrame, columns: Sequence[str], column_pairs: Sequence[tuple[str, str]]
+    customers: DataFrame, measures: Sequence[str], products: Sequence[ColumnPair]
 ) -> DataFrame:
-    """Each customer's row count, means and covariances, apart by which columns are null."""
+    """Each customer's row count, means, ranges and covariances, apart by what the rows lack."""
     return per_customer(
-        customers.select("customer_id", *(F.col(name).cast("double") for name in columns)),
-        *(F.isnull(name).alias(f"{name}_missing") for name in columns),
+        customers.select("customer_id", *(F.col(name).cast("double") for name in measures)),
+        *(F.isnull(name).alias(f"{name}_missing") for name in measures),
         weight=F.count("*"),
-        **{_covariance_name(a, b): _covariance(a, b) for a, b in column_pairs},
-        **{name: _mean(name) for name in columns},
+        **{f"covariance_{a}_{b}": F.covar_pop(a, b) for a, b in products},
+        **{f"{name}_low": F.min(name) for name in measures},
+        **{f"{name}_high": F.max(name) for name in measures},
+        **{name: F.avg(name) for name in measures},
     )
 
 
-def _pool_equal_weights(cells: DataFrame) -> DataFrame:
-    """Spark's covariance takes no weights, so first pool each class of equally heavy cells."""
-    classes = cells.groupBy("member_of", "column_a", "column_b", "weight").agg(
-        *named(
-            pairs=F.count("*") * F.col("weight"),
-            mean_x=_mean("x"),
-            mean_y=_mean("y"),
-            within_xx=_covariance("x", "x") + F.avg("xx"),
-            within_yy=_covariance("y", "y") + F.avg("yy"),
-            within_xy=_covariance("x", "y") + F.avg("xy"),
-        )
-    )
-    return classes.withColumn("population", F.explode("member_of")).dropna(subset="population")
-
-
-def _pool_classes(classes: DataFrame) -> DataFrame:
-    """Pool the classes. With ``n`` customer rows there are at most ``sqrt(2n)`` weights."""
+def _pool(classes: DataFrame) -> DataFrame:
     together = Window.partitionBy(*_RESULT_KEY)
     pairs = F.col("pairs")
-    for axis in "xy":
-        shifted = F.col(f"mean_{axis}") - F.min(f"mean_{axis}").over(together)
-        centre = F.sum(pairs * F.col(axis)).over(together) / F.sum(pairs).over(together)
-        classes = classes.withColumn(axis, shifted).withColumn(axis, F.col(axis) - centre)
 
-    def spread(a: str, b: str) -> Column:
-        return F.sum(pairs * (F.col(f"within_{a}{b}") + F.col(a) * F.col(b)))
+    def off_centre(axis: str) -> Column:
+        mean = F.col(f"{axis}.mean")
+        return mean - F.sum(pairs * mean).over(together) / F.sum(pairs).over(together)
+
+    def spread(within: str, a: str, b: str) -> Column:
+        return F.sum(pairs * (F.col(within) + F.col(a) * F.col(b)))
 
-    correlation = F.try_divide(spread("x", "y"), F.sqrt(spread("x", "x") * spread("y", "y")))
-    return classes.groupBy(*_RESULT_KEY).agg(
-        *named(pair_count=F.sum(pairs), correlation=correlation)
+    both_vary = (F.min("x.low") < F.max("x.high")) & (F.min("y.low") < F.max("y.high"))
+    scale = F.sqrt(spread("x.variance", "dx", "dx") * spread("y.variance", "dy", "dy"))
+    correlation = F.try_divide(spread("covariance", "dx", "dy"), scale)
+    return (
+        classes.withColumns({"dx": off_centre("x"), "dy": off_centre("y")})
+        .groupBy(*_RESULT_KEY)
+        .agg(F.sum(pairs).alias("pair_count"), F.when(both_vary, correlation).alias("correlation"))
     )

@@ -3,22 +3,20 @@
 One run of k-means often ends in a poor optimum, and MLlib can neither restart cheaply nor start
 from given centres. Here the restarts run on a weighted sample of fixed size that favours remote
 points (Bachem, Lucic and Krause, "Scalable k-Means Clustering via Lightweight Coresets", 2018).
-The best centres are then refined on all rows, one aggregate per pass.
+The best centres are then refined on all rows, by Spark aggregates.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import named
-
 _SEED_POINTS = 8_000
 _RESTARTS = 16
-_MAX_PASSES = 50
-_SETTLED_SHARE = 0.01
+_MAX_STEPS = 50
+_SETTLED_SHARE = 0.02
 # Squared distances below this are rounding noise between a point and the mean of its copies.
 _SAME_POINT = 1e-20
 
@@ -37,35 +35,40 @@ class Clustering:
             "squared_distance", F.get(_distances(self.features, self.centres), "cluster")
         )
 
+    def misplaced(self, points: DataFrame) -> int:
+        """How many points lie nearer to another centre than to their own."""
+        nearest_centre = _nearest(self.features, self.centres)
+        return points.where(nearest_centre != _nearest(self.features, self.anchors)).count()
+
 
-def fit_kmeans(points: DataFrame, key: str, features: Sequence[str], count: int, k: int) -> Clustering:
-    """Cluster ``count`` standardised points that are cheap to scan and have a unique ``key``.
+def fit_kmeans(
+    points: DataFrame, key: str, features: Sequence[str], count: int, k: int
+) -> Clustering:
+    """Cluster ``count`` stored and standardised points that have a unique ``key``.
 
     There are ``k`` clusters unless there are fewer distinct points. The fit ends when at most one
-    point in a hundred lies nearer to another centre than to its own.
+    point in fifty lies nearer to another centre than to its own.
     """
+    origin = np.zeros((1, len(features)))
+    fitted = Clustering(features, origin, origin)
     if not count:
-        return Clustering(features, np.zeros((1, len(features))), np.zeros((1, len(features))))
+        return fitted
     anchors = _best_of_restarts(*_seed_sample(points, key, features, count), k)
-    clusters = _summarize(points, features, anchors, anchors)
-    for _ in range(_MAX_PASSES):
-        centres = np.array([cluster.centre for cluster in clusters])
-        remotest = max(cluster.remotest for cluster in clusters)
-        complete = len(clusters) == len(anchors)
-        if len(clusters) < k and remotest.distance > _SAME_POINT:
-            centres, complete = np.vstack([centres, remotest.point]), False
-        clusters = _summarize(points, features, centres, anchors)
-        if complete:
+    for _ in range(_MAX_STEPS):
+        centres = _means(points, features, anchors)
+        newcomers = _remotest(points, features, centres) if len(centres) < k else []
+        if len(centres) == len(anchors) and not newcomers:
             fitted = Clustering(features, anchors, centres)
-            if sum(cluster.newcomers for cluster in clusters) <= _SETTLED_SHARE * count:
+            if fitted.misplaced(points) <= _SETTLED_SHARE * count:
                 break
-        anchors = centres
+        anchors = np.vstack([centres, *newcomers])
     return fitted
 
 
 def _distances(features: Sequence[str], centres: np.ndarray) -> Column:
     def squared(centre: list[float]) -> str:
-        return " + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(features, centre))
+        gaps = (f"({name} - {value!r}D)" for name, value in zip(features, centre))
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
     return F.expr(f"array({', '.join(map(squared, centres.tolist()))})")
 
@@ -75,27 +78,22 @@ def _nearest(features: Sequence[str], centres: np.ndarray) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _summarize(
-    points: DataFrame, features: Sequence[str], centres: np.ndarray, before: np.ndarray
-) -> list[Row]:
-    """Per non-empty cluster: its mean, its remotest point and how many points it gained."""
-    cluster = _nearest(features, centres)
-    reach = named(distance=F.array_min(_distances(features, centres)), point=F.array(*features))
-    assigned = points.select(
-        *features, *reach, *named(cluster=cluster, moved=cluster != _nearest(features, before))
-    )
-    clusters = assigned.groupBy("cluster").agg(
-        F.array(*map(F.avg, features)).alias("centre"),
-        F.max(F.struct("distance", "point")).alias("remotest"),
-        F.count_if("moved").alias("newcomers"),
-    )
-    return sorted(clusters.collect())
+def _means(points: DataFrame, features: Sequence[str], anchors: np.ndarray) -> np.ndarray:
+    """The mean of the points nearest to each anchor. Anchors without points drop out."""
+    clusters = points.groupBy(_nearest(features, anchors).alias("cluster")).avg(*features)
+    return np.array(sorted(clusters.collect()))[:, 1:]
+
+
+def _remotest(points: DataFrame, features: Sequence[str], centres: np.ndarray) -> list[tuple]:
+    """The point farthest from all centres, to found a missing cluster; none if all lie on one."""
+    distance = F.array_min(_distances(features, centres))
+    return points.where(distance > _SAME_POINT).orderBy(distance.desc()).select(*features).take(1)
 
 
 def _seed_sample(
     points: DataFrame, key: str, features: Sequence[str], count: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """About ``_SEED_POINTS`` points and their weights, the same however the rows are partitioned."""
+    """About ``_SEED_POINTS`` points and their weights, the same in any partitioning."""
     remoteness = _distances(features, np.zeros((1, len(features))))[0] / len(features)
     chance = F.least(F.lit(1.0), (1 + remoteness) * (_SEED_POINTS / (2 * count)))
     draw = F.xxhash64(key) / 2.0**64 + 0.5
@@ -127,7 +125,7 @@ def _spread(
 
 
 def _settle(sample: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(_MAX_PASSES):
+    for _ in range(_MAX_STEPS):
         nearest = _gaps(sample, centres).argmin(axis=0)
         members = (nearest == np.flatnonzero(np.bincount(nearest))[:, None]) * weights
         before, centres = centres, members @ sample / members.sum(axis=1, keepdims=True)

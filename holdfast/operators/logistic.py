@@ -1,64 +1,151 @@
-"""Unpenalised logistic regression that tells when no unique finite fit exists.
+"""Logistic regression by Newton's method, with one Spark aggregate per step.
 
-MLlib's solvers return some coefficients even for collinear features or separated classes, which
-would be reported as absurd odds ratios. Newton's method shows both cases plainly, and needs only
-about six passes, each a single aggregate.
+MLlib's solvers return some coefficients even for collinear terms or separated classes, which would
+be reported as absurd odds ratios, and they take dozens of passes for each model. Newton's method
+shows both cases plainly and needs about five passes, which any number of models can share.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.functions.columns import ColumnOrName, as_column
 
 _MAX_PASSES = 60
-# Newton's method converges quadratically, so the error after such a step is about its square.
-_FINAL_STEP = 1e-5
 _SINGULAR_CONDITION = 1e12
+# Just enough of a penalty on the common intercept to keep it finite when all outcomes are alike.
+_INTERCEPT_PENALTY = 1e-3
 
 
-def fit_logistic(rows: DataFrame, features: Sequence[str], label: str) -> np.ndarray | None:
-    """The maximum-likelihood intercept and coefficients, or None if there are no unique ones.
+def fit_logistic(rows: DataFrame, label: str, terms: Sequence[ColumnOrName]) -> np.ndarray | None:
+    """The maximum-likelihood slopes followed by the intercept; None if no unique ones exist.
 
-    ``rows`` is not empty, has standardised features and a 0/1 label, and is cheap to scan.
+    The rows are stored, their label is 0 or 1, and their terms are non-null and of modest size.
     """
-    coefficients = np.zeros(len(features) + 1)
-    step = np.zeros_like(coefficients)
-    best_loss = math.inf
-    for _ in range(_MAX_PASSES):
-        loss, gradient, information = _evaluate(rows, features, label, coefficients + step)
-        if loss > best_loss * (1 + 1e-9):
-            step /= 2
-            continue
-        coefficients, best_loss = coefficients + step, loss
+    design = _design(rows, label, F.lit(-1), F.lit(0), *terms)
+    size = len(terms) + 1
+    (fitted,) = _fit(design, [_Search(np.zeros((size, size)), final_step=1e-5)])
+    return fitted
+
+
+def fit_without_each_fold(
+    rows: DataFrame,
+    label: str,
+    terms: Sequence[ColumnOrName],
+    *,
+    fold: ColumnOrName,
+    folds: int,
+    group: ColumnOrName,
+    groups: int,
+    penalty: float,
+) -> list[np.ndarray | None]:
+    """For each fold, a model of the rows of all other folds; None if there are no such rows.
+
+    Folds and groups are numbered from 0. A model is its slopes followed by one intercept per group.
+    The ridge ``penalty`` draws the slopes towards zero and the intercepts towards each other.
+    """
+    prior = penalty * np.eye(len(terms) + groups)
+    prior[-groups:, -groups:] += _INTERCEPT_PENALTY / groups**2 - penalty / groups
+    searches = [_Search(prior, final_step=1e-2) for _ in range(folds)]
+    return _fit(_design(rows, label, fold, group, *terms), searches)
+
+
+class _Search:
+    """One model's progress. The error left after the final step is about that step's square."""
+
+    def __init__(self, prior: np.ndarray, final_step: float):
+        self._prior = prior
+        self._final_step = final_step
+        self._best, self._best_loss = np.zeros(len(prior)), math.inf
+        self.trial: np.ndarray | None = self._best
+        self.fitted: np.ndarray | None = None
+
+    def advance(self, loss: float, gradient: np.ndarray, information: np.ndarray) -> None:
+        """Take in the sums at ``trial``, then set the next trial, or None when the search ends."""
+        pull = self._prior @ self.trial
+        penalised = loss + pull @ self.trial / 2
+        if penalised > self._best_loss * (1 + 1e-9):
+            self.trial = (self.trial + self._best) / 2
+            return
+        self._best, self._best_loss, self.trial = self.trial, penalised, None
+        if self._is_hopeless(loss, information):
+            return
+        step = np.linalg.solve(information + self._prior, gradient - pull)
+        if np.abs(step).max() < self._final_step:
+            self.fitted = self._best + step
+        else:
+            self.trial = self._best + step
+
+    def _is_hopeless(self, loss: float, information: np.ndarray) -> bool:
+        if self._prior.any():
+            return loss == 0
         # A single row on the wrong side would cost log 2, so a smaller loss proves separation.
-        if loss < math.log(2) or np.linalg.cond(information) > _SINGULAR_CONDITION:
-            return None
-        step = np.linalg.solve(information, gradient)
-        if np.abs(step).max() < _FINAL_STEP:
-            return coefficients + step
-    return None
-
-
-def _evaluate(
-    rows: DataFrame, features: Sequence[str], label: str, coefficients: np.ndarray
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """The negative log-likelihood, the likelihood's gradient and the information matrix."""
-    terms = ["1D", *features]
-    log_odds = " + ".join(f"{value!r}D * {term}" for value, term in zip(coefficients.tolist(), terms))
-    upper = np.triu_indices(len(terms))
-    slopes = (f"sum(side * miss * {term})" for term in terms)
-    curvatures = (f"sum(miss * (1 - miss) * {terms[i]} * {terms[j]})" for i, j in zip(*upper))
-    loss, gradient, triangle = (
-        rows.selectExpr(*features, f"2 * {label} - 1 AS side", f"{log_odds} AS log_odds")
-        .selectExpr("*", "1 / (1 + exp(side * log_odds)) AS miss")
-        .selectExpr(
-            "sum(greatest(-side * log_odds, 0) + log1p(exp(-abs(log_odds))))",
-            f"array({', '.join(slopes)})",
-            f"array({', '.join(curvatures)})",
-        )
-        .first()
+        return loss < math.log(2) or np.linalg.cond(information) > _SINGULAR_CONDITION
+
+
+def _design(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """The label, fold, group and terms, in that order, as doubles."""
+
+    def numbered(place: int) -> Column:
+        return as_column(columns[place]).cast("double").alias(f"column_{place}")
+
+    return rows.select(*map(numbered, range(len(columns))))
+
+
+def _fit(design: DataFrame, searches: Sequence[_Search]) -> list[np.ndarray | None]:
+    for _ in range(_MAX_PASSES):
+        trials = {fold: it.trial for fold, it in enumerate(searches) if it.trial is not None}
+        if not trials:
+            break
+        for (fold, trial), sums in zip(trials.items(), _evaluate(design, trials)):
+            loss, gradient, information = np.split(sums, [1, 1 + len(trial)])
+            searches[fold].advance(loss[0], gradient, information.reshape(len(trial), -1))
+    return [search.fitted for search in searches]
+
+
+def _evaluate(design: DataFrame, trials: dict[int, np.ndarray]) -> np.ndarray:
+    """Per trial, the loss, the likelihood's gradient and the information matrix, end to end.
+
+    The nested functions use only numpy and Arrow, so executors do not need this package.
+    """
+    size = len(next(iter(trials.values())))
+    shape = (len(trials), 1 + size + size**2)
+
+    def sums(rows: np.ndarray, left_out: int, trial: np.ndarray) -> np.ndarray:
+        label, counts = rows[:, 0], rows[:, 1] != left_out
+        group, terms = rows[:, 2].astype(int), rows[:, 3:]
+        slopes, intercepts = np.split(trial, [terms.shape[1]])
+
+        def by_group(values: np.ndarray) -> np.ndarray:
+            return np.bincount(group, values, len(intercepts))
+
+        side = 2 * label - 1
+        losses = counts * np.logaddexp(0, -side * (terms @ slopes + intercepts[group]))
+        miss = -np.expm1(-losses)
+        residual, weight = side * miss, miss * (1 - miss)
+        weighted = terms.T * weight
+        mixed = np.array([by_group(term) for term in weighted]).reshape(-1, len(intercepts))
+        information = np.block([[weighted @ terms, mixed], [mixed.T, np.diag(by_group(weight))]])
+        return np.hstack([losses.sum(), residual @ terms, by_group(residual), information.ravel()])
+
+    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape)
+        for batch in batches:
+            rows = np.array([column.to_numpy() for column in batch.columns]).T
+            total += [sums(rows, left_out, trial) for left_out, trial in trials.items()]
+        places = np.flatnonzero(total)
+        yield pa.record_batch({"place": places, "value": total.flat[places]})
+
+    found = (
+        design.mapInArrow(task_sums, "place bigint, value double")
+        .groupBy("place")
+        .agg(F.sum("value").alias("value"))
+        .toArrow()
     )
-    information = np.zeros((len(terms), len(terms)))
-    information[upper] = information.T[upper] = triangle
-    return loss, np.array(gradient), information
+    total = np.zeros(shape)
+    total.flat[found["place"].to_numpy()] = found["value"].to_numpy()
+    return total

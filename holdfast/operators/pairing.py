@@ -9,28 +9,29 @@ label, which Spark does before the shuffle, and sums are weighted by the other s
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import ColumnOrName, as_column, named
+from holdfast.functions.columns import ColumnOrName, as_column
 
 
-def per_customer(rows: DataFrame, *labels: ColumnOrName, **measures: Column) -> DataFrame:
+def per_customer(rows: DataFrame, /, *labels: ColumnOrName, **measures: Column) -> DataFrame:
     """One row per non-null ``customer_id`` and combination of labels, with the named aggregates."""
     known = rows.where(F.isnotnull("customer_id"))
     if not measures:
         return known.select("customer_id", *labels).distinct()
-    return known.groupBy("customer_id", *labels).agg(*named(**measures))
+    aggregates = [measure.alias(name) for name, measure in measures.items()]
+    return known.groupBy("customer_id", *labels).agg(*aggregates)
 
 
 def listings(rows: DataFrame, *labels: ColumnOrName) -> DataFrame:
-    """How many ``listings`` each id has under each combination of labels.
+    """How many ``listings``, that is rows, each id has under each combination of labels.
 
     Null ids stay, for the sake of outer joins. Ahead of an inner join Spark drops them itself.
     """
     return rows.groupBy("customer_id", *labels).agg(F.count("*").alias("listings"))
 
 
-def pair_sum(subtotal: ColumnOrName, times: ColumnOrName = "listings") -> Column:
-    """Aggregate: a sum over pairs, from one side's subtotals and the other side's row counts."""
-    return F.sum(as_column(subtotal) * as_column(times))
+def pair_sum(subtotal: ColumnOrName) -> Column:
+    """Aggregate: a sum over pairs, from one side's subtotals and the other side's ``listings``."""
+    return F.sum(as_column(subtotal) * F.col("listings"))
 
 
 def pair_rows(customers: DataFrame, accounts: DataFrame, how: str = "inner") -> DataFrame:
@@ -41,13 +42,9 @@ def pair_rows(customers: DataFrame, accounts: DataFrame, how: str = "inner") ->
     return customers.join(accounts, "customer_id", how)
 
 
-def splittable(summary: DataFrame, key: str) -> DataFrame:
-    """Prepare a frame that was just grouped by ``key`` for a join with rows skewed on that key.
-
-    Spark would reuse the grouping's partitions for the join, and adaptive execution then cannot
-    split the hot key of the other side. Recomputing the key gives the join a shuffle of its own.
-    """
-    return summary.withColumn(key, F.greatest(key, key))
+def repeated_ids(rows: DataFrame) -> DataFrame:
+    """The ids that have more than one row, with their ``row_count``."""
+    return per_customer(rows, row_count=F.count("*")).where(F.col("row_count") > 1)
 
 
 def unambiguous(rows: DataFrame) -> DataFrame:
@@ -55,3 +52,8 @@ def unambiguous(rows: DataFrame) -> DataFrame:
     values = F.struct(*(name for name in rows.columns if name != "customer_id"))
     extremes = per_customer(rows, least=F.min(values), greatest=F.max(values))
     return extremes.where(F.col("least") == F.col("greatest")).select("customer_id", "least.*")
+
+
+def undisputed(value: ColumnOrName) -> Column:
+    """Aggregate: the one non-null value that the rows hold; null if they hold several."""
+    return F.when(F.min(value) == F.max(value), F.min(value))

@@ -1,62 +1,115 @@
-"""Exact percentiles and dense ranks over any number of rows.
+"""Exact percentiles and dense ranks of money amounts, over any number of rows.
 
-Both work on distinct values, so a value that fills a third of the table is a single row, and
-both use a sliced window, so no group is sorted in one task.
+No task sorts a whole group. Amounts fall into *blocks* that are half a percent wide, of which the
+whole range of the money type has fewer than 15,000. Running totals over the blocks say where each
+block starts, and within a block only distinct amounts are sorted, so an amount that fills a third
+of the table is a single row.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import named
-from holdfast.operators.sliced_window import SlicedWindow, sum_of
+from holdfast.functions.columns import ColumnOrName, any_of
+from holdfast.operators.joins import broadcast_if_small, null_safe_join
+from holdfast.sources.scratch import materialize
 
+_BLOCK_WIDTH = 0.005
 
-def exact_percentiles(
-    value_counts: DataFrame,
-    by: Sequence[str],
-    value: str,
-    count: str,
-    percents: Mapping[str, int],
-    **other_measures: Column,
+
+def order_statistics(
+    rows: DataFrame, by: Sequence[str], amount: str, weight: str, positions: Mapping[str, Column]
 ) -> DataFrame:
-    """One row per group with the named percentiles of an integer or money column.
+    """Per group, its ``total`` weight and the amounts at the named positions in ascending order.
 
-    ``value_counts`` has one row per group and non-null value, and should be cheap to scan.
-    Percentile ``p`` of ``n`` values lies at position ``p / 100 * (n - 1)``, counted from 0, and is
-    interpolated between its neighbours in decimal arithmetic, so it is exact.
+    Each row takes ``weight`` positions. Positions count from 0 and are given as expressions over
+    ``total``. The rows have no null amounts and are scanned twice, so they should be stored.
     """
-    window = SlicedWindow.fit(value_counts, by, [value])
-    placed = window.with_columns(
-        value_counts, _first=sum_of(count, "before"), _total=sum_of(count, "group")
+
+    def covers(position: Column) -> Column:
+        return (position - F.col("start")).between(0, F.col("size") - 1)
+
+    size = F.sum(weight).alias("size")
+    blocked = rows.select(*by, amount, weight, _block(amount))
+    wanted_blocks = materialize(
+        blocked.groupBy(*by, "block")
+        .agg(size)
+        .withColumn("total", F.sum("size").over(Window.partitionBy(*by)))
+        .withColumn("start", _sum_before("size", by, "block"))
+        .where(any_of(map(covers, positions.values())))
     )
-    percentiles = {
-        name: (F.sum(F.col(value) * _share_in_percentile(percent, count)) / 100).cast(
-            "decimal(24,4)"
+    return (
+        null_safe_join(blocked, broadcast_if_small(wanted_blocks), [*by, "block"])
+        .groupBy(*by, "total", "block", "start", amount)
+        .agg(size)
+        .withColumn("start", F.col("start") + _sum_before("size", [*by, "block"], amount))
+        .groupBy(*by, "total")
+        .agg(
+            *(
+                F.max(F.when(covers(position), F.col(amount))).alias(name)
+                for name, position in positions.items()
+            )
         )
-        for name, percent in percents.items()
-    }
-    return placed.groupBy(*by).agg(*named(**other_measures, **percentiles))
+    )
 
 
-def _share_in_percentile(percent: int, count: str) -> Column:
-    """How many hundredths a value contributes to a percentile; null if it contributes nothing.
+def exact_percentiles(
+    rows: DataFrame, by: Sequence[str], amount: str, weight: str, percents: Mapping[str, int]
+) -> DataFrame:
+    """Per group, the named percentiles of rows such as ``order_statistics`` takes.
 
-    That is 100 when the wanted position lies among the value's own, falling to 0 one position away.
+    Percentile ``p`` of ``n`` amounts lies at position ``p / 100 * (n - 1)``. It is interpolated
+    between its neighbours in decimal arithmetic, so it is exact.
     """
-    wanted = percent * (F.col("_total") - 1)
-    first = 100 * F.col("_first")
-    last = first + 100 * (F.col(count) - 1)
-    distance = F.greatest(first - wanted, wanted - last, F.lit(0))
-    return F.when(distance < 100, 100 - distance)
+    positions, percentiles = {}, []
+    for name, percent in percents.items():
+        hundredths = f"{percent} * (total - 1)"
+        positions[f"{name}_below"] = F.expr(f"({hundredths}) div 100")
+        positions[f"{name}_above"] = F.expr(f"({hundredths} + 99) div 100")
+        below, above = F.col(f"{name}_below"), F.col(f"{name}_above")
+        fraction = F.expr(f"tinyint(({hundredths}) % 100) * 0.01")
+        percentiles.append((below + (above - below) * fraction).alias(name))
+    return order_statistics(rows, by, amount, weight, positions).select(*by, *percentiles)
 
 
-def dense_rank_from_top(values: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add the dense rank of each value in its group, 1 for the greatest, as a ``bigint``.
+def dense_ranks(rows: DataFrame, group: str, amount: str) -> DataFrame:
+    """Each distinct group and amount with its ``overall_rank`` and ``group_rank``, as ``bigint``.
 
-    ``values`` has one row per group and non-null value, and should be cheap to scan.
+    The greatest amount has rank 1, and ranks leave no gaps. The rows have no null amounts.
     """
-    window = SlicedWindow.fit(values, by, [value])
-    counted = window.with_columns(values, _greater=sum_of(F.lit(1), "after"))
-    return counted.select(*values.columns, (F.col("_greater") + 1).alias(name))
+    from_top = Window.orderBy(F.desc(amount))
+    in_block = materialize(
+        rows.select(group, amount)
+        .distinct()
+        .select("*", _block(amount))
+        .withColumn("overall_rank", F.dense_rank().over(from_top.partitionBy("block")))
+        .withColumn("group_rank", F.dense_rank().over(from_top.partitionBy("block", group)))
+    )
+
+    def amounts_in_higher_blocks(rank: str, by: Sequence[str]) -> DataFrame:
+        sizes = in_block.groupBy("block", *by).agg(F.max(rank).alias("size"))
+        offset = _sum_before("size", by, F.desc("block"))
+        return sizes.select("block", *by, offset.alias(f"{rank}_offset"))
+
+    offsets = materialize(
+        amounts_in_higher_blocks("group_rank", [group]).join(
+            amounts_in_higher_blocks("overall_rank", []), "block"
+        )
+    )
+    return null_safe_join(in_block, broadcast_if_small(offsets), ["block", group]).select(
+        group,
+        amount,
+        (F.col("overall_rank") + F.col("overall_rank_offset")).alias("overall_rank"),
+        (F.col("group_rank") + F.col("group_rank_offset")).alias("group_rank"),
+    )
+
+
+def _block(amount: str) -> Column:
+    """The amount's ``block``. A greater amount never lies in a lesser block."""
+    value = F.col(amount).cast("double")
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) / _BLOCK_WIDTH).alias("block")
+
+
+def _sum_before(size: str, by: Sequence[str], order: ColumnOrName) -> Column:
+    return F.sum(size).over(Window.partitionBy(*by).orderBy(order)) - F.col(size)

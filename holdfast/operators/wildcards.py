@@ -9,7 +9,6 @@ first half it matched, which keeps the fan-out small even when the patterns have
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import named
 from holdfast.functions.text import DAMAGE_MARK
 
 
@@ -18,11 +17,11 @@ def masked_forms(texts: DataFrame, patterns: DataFrame, column: str) -> DataFram
 
     A text matches a pattern exactly if one of its masked forms equals it. No form comes twice.
     """
-    layouts = patterns.select(
-        *_halves(column), *named(head_marks=_mark_places("head"), tail_marks=_mark_places("tail"))
+    layouts = patterns.withColumns(_halves(column)).withColumns(
+        {"head_marks": _mark_places("head"), "tail_marks": _mark_places("tail")}
     )
     return (
-        texts.select("*", *_halves(column))
+        texts.withColumns(_halves(column))
         .join(layouts.select("length", "head_marks").distinct(), "length")
         .withColumn("head", _mask("head", "head_marks"))
         .join(layouts.select("length", "head", "tail_marks").distinct(), ["length", "head"])
@@ -30,9 +29,10 @@ def masked_forms(texts: DataFrame, patterns: DataFrame, column: str) -> DataFram
     )
 
 
-def _halves(text: str) -> list[Column]:
-    middle = F.shiftright(F.length(text), 1)
-    return named(length=F.length(text), head=F.left(text, middle), tail=F.substr(text, middle + 1))
+def _halves(text: str) -> dict[str, Column]:
+    length = F.length(text)
+    middle = F.shiftright(length, 1)
+    return {"length": length, "head": F.left(text, middle), "tail": F.substr(text, middle + 1)}
 
 
 def _mark_places(text: str) -> Column:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from holdfast.bank import Bank
 from holdfast.functions.bands import age_bracket
 from holdfast.operators.pairing import listings, pair_rows, pair_sum, per_customer
-from holdfast.sources.bank import Bank
 from holdfast.sources.tables import Source
 
 
@@ -20,7 +20,7 @@ def active_long_tenure_by_region(
         .join(per_customer(long_standing, active=F.sum("is_active_member")), "customer_id")
         .groupBy("geography_id")
         .agg(pair_sum("active").alias("active"))
-        .join(bank.raw("geographies"), "geography_id")
+        .join(bank.lookup("geographies"), "geography_id")
         .groupBy("geography_location")
         .agg(F.sum("active").alias("total_active_customer"))
         .orderBy(F.desc("total_active_customer"), "geography_location")
@@ -38,7 +38,7 @@ def customers_by_surname_suffix(
     namesakes = bank.customers.where(F.lower("surname").endswith(suffix.lower()))
     return (
         pair_rows(namesakes, bank.accounts)
-        .join(bank.cleaned("activecustomer"), F.col("is_active_member") == F.col("active_id"))
+        .join(bank.lookup("activecustomer"), F.col("is_active_member") == F.col("active_id"))
         .select("customer_id", F.col("surname").alias("last_name"), "active_category")
     )
 

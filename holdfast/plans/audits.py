@@ -1,17 +1,21 @@
 """Data quality audits of the customer and account tables."""
 
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
 
-from holdfast.functions.columns import any_null, named
+from holdfast.bank import Bank
+from holdfast.functions.columns import any_null, any_of
 from holdfast.functions.text import DAMAGE_MARK, has_marks
-from holdfast.operators.cleaning import exited_but_active, joining_date
-from holdfast.operators.pairing import per_customer
-from holdfast.sources.bank import Bank
-from holdfast.sources.tables import Source, read_table
+from holdfast.operators.cleaning import exited_but_active, parse_join_date
+from holdfast.operators.joins import join_summary
+from holdfast.operators.pairing import per_customer, repeated_ids
+from holdfast.operators.schema import retype_column
+from holdfast.sources.scratch import small_frame
+from holdfast.sources.tables import Source, scan_table
 
 PER_CUSTOMER_TABLES = ("customerinfo", "churn")
 
@@ -28,10 +32,16 @@ CODED_COLUMNS = {
     },
 }
 
+# The least and greatest value of each measure that a real customer or account can have.
+PLAUSIBLE_RANGES = {
+    "customerinfo": {"age": (18, 110), "estimated_salary": (1, 100_000_000)},
+    "churn": {"credit_score": (300, 850), "tenure": (0, 92), "num_of_products": (1, 4)},
+}
+
 
 def audit_exited_active(spark: SparkSession, source: Source) -> DataFrame:
     """The accounts flagged both as exited and as active. Empty once they are repaired."""
-    return read_table(spark, source, "churn").where(exited_but_active())
+    return scan_table(spark, source, "churn").where(exited_but_active())
 
 
 def audit_nulls_churn(spark: SparkSession, source: Source) -> DataFrame:
@@ -42,16 +52,40 @@ def audit_nulls_churn(spark: SparkSession, source: Source) -> DataFrame:
 
 def audit_nulls_customerinfo(spark: SparkSession, source: Source) -> DataFrame:
     """The customer rows that lack any value or a readable joining date, with surnames as stored."""
-    raw = read_table(spark, source, "customerinfo")
-    return raw.withColumn("bank_doj", joining_date(raw)).where(any_null(raw.columns))
+    customers = parse_join_date(scan_table(spark, source, "customerinfo"))
+    return customers.where(any_null(customers.columns))
 
 
-def audit_surname_marks(spark: SparkSession, source: Source) -> DataFrame:
+def audit_surname_marks(spark: SparkSession, source: Source, mark: str = DAMAGE_MARK) -> DataFrame:
     """Each row's damaged surname and the place of its first mark. Empty once they are stripped."""
     return (
-        read_table(spark, source, "customerinfo")
-        .where(has_marks("surname"))
-        .select("surname", F.locate(DAMAGE_MARK, "surname").alias("mark_position"))
+        scan_table(spark, source, "customerinfo")
+        .where(has_marks("surname", mark))
+        .select("surname", F.locate(mark, "surname").alias("mark_position"))
+    )
+
+
+def audit_implausible_values(spark: SparkSession, source: Source) -> DataFrame:
+    """Each value outside ``PLAUSIBLE_RANGES``, such as an age of 124 or a credit score of 999.
+
+    Such placeholders and slips are not null, so they pass the other audits and shift the means.
+    """
+    audits = (_implausible(name, scan_table(spark, source, name)) for name in PLAUSIBLE_RANGES)
+    return reduce(DataFrame.unionByName, audits)
+
+
+def _implausible(name: str, table: DataFrame) -> DataFrame:
+    outside = {
+        column: (F.col(column) < low) | (F.col(column) > high)
+        for column, (low, high) in PLAUSIBLE_RANGES[name].items()
+    }
+    offending = {column: F.when(outside[column], F.col(column)) for column in outside}
+    return (
+        table.where(any_of(outside.values()))
+        .withColumns({"table_name": F.lit(name), **offending})
+        .unpivot(["table_name", "customer_id"], list(offending), "column_name", "value")
+        .dropna(subset="value")
+        .transform(retype_column, "value", "double")
     )
 
 
@@ -60,25 +94,27 @@ def audit_repeated_ids(spark: SparkSession, source: Source) -> DataFrame:
 
     Repeated ids multiply in joins and inflate every rate that divides by rows.
     """
-    audits = (_repeated_ids(name, read_table(spark, source, name)) for name in PER_CUSTOMER_TABLES)
+    audits = (_repeats(name, scan_table(spark, source, name)) for name in PER_CUSTOMER_TABLES)
     return reduce(DataFrame.unionByName, audits)
 
 
-def _repeated_ids(name: str, table: DataFrame) -> DataFrame:
+def _repeats(name: str, table: DataFrame) -> DataFrame:
+    """Whole rows are compared only for the few ids that a count of the id column singles out."""
     values = [column for column in table.columns if column != "customer_id"]
 
-    def disagrees(column: str) -> Column:
+    def named_if_disputed(column: str) -> Column:
         partly_null = F.count(column).between(1, F.count("*") - 1)
-        return partly_null | (F.min(column) != F.max(column))
-
-    variants = per_customer(table, *values, copies=F.count("*"))
-    ids = per_customer(
-        variants,
-        row_count=F.sum("copies"),
-        distinct_rows=F.count("*"),
-        conflicting_columns=F.concat_ws(",", *(F.when(disagrees(value), value) for value in values)),
+        return F.when(partly_null | (F.min(column) != F.max(column)), column)
+
+    repeats = join_summary(table, repeated_ids(table), ["customer_id"])
+    return (
+        repeats.distinct()
+        .groupBy(F.lit(name).alias("table_name"), "customer_id", "row_count")
+        .agg(
+            F.count("*").alias("distinct_rows"),
+            F.concat_ws(",", *map(named_if_disputed, values)).alias("conflicting_columns"),
+        )
     )
-    return ids.where(F.col("row_count") > 1).select(F.lit(name).alias("table_name"), "*")
 
 
 def audit_broken_references(spark: SparkSession, source: Source) -> DataFrame:
@@ -100,59 +136,77 @@ def _unpaired_ids(bank: Bank) -> DataFrame:
         F.col("accounts") == F.col("row_count"), "churn.customer_id"
     )
     return counts.select(
-        *named(source_column=source_column, missing_value="customer_id"), "row_count"
+        source_column.alias("source_column"),
+        F.col("customer_id").alias("missing_value"),
+        "row_count",
     ).dropna(subset="source_column")
 
 
 def _unknown_codes(bank: Bank, table: str) -> DataFrame:
     """Codes that their lookups lack. One scan of the table checks all its coded columns."""
-
-    def code(column: str, value: str) -> list[Column]:
-        return named(
-            source_column=F.lit(f"{table}.{column}"), missing_value=F.col(value).cast("bigint")
-        )
-
     lookups = CODED_COLUMNS[table]
-    used = F.array(*(F.struct(*code(column, column)) for column in lookups))
-    known = reduce(
-        DataFrame.unionByName,
-        (bank.cleaned(name).select(*code(column, key)) for column, (name, key) in lookups.items()),
+    known = (
+        bank.cleaned(name).select(F.lit(column).alias("column"), F.col(key).alias("code"))
+        for column, (name, key) in lookups.items()
     )
     return (
         bank.raw(table)
-        .select(F.inline(used))
-        .dropna(subset="missing_value")
-        .groupBy(*known.columns)
+        .unpivot([], list(lookups), "column", "code")
+        .dropna(subset="code")
+        .groupBy("column", "code")
         .agg(F.count("*").alias("row_count"))
-        .join(known, known.columns, "left_anti")
+        .join(reduce(DataFrame.unionByName, known), ["column", "code"], "left_anti")
+        .select(
+            F.concat(F.lit(f"{table}."), "column").alias("source_column"),
+            F.col("code").cast("bigint").alias("missing_value"),
+            "row_count",
+        )
     )
 
 
 def profile_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Null count, exact distinct count and range of every column of the two raw tables.
 
-    The range of a text column is that of its lengths.
+    The range of a text column is that of its lengths. Every figure comes from the counts of the
+    distinct values, so each column is read and shuffled once.
     """
-    profiles = (_profile(name, read_table(spark, source, name)) for name in PER_CUSTOMER_TABLES)
-    return reduce(DataFrame.unionByName, profiles)
-
-
-def _profile(name: str, table: DataFrame) -> DataFrame:
-    def summary(column: StructField) -> Column:
-        size = F.length(column.name) if column.dataType == StringType() else F.col(column.name)
-        return F.struct(
-            *named(
-                table_name=F.lit(name),
-                column_name=F.lit(column.name),
-                row_count=F.count("*"),
-                null_count=F.count("*") - F.count(column.name),
-                distinct_count=F.count_distinct(column.name),
-                min_value=F.min(size).cast("double"),
-                max_value=F.max(size).cast("double"),
-            )
+    tables = {name: scan_table(spark, source, name) for name in PER_CUSTOMER_TABLES}
+    # Starting each column from a count of zero keeps those of an empty table in the result.
+    zeros = small_frame(
+        spark,
+        [(name, column, 0) for name, table in tables.items() for column in table.columns],
+        "table_name string, column_name string, count bigint",
+    )
+    counts = [part for name, table in tables.items() for part in _value_counts(name, table)]
+    return (
+        reduce(DataFrame.unionByName, counts)
+        .unionByName(zeros, allowMissingColumns=True)
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(F.isnull("size"), F.col("count"))).alias("null_count"),
+            F.count("size").alias("distinct_count"),
+            F.min("size").alias("min_value"),
+            F.max("size").alias("max_value"),
         )
+    )
 
-    if "bank_doj" in table.columns:
-        table = table.withColumn("bank_doj", F.col("bank_doj").cast("string"))
-    summaries = table.agg(F.array(*map(summary, table.schema)).alias("summaries"))
-    return summaries.select(F.inline("summaries"))
+
+def _value_counts(name: str, table: DataFrame) -> Iterator[DataFrame]:
+    """The ``size`` and ``count`` of each distinct value, in one frame per column type."""
+    columns_by_type = defaultdict(list)
+    for column, data_type in table.dtypes:
+        columns_by_type[data_type].append(column)
+    for data_type, columns in columns_by_type.items():
+        size = F.length("value") if data_type in ("string", "date") else F.col("value")
+        yield (
+            table.unpivot([], columns, "column_name", "value")
+            .groupBy("column_name", "value")
+            .count()
+            .select(
+                F.lit(name).alias("table_name"),
+                "column_name",
+                size.cast("double").alias("size"),
+                "count",
+            )
+        )

@@ -5,11 +5,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import named
+from holdfast.bank import Bank
 from holdfast.functions.ratios import rounded_mean, rounded_ratio
+from holdfast.operators.joins import broadcast_if_small, null_safe_join
 from holdfast.operators.pairing import listings, pair_rows, pair_sum, per_customer
-from holdfast.operators.ranking import dense_rank_from_top, exact_percentiles
-from holdfast.sources.bank import Bank
+from holdfast.operators.ranking import dense_ranks, exact_percentiles
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import Source
 
@@ -41,7 +41,7 @@ def balance_by_region(spark: SparkSession, source: Source) -> DataFrame:
             F.min("smallest").cast("double").alias("min_balance"),
         )
     )
-    return bank.raw("geographies").join(figures, "geography_id")
+    return bank.lookup("geographies").join(figures, "geography_id")
 
 
 def churned_balance_by_product_count(spark: SparkSession, source: Source) -> DataFrame:
@@ -61,84 +61,61 @@ def churned_balance_by_product_count(spark: SparkSession, source: Source) -> Dat
 def balance_percentiles_by_region(spark: SparkSession, source: Source) -> DataFrame:
     """Exact quartiles and 99th percentile of the balances per region, and how many are zero."""
     percents = {"p25": 25, "p50": 50, "p75": 75, "p99": 99}
-    percentiles = exact_percentiles(
-        _balance_counts(Bank(spark, source)),
-        by=["geography_id"],
-        value="balance",
-        count="pairs",
-        percents=percents,
-        accounts=F.sum("pairs"),
-        zero_accounts=F.sum(F.when(F.col("balance") == 0, F.col("pairs")).otherwise(0)),
+    balances = materialize(
+        _located_accounts(Bank(spark, source)).select("geography_id", "balance", "listings")
+    )
+    counts = balances.groupBy("geography_id").agg(
+        F.sum("listings").alias("accounts"),
+        pair_sum((F.col("balance") == 0).cast("int")).alias("zero_accounts"),
+    )
+    percentiles = exact_percentiles(balances, ["geography_id"], "balance", "listings", percents)
+    return null_safe_join(counts, percentiles, ["geography_id"]).withColumns(
+        {name: F.col(name).cast("double") for name in percents}
     )
-    return percentiles.withColumns({name: F.col(name).cast("double") for name in percents})
 
 
 def balance_outliers(spark: SparkSession, source: Source) -> DataFrame:
     """The accounts whose balance lies outside Tukey's fences for their region."""
     bank = Bank(spark, source)
+    shown = ("customer_id", "geography_id", "balance", "exited")
+    accounts = materialize(_located_accounts(bank).select(*shown, "listings"))
     quartiles = exact_percentiles(
-        _balance_counts(bank), ["geography_id"], "balance", "pairs", {"q1": 25, "q3": 75}
+        accounts, ["geography_id"], "balance", "listings", {"q1": 25, "q3": 75}
     )
     reach = (F.col("q3") - F.col("q1")) * FENCE_DISTANCE
     fences = materialize(
-        quartiles.select(
-            *named(region="geography_id", lower=F.col("q1") - reach, upper=F.col("q3") + reach)
-        )
+        quartiles.withColumns({"lower": F.col("q1") - reach, "upper": F.col("q3") + reach})
     )
     balance = F.col("balance")
     side = F.when(balance < F.col("lower"), "low").when(balance > F.col("upper"), "high")
-    return (
-        _regional_balances(bank, "exited")
-        .join(fences, F.col("geography_id").eqNullSafe(F.col("region")))
+    outliers = (
+        null_safe_join(accounts, broadcast_if_small(fences), ["geography_id"])
         .where(side.isNotNull())
         .select(
-            "customer_id",
-            "geography_id",
-            "balance",
-            "exited",
+            *shown,
             side.alias("side"),
             F.col("lower").cast("double").alias("lower_fence"),
             F.col("upper").cast("double").alias("upper_fence"),
         )
     )
+    # Only the outliers are repeated for each time their customer is listed.
+    listed = ["customer_id", "geography_id"]
+    return null_safe_join(outliers, bank.customers.select(listed), listed)
 
 
 def rank_accounts_by_balance(spark: SparkSession, source: Source) -> DataFrame:
     """Every account's dense rank by balance, across the bank and within its region."""
     bank = Bank(spark, source)
-    regional = _balance_counts(bank).select(F.col("geography_id").alias("region"), "balance")
-    overall = materialize(regional.select("balance").distinct())
-    ranks = (
-        dense_rank_from_top(regional, ["region"], "balance", "region_rank")
-        .join(dense_rank_from_top(overall, [], "balance", "bank_rank"), "balance")
-        .withColumnRenamed("balance", "ranked")
+    accounts = pair_rows(bank.customers, bank.accounts.where(F.isnotnull("balance"))).select(
+        "customer_id", "geography_id", "balance"
     )
-    own_rank = [
-        F.col("geography_id").eqNullSafe(F.col("region")),
-        F.col("balance") == F.col("ranked"),
-    ]
-    return (
-        _regional_balances(bank)
-        .join(ranks, own_rank)
-        .select("customer_id", "geography_id", "balance", "bank_rank", "region_rank")
+    ranks = dense_ranks(accounts, "geography_id", "balance").withColumnsRenamed(
+        {"overall_rank": "bank_rank", "group_rank": "region_rank"}
     )
+    return null_safe_join(accounts, ranks, ["geography_id", "balance"])
 
 
-def _known_balances(bank: Bank, *columns: str) -> DataFrame:
-    return bank.accounts.where(F.isnotnull("balance")).select("customer_id", "balance", *columns)
-
-
-def _regional_balances(bank: Bank, *account_columns: str) -> DataFrame:
-    """One row per pair that has a balance, with the customer's region."""
-    regions = bank.customers.select("customer_id", "geography_id")
-    return pair_rows(regions, _known_balances(bank, *account_columns))
-
-
-def _balance_counts(bank: Bank) -> DataFrame:
-    """The number of ``pairs`` for each region and distinct balance, computed once."""
-    return materialize(
-        listings(bank.customers, "geography_id")
-        .join(_known_balances(bank), "customer_id")
-        .groupBy("geography_id", "balance")
-        .agg(F.sum("listings").alias("pairs"))
-    )
+def _located_accounts(bank: Bank) -> DataFrame:
+    """Each account that has a balance, with how many ``listings`` place its owner in a region."""
+    with_balance = bank.accounts.where(F.isnotnull("balance"))
+    return listings(bank.customers, "geography_id").join(with_balance, "customer_id")

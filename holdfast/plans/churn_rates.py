@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.bands import CREDIT, age_bracket, credit_caption, credit_segment
-from holdfast.functions.columns import named
-from holdfast.functions.ratios import percent, rounded_ratio
+from holdfast.bank import Bank
+from holdfast.functions.bands import (
+    AGE,
+    CREDIT,
+    Banding,
+    age_bracket,
+    credit_caption,
+    credit_segment,
+)
+from holdfast.functions.ratios import percent, rounded_mean, rounded_ratio
 from holdfast.operators.pairing import listings, pair_sum, per_customer
-from holdfast.sources.bank import Bank
 from holdfast.sources.tables import Source
 
 
@@ -20,11 +26,9 @@ def churn_rate_by_gender_latest_year(spark: SparkSession, source: Source) -> Dat
     return (
         listings(newcomers, "gender_id")
         .join(accounts, "customer_id")
-        .groupBy("gender_id")
-        .agg(*named(exits=pair_sum("exits"), pairs=pair_sum("rows")))
-        .join(bank.raw("gender"), "gender_id")
+        .join(bank.lookup("gender"), "gender_id")
         .groupBy("gender_category")
-        .agg(percent(F.sum("exits"), F.sum("pairs"), 6).alias("churn_rate"))
+        .agg(percent(pair_sum("exits"), pair_sum("rows"), 6).alias("churn_rate"))
     )
 
 
@@ -32,40 +36,42 @@ def credit_score_by_exit_status(spark: SparkSession, source: Source) -> DataFram
     """Mean credit score of exited and of retained accounts. Unknown exit codes drop out."""
     bank = Bank(spark, source)
     return (
-        bank.accounts.groupBy(F.col("exited").alias("exit_id"))
-        .agg(*named(total=F.sum("credit_score"), known=F.count("credit_score")))
-        .join(bank.raw("exitcustomer"), "exit_id")
+        bank.accounts.join(bank.lookup("exitcustomer"), F.col("exited") == F.col("exit_id"))
         .groupBy("exit_category")
-        .agg(rounded_ratio(F.sum("total"), F.sum("known"), 4).alias("avg_credit_score"))
+        .agg(rounded_mean("credit_score", 4).alias("avg_credit_score"))
     )
 
 
-def exit_rate_by_credit_segment(spark: SparkSession, source: Source) -> DataFrame:
+def exit_rate_by_credit_segment(
+    spark: SparkSession, source: Source, bands: Banding = CREDIT
+) -> DataFrame:
     """Exits per hundred accounts in each credit segment, from the best segment to the worst."""
     return (
         Bank(spark, source)
-        .accounts.groupBy(credit_segment())
+        .accounts.groupBy(credit_segment(bands))
         .agg(percent(F.sum("exited"), F.count("*"), 2).alias("exit_rate"))
-        .select("credit_score_segment", credit_caption(), "exit_rate")
-        .orderBy(CREDIT.sort_key("credit_score_segment"))
+        .select("credit_score_segment", credit_caption(bands), "exit_rate")
+        .orderBy(bands.sort_key("credit_score_segment"))
     )
 
 
-def credit_segment_churn_rank(spark: SparkSession, source: Source) -> DataFrame:
+def credit_segment_churn_rank(
+    spark: SparkSession, source: Source, bands: Banding = CREDIT
+) -> DataFrame:
     """The credit segments, ranked by how many of their customers left."""
     most_first = Window.orderBy(F.desc("churned_customers"))
     return (
         Bank(spark, source)
         .accounts.where(F.col("exited") == 1)
-        .groupBy(credit_segment())
+        .groupBy(credit_segment(bands))
         .agg(F.count_distinct("customer_id").alias("churned_customers"))
         .select(
             "credit_score_segment",
-            credit_caption(),
+            credit_caption(bands),
             "churned_customers",
             F.dense_rank().over(most_first).alias("credit_rank"),
         )
-        .orderBy("credit_rank", CREDIT.sort_key("credit_score_segment"))
+        .orderBy("credit_rank", bands.sort_key("credit_score_segment"))
     )
 
 
@@ -76,7 +82,7 @@ def churn_by_card_ownership(spark: SparkSession, source: Source) -> DataFrame:
     """
     bank = Bank(spark, source)
     return (
-        bank.accounts.join(bank.raw("creditcard"), F.col("has_cr_card") == F.col("credit_id"))
+        bank.accounts.join(bank.lookup("creditcard"), F.col("has_cr_card") == F.col("credit_id"))
         .groupBy("category")
         .agg(
             F.count_distinct("customer_id").alias("total_customer"),
@@ -87,7 +93,10 @@ def churn_by_card_ownership(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def exit_category_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """Customers per exit code with its label. A code that the lookup lacks stays, unlabelled."""
+    """Customers per exit code with its label.
+
+    A code that the lookup lacks stays, unlabelled. One that it lists twice is an error.
+    """
     bank = Bank(spark, source)
     label = (
         bank.raw("exitcustomer")
@@ -102,11 +111,13 @@ def exit_category_counts(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def churned_tenure_by_age_bracket(spark: SparkSession, source: Source) -> DataFrame:
+def churned_tenure_by_age_bracket(
+    spark: SparkSession, source: Source, bands: Banding = AGE
+) -> DataFrame:
     """Number and mean tenure of the customers who left, per age bracket."""
     bank = Bank(spark, source)
     return (
-        listings(bank.customers, age_bracket())
+        listings(bank.customers, age_bracket(bands))
         .join(_subtotals_of_leavers(bank, "tenure"), "customer_id")
         .groupBy("age_bracket")
         .agg(
@@ -120,7 +131,7 @@ def churned_tenure_by_age_bracket(spark: SparkSession, source: Source) -> DataFr
 def region_churn_rank(spark: SparkSession, source: Source) -> DataFrame:
     """Region names, ranked by how many customers left and then by their rounded mean balance."""
     bank = Bank(spark, source)
-    located = bank.customers.join(bank.raw("geographies"), "geography_id")
+    located = bank.customers.join(bank.lookup("geographies"), "geography_id")
     worst_first = Window.orderBy(F.desc("churned_customers"), F.desc("avg_balance"))
     return (
         listings(located, "geography_location")

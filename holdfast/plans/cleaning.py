@@ -4,24 +4,22 @@ The raw tables are never changed. Each job publishes to the store at ``output``,
 folder under ``spark.checkpoint.dir``, and returns a table as read back from there.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import named
+from holdfast.bank import Bank
+from holdfast.concurrency import run_for_each, run_together
 from holdfast.functions.text import has_marks
 from holdfast.operators.cleaning import (
     exited_but_active,
     has_blank_key,
     has_unreadable_date,
     joining_date,
-    rename_column,
     require_none,
 )
-from holdfast.operators.concurrency import run_for_each
-from holdfast.sources.bank import Bank
-from holdfast.sources.scratch import small_frame
+from holdfast.operators.schema import describe_table, rename_column
 from holdfast.sources.store import Store, Version
 from holdfast.sources.tables import Source
 
@@ -46,11 +44,16 @@ def clean_customerinfo(
     """
     bank = Bank(spark, source)
     raw = bank.raw("customerinfo")
+    unreadable = raw.where(has_unreadable_date(raw))
     if strict:
-        require_none(raw, has_unreadable_date(raw), "have an unreadable joining date")
+        require_none(unreadable, "have an unreadable joining date")
     with Store(spark, output).publish() as version:
-        version.write("unreadable_dates", raw.where(has_unreadable_date(raw)))
-        return write_cleaned(bank, version, "customerinfo")
+        cleaned, _ = run_together(
+            spark,
+            partial(write_cleaned, bank, version, "customerinfo"),
+            partial(version.write, "unreadable_dates", unreadable),
+        )
+    return cleaned
 
 
 def repair_active_flag(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -67,9 +70,10 @@ def drop_blank_keys(spark: SparkSession, source: Source, output: str | None = No
 
 def clean_bank_tables(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish all seven tables cleaned, as one set, and report how many rows each rule touched."""
+    bank = Bank(spark, source)
     with Store(spark, output).publish() as version:
-        bank = Bank(spark, source)
-        return version.write("cleaning_log", cleaning_log(bank, write_all_cleaned(bank, version)))
+        cleaned = write_all_cleaned(bank, version)
+        return version.write("cleaning_log", _cleaning_log(bank, cleaned))
 
 
 def rename_card_column(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -82,32 +86,25 @@ def write_cleaned(bank: Bank, version: Version, name: str) -> DataFrame:
     """Write one cleaned table and check on the stored rows that its rules took effect."""
     stored = version.write(name, bank.cleaned(name))
     if name == "churn":
-        require_none(stored, exited_but_active(), "are still both exited and active")
+        require_none(stored.where(exited_but_active()), "are still both exited and active")
     if name == "customerinfo":
-        require_none(stored, has_marks("surname"), "still have a damaged surname")
+        require_none(stored.where(has_marks("surname")), "still have a damaged surname")
     return stored
 
 
 def write_all_cleaned(bank: Bank, version: Version) -> dict[str, DataFrame]:
     """Write the seven cleaned tables, after checking every schema, and return them by name."""
     run_for_each(version.spark, bank.raw, BANK_TABLES)
-    return run_for_each(version.spark, lambda name: write_cleaned(bank, version, name), BANK_TABLES)
+    return run_for_each(version.spark, partial(write_cleaned, bank, version), BANK_TABLES)
 
 
 def write_renamed_accounts(accounts: DataFrame, version: Version) -> DataFrame:
     """Write ``churn_renamed`` and the list of its columns as stored; return that list."""
     version.write("churn_renamed", rename_column(accounts, "has_cr_card", "has_creditcard"))
-    return version.write("churn_renamed_columns", describe_columns(version.read("churn_renamed")))
-
+    return version.write("churn_renamed_columns", describe_table(version.read("churn_renamed")))
 
-def describe_columns(table: DataFrame) -> DataFrame:
-    """One row per column: its position from 1, its name and its type."""
-    columns = [(position, *column) for position, column in enumerate(table.dtypes, start=1)]
-    listing = "position int, column_name string, data_type string"
-    return small_frame(table.sparkSession, columns, listing).coalesce(1)
 
-
-def cleaning_log(bank: Bank, cleaned: dict[str, DataFrame]) -> DataFrame:
+def _cleaning_log(bank: Bank, cleaned: dict[str, DataFrame]) -> DataFrame:
     """One row per cleaning rule with the rows read, touched and written."""
     customers = bank.raw("customerinfo")
     rules = {
@@ -124,14 +121,11 @@ def cleaning_log(bank: Bank, cleaned: dict[str, DataFrame]) -> DataFrame:
 
 
 def _table_log(name: str, raw: DataFrame, stored: DataFrame, rules: dict[str, Column]) -> DataFrame:
-    touched = F.array(
-        *(
-            F.struct(*named(rule_name=F.lit(rule), rows_affected=F.count_if(applies)))
-            for rule, applies in rules.items()
-        )
+    counts = raw.agg(
+        F.count("*").alias("rows_in"),
+        *(F.count_if(applies).alias(rule) for rule, applies in rules.items()),
     )
-    counts = raw.agg(*named(rows_in=F.count("*"), touched=touched))
-    return counts.select("rows_in", F.inline("touched")).select(
+    return counts.unpivot("rows_in", list(rules), "rule_name", "rows_affected").select(
         "rule_name",
         F.lit(name).alias("table_name"),
         "rows_in",

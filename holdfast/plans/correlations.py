@@ -5,65 +5,96 @@ is null when a measure is constant, which includes having fewer than two pairs.
 """
 
 from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.bank import Bank
 from holdfast.operators.correlation import pair_correlations
-from holdfast.sources.bank import Bank
-from holdfast.sources.scratch import small_frame
+from holdfast.sources.scratch import materialize, small_frame
 from holdfast.sources.tables import Source
 
 MEASURES = ("age", "balance", "credit_score", "estimated_salary", "num_of_products", "tenure")
+POPULATIONS = {"all": "true", "churned": "exited = 1", "retained": "exited = 0"}
 _PLACES = 4
 
 
+class SalaryReport(NamedTuple):
+    """What the salary is correlated with, among whom, and the name of the report's one column."""
+
+    measure: str
+    population: str
+    column: str
+
+
+_BALANCE_ALL = SalaryReport("balance", "all", "correlation_all_customers")
+_BALANCE_CHURNED = SalaryReport("balance", "churned", "correlation_churned_customers")
+_BALANCE_RETAINED = SalaryReport("balance", "retained", "correlation_not_churned_customers")
+_CREDIT_SCORE = SalaryReport("credit_score", "all", "correlation_salary_credit_score")
+
+
 def corr_salary_balance_all(spark: SparkSession, source: Source) -> DataFrame:
     """How salary and balance go together over all customers."""
-    return _salary_correlation(Bank(spark, source), "balance", "correlation_all_customers")
+    return _salary_report(Bank(spark, source), _BALANCE_ALL)
 
 
 def corr_salary_balance_churned(spark: SparkSession, source: Source) -> DataFrame:
     """How salary and balance go together among the customers who left."""
-    bank = Bank(spark, source)
-    return _salary_correlation(bank, "balance", "correlation_churned_customers", exited=1)
+    return _salary_report(Bank(spark, source), _BALANCE_CHURNED)
 
 
 def corr_salary_balance_retained(spark: SparkSession, source: Source) -> DataFrame:
     """How salary and balance go together among the customers who stayed."""
-    bank = Bank(spark, source)
-    return _salary_correlation(bank, "balance", "correlation_not_churned_customers", exited=0)
+    return _salary_report(Bank(spark, source), _BALANCE_RETAINED)
 
 
 def corr_salary_credit_score(spark: SparkSession, source: Source) -> DataFrame:
     """How salary and credit score go together over all customers."""
-    bank = Bank(spark, source)
-    return _salary_correlation(bank, "credit_score", "correlation_salary_credit_score")
+    return _salary_report(Bank(spark, source), _CREDIT_SCORE)
 
 
-def _salary_correlation(bank: Bank, measure: str, name: str, exited: int | None = None) -> DataFrame:
-    """Always one row, even if there are no pairs."""
-    accounts = bank.accounts if exited is None else bank.accounts.where(F.col("exited") == exited)
-    found = pair_correlations(
-        bank.customers, accounts, [("estimated_salary", measure)], {"all": F.lit(True)}
-    )
-    return found.agg(F.round(F.max("correlation"), _PLACES).alias(name))
+def all_salary_reports(bank: Bank) -> dict[str, DataFrame]:
+    """The four salary reports by name, at the cost of one."""
+    reports = {
+        corr_salary_balance_all: _BALANCE_ALL,
+        corr_salary_balance_churned: _BALANCE_CHURNED,
+        corr_salary_balance_retained: _BALANCE_RETAINED,
+        corr_salary_credit_score: _CREDIT_SCORE,
+    }
+    found = materialize(_salary_correlations(bank, *reports.values()))
+    return {job.__name__: _pick(found, report) for job, report in reports.items()}
 
 
 def correlation_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """Every two numeric measures correlated, over all, churned and retained customers."""
     bank = Bank(spark, source)
-    exited = F.col("exited")
-    populations = {"all": F.lit(True), "churned": exited == 1, "retained": exited == 0}
     column_pairs = list(combinations(MEASURES, 2))
     matrix = small_frame(
         spark,
-        [(population, *pair) for population in populations for pair in column_pairs],
+        [(population, *pair) for population in POPULATIONS for pair in column_pairs],
         "population string, column_a string, column_b string",
     )
-    found = pair_correlations(bank.customers, bank.accounts, column_pairs, populations)
+    found = pair_correlations(bank.customers, bank.accounts, column_pairs, POPULATIONS)
     return (
         matrix.join(found, matrix.columns, "left")
         .fillna({"pair_count": 0})
         .withColumn("correlation", F.round("correlation", _PLACES))
     )
+
+
+def _salary_report(bank: Bank, report: SalaryReport) -> DataFrame:
+    return _pick(_salary_correlations(bank, report), report)
+
+
+def _salary_correlations(bank: Bank, *reports: SalaryReport) -> DataFrame:
+    column_pairs = sorted({("estimated_salary", report.measure) for report in reports})
+    populations = {report.population: POPULATIONS[report.population] for report in reports}
+    return pair_correlations(bank.customers, bank.accounts, column_pairs, populations)
+
+
+def _pick(correlations: DataFrame, report: SalaryReport) -> DataFrame:
+    """The aggregate makes this one row even if there are no pairs."""
+    wanted = (F.col("population") == report.population) & (F.col("column_b") == report.measure)
+    rounded = F.round(F.max("correlation"), _PLACES)
+    return correlations.where(wanted).agg(rounded.alias(report.column))

@@ -5,11 +5,11 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from holdfast.bank import Bank
 from holdfast.functions.bands import age_bracket, credit_segment
-from holdfast.functions.columns import named
 from holdfast.functions.ratios import percent
+from holdfast.operators.joins import broadcast_if_small
 from holdfast.operators.pairing import listings, pair_rows, pair_sum, per_customer
-from holdfast.sources.bank import Bank
 from holdfast.sources.scratch import materialize
 from holdfast.sources.store import Store
 from holdfast.sources.tables import Source
@@ -35,14 +35,14 @@ def build_customer_profiles(
     in the same month.
     """
     bank = Bank(spark, source)
-    customers = bank.customers.withColumn("cohort", F.trunc("bank_doj", "month"))
+    cohort = F.trunc("bank_doj", "month").alias("cohort")
     cohorts = materialize(
-        customers.groupBy("cohort").agg(F.count("customer_id").alias("cohort_size"))
+        bank.customers.groupBy(cohort).agg(F.count("customer_id").alias("cohort_size"))
     )
-    profiles = pair_rows(customers, bank.accounts, "left")
+    profiles = pair_rows(bank.customers, bank.accounts, "left").select("*", cohort)
     for label, (code, lookup) in PROFILE_LABELS.items():
-        profiles = profiles.join(bank.cleaned(lookup).toDF(code, label), code, "left").drop(code)
-    profiles = profiles.join(cohorts, "cohort", "left").drop("cohort")
+        profiles = profiles.join(bank.lookup(lookup).toDF(code, label), code, "left").drop(code)
+    profiles = profiles.join(broadcast_if_small(cohorts), "cohort", "left").drop("cohort")
     with Store(spark, output).publish() as version:
         return version.write("customer_profiles", profiles)
 
@@ -60,13 +60,13 @@ def churn_dashboard_cube(
         .groupingSets(_subsets_with("shared_id"), "shared_id", *CUBE_DIMENSIONS)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),
-            *named(members=F.sum("members"), leavers=F.sum("leavers"), total=F.sum("total")),
+            *(F.sum(name).alias(name) for name in ("members", "leavers", "total")),
         )
     )
 
     def distinct_customers(count: str) -> Column:
-        at_most_once = F.when(F.isnotnull("shared_id"), 1)
-        return F.sum(F.least(count, at_most_once))
+        at_most_once = F.least(count, F.lit(1))
+        return F.sum(F.when(F.isnull("shared_id"), F.col(count)).otherwise(at_most_once))
 
     customers, churned = distinct_customers("members"), distinct_customers("leavers")
     cube = subtotals.groupBy("rolled_up", *CUBE_DIMENSIONS).agg(
@@ -97,7 +97,11 @@ def _cube_cells(bank: Bank) -> DataFrame:
         .join(accounts, "customer_id")
         .withColumn("shared_id", F.when(in_several_cells, F.col("customer_id")))
         .groupBy("shared_id", *CUBE_DIMENSIONS)
-        .agg(*named(members=F.count("*"), leavers=F.count_if("has_left"), total=pair_sum("total")))
+        .agg(
+            F.count("*").alias("members"),
+            F.count_if("has_left").alias("leavers"),
+            pair_sum("total").alias("total"),
+        )
     )
 
 

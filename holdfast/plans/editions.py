@@ -4,13 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.bands import CREDIT, credit_segment
-from holdfast.functions.columns import named
 from holdfast.functions.dates import utc_month
 from holdfast.functions.ratios import percent
 from holdfast.operators.changefeed import newest
 from holdfast.operators.pairing import per_customer
 from holdfast.sources.store import Store
-from holdfast.sources.tables import Source, read_table
+from holdfast.sources.tables import Source, scan_table
 
 # What a movement adds to a segment: accounts, those with an exit code, and the sum of the codes.
 _COUNTS = ("accounts", "coded", "exits")
@@ -26,10 +25,10 @@ def refresh_credit_segment_report(
     complete, on the whole feed so far. All missing editions come from one pass: the job works out
     what moves in and out of each segment every month, and accumulates that.
     """
-    updates = read_table(spark, source, "churn_updates").withColumn(
+    updates = scan_table(spark, source, "churn_updates").withColumn(
         "edition_month", utc_month("sent_at")
     )
-    opening = _opening_movements(read_table(spark, source, "churn"), updates)
+    opening = _opening_movements(scan_table(spark, source, "churn"), updates)
     editions = _accumulate(opening.unionByName(_update_movements(updates)))
     store = Store(spark, output)
     if store.latest():
@@ -44,7 +43,11 @@ def _opening_movements(accounts: DataFrame, updates: DataFrame) -> DataFrame:
     first_editions = per_customer(updates, replaced_in=F.min("edition_month"))
     held = (
         accounts.groupBy("customer_id", credit_segment())
-        .agg(*named(accounts=F.count("*"), coded=F.count("exited"), exits=F.sum("exited")))
+        .agg(
+            F.count("*").alias("accounts"),
+            F.count("exited").alias("coded"),
+            F.sum("exited").alias("exits"),
+        )
         .join(first_editions, "customer_id", "left")
         .withColumn("sign", F.explode(F.lit([1, -1])))
     )
@@ -67,7 +70,7 @@ def _update_movements(updates: DataFrame) -> DataFrame:
         return F.max("state").over(months.rowsBetween(Window.unboundedPreceding, offset))
 
     states = monthly.select(
-        "edition_month", *named(entering=state_through(0), leaving=state_through(-1))
+        "edition_month", state_through(0).alias("entering"), state_through(-1).alias("leaving")
     )
     signed = F.create_map(F.lit(1), "entering", F.lit(-1), "leaving")
     # Deletes move nothing but stay as zeros, since a month of deletes alone is an edition too.

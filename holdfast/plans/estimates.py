@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.bands import credit_segment
-from holdfast.functions.columns import named
 from holdfast.functions.dates import utc_month
 from holdfast.operators.changefeed import is_live
 from holdfast.sources.schemas import MONEY
-from holdfast.sources.tables import Source, read_table
+from holdfast.sources.tables import Source, scan_table
 
 BALANCE_PERCENTS = (1, 10, 25, 50, 75, 90, 99)
 
@@ -31,7 +30,7 @@ _MERGE_LANES = 256
 def approx_customers_by_period(spark: SparkSession, source: Source) -> DataFrame:
     """About how many customers had account changes, per credit segment, by month and overall."""
     monthly = (
-        read_table(spark, source, "churn_updates")
+        scan_table(spark, source, "churn_updates")
         .where(is_live())
         .groupBy(utc_month("changed_at").alias("month"), credit_segment())
         .agg(F.hll_sketch_agg("customer_id", _DISTINCT_LOG_BUCKETS).alias("sketch"))
@@ -52,19 +51,21 @@ def approx_balance_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     group = ("credit_score_segment", "exited")
     cents = (F.col("balance") * 100).cast("bigint")
     sketches = (
-        read_table(spark, source, "churn")
+        scan_table(spark, source, "churn")
         .where(F.isnotnull("balance") & F.col("exited").isin(0, 1))
-        .select(credit_segment(), "exited", *named(cents=cents, lane=_merge_lane()))
+        .select(credit_segment(), "exited", cents.alias("cents"), _merge_lane())
         .groupBy(*group, "lane")
         .agg(F.kll_sketch_agg_bigint("cents", _QUANTILE_ITEMS).alias("sketch"))
         .groupBy(*group)
         .agg(F.kll_merge_agg_bigint("sketch").alias("sketch"))
     )
     ranks = F.lit([percent / 100 for percent in BALANCE_PERCENTS])
-    quantiles = F.kll_sketch_get_quantile_bigint("sketch", ranks)
+    quantiles = F.map_from_arrays(
+        F.lit(list(BALANCE_PERCENTS)), F.kll_sketch_get_quantile_bigint("sketch", ranks)
+    )
     return sketches.select(
         *group,
-        F.explode(F.map_from_arrays(F.lit(list(BALANCE_PERCENTS)), quantiles)).alias("pct", "cents"),
+        F.explode(quantiles).alias("pct", "cents"),
         F.kll_sketch_get_n_bigint("sketch").alias("accounts"),
     ).select(
         *group,
@@ -77,26 +78,27 @@ def approx_balance_quantiles(spark: SparkSession, source: Source) -> DataFrame:
 def approx_overused_ids(spark: SparkSession, source: Source) -> DataFrame:
     """The placeholder and pooled ids that hold about one percent or more of a table's rows."""
     tables = ("churn", "churn_updates")
-    found = (_overused_ids(name, read_table(spark, source, name)) for name in tables)
+    found = (_overused_ids(name, scan_table(spark, source, name)) for name in tables)
     return reduce(DataFrame.unionByName, found)
 
 
 def _overused_ids(name: str, table: DataFrame) -> DataFrame:
-    def sketch(function: str, column: str, size: int) -> Column:
+    def sketch(function: str, column: str, size: int = _FREQUENT_ITEMS) -> Column:
         return F.call_function(f"approx_top_k_{function}", F.col(column), F.lit(size))
 
     return (
         table.where(F.isnotnull("customer_id"))
-        .select("customer_id", _merge_lane().alias("lane"))
+        .select("customer_id", _merge_lane())
         .groupBy("lane")
-        .agg(*named(rows=F.count("*"), ids=sketch("accumulate", "customer_id", _FREQUENT_ITEMS)))
-        .agg(*named(rows=F.sum("rows"), ids=sketch("combine", "ids", _FREQUENT_ITEMS)))
+        .agg(F.count("*").alias("rows"), sketch("accumulate", "customer_id").alias("ids"))
+        .agg(F.sum("rows").alias("rows"), sketch("combine", "ids").alias("ids"))
         .select("rows", F.inline(sketch("estimate", "ids", _MOST_REPORTED)))
         .where(F.col("count") >= _REPORTED_SHARE * F.col("rows"))
-        .select(*named(table_name=F.lit(name), customer_id="item", approx_rows="count"))
+        .select(F.lit(name), "item", "count")
+        .toDF("table_name", "customer_id", "approx_rows")
     )
 
 
 def _merge_lane() -> Column:
     """Spreads the tasks' sketches over lanes, so that no single task has to merge them all."""
-    return F.spark_partition_id() % _MERGE_LANES
+    return (F.spark_partition_id() % _MERGE_LANES).alias("lane")

@@ -1,18 +1,16 @@
 """Loading the comma-separated customer files that branch offices deliver."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from holdfast.functions.columns import any_of
 from holdfast.functions.text import field_value, parse_number, split_fields
 from holdfast.operators.cleaning import clean_customers
-from holdfast.operators.concurrency import run_for_each
 from holdfast.sources.schemas import MONEY, SCHEMAS
+from holdfast.sources.scratch import materialize
 from holdfast.sources.store import Store
-from holdfast.sources.tables import Source, read_table
+from holdfast.sources.tables import Source, scan_table
 
 _LINE_KEY = ["file_name", "line_no"]
 _FIELDS = SCHEMAS["customerinfo"]
@@ -25,26 +23,26 @@ def load_customer_extracts(
 ) -> DataFrame:
     """Load the delivered lines that the store lacks, and return the fate of all lines so far.
 
-    Lines that fit the customer schema are typed, cleaned and added to ``accepted``. The others go
-    to ``quarantine`` with their text and the reason. A line is loaded once however often it is
-    delivered, and both tables grow together or not at all.
+    Headers and lines without content are skipped. Lines that fit the customer schema are typed,
+    cleaned and added to ``accepted``. The others go to ``quarantine`` with their text and the
+    reason. A line is loaded once however often it comes, and both tables grow together or not at
+    all.
     """
     store = Store(spark, output)
     lines = (
-        read_table(spark, source, "customer_extracts")
+        scan_table(spark, source, "customer_extracts")
         .where((F.col("line_no") != 1) & F.col("line_text").rlike("[^, ]"))
         .distinct()
     )
     if store.latest():
         lines = lines.join(loaded_lines(store), _LINE_KEY, "left_anti")
-    checked = check_lines(lines)
-    accepted = F.col("status") == "ok"
-    tables = {
-        "accepted": checked.where(accepted).drop("line_text"),
-        "quarantine": checked.where(~accepted).select(*_LINE_KEY, "status", "line_text"),
-    }
+    checked = materialize(check_lines(lines))
+    fits = F.col("status") == "ok"
     with store.publish() as version:
-        run_for_each(spark, lambda name: version.write(name, tables[name]), tables)
+        version.write_all(
+            accepted=checked.where(fits).drop("line_text"),
+            quarantine=checked.where(~fits).select(*_LINE_KEY, "status", "line_text"),
+        )
     return loaded_lines(store)
 
 
@@ -78,15 +76,13 @@ def check_lines(lines: DataFrame) -> DataFrame:
         if isinstance(field.dataType, NumericType)
     }
     status = (
-        F.when(F.isnull("fields"), "bad_shape")
-        .when(reduce(or_, map(unreadable, numbers)), "bad_number")
+        F.when(~F.array_size("fields").eqNullSafe(len(_FIELDS)), "bad_shape")
+        .when(any_of(map(unreadable, numbers)), "bad_number")
         .when(unreadable("bank_doj"), "bad_date")
         .otherwise("ok")
     )
-    # Exploding a one-element array stops Spark from repeating the split in every later filter.
-    fields = F.explode(F.array(split_fields("line_text", len(_FIELDS))))
     return (
-        lines.withColumn("fields", fields)
+        lines.withColumn("fields", split_fields("line_text"))
         .withColumns(texts)
         .withColumns({name: numbers.get(name, text(name)) for name in _FIELDS.names})
         .transform(clean_customers)

@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from holdfast.bank import Bank
 from holdfast.functions.bands import CREDIT, age_bracket, credit_segment
-from holdfast.functions.columns import named
 from holdfast.operators.pairing import listings, pair_sum, per_customer
-from holdfast.sources.bank import Bank
 from holdfast.sources.tables import Source
 
 FACTORS = (
@@ -42,7 +41,7 @@ def churn_factor_lift(spark: SparkSession, source: Source) -> DataFrame:
         .withColumns({factor: F.col(factor).cast("string") for factor in FACTORS})
         .unpivot(["listings", "rows", "exits"], list(FACTORS), "factor", "factor_value")
         .groupBy("factor", "factor_value")
-        .agg(*named(accounts=pair_sum("rows"), churned=pair_sum("exits")))
+        .agg(pair_sum("rows").alias("accounts"), pair_sum("exits").alias("churned"))
     )
     whole_factor = Window.partitionBy("factor")
     everyone = F.sum("accounts").over(whole_factor)
@@ -103,7 +102,7 @@ def tenure_survival(spark: SparkSession, source: Source) -> DataFrame:
         Bank(spark, source)
         .accounts.where((F.col("tenure") >= 0) & F.col("exited").isin(0, 1))
         .groupBy(credit_segment(), "tenure")
-        .agg(*named(accounts=F.count("*"), exits=F.sum("exited")))
+        .agg(F.count("*").alias("accounts"), F.sum("exited").alias("exits"))
     )
     segment = Window.partitionBy("credit_score_segment")
     at_risk = F.sum("accounts").over(segment.orderBy(F.desc("tenure")))

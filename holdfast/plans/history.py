@@ -1,12 +1,16 @@
-"""Dated versions of each account, for rerunning reports as of any moment."""
+"""What the accounts looked like in the past, for rerunning reports as of any moment."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators.changefeed import customer_timelines, latest_updates
-from holdfast.operators.pairing import per_customer, splittable
-from holdfast.operators.sliced_window import first_after, last_before
-from holdfast.sources.bank import Bank
+from holdfast.bank import Bank
+from holdfast.functions.dates import utc_midnight, utc_month
+from holdfast.operators.changefeed import apply_updates, latest_updates
+from holdfast.operators.joins import join_summary
+from holdfast.operators.pairing import per_customer
+from holdfast.operators.timelines import Nearest, Timelines
 from holdfast.sources.schemas import ACCOUNT_VALUES
 from holdfast.sources.scratch import materialize
 from holdfast.sources.store import Store
@@ -15,6 +19,21 @@ from holdfast.sources.tables import Source
 _STATE = ("is_delete", *ACCOUNT_VALUES)
 
 
+def accounts_as_of(
+    spark: SparkSession, source: Source, moment: datetime | None = None
+) -> DataFrame:
+    """The cleaned account table as it stood just before a moment, by default the last month's end.
+
+    It has the columns of ``churn``, so any report can be rerun with it in that table's place.
+    """
+    bank = Bank(spark, source)
+    feed = bank.cleaned("churn_updates")
+    if moment is None:
+        moment = feed.agg(utc_midnight(utc_month(F.max("changed_at")))).scalar()
+    in_force = materialize(latest_updates(feed.where(F.col("changed_at") < moment), _STATE))
+    return apply_updates(bank.accounts, in_force)
+
+
 def build_account_history(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
@@ -26,33 +45,34 @@ def build_account_history(
     """
     store = Store(spark, output)
     stored = store.latest()
-    arrivals = _last_of_each_instant(Bank(spark, source).cleaned("churn_updates"))
+    arrivals = Bank(spark, source).cleaned("churn_updates").drop("sent_at")
     with store.publish() as version:
         if not stored:
-            return version.write("account_history", _versions(version.write("updates", arrivals)))
+            written = version.write_all(updates=arrivals, account_history=_versions(arrivals))
+            return written["account_history"]
         known = store.read_appended("updates")
         new = version.write("updates", arrivals.join(known, "update_id", "left_anti"))
-        touched = splittable(per_customer(new), "customer_id")
-        timelines = known.join(touched, "customer_id", "left_semi").unionByName(new)
-        rebuilt = _versions(materialize(_last_of_each_instant(timelines)))
-        untouched = stored.read("account_history").join(touched, "customer_id", "left_anti")
-        return version.write("account_history", untouched.unionByName(rebuilt))
-
-
-def _last_of_each_instant(updates: DataFrame) -> DataFrame:
-    """Of a customer's updates at the same instant, only the last was ever in force."""
-    return latest_updates(updates, _STATE, [F.col("changed_at").alias("instant")]).drop("instant")
+        touched = per_customer(new)
+        updates = join_summary(known, touched, ["customer_id"], "left_semi").unionByName(new)
+        kept = join_summary(stored.read("account_history"), touched, ["customer_id"], "left_anti")
+        return version.write("account_history", kept.unionByName(_versions(materialize(updates))))
 
 
 def _versions(updates: DataFrame) -> DataFrame:
     """Drop the updates that change nothing, then end each remaining one at the next."""
-    timelines = customer_timelines(updates, order=["changed_at"])
-    state = F.struct(*_STATE)
-    changes = timelines.with_columns(updates, previous=last_before(state)).where(
-        ~state.eqNullSafe(F.col("previous"))
-    )
     return (
-        timelines.with_columns(changes, valid_to=first_after("changed_at"))
-        .where(~F.col("is_delete"))
-        .select("customer_id", F.col("changed_at").alias("valid_from"), "valid_to", *ACCOUNT_VALUES)
+        Timelines.of(updates, order=["changed_at"], prepare=_state_at_each_instant)
+        .look(previous=Nearest("state", "before"))
+        .where(~F.col("state").eqNullSafe(F.col("previous")))
+        .look(valid_to=Nearest("changed_at", "after"))
+        .events()
+        .where(~F.col("state.is_delete"))
+        .select("customer_id", F.col("changed_at").alias("valid_from"), "valid_to", "state.*")
+        .drop("is_delete")
     )
+
+
+def _state_at_each_instant(updates: DataFrame) -> DataFrame:
+    """Of a customer's updates at the same instant, only the last was ever in force."""
+    in_force = latest_updates(updates, _STATE, within=[F.col("changed_at").alias("instant")])
+    return in_force.select("customer_id", "changed_at", F.struct(*_STATE).alias("state"))

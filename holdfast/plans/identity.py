@@ -5,18 +5,21 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import named
+from holdfast.bank import Bank
 from holdfast.functions.text import fold_ascii_case, has_marks
 from holdfast.operators.components import connected_components
-from holdfast.operators.pairing import splittable
+from holdfast.operators.joins import join_summary, null_safe_join
+from holdfast.operators.pairing import repeated_ids
 from holdfast.operators.wildcards import masked_forms
-from holdfast.sources.bank import Bank
+from holdfast.sources.schemas import CUSTOMER_VALUES
 from holdfast.sources.scratch import materialize
-from holdfast.sources.tables import Source, read_table
+from holdfast.sources.tables import Source, scan_table
 
 # Two entries with the same name and age are one person if they agree in two of these.
 CORROBORATING_DETAILS = ("geography_id", "estimated_salary", "bank_doj")
 
+_MATCH_KEY = ("name", "age", *CORROBORATING_DETAILS)
+
 
 def link_reregistered_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Group the ids under which one person was probably entered several times.
@@ -26,37 +29,63 @@ def link_reregistered_customers(spark: SparkSession, source: Source) -> DataFram
     """
     keys = _match_keys(Bank(spark, source).customers)
     shared = materialize(
-        keys.groupBy("match_key")
-        .agg(*named(first_id=F.min("customer_id"), last_id=F.max("customer_id")))
+        keys.groupBy(*_MATCH_KEY)
+        .agg(F.min("customer_id").alias("first_id"), F.max("customer_id").alias("last_id"))
         .where(F.col("first_id") < F.col("last_id"))
         .drop("last_id")
     )
     # Linking each id to the first one with its key connects them all without forming all pairs.
-    members = connected_components(keys.join(shared, "match_key"), "customer_id", "first_id")
-    sizes = members.groupBy("component").agg(F.count("*").alias("group_size"))
-    return members.join(splittable(sizes, "component"), "component").select(
-        *named(customer_id="node", person_id="component"), "group_size"
-    )
+    links = null_safe_join(keys, shared, _MATCH_KEY)
+    people = connected_components(links, "customer_id", "first_id").toDF("customer_id", "person_id")
+    sizes = people.groupBy("person_id").agg(F.count("*").alias("group_size"))
+    return join_summary(people, sizes, ["person_id"])
 
 
 def _match_keys(customers: DataFrame) -> DataFrame:
-    """Up to three keys per entry, such that two entries match exactly if they share one."""
+    """Up to three keys per entry, such that two entries match exactly if they share one.
+
+    A key holds two known details, and null for the third.
+    """
 
-    def key(compared: tuple[str, str]) -> Column:
-        details = (
+    def details(compared: tuple[str, str]) -> Column:
+        values = (
             (F.col(detail) if detail in compared else F.lit(None)).alias(detail)
             for detail in CORROBORATING_DETAILS
         )
-        both_known = F.isnotnull(compared[0]) & F.isnotnull(compared[1])
-        return F.when(both_known, F.struct("name", "age", *details))
+        return F.struct(*values)
 
-    keys = F.array(*map(key, combinations(CORROBORATING_DETAILS, 2)))
+    choices = F.array(*map(details, combinations(CORROBORATING_DETAILS, 2)))
     return (
-        customers.withColumn("name", fold_ascii_case(F.trim("surname")))
-        .where(F.isnotnull("customer_id") & F.isnotnull("age") & (F.trim("surname") != ""))
-        .select("customer_id", F.explode(keys).alias("match_key"))
-        .dropna(subset="match_key")
+        customers.where(F.isnotnull("customer_id") & F.isnotnull("age") & (F.trim("surname") != ""))
+        .withColumn("name", fold_ascii_case(F.trim("surname")))
+        .select("customer_id", "name", "age", F.inline(choices))
+        .dropna(thresh=2, subset=CORROBORATING_DETAILS)
+    )
+
+
+def consolidate_customer_records(spark: SparkSession, source: Source) -> DataFrame:
+    """One cleaned row per customer id, so that repeated entries no longer multiply in joins.
+
+    Each column gets the known value that most of the id's rows hold, and the least of them on a
+    tie. ``row_count`` is the number of rows behind the record. Rows without an id are left out.
+    """
+    customers = Bank(spark, source).customers.where(F.isnotnull("customer_id"))
+    repeated = materialize(repeated_ids(customers))
+    singles = customers.join(repeated, "customer_id", "left_anti").withColumn("row_count", F.lit(1))
+
+    def winner(column: str) -> Column:
+        standing = F.when(F.isnotnull(column), F.struct(-F.col("votes"), column))
+        return F.min_by(column, standing).alias(column)
+
+    record = ["customer_id", "row_count"]
+    voted = (
+        customers.join(repeated, "customer_id")
+        .groupingSets([[*record, column] for column in CUSTOMER_VALUES], *record, *CUSTOMER_VALUES)
+        .agg(F.count("*").alias("votes"))
+        .groupBy(*record)
+        .agg(*map(winner, CUSTOMER_VALUES))
     )
+    return singles.unionByName(voted)
 
 
 def restore_marked_surnames(spark: SparkSession, source: Source) -> DataFrame:
@@ -66,7 +95,7 @@ def restore_marked_surnames(spark: SparkSession, source: Source) -> DataFrame:
     the most common candidate, and of equally common ones the first by code point.
     """
     surnames = materialize(
-        read_table(spark, source, "customerinfo")
+        scan_table(spark, source, "customerinfo")
         .groupBy("surname")
         .agg(F.count("*").alias("row_count"))
     )

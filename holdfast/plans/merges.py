@@ -8,15 +8,17 @@ updates arrive make no difference, because the store remembers what decided each
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators.changefeed import UPDATE_ORDER, latest_updates
+from holdfast.bank import Bank
+from holdfast.operators.changefeed import UPDATE_ORDER, apply_updates, latest_updates
 from holdfast.operators.pairing import per_customer
-from holdfast.sources.bank import Bank
 from holdfast.sources.schemas import ACCOUNT_VALUES, CUSTOMER_VALUES
 from holdfast.sources.store import Store
 from holdfast.sources.tables import Source
 
 
-def merge_churn_updates(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def merge_churn_updates(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Publish ``accounts`` with each updated customer's rows replaced by their last update.
 
     A delete as the last update removes the customer. ``last_update_id`` names the winning update
@@ -37,11 +39,8 @@ def merge_churn_updates(spark: SparkSession, source: Source, output: str | None
         winners = version.write(
             "winning_updates", latest_updates(updates, ["is_delete", *ACCOUNT_VALUES])
         )
-        untouched = accounts.join(winners, "customer_id", "left_anti")
-        replaced = winners.where(~F.col("is_delete")).select(
-            "customer_id", *ACCOUNT_VALUES, F.col("update_id").alias("last_update_id")
-        )
-        return version.write("accounts", untouched.unionByName(replaced))
+        winners = winners.withColumnRenamed("update_id", "last_update_id")
+        return version.write("accounts", apply_updates(accounts, winners))
 
 
 def merge_customerinfo_updates(

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.bands import AGE
-from holdfast.functions.columns import named
+from holdfast.bank import Bank
+from holdfast.functions.bands import AGE, Banding
 from holdfast.functions.ratios import rounded_mean, rounded_ratio
 from holdfast.operators.pairing import listings, pair_sum, per_customer
-from holdfast.sources.bank import Bank
 from holdfast.sources.tables import Source
 
 
@@ -30,15 +29,17 @@ def top_product_count_of_churned(spark: SparkSession, source: Source) -> DataFra
     )
 
 
-def age_buckets_below_avg_cards(spark: SparkSession, source: Source) -> DataFrame:
+def age_buckets_below_avg_cards(
+    spark: SparkSession, source: Source, bands: Banding = AGE
+) -> DataFrame:
     """The age brackets that hold fewer credit cards than the average bracket."""
     bank = Bank(spark, source)
     cards = per_customer(bank.accounts.where(F.col("has_cr_card") == 1), cards=F.count("*"))
     brackets = (
-        listings(bank.customers, AGE.label("age").alias("age_bucket"))
+        listings(bank.customers, bands.label("age").alias("age_bucket"))
         .join(cards, "customer_id")
         .groupBy("age_bucket")
-        .agg(*named(credit_card_count=pair_sum("cards"), total_customers=F.count("*")))
+        .agg(pair_sum("cards").alias("credit_card_count"), F.count("*").alias("total_customers"))
     )
     all_brackets = Window.partitionBy()
     return (

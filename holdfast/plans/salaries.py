@@ -1,13 +1,15 @@
 """Reports on customers' estimated salaries."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import named
+from holdfast.bank import Bank
 from holdfast.functions.ratios import percent, rounded_ratio, whole_ratio
+from holdfast.operators.joins import join_summary
 from holdfast.operators.pairing import listings, pair_sum, per_customer
-from holdfast.operators.sliced_window import SlicedWindow, sum_of
-from holdfast.sources.bank import Bank
+from holdfast.operators.ranking import order_statistics
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import Source
 
@@ -43,7 +45,7 @@ def salary_by_gender_and_activity(spark: SparkSession, source: Source) -> DataFr
         "listagg(mean, ' , ') WITHIN GROUP (ORDER BY is_active_member DESC NULLS LAST, gender_id)"
     )
     return (
-        means.join(bank.raw("gender"), "gender_id")
+        means.join(bank.lookup("gender"), "gender_id")
         .groupBy(F.col("gender_category").alias("gender"))
         .agg(side_by_side.alias("avg_salary_active_inactive"))
     )
@@ -53,12 +55,10 @@ def gender_income_rank_by_region(spark: SparkSession, source: Source) -> DataFra
     """Mean salary per region name and gender, ranked within the region by the unrounded mean."""
     bank = Bank(spark, source)
     salaries = (
-        bank.customers.groupBy("geography_id", "gender_id")
-        .agg(*named(total=F.sum("estimated_salary"), known=F.count("estimated_salary")))
-        .join(bank.raw("geographies"), "geography_id")
-        .join(bank.raw("gender"), "gender_id")
+        bank.customers.join(bank.lookup("geographies"), "geography_id")
+        .join(bank.lookup("gender"), "gender_id")
         .groupBy("geography_location", F.col("gender_category").alias("gender"))
-        .agg(*named(total=F.sum("total"), known=F.sum("known")))
+        .agg(F.sum("estimated_salary").alias("total"), F.count("estimated_salary").alias("known"))
     )
     # The narrower type leaves the quotient twelve decimal places instead of six.
     mean = F.try_divide(F.col("total").cast("decimal(28,2)"), "known")
@@ -79,34 +79,31 @@ def churn_by_salary_decile(spark: SparkSession, source: Source) -> DataFrame:
     bank = Bank(spark, source)
     accounts = per_customer(
         bank.accounts,
-        F.col("exited").eqNullSafe(1).alias("has_left"),
-        rows=F.count("*"),
-        total=F.sum("balance"),
+        pairs=F.count("*"),
+        exits=F.count_if(F.col("exited") == 1),
+        balances=F.sum("balance"),
         known=F.count("balance"),
     )
-    by_salary = materialize(
-        bank.customers.where(F.isnotnull("estimated_salary"))
-        .join(accounts, "customer_id")
-        .groupBy("estimated_salary")
-        .agg(
-            F.sum("rows").alias("pairs"),
-            F.sum(F.when(F.col("has_left"), F.col("rows")).otherwise(0)).alias("exits"),
-            F.sum("total").alias("total"),
-            F.sum("known").alias("known"),
-        )
-    )
-    placed = SlicedWindow.fit(by_salary, [], ["estimated_salary"]).with_columns(
-        by_salary, poorer=sum_of("pairs", "before"), everyone=sum_of("pairs", "group")
-    )
+    salaries = bank.customers.select("customer_id", "estimated_salary").dropna()
+    earners = materialize(join_summary(salaries, accounts, ["customer_id"]).drop("customer_id"))
+    salary = F.col("estimated_salary")
+    decile = sum(((salary > top).cast("int") for top in _decile_tops(earners)), start=F.lit(1))
     return (
-        placed.groupBy(F.expr("int(1 + 10 * poorer div everyone)").alias("decile"))
+        earners.groupBy(decile.alias("decile"))
         .agg(
             F.sum("pairs").alias("accounts"),
             F.sum("exits").alias("churned"),
-            F.min("estimated_salary").alias("min_salary"),
-            F.max("estimated_salary").alias("max_salary"),
+            F.min(salary).alias("min_salary"),
+            F.max(salary).alias("max_salary"),
             percent(F.sum("exits"), F.sum("pairs"), 2).alias("churn_rate"),
-            rounded_ratio(F.sum("total"), F.sum("known"), 2).alias("avg_balance"),
+            rounded_ratio(F.sum("balances"), F.sum("known"), 2).alias("avg_balance"),
         )
         .orderBy("decile")
     )
+
+
+def _decile_tops(earners: DataFrame) -> list[Decimal]:
+    """The nine salaries at which one tenth, two tenths and so on of the pairs are complete."""
+    positions = {f"top_{n}": F.expr(f"({n} * total - 1) div 10") for n in range(1, 10)}
+    tops = order_statistics(earners, [], "estimated_salary", "pairs", positions).first()
+    return [tops[name] for name in positions] if tops else []

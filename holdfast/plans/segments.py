@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.bank import Bank
 from holdfast.functions.bands import (
     ADULT,
     BALANCE,
@@ -16,7 +17,6 @@ from holdfast.functions.bands import (
 )
 from holdfast.functions.ratios import percent
 from holdfast.operators.pairing import pair_rows, per_customer
-from holdfast.sources.bank import Bank
 from holdfast.sources.tables import Source
 
 

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import named
+from holdfast.bank import Bank
 from holdfast.functions.dates import month_range
-from holdfast.sources.bank import Bank
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import Source
 
@@ -35,10 +34,9 @@ def signups_year_month_totals(spark: SparkSession, source: Source) -> DataFrame:
     """
     return (
         Bank(spark, source)
-        .customers.groupBy("bank_doj")
+        .customers.groupBy(F.trunc("bank_doj", "month").alias("month_start"))
         .agg(F.count("customer_id").alias("rows"))
-        .groupBy(*named(year=F.year("bank_doj"), month=F.month("bank_doj")))
-        .agg(F.sum("rows").alias("rows"))
+        .withColumns({"year": F.year("month_start"), "month": F.month("month_start")})
         .select(
             "year",
             "month",
@@ -68,10 +66,11 @@ def signup_trend_by_region(spark: SparkSession, source: Source) -> DataFrame:
 def monthly_signups(bank: Bank) -> DataFrame:
     """``signups`` for every known region and every month from the bank's first to its last."""
     counts = materialize(
-        bank.customers.groupBy("geography_id", F.trunc("bank_doj", "month").alias("month_start"))
+        bank.customers.withColumn("month_start", F.trunc("bank_doj", "month"))
+        .groupBy("geography_id", "month_start")
         .agg(F.count_distinct("customer_id").alias("signups"))
     )
-    span = counts.agg(*named(first=F.min("month_start"), last=F.max("month_start")))
+    span = counts.agg(F.min("month_start").alias("first"), F.max("month_start").alias("last"))
     months = span.select(month_range("first", "last")).scalar()
     return (
         bank.raw("geographies")

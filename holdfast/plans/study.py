@@ -1,21 +1,26 @@
 """The whole churn study as one job: clean, audit, report."""
 
+from collections import ChainMap
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from holdfast.operators.concurrency import run_for_each
+from holdfast.bank import Bank
+from holdfast.concurrency import run_together
 from holdfast.plans import (
     activity,
     audits,
     balances,
     churn_rates,
-    correlations,
     products,
     salaries,
     segments,
     signups,
 )
 from holdfast.plans.cleaning import write_all_cleaned, write_renamed_accounts
-from holdfast.sources.bank import Bank
+from holdfast.plans.correlations import all_salary_reports
 from holdfast.sources.scratch import small_frame
 from holdfast.sources.store import Store
 from holdfast.sources.tables import Source
@@ -25,15 +30,16 @@ RAW_AUDITS = (audits.audit_nulls_customerinfo,)
 
 CLEANED_AUDITS = (audits.audit_nulls_churn, audits.audit_exited_active, audits.audit_surname_marks)
 
+# The four salary correlations come on top of these. They share one pass over the tables.
 REPORTS = (
     balances.balance_by_region,
     balances.churned_balance_by_product_count,
+    segments.segments_by_balance_and_age,
     salaries.top_salaries_in_quarter,
     salaries.salary_by_gender_and_activity,
     salaries.gender_income_rank_by_region,
-    products.avg_products_of_cardholders,
-    products.top_product_count_of_churned,
-    products.age_buckets_below_avg_cards,
+    activity.active_long_tenure_by_region,
+    activity.customers_by_surname_suffix,
     churn_rates.churn_rate_by_gender_latest_year,
     churn_rates.credit_score_by_exit_status,
     churn_rates.exit_rate_by_credit_segment,
@@ -42,16 +48,12 @@ REPORTS = (
     churn_rates.exit_category_counts,
     churn_rates.churned_tenure_by_age_bracket,
     churn_rates.region_churn_rank,
-    activity.active_long_tenure_by_region,
-    activity.customers_by_surname_suffix,
+    products.age_buckets_below_avg_cards,
+    products.avg_products_of_cardholders,
+    products.top_product_count_of_churned,
     signups.signups_by_year,
     signups.signups_by_month,
     signups.signups_year_month_totals,
-    correlations.corr_salary_balance_all,
-    correlations.corr_salary_balance_churned,
-    correlations.corr_salary_balance_retained,
-    correlations.corr_salary_credit_score,
-    segments.segments_by_balance_and_age,
 )
 
 
@@ -62,15 +64,26 @@ def run_churn_study(spark: SparkSession, source: Source, output: str | None = No
     version, so readers never see reports from different runs side by side. Returns the number of
     rows in each audit and report.
     """
-    jobs = {job.__name__: job for job in RAW_AUDITS + CLEANED_AUDITS + REPORTS}
     with Store(spark, output).publish() as version:
         cleaned = write_all_cleaned(Bank(spark, source), version)
 
-        def write_and_count(name: str) -> int:
-            tables = source if jobs[name] in RAW_AUDITS else cleaned
-            return version.write(name, jobs[name](spark, tables)).count()
+        def write(job: Callable[..., DataFrame], tables: Source) -> dict[str, DataFrame]:
+            return {job.__name__: version.write(job.__name__, job(spark, tables))}
 
-        counts = run_for_each(spark, write_and_count, jobs)
+        outputs = run_together(
+            spark,
+            lambda: version.write_all(**all_salary_reports(Bank(spark, cleaned))),
+            *(partial(write, job, source) for job in RAW_AUDITS),
+            *(partial(write, job, cleaned) for job in REPORTS + CLEANED_AUDITS),
+        )
+        contents = version.write("contents", _row_counts(spark, ChainMap(*outputs)))
         write_renamed_accounts(cleaned["churn"], version)
-        contents = small_frame(spark, list(counts.items()), "output_name string, row_count bigint")
-        return version.write("contents", contents.coalesce(1))
+    return contents
+
+
+def _row_counts(spark: SparkSession, outputs: Mapping[str, DataFrame]) -> DataFrame:
+    """Count the rows of all stored outputs in one query."""
+    names = (table.select(F.lit(name).alias("name")) for name, table in outputs.items())
+    counts = dict(reduce(DataFrame.union, names).groupBy("name").count().collect())
+    rows = [(name, counts.get(name, 0)) for name in sorted(outputs)]
+    return small_frame(spark, rows, "output_name string, row_count bigint")

@@ -1,28 +1,28 @@
 """Intermediate results, kept where they survive the loss of any executor."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from holdfast.sources.tables import write_snapshot
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    A local session without that setting gets a temporary folder. A cluster must name one.
+    A session on one machine without that setting gets a temporary folder. A cluster must name one.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="holdfast-"))
     return context.getCheckpointDir()
@@ -39,14 +39,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like a checkpoint. Unlike a checkpoint it lets later passes read only the
     columns they need, and tells the planner the true size before it chooses a broadcast.
     """
-    spark = rows.sparkSession
-    path = fresh_folder(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return write_snapshot(rows, fresh_folder(rows.sparkSession))
 
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
     """A DataFrame of a few computed values, such as coefficients, that needs no Python worker."""
     schema = StructType.fromDDL(columns)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    values = {name: [row[place] for row in rows] for place, name in enumerate(schema.names)}
+    return spark.createDataFrame(pa.table(values), schema).coalesce(1)

@@ -1,9 +1,9 @@
 """Publishing sets of Parquet tables so that readers see all of a run or none of it.
 
-A run writes its tables into a folder of its own and then creates an empty marker beside it::
+A run writes its tables into a folder of its own and then creates an empty marker for it::
 
     output/00000001-3f9c27d1/accounts.parquet
-    output/00000001-3f9c27d1.published
+    output/_published/00000001-3f9c27d1
 
 Readers follow markers only, so whatever a stopped run leaves behind is invisible. Nothing is
 overwritten, renamed or deleted. A store expects one writer at a time.
@@ -17,10 +17,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.concurrency import run_for_each
+from holdfast.sources.files import create_empty_file, exists, list_folder
 from holdfast.sources.scratch import fresh_folder
-from holdfast.sources.tables import table_path
+from holdfast.sources.tables import table_path, write_snapshot
 
-_MARKER = re.compile(r"(?P<folder>(?P<number>\d+)-[0-9a-f]+)\.published")
+_MARKERS = "_published"
+_VERSION_NAME = re.compile(r"(?P<number>\d+)-[0-9a-f]+")
 
 
 @dataclass(frozen=True)
@@ -33,9 +36,11 @@ class Version:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table and return it as read back."""
-        path = table_path(self.path, name)
-        rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return write_snapshot(rows, table_path(self.path, name))
+
+    def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """Write independent tables side by side and return them as read back."""
+        return run_for_each(self.spark, lambda name: self.write(name, tables[name]), tables)
 
     def read(self, name: str) -> DataFrame:
         """A table of this version."""
@@ -55,12 +60,11 @@ class Store:
 
     def versions(self) -> list[Version]:
         """All published versions, oldest first."""
-        file_system, pattern = _resolve(self.spark, f"{self.location}/*.published")
-        names = [status.getPath().getName() for status in file_system.globStatus(pattern) or ()]
+        names = list_folder(self.spark, f"{self.location}/{_MARKERS}")
         found = [
-            Version(self.spark, int(marker["number"]), f"{self.location}/{marker['folder']}")
-            for marker in map(_MARKER.fullmatch, names)
-            if marker
+            Version(self.spark, int(match["number"]), f"{self.location}/{name}")
+            for name in names
+            if (match := _VERSION_NAME.fullmatch(name))
         ]
         return sorted(found, key=lambda version: version.number)
 
@@ -86,28 +90,11 @@ class Store:
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator[Version]:
         """Yield a new version to write into, and publish it if the block ends without an error."""
+        previous = self.latest()
         if number is None:
-            number = self.last_number() + 1
-        version = Version(self.spark, number, f"{self.location}/{number:08}-{uuid.uuid4().hex[:8]}")
-        yield version
-        if any(other.number >= number for other in self.versions()):
+            number = previous.number + 1 if previous else 1
+        name = f"{number:08}-{uuid.uuid4().hex[:8]}"
+        yield Version(self.spark, number, f"{self.location}/{name}")
+        if self.latest() != previous:
             raise RuntimeError(f"Another run published to {self.location} in the meantime.")
-        file_system, marker = _resolve(self.spark, f"{version.path}.published")
-        file_system.create(marker, False).close()
-
-    def last_number(self) -> int:
-        """The number of the newest published version; 0 if there is none."""
-        latest = self.latest()
-        return latest.number if latest else 0
-
-
-def exists(spark: SparkSession, location: str) -> bool:
-    """Whether there is a file or folder at the location."""
-    file_system, path = _resolve(spark, location)
-    return file_system.exists(path)
-
-
-def _resolve(spark: SparkSession, location: str):
-    """The Hadoop file system and path of a location, so that any scheme Spark reads will do."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+        create_empty_file(self.spark, f"{self.location}/{_MARKERS}/{name}")

@@ -1,4 +1,4 @@
-"""Reading a named table from a folder or from the caller's own DataFrames."""
+"""Reading a named table from a folder or from the caller's own DataFrames, and writing one."""
 
 from collections.abc import Mapping
 
@@ -15,7 +15,7 @@ def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+def scan_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """A table as it is stored, in declared column order. Stops if its schema is not as declared."""
     if isinstance(source, Mapping):
         table = source[name]
@@ -24,3 +24,9 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     check_schema(name, table.schema)
     declared = SCHEMAS[name].names
     return table if table.columns == declared else table.select(*declared)
+
+
+def write_snapshot(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows to a path that must not exist yet, and return them as read back."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,7 +1,7 @@
 """Plain SQL statements of what the jobs return, for checking them on DuckDB.
 
 A job's statement lies in ``sql/<job name>.sql`` beside its module. It is written in the most
-direct way, with no regard for scale, and may use the common tables in ``plans/sql/_common.sql``.
+direct way, with no regard for scale, and may use the common tables in ``plans/sql/cleaned_tables.sql``.
 """
 
 from collections.abc import Callable
@@ -14,5 +14,5 @@ def check_sql(job: Callable) -> str | None:
     statement = files(package) / "sql" / f"{job.__name__}.sql"
     if not statement.is_file():
         return None
-    common = files("holdfast.plans") / "sql" / "_common.sql"
+    common = files("holdfast.plans") / "sql" / "cleaned_tables.sql"
     return f"{common.read_text()}SELECT * FROM (\n{statement.read_text()})"

@@ -1,24 +1,28 @@
 """Streams that pick out warning signs for individual customers."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.concurrency import run_together
 from holdfast.functions.bands import CREDIT
-from holdfast.functions.columns import named
 from holdfast.functions.dates import period_number, within_days
-from holdfast.operators.changefeed import UPDATE_ORDER, customer_timelines, is_live, latest_updates
-from holdfast.operators.pairing import per_customer, splittable
-from holdfast.operators.sliced_window import last_before
+from holdfast.operators.changefeed import UPDATE_ORDER, is_live, latest_updates
+from holdfast.operators.joins import join_summary
+from holdfast.operators.pairing import per_customer
+from holdfast.operators.timelines import Nearest, Timelines
 from holdfast.sources.scratch import materialize
 from holdfast.sources.store import Store
-from holdfast.streaming.batches import CATCH_UP, MicroBatch, Pace, consume, read_feed, read_keyed
+from holdfast.streaming.batches import MicroBatch, consume, read_keyed
+from holdfast.streaming.feeds import CATCH_UP, Pace, read_feed
 
 # An exit is put down to a change of details that came at most this many days before it.
 EXIT_WITHIN_DAYS = 30
 
 
 def stream_credit_score_alerts(
-    spark: SparkSession, folder: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep an alert for each update that puts a customer in a worse credit segment than before.
 
@@ -26,7 +30,7 @@ def stream_credit_score_alerts(
     """
     store = Store(spark, output)
     scores = (
-        read_feed(spark, folder, "churn_updates", pace)
+        read_feed(spark, source, "churn_updates", pace)
         .where(is_live() & F.isnotnull("credit_score"))
         .select("customer_id", *UPDATE_ORDER, "credit_score", "sent_day")
     )
@@ -44,24 +48,26 @@ def _revise_alerts(batch: MicroBatch) -> None:
     new = batch.append_unseen("scores", batch.rows)
     scores = new.drop("sent_day").withColumn("is_new", F.lit(True))
     if batch.earlier:
-        around = _scores_around(batch.stored("scores", new), new)
+        around = _scores_around(batch.stored("scores"), new)
         scores = materialize(scores.unionByName(around.withColumn("is_new", F.lit(False))))
-    compared = customer_timelines(scores).with_columns(
-        scores, previous=last_before(F.struct("credit_score", "is_new"))
-    )
+    scores = scores.withColumn("score", F.struct("credit_score", "is_new"))
     fell = CREDIT.position("credit_score") > CREDIT.position("previous.credit_score")
-    verdicts = compared.where(
-        F.when(F.col("is_new"), fell).otherwise(F.col("previous.is_new"))
-    ).select(
-        "update_id",
-        "customer_id",
-        "changed_at",
-        F.col("previous.credit_score").alias("previous_score"),
-        "credit_score",
-        CREDIT.label("previous.credit_score").alias("from_band"),
-        CREDIT.label("credit_score").alias("to_band"),
-        F.lit(batch.version.number).alias("revision"),
-        fell.alias("raised"),
+    verdicts = (
+        Timelines.of(scores, prepare=lambda distinct_scores: distinct_scores)
+        .look(previous=Nearest("score", "before"))
+        .events()
+        .where(F.when(F.col("is_new"), fell).otherwise(F.col("previous.is_new")))
+        .select(
+            "update_id",
+            "customer_id",
+            "changed_at",
+            F.col("previous.credit_score").alias("previous_score"),
+            "credit_score",
+            CREDIT.label("previous.credit_score").alias("from_band"),
+            CREDIT.label("credit_score").alias("to_band"),
+            F.lit(batch.version.number).alias("revision"),
+            fell.alias("raised"),
+        )
     )
     batch.upsert("alerts", verdicts, _standing_alerts)
 
@@ -69,10 +75,9 @@ def _revise_alerts(batch: MicroBatch) -> None:
 def _scores_around(stored: DataFrame, new: DataFrame) -> DataFrame:
     """For customers with new scores: the last stored score before these, and all later ones."""
     place = F.struct(*UPDATE_ORDER)
-    first_new = splittable(per_customer(new, first_new=F.min(place)), "customer_id")
+    scores = join_summary(stored, per_customer(new, first_new=F.min(place)), ["customer_id"])
     kept_apart = F.when(place > F.col("first_new"), F.col("update_id")).alias("kept_apart")
-    around = latest_updates(stored.join(first_new, "customer_id"), ["credit_score"], [kept_apart])
-    return around.drop("kept_apart")
+    return latest_updates(scores, ["credit_score"], within=[kept_apart]).drop("kept_apart")
 
 
 def _standing_alerts(verdicts: DataFrame) -> DataFrame:
@@ -81,7 +86,7 @@ def _standing_alerts(verdicts: DataFrame) -> DataFrame:
 
 
 def stream_exits_after_profile_change(
-    spark: SparkSession, folder: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append to ``matches`` each exit with each change of details in the thirty days before it.
 
@@ -90,12 +95,12 @@ def stream_exits_after_profile_change(
     store = Store(spark, output)
     shared = ("update_id", "customer_id", "changed_at", "changed_day", "sent_day")
     exits = (
-        read_feed(spark, folder, "churn_updates", pace)
+        read_feed(spark, source, "churn_updates", pace)
         .where(is_live() & (F.col("exited") == 1))
         .select(*shared, F.lit(True).alias("is_exit"))
     )
     changes = (
-        read_feed(spark, folder, "customerinfo_updates", pace)
+        read_feed(spark, source, "customerinfo_updates", pace)
         .where(is_live())
         .select(*shared, F.lit(False).alias("is_exit"), "geography_id")
     )
@@ -104,38 +109,35 @@ def stream_exits_after_profile_change(
 
 
 def _append_matches(batch: MicroBatch) -> None:
-    is_exit = F.col("is_exit")
-    exits = batch.append_unseen("exits", batch.rows.where(is_exit).drop("is_exit", "geography_id"))
-    changes = batch.append_unseen("changes", batch.rows.where(~is_exit).drop("is_exit"))
-    old_exits = batch.stored_near("exits", exits, changes.select("changed_day"), EXIT_WITHIN_DAYS)
-    old_changes = batch.stored_near(
-        "changes", changes, exits.select("changed_day"), EXIT_WITHIN_DAYS
+    exit_rows = batch.rows.where("is_exit").drop("is_exit", "geography_id")
+    change_rows = batch.rows.where("NOT is_exit").drop("is_exit")
+    exits, changes = run_together(
+        batch.store.spark,
+        partial(batch.append_unseen, "exits", exit_rows),
+        partial(batch.append_unseen, "changes", change_rows),
     )
-    of_new_exits = _matches(exits, changes.unionByName(old_changes))
-    batch.version.write("matches", of_new_exits.unionByName(_matches(old_exits, changes)))
+    matches = _matches(exits, changes)
+    if batch.earlier:
+        old_exits = batch.stored_near("exits", "changed_day", changes, EXIT_WITHIN_DAYS)
+        old_changes = batch.stored_near("changes", "changed_day", exits, EXIT_WITHIN_DAYS)
+        matches = matches.union(_matches(old_exits, changes)).union(_matches(exits, old_changes))
+    batch.version.write("matches", matches)
 
 
 def _matches(exits: DataFrame, changes: DataFrame) -> DataFrame:
     """Join on customer and period: a change can match in its own period and the next only."""
     period = period_number("changed_at", EXIT_WITHIN_DAYS)
-    exits = exits.select(
-        "customer_id", *named(period=period, exit_update_id="update_id", exited_at="changed_at")
-    )
-    changes = changes.select(
-        "customer_id",
-        F.explode(F.array(period, period + 1)).alias("period"),
-        *named(profile_update_id="update_id", profile_changed_at="changed_at"),
-        "geography_id",
-    )
+    exits = exits.withColumn("period", period).alias("exit")
+    changes = changes.withColumn("period", F.explode(F.array(period, period + 1))).alias("profile")
     return (
         exits.join(changes, ["customer_id", "period"])
-        .where(within_days("profile_changed_at", "exited_at", EXIT_WITHIN_DAYS))
+        .where(within_days("profile.changed_at", "exit.changed_at", EXIT_WITHIN_DAYS))
         .select(
-            "exit_update_id",
-            "profile_update_id",
+            F.col("exit.update_id").alias("exit_update_id"),
+            F.col("profile.update_id").alias("profile_update_id"),
             "customer_id",
-            "exited_at",
-            "profile_changed_at",
+            F.col("exit.changed_at").alias("exited_at"),
+            F.col("profile.changed_at").alias("profile_changed_at"),
             "geography_id",
         )
     )

@@ -1,24 +1,22 @@
-"""Running a file stream so that each micro-batch takes effect exactly once.
+"""Running a stream so that each micro-batch takes effect exactly once.
 
 The feeds put no bound on how late an update or a copy of it may come, so a watermark would drop
 rows that count, and state without a watermark would grow for ever on the executors. The jobs keep
 what they must remember in their store instead. Each micro-batch publishes one version with all of
 its tables, and a batch that Spark replays after a stop is skipped if its version is there.
 
-Inside a batch the work is ordinary DataFrame code, so copies and hot ids shrink before the
-shuffle and adaptive execution splits skewed joins. Spark's stateful operators do neither.
+Inside a batch the work is ordinary DataFrame code. So copies shrink before the shuffle and adaptive
+execution splits hot ids, neither of which Spark does for streaming deduplication and joins.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.dates import utc_day
-from holdfast.sources.schemas import SCHEMAS
 from holdfast.sources.store import Store, Version
-from holdfast.sources.tables import table_path
+from holdfast.streaming.feeds import Pace
 
 # A keyed table is rewritten whole after this many batches have stored only their changes.
 CHANGES_BEFORE_COMPACTION = 15
@@ -26,35 +24,6 @@ CHANGES_BEFORE_COMPACTION = 15
 Merge = Callable[[DataFrame], DataFrame]
 
 
-@dataclass(frozen=True)
-class Pace:
-    """How a stream is consumed. By default it takes all waiting files in one batch and stops.
-
-    With ``every``, such as ``"1 minute"``, it keeps looking for files until the query is stopped.
-    """
-
-    files_per_batch: int | None = None
-    every: str | None = None
-
-
-CATCH_UP = Pace()
-
-
-def read_stream(spark: SparkSession, folder: str, name: str, pace: Pace) -> DataFrame:
-    """A table's Parquet files as a stream with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    # Spark streams only folders and patterns. The braces make a pattern that fits a file too.
-    return reader.parquet(table_path(folder, f"{{{name}}}"))
-
-
-def read_feed(spark: SparkSession, folder: str, name: str, pace: Pace) -> DataFrame:
-    """A change feed as a stream, with the UTC days by which its stored rows are looked up."""
-    days = {"changed_day": utc_day("changed_at"), "sent_day": utc_day("sent_at")}
-    return read_stream(spark, folder, name, pace).withColumns(days)
-
-
 @dataclass(frozen=True)
 class MicroBatch:
     """The rows of one batch, the versions published before it and the version it writes."""
@@ -64,32 +33,28 @@ class MicroBatch:
     earlier: Sequence[Version]
     version: Version
 
-    def stored(self, name: str, like: DataFrame) -> DataFrame:
-        """What earlier batches appended to a table that has the columns of ``like``."""
-        return self.store.read_from(self.earlier, name) if self.earlier else like.limit(0)
+    def stored(self, name: str) -> DataFrame:
+        """What the earlier batches appended to a table. There must be some."""
+        return self.store.read_from(self.earlier, name)
 
-    def stored_near(
-        self, name: str, like: DataFrame, days: DataFrame, margin: int = 0
-    ) -> DataFrame:
-        """The stored rows within ``margin`` days of the span of the one-column frame ``days``.
+    def stored_near(self, name: str, day: str, rows: DataFrame, margin: int = 0) -> DataFrame:
+        """The stored rows whose ``day`` is within ``margin`` days of the span of ``rows``.
 
-        Feeds arrive roughly in time order, so Parquet statistics let this skip most old files.
+        Stored files are sorted by day, so Parquet statistics let this skip most of the history.
         """
-        stored = self.stored(name, like)
-        if not self.earlier:
-            return stored
-        (day,) = days.columns
-        first, last = days.agg(F.min(day) - margin, F.max(day) + margin).first()
-        return stored.where(F.col(day).between(first, last))
+        first, last = rows.agg(F.min(day) - margin, F.max(day) + margin).first()
+        return self.stored(name).where(F.col(day).between(first, last))
 
     def append_unseen(self, name: str, updates: DataFrame) -> DataFrame:
         """Append the updates that the table lacks, each once, and return them.
 
         Copies share their ``sent_day``, so only those days of the table need to be searched.
         """
-        seen = self.stored_near(name, updates, updates.select("sent_day"))
-        unseen = updates.distinct().join(seen, "update_id", "left_anti")
-        return self.version.write(name, unseen.select(*updates.columns))
+        unseen = updates.distinct()
+        if self.earlier:
+            seen = self.stored_near(name, "sent_day", updates)
+            unseen = unseen.join(seen, "update_id", "left_anti").select(updates.columns)
+        return self.version.write(name, unseen.sortWithinPartitions("sent_day"))
 
     def add_to_totals(self, name: str, amounts: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add the other columns of ``amounts`` to a small table of running totals per key."""
@@ -104,12 +69,13 @@ class MicroBatch:
         ``merge`` reduces any set of stored and changed rows to the current row of each key. Most
         batches write only their changes, so their cost does not grow with the table.
         """
-        if self.earlier:
-            if len(_since_compaction(self.earlier, name)) <= CHANGES_BEFORE_COMPACTION:
-                self.version.write(f"{name}_changes", changes)
-                return
-            changes = merge(changes.unionByName(read_keyed(self.store, name, merge)))
-        self.version.write(name, changes)
+        if not self.earlier:
+            self.version.write(name, changes)
+        elif len(_since_compaction(self.earlier, name)) <= CHANGES_BEFORE_COMPACTION:
+            self.version.write(f"{name}_changes", changes)
+        else:
+            current = read_keyed(self.store, name, merge)
+            self.version.write(name, merge(changes.unionByName(current)))
 
 
 def read_keyed(store: Store, name: str, merge: Merge) -> DataFrame:
@@ -134,9 +100,12 @@ def consume(
 
     def publish_once(rows: DataFrame, batch_id: int) -> None:
         earlier = store.versions()
-        if earlier and earlier[-1].number > batch_id:
+        number = batch_id + 1
+        if earlier and earlier[-1].number == number:
             return
-        with store.publish(batch_id + 1) as version:
+        if earlier and earlier[-1].number > number:
+            raise RuntimeError(f"The checkpoint in {store.location} is older than its tables.")
+        with store.publish(number) as version:
             apply_batch(MicroBatch(rows, store, earlier, version))
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
@@ -152,4 +121,4 @@ def consume(
         query.stop()
     if not store.latest():
         # No file has arrived yet. Publish empty tables, so that readers find them.
-        publish_once(store.spark.createDataFrame([], stream.schema), -1)
+        publish_once(store.spark.createDataFrame([], stream.schema), batch_id=-1)

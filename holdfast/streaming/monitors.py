@@ -1,68 +1,72 @@
 """Streams that keep small tables of running figures for dashboards."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.bank import Bank
+from holdfast.concurrency import run_together
 from holdfast.functions.bands import credit_segment
-from holdfast.functions.columns import any_null, named
+from holdfast.functions.columns import any_null
 from holdfast.functions.dates import add_days, utc_day
 from holdfast.functions.ratios import percent
 from holdfast.operators.changefeed import is_live
 from holdfast.operators.cleaning import exited_but_active
-from holdfast.operators.pairing import per_customer, splittable
+from holdfast.operators.joins import join_summary
+from holdfast.operators.pairing import per_customer
 from holdfast.sources.schemas import ACCOUNT_VALUES
 from holdfast.sources.store import Store
-from holdfast.sources.tables import read_table
-from holdfast.streaming.batches import CATCH_UP, MicroBatch, Pace, consume, read_feed, read_stream
+from holdfast.streaming.batches import MicroBatch, consume
+from holdfast.streaming.feeds import CATCH_UP, Pace, read_feed, read_stream
 
 WEEK_DAYS = 7
 LATE_AFTER_DAYS = 1
 
 
 def stream_churn_rate_by_region(
-    spark: SparkSession, folder: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep ``churn_by_region`` current as account rows arrive. Customers and regions stand still."""
+    """Keep ``churn_by_region`` current as account rows arrive, while the customers stand still."""
     store = Store(spark, output)
-    customers = read_table(spark, folder, "customerinfo")
-    regions = read_table(spark, folder, "geographies")
-
-    def add_accounts(batch: MicroBatch) -> None:
-        arrived = per_customer(
-            batch.rows,
-            accounts=F.count("*"),
-            churned=F.count_if(F.col("exited") == 1),
-            balance=F.sum("balance"),
-        )
-        amounts = customers.join(splittable(arrived, "customer_id"), "customer_id").select(
-            "geography_id", "accounts", "churned", "balance"
-        )
-        totals = batch.add_to_totals("totals", amounts, ["geography_id"])
-        figures = regions.join(totals, "geography_id").withColumns(
-            {
-                "churn_rate": percent("churned", "accounts", 2),
-                "total_balance": F.col("balance").cast("double"),
-            }
-        )
-        batch.version.write("churn_by_region", figures.drop("balance"))
-
-    accounts = read_stream(spark, folder, "churn", pace).select("customer_id", "balance", "exited")
-    consume(accounts, store, add_accounts, pace)
+    accounts = read_stream(spark, source, "churn", pace).select("customer_id", "balance", "exited")
+    consume(accounts, store, partial(_add_accounts, Bank(spark, source)), pace)
     return store.read("churn_by_region")
 
 
+def _add_accounts(bank: Bank, batch: MicroBatch) -> None:
+    arrived = per_customer(
+        batch.rows,
+        accounts=F.count("*"),
+        churned=F.count_if(F.col("exited") == 1),
+        balance=F.sum("balance"),
+    )
+    amounts = join_summary(bank.customers, arrived, ["customer_id"]).select(
+        "geography_id", "accounts", "churned", "balance"
+    )
+    figures = (
+        bank.lookup("geographies")
+        .join(batch.add_to_totals("totals", amounts, ["geography_id"]), "geography_id")
+        .withColumn("churn_rate", percent("churned", "accounts", 2))
+        .withColumn("total_balance", F.col("balance").cast("double"))
+        .drop("balance")
+    )
+    batch.version.write("churn_by_region", figures)
+
+
 def stream_weekly_exits(
-    spark: SparkSession, folder: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep ``weekly_exits``: exit updates and distinct customers per sliding week and segment.
 
     A week starts at every UTC midnight. Late updates correct the weeks they belong to.
     """
     store = Store(spark, output)
+    days = ("changed_day", "sent_day")
     exits = (
-        read_feed(spark, folder, "churn_updates", pace)
+        read_feed(spark, source, "churn_updates", pace)
         .where(is_live() & (F.col("exited") == 1))
-        .select("update_id", "customer_id", "changed_at", credit_segment(), "changed_day", "sent_day")
+        .select("update_id", "customer_id", "changed_at", credit_segment(), *days)
     )
     consume(exits, store, _add_exits, pace)
     return store.read("weekly_exits")
@@ -71,10 +75,11 @@ def stream_weekly_exits(
 def _add_exits(batch: MicroBatch) -> None:
     """A customer adds to a week's count only if none of their stored exits lies in that week."""
     new = batch.append_unseen("exits", batch.rows)
-    counted = batch.stored_near("exits", new, new.select("changed_day"), WEEK_DAYS).join(
-        splittable(per_customer(new), "customer_id"), "customer_id", "left_semi"
-    )
-    exits = new.withColumn("is_new", F.lit(1)).unionByName(counted.withColumn("is_new", F.lit(0)))
+    exits = new.withColumn("is_new", F.lit(1))
+    if batch.earlier:
+        nearby = batch.stored_near("exits", "changed_day", new, WEEK_DAYS)
+        counted = join_summary(nearby, per_customer(new), ["customer_id"], "left_semi")
+        exits = exits.unionByName(counted.withColumn("is_new", F.lit(0)))
     week = F.window("changed_at", f"{WEEK_DAYS} days", "1 day")
     keys = ["week_start", "credit_score_segment"]
     amounts = per_customer(
@@ -87,14 +92,14 @@ def _add_exits(batch: MicroBatch) -> None:
 
 
 def stream_quality_monitor(
-    spark: SparkSession, folder: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep ``daily_quality``: the feed's repeated, late, incomplete and contradictory rows per day.
 
     The incomplete and contradictory rows themselves are appended to ``faulty_rows``.
     """
     store = Store(spark, output)
-    consume(read_feed(spark, folder, "churn_updates", pace), store, _audit_batch, pace)
+    consume(read_feed(spark, source, "churn_updates", pace), store, _audit_batch, pace)
     return store.read("daily_quality")
 
 
@@ -102,19 +107,20 @@ def _audit_batch(batch: MicroBatch) -> None:
     carries_values = ~F.col("is_delete")
     incomplete = carries_values & any_null(["customer_id", *ACCOUNT_VALUES])
     contradictory = carries_values & exited_but_active()
-    batch.version.write("faulty_rows", batch.rows.where(incomplete | contradictory))
-
+    late = F.col("sent_at") > add_days("changed_at", LATE_AFTER_DAYS)
+    unseen, _ = run_together(
+        batch.store.spark,
+        partial(batch.append_unseen, "seen_updates", batch.rows.select("update_id", "sent_day")),
+        partial(batch.version.write, "faulty_rows", batch.rows.where(incomplete | contradictory)),
+    )
     # Every row is counted as a repeat, and the first delivery of each update is taken off again.
     counts = batch.rows.groupBy("sent_day").agg(
-        *named(
-            row_count=F.count("*"),
-            repeated_rows=F.count("*"),
-            late_rows=F.count_if(F.col("sent_at") > add_days("changed_at", LATE_AFTER_DAYS)),
-            null_rows=F.count_if(incomplete),
-            exited_active_rows=F.count_if(contradictory),
-        )
+        F.count("*").alias("row_count"),
+        F.count("*").alias("repeated_rows"),
+        F.count_if(late).alias("late_rows"),
+        F.count_if(incomplete).alias("null_rows"),
+        F.count_if(contradictory).alias("exited_active_rows"),
     )
-    unseen = batch.append_unseen("seen_updates", batch.rows.select("update_id", "sent_day"))
     first_deliveries = unseen.select("sent_day", F.lit(-1).alias("repeated_rows"))
     amounts = counts.unionByName(first_deliveries, allowMissingColumns=True)
     batch.add_to_totals("daily_quality", amounts, ["sent_day"])

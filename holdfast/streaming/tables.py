@@ -1,18 +1,22 @@
 """Streams that keep cleaned customer and account tables up to date."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.concurrency import run_together
 from holdfast.operators.changefeed import UPDATE_ORDER, newest
 from holdfast.operators.cleaning import clean_customers, deactivate_exited, has_unreadable_date
 from holdfast.operators.pairing import per_customer
 from holdfast.sources.schemas import ACCOUNT_VALUES, CUSTOMER_VALUES
 from holdfast.sources.store import Store
-from holdfast.streaming.batches import CATCH_UP, MicroBatch, Pace, consume, read_feed, read_keyed
+from holdfast.streaming.batches import MicroBatch, consume, read_keyed
+from holdfast.streaming.feeds import CATCH_UP, Pace, read_feed
 
 
 def stream_clean_customer_updates(
-    spark: SparkSession, folder: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Clean customer changes as they arrive and append each once to ``customer_updates``.
 
@@ -20,7 +24,7 @@ def stream_clean_customer_updates(
     their raw text, to ``unreadable_dates``.
     """
     store = Store(spark, output)
-    feed = read_feed(spark, folder, "customerinfo_updates", pace).select(
+    feed = read_feed(spark, source, "customerinfo_updates", pace).select(
         "update_id", "changed_at", "is_delete", "customer_id", *CUSTOMER_VALUES, "sent_day"
     )
     consume(feed, store, _append_cleaned, pace)
@@ -30,12 +34,15 @@ def stream_clean_customer_updates(
 def _append_cleaned(batch: MicroBatch) -> None:
     bad_date = has_unreadable_date(batch.rows)
     cleaned = clean_customers(batch.rows.withColumn("bad_date", bad_date))
-    batch.append_unseen("customer_updates", cleaned)
-    batch.append_unseen("unreadable_dates", batch.rows.where(bad_date))
+    run_together(
+        batch.store.spark,
+        partial(batch.append_unseen, "customer_updates", cleaned),
+        partial(batch.append_unseen, "unreadable_dates", batch.rows.where(bad_date)),
+    )
 
 
 def stream_account_state(
-    spark: SparkSession, folder: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each customer's latest account values, and the number of updates they have had.
 
@@ -43,7 +50,7 @@ def stream_account_state(
     """
     store = Store(spark, output)
     feed = (
-        deactivate_exited(read_feed(spark, folder, "churn_updates", pace))
+        deactivate_exited(read_feed(spark, source, "churn_updates", pace))
         .where(F.isnotnull("customer_id"))
         .select("customer_id", *UPDATE_ORDER, "is_delete", *ACCOUNT_VALUES, "sent_day")
     )
