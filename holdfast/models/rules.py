@@ -147,7 +147,8 @@ def _cover(counts: np.ndarray, axes: Sequence[_Axis]) -> Iterator[tuple[str, np.
             return
         best = list(zip(axes, np.unravel_index(score.argmax(), score.shape)))
         members = reduce(np.logical_and.outer, (axis.takes[choice] for axis, choice in best))
-        yield " AND ".join(term for axis, choice in best for term in axis.conditions[choice]), members
+        terms = [term for axis, choice in best for term in axis.conditions[choice]]
+        yield " AND ".join(terms), members
         counts = counts * ~members
 
 

@@ -1,7 +1,5 @@
 """Estimates from mergeable sketches: one scan each, and only the sketches are shuffled."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,25 +75,25 @@ def approx_balance_quantiles(spark: SparkSession, source: Source) -> DataFrame:
 
 def approx_overused_ids(spark: SparkSession, source: Source) -> DataFrame:
     """The placeholder and pooled ids that hold about one percent or more of a table's rows."""
-    tables = ("churn", "churn_updates")
-    found = (_overused_ids(name, scan_table(spark, source, name)) for name in tables)
-    return reduce(DataFrame.unionByName, found)
 
+    def ids(name: str) -> DataFrame:
+        known = scan_table(spark, source, name).where(F.isnotnull("customer_id"))
+        return known.select(F.lit(name).alias("table_name"), "customer_id", _merge_lane())
 
-def _overused_ids(name: str, table: DataFrame) -> DataFrame:
-    def sketch(function: str, column: str, size: int = _FREQUENT_ITEMS) -> Column:
-        return F.call_function(f"approx_top_k_{function}", F.col(column), F.lit(size))
+    def top_k(step: str, column: str, size: int = _FREQUENT_ITEMS) -> Column:
+        return F.call_function(f"approx_top_k_{step}", F.col(column), F.lit(size))
 
     return (
-        table.where(F.isnotnull("customer_id"))
-        .select("customer_id", _merge_lane())
-        .groupBy("lane")
-        .agg(F.count("*").alias("rows"), sketch("accumulate", "customer_id").alias("ids"))
-        .agg(F.sum("rows").alias("rows"), sketch("combine", "ids").alias("ids"))
-        .select("rows", F.inline(sketch("estimate", "ids", _MOST_REPORTED)))
+        ids("churn")
+        .union(ids("churn_updates"))
+        .groupBy("table_name", "lane")
+        .agg(F.count("*").alias("rows"), top_k("accumulate", "customer_id").alias("sketch"))
+        .groupBy("table_name")
+        .agg(F.sum("rows").alias("rows"), top_k("combine", "sketch").alias("sketch"))
+        .select("table_name", "rows", F.inline(top_k("estimate", "sketch", _MOST_REPORTED)))
         .where(F.col("count") >= _REPORTED_SHARE * F.col("rows"))
-        .select(F.lit(name), "item", "count")
-        .toDF("table_name", "customer_id", "approx_rows")
+        .withColumnsRenamed({"item": "customer_id", "count": "approx_rows"})
+        .drop("rows")
     )
 
 

@@ -20,7 +20,7 @@ _STATE = ("is_delete", *ACCOUNT_VALUES)
 
 
 def accounts_as_of(
-    spark: SparkSession, source: Source, moment: datetime | None = None
+    spark: SparkSession, source: Source, moment: datetime | str | None = None
 ) -> DataFrame:
     """The cleaned account table as it stood just before a moment, by default the last month's end.
 

@@ -1,14 +1,15 @@
 """Plain SQL statements of what the jobs return, for checking them on DuckDB.
 
-A job's statement lies in ``sql/<job name>.sql`` beside its module. It is written in the most
-direct way, with no regard for scale, and may use the common tables in ``plans/sql/cleaned_tables.sql``.
+A job's statement lies in ``sql/<job name>.sql`` beside its module. It is written in the most direct
+way, with no regard for scale, and may use the common tables in ``plans/sql/cleaned_tables.sql``.
 """
 
-from collections.abc import Callable
 from importlib.resources import files
 
+from holdfast.catalog import Job
 
-def check_sql(job: Callable) -> str | None:
+
+def check_sql(job: Job) -> str | None:
     """The statement for a job, over views named after the raw tables; None if it has none."""
     package = job.__module__.rpartition(".")[0]
     statement = files(package) / "sql" / f"{job.__name__}.sql"
