@@ -65,18 +65,24 @@ def forecast_year(months: DataFrame, year: Column) -> DataFrame:
 def _calendar_month_trends(months: DataFrame, year: Column) -> DataFrame:
     """Per region and calendar month, the weighted least-squares sums over the earlier years."""
     back, signups = F.col("back"), F.col("signups")
-    same_month = F.month("month_start") == F.col("month")
-    weight = F.when(same_month & (back > 0), F.pow(F.lit(YEARLY_DISCOUNT), back - 1))
+    weight = F.when(back > 0, F.pow(F.lit(YEARLY_DISCOUNT), back - 1))
 
     def mean(value: Column) -> Column:
         return F.try_divide(F.sum(weight * value), F.sum(weight))
 
-    return (
-        months.withColumns({"year": year, "back": year - F.year("month_start")})
+    history = months.withColumns(
+        {"year": year, "month": F.month("month_start"), "back": year - F.year("month_start")}
+    )
+    whole_year = (
+        history.select("geography_id", "year")
+        .distinct()
         .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+    )
+    return (
+        history.unionByName(whole_year, allowMissingColumns=True)
         .groupBy("geography_id", "year", "month")
         .agg(
-            F.sum(F.when(same_month & (back == 0), signups).otherwise(0)).alias("signups"),
+            F.sum(F.when(back == 0, signups).otherwise(0)).alias("signups"),
             F.sum(weight * signups).alias("evidence"),
             mean(signups).alias("level"),
             mean(back).alias("years_back"),

@@ -1,42 +1,16 @@
-"""Each customer's risk of leaving, from a model that never saw their own outcome.
+"""Each customer's risk of leaving, from a model that never saw their own outcome."""
 
-The model is a logistic scorecard: the log odds are a sum of one broken line per measure and an
-intercept per region. Its terms are fixed beforehand, so nothing about a fold reaches its model.
-"""
-
-from itertools import pairwise
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.bank import Bank
 from holdfast.models.features import model_customers
-from holdfast.operators.joins import broadcast_if_small
-from holdfast.operators.logistic import fit_without_each_fold
-from holdfast.sources.scratch import materialize, small_frame
+from holdfast.models.scorecards import Scorecards
+from holdfast.sources.scratch import materialize
 from holdfast.sources.store import Store
 from holdfast.sources.tables import Source
 
-FOLDS = 5
-
-# The values at which each measure's line may bend. It is flat beyond the outer ones, so that
-# outliers have no leverage. A missing value counts as the middle one.
-KNOTS = {
-    "age": (0, 18, 25, 30, 35, 40, 50, 55, 60, 70, 110),
-    "estimated_salary": (0, 40_000, 80_000, 200_000, 1_000_000),
-    "credit_score": (300, 580, 670, 740, 850),
-    "tenure": (0, 2, 4, 10, 50),
-    "balance": (0, 1_000, 100_000, 250_000, 1_000_000),
-    "num_of_products": (0, 1, 2, 3, 4),
-    "has_cr_card": (0, 1),
-    "gender_id": (1, 2),
-}
-
-# Regions share this many intercepts, by the remainder of their id. Unknown ones have the last.
-REGION_SLOTS = 128
-
-# The ridge penalty is a prior on each coefficient with a standard deviation of about 0.4.
-_PENALTY = 6.0
+_SCORE_COLUMNS = ("customer_id", "fold", "exited", "risk")
 _RISK_STEPS = 10_000
 
 
@@ -46,20 +20,21 @@ def score_churn_risk(spark: SparkSession, source: Source, output: str | None = N
     Publishes the ``models``, the ``scores``, which it returns, and ``fold_quality``. The risk is
     null only if the other folds hold no customer with a known outcome.
     """
-    customers = materialize(_customers_in_folds(Bank(spark, source)))
+    customers = materialize(_customers(spark, source))
+    scorecards = Scorecards.train(customers)
     with Store(spark, output).publish() as version:
-        models = version.write("models", _train(customers))
-        scored = _with_risk(customers, models)
-        scores = version.write("scores", scored.select("customer_id", "fold", "exited", "risk"))
-        version.write("fold_quality", fold_quality(scores))
-    return scores
+        written = version.write_all(
+            models=scorecards.to_table(spark),
+            scores=scorecards.score(customers).select(*_SCORE_COLUMNS),
+        )
+        version.write("fold_quality", fold_quality(written["scores"]))
+    return written["scores"]
 
 
 def score_with_stored_models(spark: SparkSession, source: Source, models: str) -> DataFrame:
     """Score customers without training, by what ``score_churn_risk`` published at ``models``."""
-    customers = _customers_in_folds(Bank(spark, source))
-    scored = _with_risk(customers, _stored_models(spark, models))
-    return scored.select("customer_id", "fold", "exited", "risk")
+    scorecards = Scorecards.from_table(Store(spark, models).read("models"))
+    return scorecards.score(_customers(spark, source)).select(*_SCORE_COLUMNS)
 
 
 def balance_at_risk_by_region(
@@ -70,16 +45,20 @@ def balance_at_risk_by_region(
     Each customer who has not left counts with their risk, and overdrafts count as nothing. The
     models are trained afresh unless ``models`` names an output of ``score_churn_risk``.
     """
-    customers = materialize(_customers_in_folds(Bank(spark, source)))
-    fitted = _stored_models(spark, models) if models else materialize(_train(customers))
-    deposit = F.greatest("balance", F.lit(0.0))
+    customers = _customers(spark, source)
+    if models:
+        scorecards = Scorecards.from_table(Store(spark, models).read("models"))
+    else:
+        customers = materialize(customers)
+        scorecards = Scorecards.train(customers)
+    deposit = F.greatest("balance", F.lit(0))
     return (
-        _with_risk(customers.where(F.col("exited") == 0), fitted)
+        scorecards.score(customers.where(F.col("exited") == 0))
         .groupBy("geography_id")
         .agg(
             F.count("*").alias("customers"),
             F.sum("risk").alias("customers_at_risk"),
-            F.round(F.sum(deposit), 2).alias("deposits"),
+            F.sum(deposit).cast("double").alias("deposits"),
             F.round(F.sum(deposit * F.col("risk")), 2).alias("deposits_at_risk"),
         )
     )
@@ -116,65 +95,5 @@ def fold_quality(scores: DataFrame) -> DataFrame:
     )
 
 
-def _customers_in_folds(bank: Bank) -> DataFrame:
-    return model_customers(bank).select(
-        "customer_id",
-        F.pmod("customer_id", F.lit(FOLDS)).cast("int").alias("fold"),
-        "exited",
-        "geography_id",
-        *(F.col(name).cast("double") for name in KNOTS),
-    )
-
-
-def _terms() -> dict[str, Column]:
-    """One term for each stretch between two knots, which rises from 0 to 1 along it."""
-    terms = {}
-    for name, knots in KNOTS.items():
-        value = f"coalesce({name}, {knots[len(knots) // 2]})"
-        for low, high in pairwise(knots):
-            ramp = f"least(greatest(({value} - {low}) / {high - low}, 0), 1)"
-            terms[f"{name} {low} to {high}"] = F.expr(ramp)
-    return terms
-
-
-def _region_slot() -> Column:
-    last = F.lit(REGION_SLOTS - 1)
-    return F.coalesce(F.pmod("geography_id", last), last).cast("int")
-
-
-def _train(customers: DataFrame) -> DataFrame:
-    """One row per fold that has a model: its ``terms``, their ``slopes`` and the ``intercepts``."""
-    terms = _terms()
-    fitted = fit_without_each_fold(
-        customers.where(F.col("exited").isin(0, 1)),
-        "exited",
-        list(terms.values()),
-        fold="fold",
-        folds=FOLDS,
-        group=_region_slot(),
-        groups=REGION_SLOTS,
-        penalty=_PENALTY,
-    )
-    models = [
-        (fold, list(terms), model[: len(terms)].tolist(), model[len(terms) :].tolist())
-        for fold, model in enumerate(fitted)
-        if model is not None
-    ]
-    columns = "fold int, terms array<string>, slopes array<double>, intercepts array<double>"
-    return small_frame(customers.sparkSession, models, columns)
-
-
-def _stored_models(spark: SparkSession, location: str) -> DataFrame:
-    models = Store(spark, location).read("models")
-    same_shape = (F.col("terms") == F.lit(list(_terms()))) & (F.size("intercepts") == REGION_SLOTS)
-    if not models.where(~same_shape).isEmpty():
-        raise ValueError(f"The models under {location} have other terms. Train them again.")
-    return models
-
-
-def _with_risk(customers: DataFrame, models: DataFrame) -> DataFrame:
-    effects = (F.col("slopes")[place] * term for place, term in enumerate(_terms().values()))
-    log_odds = sum(effects, start=F.col("intercepts")[_region_slot()])
-    return customers.join(broadcast_if_small(models), "fold", "left").select(
-        *customers.columns, (1 / (1 + F.exp(-log_odds))).alias("risk")
-    )
+def _customers(spark: SparkSession, source: Source) -> DataFrame:
+    return model_customers(Bank(spark, source)).drop("surname", "bank_doj", "is_active_member")

@@ -8,7 +8,7 @@ counts. The best becomes a rule, its customers are set aside, and the search rep
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from holdfast.bank import Bank
 from holdfast.functions.ratios import percent
 from holdfast.models.features import model_customers
-from holdfast.sources.scratch import materialize, small_frame
+from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import Source
 
 # The values at which a rule may cut each measure, chosen to read well in a campaign brief.
@@ -29,7 +29,7 @@ THRESHOLDS = {
 
 # A rule must add at least this share of all customers, so at most 100 regions can appear in one.
 MIN_SHARE = 0.01
-# One customer in five is held out to show that the rules are not flukes.
+# One customer in five is held out of the search, to show that the rules are not flukes.
 HOLDOUT_ONE_IN = 5
 
 # In log-likelihood: what each condition must earn, which keeps chance patterns out of the rules.
@@ -38,7 +38,10 @@ _CONDITION_COST = 4.0
 
 @dataclass(frozen=True)
 class _Axis:
-    """A dimension of the histogram: each customer's bin, and the bins that each condition takes."""
+    """A dimension of the histogram.
+
+    Each choice on it is a list of SQL ``conditions`` and a row of ``takes``, true for its bins.
+    """
 
     bin: Column
     conditions: list[list[str]]
@@ -52,68 +55,80 @@ def learn_churn_rules(spark: SparkSession, source: Source, max_rules: int = 5) -
     outcome who meet the rule, and ``added_customers`` those who meet no earlier rule. The
     ``holdout`` figures are for customers who played no part in choosing the rules.
     """
+    held_out = F.pmod(F.xxhash64("customer_id"), F.lit(HOLDOUT_ONE_IN)) == 0
+    # No rule tells the members of a cell apart, so their least values can stand for all of them.
     cells = materialize(
         model_customers(Bank(spark, source))
         .where(F.col("exited").isin(0, 1))
         .groupBy(
-            (F.pmod(F.xxhash64("customer_id"), F.lit(HOLDOUT_ONE_IN)) == 0).alias("held_out"),
-            "exited",
+            held_out.alias("held_out"),
             "geography_id",
-            *(_step(name, thresholds).alias(name) for name, thresholds in THRESHOLDS.items()),
+            *(_step(name).alias(f"{name}_step") for name in THRESHOLDS),
+        )
+        .agg(
+            F.count("*").alias("members"),
+            F.sum("exited").alias("leavers"),
+            *(F.min(name).alias(name) for name in THRESHOLDS),
         )
-        .count()
-    )
-    axes = [*(_range_axis(*measure) for measure in THRESHOLDS.items()), _region_axis(cells)]
-    histogram = _histogram(cells, axes)
-    everyone = histogram.sum(axis=0)
-    covered = np.zeros(everyone.shape[1:], dtype=bool)
-    rules = []
-    for rank, (text, members) in zip(range(1, max_rules + 1), _cover(histogram[0], axes)):
-        counts = (everyone, everyone[1], everyone * ~covered, histogram[1], histogram[1, 1])
-        rules.append((rank, text, *(int((count * members).sum()) for count in counts)))
-        covered |= members
-    usual_share = everyone[1].sum() / max(everyone.sum(), 1)
-    columns = (
-        "rule_rank int, rule string, customers bigint, churned bigint, added_customers bigint, "
-        "holdout_customers bigint, holdout_churned bigint"
     )
-    return small_frame(spark, rules, columns).select(
-        "rule_rank",
-        "rule",
-        "customers",
-        "churned",
-        percent("churned", "customers", 2).alias("churn_rate"),
-        (F.col("churned") / F.col("customers") / float(usual_share)).alias("lift"),
-        "added_customers",
-        "holdout_customers",
-        percent("holdout_churned", "holdout_customers", 2).alias("holdout_churn_rate"),
+    training = cells.where(~F.col("held_out"))
+    axes = [*map(_range_axis, THRESHOLDS), _region_axis(training)]
+    rules = list(islice(_best_rules(*_histograms(training, axes), axes), max_rules))
+    return _describe(rules, cells)
+
+
+def _describe(rules: Sequence[str], cells: DataFrame) -> DataFrame:
+    rank = F.col("rule_rank")
+    ranks_met = F.array(*(F.when(F.expr(rule), place) for place, rule in enumerate(rules, start=1)))
+    usual_share = cells.agg(F.sum("leavers") / F.sum("members")).scalar()
+
+    def among(condition: Column, count: str) -> Column:
+        return F.sum(F.when(condition, F.col(count)).otherwise(0))
+
+    holdout_customers = among(F.col("held_out"), "members")
+    holdout_rate = percent(among(F.col("held_out"), "leavers"), holdout_customers, 2)
+    return (
+        cells.withColumn("met", F.array_compact(ranks_met.cast("array<int>")))
+        .withColumn("rule_rank", F.explode("met"))
+        .withColumn("rule", F.element_at(F.lit(rules).cast("array<string>"), rank))
+        .groupBy("rule_rank", "rule")
+        .agg(
+            F.sum("members").alias("customers"),
+            F.sum("leavers").alias("churned"),
+            percent(F.sum("leavers"), F.sum("members"), 2).alias("churn_rate"),
+            among(rank == F.array_min("met"), "members").alias("added_customers"),
+            holdout_customers.alias("holdout_customers"),
+            holdout_rate.alias("holdout_churn_rate"),
+        )
+        .withColumn("lift", F.col("churned") / F.col("customers") / usual_share)
+        .orderBy("rule_rank")
     )
 
 
-def _step(name: str, thresholds: Sequence[int]) -> Column:
+def _step(name: str) -> Column:
     """0 for null, else 1 plus the number of thresholds that the value reaches."""
-    return F.zeroifnull(1 + sum((F.col(name) >= value).cast("int") for value in thresholds))
+    return F.zeroifnull(1 + sum((F.col(name) >= edge).cast("int") for edge in THRESHOLDS[name]))
 
 
-def _range_axis(name: str, thresholds: Sequence[int]) -> _Axis:
+def _range_axis(name: str) -> _Axis:
     """Every range between two thresholds. Only the one that is open at both ends takes nulls."""
-    edges = [None, *thresholds, None]
+    edges = [None, *THRESHOLDS[name], None]
     bins = np.arange(len(edges))
     conditions, takes = [], []
     for low, high in combinations(range(len(edges)), 2):
         limits = ((">=", edges[low]), ("<", edges[high]))
-        conditions.append([f"{name} {sign} {edge}" for sign, edge in limits if edge is not None])
-        takes.append((bins > low) & (bins <= high) | (not conditions[-1]))
-    return _Axis(F.col(name), conditions, np.array(takes))
+        terms = [f"{name} {sign} {edge}" for sign, edge in limits if edge is not None]
+        conditions.append(terms)
+        takes.append((bins > low) & (bins <= high) if terms else np.full(len(bins), True))
+    return _Axis(F.col(f"{name}_step"), conditions, np.array(takes))
 
 
 def _region_axis(cells: DataFrame) -> _Axis:
     """Any region, or one of those large enough to carry a rule. The others share bin 0."""
-    training = cells.where(~F.col("held_out"))
     large = (
-        training.groupBy("geography_id")
-        .agg(F.sum("count").alias("customers"))
-        .where(F.col("customers") >= MIN_SHARE * training.agg(F.sum("count")).scalar())
+        cells.groupBy("geography_id")
+        .agg(F.sum("members").alias("customers"))
+        .where(F.col("customers") >= MIN_SHARE * cells.agg(F.sum("members")).scalar())
         .dropna()
     )
     regions = sorted(row.geography_id for row in large.collect())
@@ -124,32 +139,30 @@ def _region_axis(cells: DataFrame) -> _Axis:
     return _Axis(F.zeroifnull(place), conditions, takes)
 
 
-def _histogram(cells: DataFrame, axes: Sequence[_Axis]) -> np.ndarray:
-    """Customer counts, indexed by held out or not, by outcome and by the bin on each axis."""
-    histogram = np.zeros((2, 2, *(axis.takes.shape[1] for axis in axes)))
-    indexes = [F.col("held_out").cast("int"), "exited", *(axis.bin for axis in axes)]
-    for *index, customers in cells.groupBy(*indexes).sum("count").collect():
-        histogram[tuple(index)] = customers
-    return histogram
+def _histograms(cells: DataFrame, axes: Sequence[_Axis]) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of customers and of leavers, indexed by the bin on each axis."""
+    members, leavers = np.zeros((2, *(axis.takes.shape[1] for axis in axes)))
+    counts = cells.groupBy(*(axis.bin for axis in axes)).sum("members", "leavers")
+    for *bins, in_bin, left in counts.collect():
+        members[tuple(bins)], leavers[tuple(bins)] = in_bin, left
+    return members, leavers
 
 
-def _cover(counts: np.ndarray, axes: Sequence[_Axis]) -> Iterator[tuple[str, np.ndarray]]:
-    """Yield rules and their cells, best first, while one beats the bank's churn convincingly."""
-    total, usual = counts.sum(), counts[1].sum() / max(counts.sum(), 1)
+def _best_rules(members: np.ndarray, leavers: np.ndarray, axes: Sequence[_Axis]) -> Iterator[str]:
+    """Yield rules, best first, for as long as one beats the bank's churn convincingly."""
+    least_size, usual = MIN_SHARE * members.sum(), leavers.sum() / max(members.sum(), 1)
     lengths = reduce(np.add.outer, ([len(terms) for terms in axis.conditions] for axis in axes))
     while 0 < usual < 1:
-        stayed, left = (_sum_per_rule(outcome, axes) for outcome in counts)
-        eligible = (stayed + left >= MIN_SHARE * total) & (left > usual * (stayed + left))
-        score = np.zeros(eligible.shape)
-        score[eligible] = _log_likelihood_ratio(stayed[eligible], left[eligible], usual)
-        score -= _CONDITION_COST * lengths
+        size, left = _sum_per_rule(members, axes), _sum_per_rule(leavers, axes)
+        eligible = (size >= least_size) & (left > usual * size)
+        score = -_CONDITION_COST * lengths
+        score[eligible] += _log_likelihood_ratio(size[eligible], left[eligible], usual)
         if score.max() <= 0:
             return
         best = list(zip(axes, np.unravel_index(score.argmax(), score.shape)))
-        members = reduce(np.logical_and.outer, (axis.takes[choice] for axis, choice in best))
-        terms = [term for axis, choice in best for term in axis.conditions[choice]]
-        yield " AND ".join(terms), members
-        counts = counts * ~members
+        yield " AND ".join(term for axis, choice in best for term in axis.conditions[choice])
+        taken = reduce(np.logical_and.outer, (axis.takes[choice] for axis, choice in best))
+        members, leavers = members * ~taken, leavers * ~taken
 
 
 def _sum_per_rule(counts: np.ndarray, axes: Sequence[_Axis]) -> np.ndarray:
@@ -158,8 +171,8 @@ def _sum_per_rule(counts: np.ndarray, axes: Sequence[_Axis]) -> np.ndarray:
     return counts
 
 
-def _log_likelihood_ratio(stayed: np.ndarray, left: np.ndarray, usual: float) -> np.ndarray:
+def _log_likelihood_ratio(size: np.ndarray, left: np.ndarray, usual: float) -> np.ndarray:
     """How much better a group's own churn rate explains its outcomes than the usual rate."""
-    size = stayed + left
+    stayed = size - left
     for_leavers = left * np.log(left / (size * usual))
     return for_leavers + stayed * np.log(np.maximum(stayed, 1) / (size * (1 - usual)))

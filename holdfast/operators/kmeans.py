@@ -3,20 +3,24 @@
 One run of k-means often ends in a poor optimum, and MLlib can neither restart cheaply nor start
 from given centres. Here the restarts run on a weighted sample of fixed size that favours remote
 points (Bachem, Lucic and Krause, "Scalable k-Means Clustering via Lightweight Coresets", 2018).
-The best centres are then refined on all rows, by Spark aggregates.
+The best centres are then refined on all rows, with one Spark aggregate per step.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.operators.matrices import map_batches, sum_over_batches
+
 _SEED_POINTS = 8_000
 _RESTARTS = 16
 _MAX_STEPS = 50
 _SETTLED_SHARE = 0.02
+_SETTLED_SHIFT = 0.005
 # Squared distances below this are rounding noise between a point and the mean of its copies.
 _SAME_POINT = 1e-20
 
@@ -31,14 +35,12 @@ class Clustering:
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add each point's ``cluster``, from 0, and its ``squared_distance`` to the centre."""
-        return points.withColumn("cluster", _nearest(self.features, self.anchors)).withColumn(
-            "squared_distance", F.get(_distances(self.features, self.centres), "cluster")
+        cluster = map_batches(self.features, partial(_nearest, self.anchors)).cast("int")
+        squares = (
+            F.pow(F.col(name) - F.get(F.lit(coordinates), "cluster"), 2)
+            for name, coordinates in zip(self.features, self.centres.T.tolist())
         )
-
-    def misplaced(self, points: DataFrame) -> int:
-        """How many points lie nearer to another centre than to their own."""
-        nearest_centre = _nearest(self.features, self.centres)
-        return points.where(nearest_centre != _nearest(self.features, self.anchors)).count()
+        return points.withColumn("cluster", cluster).withColumn("squared_distance", sum(squares))
 
 
 def fit_kmeans(
@@ -54,81 +56,89 @@ def fit_kmeans(
     if not count:
         return fitted
     anchors = _best_of_restarts(*_seed_sample(points, key, features, count), k)
+    centres, _ = _step(points, features, anchors, anchors)
     for _ in range(_MAX_STEPS):
-        centres = _means(points, features, anchors)
-        newcomers = _remotest(points, features, centres) if len(centres) < k else []
-        if len(centres) == len(anchors) and not newcomers:
+        founders = _remotest(points, features, centres) if len(centres) < k else []
+        next_anchors = np.vstack([centres, *founders])
+        next_centres, moved = _step(points, features, next_anchors, anchors)
+        if len(centres) == len(anchors) and not founders:
             fitted = Clustering(features, anchors, centres)
-            if fitted.misplaced(points) <= _SETTLED_SHARE * count:
+            if moved <= _SETTLED_SHARE * count:
                 break
-        anchors = np.vstack([centres, *newcomers])
+        anchors, centres = next_anchors, next_centres
     return fitted
 
 
-def _distances(features: Sequence[str], centres: np.ndarray) -> Column:
-    def squared(centre: list[float]) -> str:
-        gaps = (f"({name} - {value!r}D)" for name, value in zip(features, centre))
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+def _step(
+    points: DataFrame, features: Sequence[str], anchors: np.ndarray, before: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """The means of the non-empty clusters around the anchors, and how many points changed over."""
 
-    return F.expr(f"array({', '.join(map(squared, centres.tolist()))})")
+    def summarize(batch: np.ndarray) -> np.ndarray:
+        cluster = _nearest(anchors, batch)
+        members = cluster == np.arange(len(anchors))[:, None]
+        moved = cluster != _nearest(before, batch)
+        return members @ np.column_stack([np.ones(len(batch)), moved, batch])
 
+    totals = sum_over_batches(points, features, summarize, (len(anchors), 2 + len(features)))
+    sizes, moved, sums = np.hsplit(totals[totals[:, 0] > 0], [1, 2])
+    return sums / sizes, moved.sum()
 
-def _nearest(features: Sequence[str], centres: np.ndarray) -> Column:
-    distances = _distances(features, centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
+def _remotest(points: DataFrame, features: Sequence[str], centres: np.ndarray) -> list[tuple]:
+    """The point farthest from all centres, to found a missing cluster; none if all lie on one."""
+    return (
+        Clustering(features, centres, centres)
+        .assign(points)
+        .where(F.col("squared_distance") > _SAME_POINT)
+        .orderBy(F.desc("squared_distance"))
+        .select(*features)
+        .take(1)
+    )
 
-def _means(points: DataFrame, features: Sequence[str], anchors: np.ndarray) -> np.ndarray:
-    """The mean of the points nearest to each anchor. Anchors without points drop out."""
-    clusters = points.groupBy(_nearest(features, anchors).alias("cluster")).avg(*features)
-    return np.array(sorted(clusters.collect()))[:, 1:]
 
+def _squared_distances(centres: Sequence[np.ndarray], batch: np.ndarray) -> np.ndarray:
+    return np.array([((batch - centre) ** 2).sum(axis=1) for centre in centres])
 
-def _remotest(points: DataFrame, features: Sequence[str], centres: np.ndarray) -> list[tuple]:
-    """The point farthest from all centres, to found a missing cluster; none if all lie on one."""
-    distance = F.array_min(_distances(features, centres))
-    return points.where(distance > _SAME_POINT).orderBy(distance.desc()).select(*features).take(1)
+
+def _nearest(centres: np.ndarray, batch: np.ndarray) -> np.ndarray:
+    return _squared_distances(centres, batch).argmin(axis=0)
 
 
 def _seed_sample(
     points: DataFrame, key: str, features: Sequence[str], count: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """About ``_SEED_POINTS`` points and their weights, the same in any partitioning."""
-    remoteness = _distances(features, np.zeros((1, len(features))))[0] / len(features)
+    remoteness = sum(F.pow(name, 2) for name in features) / len(features)
     chance = F.least(F.lit(1.0), (1 + remoteness) * (_SEED_POINTS / (2 * count)))
     draw = F.xxhash64(key) / 2.0**64 + 0.5
-    sample = np.array(sorted(points.where(draw <= chance).select(*features, chance).collect()))
+    drawn = points.where(draw <= chance).select(*features, chance).collect()
+    sample = np.asfortranarray(sorted(drawn))
     return sample[:, :-1], 1 / sample[:, -1]
 
 
 def _best_of_restarts(sample: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
     random = np.random.default_rng(0)
     fits = [_settle(sample, weights, _spread(sample, weights, k, random)) for _ in range(_RESTARTS)]
-    return min(fits, key=lambda centres: weights @ _gaps(sample, centres).min(axis=0))
-
-
-def _gaps(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared distances by centre and point, less a term that is the same for all centres."""
-    return (centres**2).sum(axis=1, keepdims=True) - 2 * centres @ sample.T
+    return min(fits, key=lambda centres: weights @ _squared_distances(centres, sample).min(axis=0))
 
 
 def _spread(
     sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
 ) -> np.ndarray:
     """Up to ``k`` distinct starting centres, drawn as in k-means++."""
-    centres, odds, nearest = [], weights, np.inf
+    centres, odds = [], weights
     while len(centres) < k and odds.any():
         centres.append(random.choice(sample, p=odds / odds.sum()))
-        nearest = np.minimum(nearest, ((sample - centres[-1]) ** 2).sum(axis=1))
-        odds = weights * nearest
+        odds = weights * _squared_distances(centres, sample).min(axis=0)
     return np.array(centres)
 
 
 def _settle(sample: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
     for _ in range(_MAX_STEPS):
-        nearest = _gaps(sample, centres).argmin(axis=0)
-        members = (nearest == np.flatnonzero(np.bincount(nearest))[:, None]) * weights
+        cluster = _nearest(centres, sample)
+        members = (cluster == np.flatnonzero(np.bincount(cluster))[:, None]) * weights
         before, centres = centres, members @ sample / members.sum(axis=1, keepdims=True)
-        if np.array_equal(before, centres):
+        if len(centres) == len(before) and np.abs(centres - before).max() < _SETTLED_SHIFT:
             break
     return centres

@@ -6,36 +6,42 @@ shows both cases plainly and needs about five passes, which any number of models
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import ColumnOrName, as_column
+from holdfast.functions.columns import ColumnOrName
+from holdfast.operators.matrices import sum_over_batches
 
 _MAX_PASSES = 60
 _SINGULAR_CONDITION = 1e12
 # Just enough of a penalty on the common intercept to keep it finite when all outcomes are alike.
 _INTERCEPT_PENALTY = 1e-3
 
+Expansion = Callable[[np.ndarray], np.ndarray]
+"""Turns a matrix of inputs into the matrix of a model's terms, row for row."""
+
 
 def fit_logistic(rows: DataFrame, label: str, terms: Sequence[ColumnOrName]) -> np.ndarray | None:
     """The maximum-likelihood slopes followed by the intercept; None if no unique ones exist.
 
     The rows are stored, their label is 0 or 1, and their terms are non-null and of modest size.
     """
-    design = _design(rows, label, F.lit(-1), F.lit(0), *terms)
-    size = len(terms) + 1
-    (fitted,) = _fit(design, [_Search(np.zeros((size, size)), final_step=1e-5)])
+    no_fold, one_group = F.lit(-1), F.lit(0)
+    no_prior = np.zeros((len(terms) + 1, len(terms) + 1))
+    search = _Search(no_prior, final_step=1e-5)
+    (fitted,) = _fit(rows, [label, no_fold, one_group, *terms], np.asarray, [search])
     return fitted
 
 
 def fit_without_each_fold(
     rows: DataFrame,
     label: str,
-    terms: Sequence[ColumnOrName],
+    inputs: Sequence[ColumnOrName],
+    expand: Expansion,
     *,
     fold: ColumnOrName,
     folds: int,
@@ -48,14 +54,15 @@ def fit_without_each_fold(
     Folds and groups are numbered from 0. A model is its slopes followed by one intercept per group.
     The ridge ``penalty`` draws the slopes towards zero and the intercepts towards each other.
     """
-    prior = penalty * np.eye(len(terms) + groups)
+    _, terms = expand(np.zeros((1, len(inputs)))).shape
+    prior = penalty * np.eye(terms + groups)
     prior[-groups:, -groups:] += _INTERCEPT_PENALTY / groups**2 - penalty / groups
     searches = [_Search(prior, final_step=1e-2) for _ in range(folds)]
-    return _fit(_design(rows, label, fold, group, *terms), searches)
+    return _fit(rows, [label, fold, group, *inputs], expand, searches)
 
 
 class _Search:
-    """One model's progress. The error left after the final step is about that step's square."""
+    """One model's progress. It ends on a step below ``final_step``, with about its square to go."""
 
     def __init__(self, prior: np.ndarray, final_step: float):
         self._prior = prior
@@ -82,70 +89,51 @@ class _Search:
 
     def _is_hopeless(self, loss: float, information: np.ndarray) -> bool:
         if self._prior.any():
+            # A penalised fit always exists, as long as there is a row to cause a loss.
             return loss == 0
         # A single row on the wrong side would cost log 2, so a smaller loss proves separation.
         return loss < math.log(2) or np.linalg.cond(information) > _SINGULAR_CONDITION
 
 
-def _design(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
-    """The label, fold, group and terms, in that order, as doubles."""
-
-    def numbered(place: int) -> Column:
-        return as_column(columns[place]).cast("double").alias(f"column_{place}")
-
-    return rows.select(*map(numbered, range(len(columns))))
-
-
-def _fit(design: DataFrame, searches: Sequence[_Search]) -> list[np.ndarray | None]:
+def _fit(
+    rows: DataFrame, columns: Sequence[ColumnOrName], expand: Expansion, searches: list[_Search]
+) -> list[np.ndarray | None]:
+    """The columns are the label, fold, group and inputs. Each search leaves out its own fold."""
+    size = len(searches[0].trial)
     for _ in range(_MAX_PASSES):
         trials = {fold: it.trial for fold, it in enumerate(searches) if it.trial is not None}
         if not trials:
             break
-        for (fold, trial), sums in zip(trials.items(), _evaluate(design, trials)):
-            loss, gradient, information = np.split(sums, [1, 1 + len(trial)])
-            searches[fold].advance(loss[0], gradient, information.reshape(len(trial), -1))
+        shape = (len(trials), 1 + size + size**2)
+        totals = sum_over_batches(rows, columns, partial(_batch_sums, expand, trials), shape)
+        for fold, sums in zip(trials, totals):
+            loss, gradient, information = np.split(sums, [1, 1 + size])
+            searches[fold].advance(loss.item(), gradient, information.reshape(size, size))
     return [search.fitted for search in searches]
 
 
-def _evaluate(design: DataFrame, trials: dict[int, np.ndarray]) -> np.ndarray:
-    """Per trial, the loss, the likelihood's gradient and the information matrix, end to end.
+def _batch_sums(
+    expand: Expansion, trials: Mapping[int, np.ndarray], batch: np.ndarray
+) -> np.ndarray:
+    label, fold, group = batch[:, :3].T.astype(int)
+    terms = expand(batch[:, 3:])
+    return np.array([_sums(trials[own], label, terms, group, fold != own) for own in trials])
 
-    The nested functions use only numpy and Arrow, so executors do not need this package.
-    """
-    size = len(next(iter(trials.values())))
-    shape = (len(trials), 1 + size + size**2)
-
-    def sums(rows: np.ndarray, left_out: int, trial: np.ndarray) -> np.ndarray:
-        label, counts = rows[:, 0], rows[:, 1] != left_out
-        group, terms = rows[:, 2].astype(int), rows[:, 3:]
-        slopes, intercepts = np.split(trial, [terms.shape[1]])
-
-        def by_group(values: np.ndarray) -> np.ndarray:
-            return np.bincount(group, values, len(intercepts))
-
-        side = 2 * label - 1
-        losses = counts * np.logaddexp(0, -side * (terms @ slopes + intercepts[group]))
-        miss = -np.expm1(-losses)
-        residual, weight = side * miss, miss * (1 - miss)
-        weighted = terms.T * weight
-        mixed = np.array([by_group(term) for term in weighted]).reshape(-1, len(intercepts))
-        information = np.block([[weighted @ terms, mixed], [mixed.T, np.diag(by_group(weight))]])
-        return np.hstack([losses.sum(), residual @ terms, by_group(residual), information.ravel()])
-
-    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
-        for batch in batches:
-            rows = np.array([column.to_numpy() for column in batch.columns]).T
-            total += [sums(rows, left_out, trial) for left_out, trial in trials.items()]
-        places = np.flatnonzero(total)
-        yield pa.record_batch({"place": places, "value": total.flat[places]})
-
-    found = (
-        design.mapInArrow(task_sums, "place bigint, value double")
-        .groupBy("place")
-        .agg(F.sum("value").alias("value"))
-        .toArrow()
-    )
-    total = np.zeros(shape)
-    total.flat[found["place"].to_numpy()] = found["value"].to_numpy()
-    return total
+
+def _sums(
+    trial: np.ndarray, label: np.ndarray, terms: np.ndarray, group: np.ndarray, counted: np.ndarray
+) -> np.ndarray:
+    """Over the counted rows: the loss, the gradient and the information matrix, end to end."""
+    side = 2 * label - 1
+    slopes, intercepts = np.split(trial, [terms.shape[1]])
+
+    def by_group(values: np.ndarray) -> np.ndarray:
+        return np.bincount(group, values, len(intercepts))
+
+    losses = counted * np.logaddexp(0, -side * (terms @ slopes + intercepts[group]))
+    miss = -np.expm1(-losses)
+    residual, weight = side * miss, miss * (1 - miss)
+    weighted = terms.T * weight
+    mixed = np.array([by_group(term) for term in weighted]).reshape(-1, len(intercepts))
+    information = np.block([[weighted @ terms, mixed], [mixed.T, np.diag(by_group(weight))]])
+    return np.hstack([losses.sum(), residual @ terms, by_group(residual), information.ravel()])

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.text import DAMAGE_MARK
+from holdfast.operators.joins import broadcast_if_small
+from holdfast.sources.scratch import materialize
 
 
 def masked_forms(texts: DataFrame, patterns: DataFrame, column: str) -> DataFrame:
@@ -20,9 +22,10 @@ def masked_forms(texts: DataFrame, patterns: DataFrame, column: str) -> DataFram
     layouts = patterns.withColumns(_halves(column)).withColumns(
         {"head_marks": _mark_places("head"), "tail_marks": _mark_places("tail")}
     )
+    head_layouts = materialize(layouts.select("length", "head_marks").distinct())
     return (
         texts.withColumns(_halves(column))
-        .join(layouts.select("length", "head_marks").distinct(), "length")
+        .join(broadcast_if_small(head_layouts), "length")
         .withColumn("head", _mask("head", "head_marks"))
         .join(layouts.select("length", "head", "tail_marks").distinct(), ["length", "head"])
         .select(*texts.columns, F.concat("head", _mask("tail", "tail_marks")).alias("masked"))

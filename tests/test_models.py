@@ -15,6 +15,7 @@ from holdfast.models.features import MEASURES, PREDICTORS, model_customers
 from holdfast.models.forecast import forecast_signups
 from holdfast.models.odds import fit_churn_drivers
 from holdfast.models.rules import learn_churn_rules
+from holdfast.models.scorecards import KNOTS
 from holdfast.plans.signups import monthly_signups
 from holdfast.sources.store import Store
 from tests.support import brute_force
@@ -150,7 +151,7 @@ class TestRisk:
     def test_stored_models_with_other_terms_are_refused(
         self, spark, small_bank, trained, monkeypatch
     ):
-        monkeypatch.setitem(risk.KNOTS, "tenure", (0, 3, 4, 10, 50))
+        monkeypatch.setitem(KNOTS, "tenure", (0, 3, 4, 10, 50))
         with pytest.raises(ValueError, match="other terms"):
             risk.score_with_stored_models(spark, small_bank, trained.location)
 
