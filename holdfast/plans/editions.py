@@ -1,4 +1,8 @@
-"""Monthly editions of the credit segment report, each showing what was known at the time."""
+"""Monthly editions of the credit segment report, each showing what was known at the time.
+
+The accounts are not counted afresh for each edition. The job works out what moves into and out of
+each segment every month and accumulates that, so any number of missing editions take one pass.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,11 +10,13 @@ from pyspark.sql import functions as F
 from holdfast.functions.bands import CREDIT, credit_segment
 from holdfast.functions.dates import utc_month
 from holdfast.functions.ratios import percent
-from holdfast.operators.changefeed import newest
+from holdfast.operators.changefeed import UPDATE_ORDER, latest_updates, newest
 from holdfast.operators.pairing import per_customer
 from holdfast.sources.store import Store
 from holdfast.sources.tables import Source, scan_table
 
+_STATE = ("is_delete", "credit_score", "exited")
+
 # What a movement adds to a segment: accounts, those with an exit code, and the sum of the codes.
 _COUNTS = ("accounts", "coded", "exits")
 
@@ -22,26 +28,32 @@ def refresh_credit_segment_report(
 
     There is an edition for each month in which updates were sent, and it sees the updates sent up
     to the end of that month. A stored edition is final, so run this once a month's delivery is
-    complete, on the whole feed so far. All missing editions come from one pass: the job works out
-    what moves in and out of each segment every month, and accumulates that.
+    complete. The store keeps each customer's last update of each delivery, so a run may be given
+    just the new deliveries or the whole feed again.
     """
-    updates = scan_table(spark, source, "churn_updates").withColumn(
-        "edition_month", utc_month("sent_at")
-    )
-    opening = _opening_movements(scan_table(spark, source, "churn"), updates)
-    editions = _accumulate(opening.unionByName(_update_movements(updates)))
     store = Store(spark, output)
-    if store.latest():
-        editions = editions.join(store.read_appended("editions"), "edition_month", "left_anti")
+    stored = store.latest()
+    updates = scan_table(spark, source, "churn_updates").select(
+        "customer_id", utc_month("sent_at").alias("edition_month"), *UPDATE_ORDER, *_STATE
+    )
+    if stored:
+        updates = updates.unionByName(stored.read("deliveries"))
+
     with store.publish() as version:
+        deliveries = version.write("deliveries", latest_updates(updates, _STATE, ["edition_month"]))
+        opening = _opening_movements(scan_table(spark, source, "churn"), deliveries)
+        editions = _accumulate(opening.unionByName(_update_movements(deliveries)))
+        if stored:
+            editions = editions.join(store.read_appended("editions"), "edition_month", "left_anti")
         version.write("editions", editions)
     return store.read_appended("editions")
 
 
-def _opening_movements(accounts: DataFrame, updates: DataFrame) -> DataFrame:
+def _opening_movements(accounts: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The opening rows enter before any edition, and leave with their customer's first update."""
-    first_editions = per_customer(updates, replaced_in=F.min("edition_month"))
-    held = (
+    first_editions = per_customer(deliveries, replaced_in=F.min("edition_month"))
+    leaves = F.col("sign") == -1
+    return (
         accounts.groupBy("customer_id", credit_segment())
         .agg(
             F.count("*").alias("accounts"),
@@ -50,27 +62,20 @@ def _opening_movements(accounts: DataFrame, updates: DataFrame) -> DataFrame:
         )
         .join(first_editions, "customer_id", "left")
         .withColumn("sign", F.explode(F.lit([1, -1])))
-    )
-    leaves = F.col("sign") == -1
-    return held.where(~leaves | F.isnotnull("replaced_in")).select(
-        F.when(leaves, F.col("replaced_in")).alias("edition_month"),
-        "credit_score_segment",
-        *((F.col("sign") * F.col(count)).alias(count) for count in _COUNTS),
+        .where(~leaves | F.isnotnull("replaced_in"))
+        .select(
+            F.when(leaves, F.col("replaced_in")).alias("edition_month"),
+            "credit_score_segment",
+            *((F.col("sign") * F.col(count)).alias(count) for count in _COUNTS),
+        )
     )
 
 
-def _update_movements(updates: DataFrame) -> DataFrame:
+def _update_movements(deliveries: DataFrame) -> DataFrame:
     """In each month with news of a customer, their state so far leaves and the new one enters."""
-    monthly = per_customer(
-        updates, "edition_month", state=newest("is_delete", "credit_score", "exited")
-    )
     months = Window.partitionBy("customer_id").orderBy("edition_month")
-
-    def state_through(offset: int) -> Column:
-        return F.max("state").over(months.rowsBetween(Window.unboundedPreceding, offset))
-
-    states = monthly.select(
-        "edition_month", state_through(0).alias("entering"), state_through(-1).alias("leaving")
+    states = deliveries.withColumn("entering", newest(*_STATE).over(months)).withColumn(
+        "leaving", F.lag("entering").over(months)
     )
     signed = F.create_map(F.lit(1), "entering", F.lit(-1), "leaving")
     # Deletes move nothing but stay as zeros, since a month of deletes alone is an edition too.

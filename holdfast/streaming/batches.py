@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.sources.files import exists
 from holdfast.sources.store import Store, Version
 from holdfast.streaming.feeds import Pace
 
@@ -97,21 +98,22 @@ def consume(
     stream: DataFrame, store: Store, apply_batch: Callable[[MicroBatch], None], pace: Pace
 ) -> None:
     """Feed the stream to ``apply_batch``, resuming where the last run on this store stopped."""
+    checkpoint = f"{store.location}/_checkpoint"
+    if store.latest() and not exists(store.spark, checkpoint):
+        raise RuntimeError(f"{store.location} has tables but no checkpoint to resume them from.")
 
     def publish_once(rows: DataFrame, batch_id: int) -> None:
         earlier = store.versions()
         number = batch_id + 1
-        if earlier and earlier[-1].number == number:
+        if earlier and earlier[-1].number >= number:
             return
-        if earlier and earlier[-1].number > number:
-            raise RuntimeError(f"The checkpoint in {store.location} is older than its tables.")
         with store.publish(number) as version:
             apply_batch(MicroBatch(rows, store, earlier, version))
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(publish_once)
-        .option("checkpointLocation", f"{store.location}/_checkpoint")
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )

@@ -79,13 +79,14 @@ def test_later_deliveries_add_editions_and_leave_earlier_ones_alone(spark, bank,
     january = [account_update(1, 1, day(10), exited=1)]
     later = [account_update(2, 2, day(11), exited=1), account_update(3, 3, day(40), exited=1)]
     refresh_credit_segment_report(spark, bank(churn=accounts, churn_updates=january), output)
-    everything = bank(churn=accounts, churn_updates=january + later)
     with crashing():
-        refresh_credit_segment_report(spark, everything, output)
-    assert sorted_rows(refresh_credit_segment_report(spark, everything, output)) == [
-        (date(2024, 1, 1), "Good", 4, 25.0),
-        (date(2024, 2, 1), "Good", 4, 75.0),
-    ]
+        refresh_credit_segment_report(spark, bank(churn=accounts, churn_updates=later), output)
+    for updates in (later, january + later):
+        folder = bank(churn=accounts, churn_updates=updates)
+        assert sorted_rows(refresh_credit_segment_report(spark, folder, output)) == [
+            (date(2024, 1, 1), "Good", 4, 25.0),
+            (date(2024, 2, 1), "Good", 4, 75.0),
+        ]
 
 
 def test_rejected_lines_are_quarantined_with_their_text_and_first_fault(spark, bank, output):

@@ -123,3 +123,10 @@ def test_a_running_stream_picks_up_files_until_it_is_stopped(spark, bank, output
 def test_a_missing_feed_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="churn_updates"):
         tables.stream_account_state(spark, str(tmp_path))
+
+
+def test_tables_without_their_checkpoint_are_not_continued(spark, empty_bank, output):
+    with Store(spark, output).publish() as version:
+        version.write("accounts", spark.range(1))
+    with pytest.raises(RuntimeError, match="no checkpoint"):
+        tables.stream_account_state(spark, empty_bank, output)
