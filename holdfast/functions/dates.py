@@ -57,7 +57,8 @@ def within_days(earlier: ColumnOrName, later: ColumnOrName, days: int) -> Column
     return (F.unix_micros(later) - F.unix_micros(earlier)).between(0, days * MICROS_PER_DAY)
 
 
-def month_range(first: ColumnOrName, last: ColumnOrName) -> Column:
-    """An array of the first days of all months from ``first`` to ``last``, both first days."""
-    steps = F.sequence(F.lit(0), F.months_between(last, first).cast("int"))
-    return F.transform(steps, lambda step: F.add_months(first, step))
+def share_of_month_gone(instant: ColumnOrName) -> Column:
+    """How much of its UTC month lies before an instant, from 0 up to 1."""
+    month = utc_month(instant)
+    gone = F.unix_micros(instant) - F.unix_micros(utc_midnight(month))
+    return gone / (F.dayofmonth(F.last_day(month)) * MICROS_PER_DAY)

@@ -55,7 +55,8 @@ def _peer_norms(accounts: DataFrame) -> DataFrame:
     """The mean and spread of balances in each peer group.
 
     The traits are added one at a time, and each narrower group's figures are drawn towards the
-    wider group's. So a customer with few peers is in effect compared with a broader group.
+    wider group's. So a customer with few peers is in effect compared with a broader group. The
+    windows run over one row per peer group, and those do not become more with more accounts.
     """
     balance = F.col("balance").cast("double")
     limits = accounts.agg(F.percentile_approx(balance, CLIP_QUANTILES)).scalar()

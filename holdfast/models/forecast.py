@@ -36,7 +36,8 @@ def forecast_year(months: DataFrame, year: Column) -> DataFrame:
     """Twelve rows per region with the year's ``signups`` and a ``forecast`` from earlier years.
 
     Each calendar month has a usual level, and all months of a region grow along one straight
-    line. Both are blended with the bank's as a whole, the more so the smaller the region.
+    line. Both are blended with the bank's as a whole, the more so the smaller the region. The
+    windows that pool the regions run over those twelve rows each.
     """
     region, month, bank = (Window.partitionBy(*by) for by in (["geography_id"], ["month"], []))
     level = F.col("level")

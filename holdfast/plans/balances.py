@@ -44,6 +44,38 @@ def balance_by_region(spark: SparkSession, source: Source) -> DataFrame:
     return bank.lookup("geographies").join(figures, "geography_id")
 
 
+def reconcile_reported_balances(spark: SparkSession, source: Source) -> DataFrame:
+    """Why the total of ``balance_by_region`` differs from that of the account table.
+
+    Each account row meets one ``fate``: the joins drop it for one of three reasons, count it once,
+    or count it repeatedly. ``balance`` adds up to the table's total and ``reported_balance`` to the
+    report's.
+    """
+    bank = Bank(spark, source)
+    regions = bank.lookup("geographies").withColumn("is_region", F.lit(True))
+    owners = per_customer(
+        bank.customers.join(regions, "geography_id", "left"), times=F.count("is_region")
+    )
+    fate = (
+        F.when(F.isnull("customer_id"), "no_id")
+        .when(F.isnull("times"), "unknown_customer")
+        .when(F.col("times") == 0, "unknown_region")
+        .when(F.col("times") == 1, "counted_once")
+        .otherwise("counted_repeatedly")
+    )
+    return (
+        bank.accounts.groupBy("customer_id")
+        .agg(F.count("*").alias("rows"), F.sum("balance").alias("total"))
+        .join(owners, "customer_id", "left")
+        .groupBy(fate.alias("fate"))
+        .agg(
+            F.sum("rows").alias("account_rows"),
+            F.sum("total").cast("double").alias("balance"),
+            F.sum(F.col("total") * F.zeroifnull("times")).cast("double").alias("reported_balance"),
+        )
+    )
+
+
 def churned_balance_by_product_count(spark: SparkSession, source: Source) -> DataFrame:
     """Mean balance and number of the customers who left, by how many products they held."""
     return (

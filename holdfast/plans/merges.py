@@ -62,7 +62,7 @@ def merge_customerinfo_updates(
 
     with store.publish() as version:
         patches = version.write("patches", per_customer(patches, **newest_of_each))
-        return version.write("customerinfo", _apply_patches(customers, patches))
+        return version.write("customerinfo", _apply_changes(customers, _net_changes(patches)))
 
 
 def _as_patches(updates: DataFrame) -> DataFrame:
@@ -85,28 +85,34 @@ def _as_patches(updates: DataFrame) -> DataFrame:
     )
 
 
-def _apply_patches(customers: DataFrame, patches: DataFrame) -> DataFrame:
-    """Apply one combined patch per customer. Applying it to the result again changes nothing."""
+def _net_changes(patches: DataFrame) -> DataFrame:
+    """What each combined patch comes to: the values that were written since its last delete."""
 
     def since_delete(stamp: str) -> Column:
         return F.isnull("deleted") | (F.col(stamp) > F.col("deleted"))
 
     def new_value(name: str) -> Column:
-        return F.when(since_delete(f"new_{name}.stamp"), F.col(f"new_{name}.value"))
-
-    patched = (
-        customers.join(patches, "customer_id", "left")
-        .where(F.isnull("deleted"))
-        .select(
-            "customer_id",
-            *(F.coalesce(new_value(name), name).alias(name) for name in CUSTOMER_VALUES),
-        )
+        return F.when(since_delete(f"{name}.stamp"), F.col(f"{name}.value")).alias(name)
+
+    return patches.select(
+        "customer_id",
+        F.isnotnull("deleted").alias("was_deleted"),
+        since_delete("written").alias("is_alive"),
+        *(new_value(f"new_{name}") for name in CUSTOMER_VALUES),
     )
-    newcomers = patches.where(F.isnull("deleted")).join(
-        per_customer(customers), "customer_id", "left_anti"
+
+
+def _apply_changes(customers: DataFrame, changes: DataFrame) -> DataFrame:
+    """Apply one change per customer. Applying it to the result again changes nothing."""
+    was_deleted = F.col("was_deleted")
+    amended = (
+        customers.join(changes, "customer_id", "left")
+        .where(~was_deleted.eqNullSafe(True))
+        .withColumns({name: F.coalesce(f"new_{name}", name) for name in CUSTOMER_VALUES})
     )
-    returners = patches.where(F.col("written") > F.col("deleted"))
-    inserted = newcomers.unionByName(returners).select(
-        "customer_id", *(new_value(name).alias(name) for name in CUSTOMER_VALUES)
+    newcomers = changes.where(~was_deleted).join(per_customer(customers), "customer_id", "anti")
+    returners = changes.where(was_deleted & F.col("is_alive"))
+    inserted = newcomers.unionByName(returners).withColumnsRenamed(
+        {f"new_{name}": name for name in CUSTOMER_VALUES}
     )
-    return patched.unionByName(inserted)
+    return amended.select(customers.columns).union(inserted.select(customers.columns))

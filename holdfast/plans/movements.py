@@ -1,7 +1,8 @@
 """Reports on how the customer base shifts from one month or quarter to the next.
 
-Only the state at the turn of each period counts. So each customer's updates shrink to one row per
-period before any window runs, and a window never holds more rows than the calendar has periods.
+Where only the state at the turn of a period counts, a customer's updates shrink to one row per
+period before any window runs, so that no window holds more rows than the calendar has periods.
+The opening state, from the account table, has a null month, which sorts before all others.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 
 from holdfast.bank import Bank
 from holdfast.functions.bands import CREDIT, GAPLESS_BALANCE
-from holdfast.functions.dates import month_range, utc_month, utc_quarter
+from holdfast.functions.dates import share_of_month_gone, utc_month, utc_quarter
 from holdfast.functions.ratios import percent
-from holdfast.operators.changefeed import apply_updates, is_live, latest_updates
+from holdfast.operators.changefeed import UPDATE_ORDER, apply_updates, is_live, latest_updates
+from holdfast.operators.months import for_each_month
 from holdfast.operators.pairing import per_customer
+from holdfast.operators.timelines import Nearest, Timelines
 from holdfast.sources.schemas import ACCOUNT_VALUES
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import Source, scan_table
@@ -27,43 +30,116 @@ def monthly_churn_rate(spark: SparkSession, source: Source) -> DataFrame:
     A customer is open unless they exited or were deleted. Until their first update, the account
     table decides.
     """
-    is_open = ~F.col("exited").eqNullSafe(1)
-    opening = per_customer(scan_table(spark, source, "churn"), is_open=F.bool_and(is_open))
-    month_ends = latest_updates(
-        scan_table(spark, source, "churn_updates"),
-        [(is_open & ~F.col("is_delete")).alias("is_open")],
-        within=[utc_month("changed_at").alias("month")],
+    change = F.col("change")
+    monthly = (
+        _openings_and_closings(Bank(spark, source))
+        .groupBy("month_start")
+        .agg(F.sum(change).alias("change"), F.count_if(change < 0).alias("lost"))
+    )
+    open_at_start = F.col("closing") - change
+    return _with_closing_levels(monthly).select(
+        "month_start",
+        open_at_start.alias("open_at_start"),
+        (change + F.col("lost")).alias("gained"),
+        "lost",
+        F.col("closing").alias("open_at_end"),
+        percent("lost", open_at_start).alias("churn_rate"),
+    )
+
+
+def retention_by_cohort(spark: SparkSession, source: Source) -> DataFrame:
+    """Of the customers who were open when the feed began, the share open at each month's end.
+
+    A cohort is those whose earliest joining date lies in the same year, null if they have none.
+    """
+    bank = Bank(spark, source)
+    cohorts = per_customer(bank.customers, joined_year=F.year(F.min("bank_doj")))
+    monthly = (
+        _openings_and_closings(bank)
+        .where("began_open")
+        .join(cohorts, "customer_id", "left")
+        .groupBy("joined_year", "month_start")
+        .agg(F.sum("change").alias("change"))
+    )
+    return _with_closing_levels(monthly, "joined_year").select(
+        "joined_year",
+        "month_start",
+        F.col("opening").alias("cohort_size"),
+        F.col("closing").alias("still_open"),
+        percent("closing", "opening", 2).alias("retention_rate"),
+    )
+
+
+def average_deposits_by_month(spark: SparkSession, source: Source) -> DataFrame:
+    """The balances of all open accounts with an id, at each month's end and averaged over its time.
+
+    Every balance counts for as long as it stood, which is what interest income depends on.
+    """
+    bank = Bank(spark, source)
+    held = F.when(~F.col("is_delete") & ~F.col("exited").eqNullSafe(1), F.col("balance"))
+    events = (
+        bank.accounts.withColumn("is_delete", F.lit(False))
+        .unionByName(bank.raw("churn_updates"), allowMissingColumns=True)
+        .select("customer_id", *UPDATE_ORDER, F.zeroifnull(held).alias("held"))
     )
-    # The opening state has a null month, which sorts first.
-    was_open = F.lag("is_open", 1, False).over(Window.partitionBy("customer_id").orderBy("month"))
-    moves = (
-        month_ends.unionByName(opening, allowMissingColumns=True)
-        .withColumn("was_open", was_open)
-        .groupBy("month")
+
+    def one_amount_per_event(rows: DataFrame) -> DataFrame:
+        """A customer's opening rows add up, whereas the copies of an update count once."""
+        amount = F.when(F.isnull("update_id"), F.sum("held")).otherwise(F.max("held"))
+        return per_customer(rows, *UPDATE_ORDER, held=amount)
+
+    change = F.col("held") - F.zeroifnull("held_before")
+    monthly = (
+        Timelines.of(events, prepare=one_amount_per_event)
+        .look(held_before=Nearest("held", "before"))
+        .events()
+        .groupBy(utc_month("changed_at").alias("month_start"))
         .agg(
-            F.count_if(F.col("is_open") & ~F.col("was_open")).alias("gained"),
-            F.count_if(F.col("was_open") & ~F.col("is_open")).alias("lost"),
+            F.sum(change).alias("change"),
+            F.sum(change * share_of_month_gone("changed_at")).alias("not_yet_held"),
         )
     )
-    net = F.col("gained") - F.col("lost")
-    return (
-        moves.withColumn("open_at_end", F.sum(net).over(Window.orderBy("month")))
-        .transform(_with_quiet_months)
-        .withColumn("open_at_start", F.col("open_at_end") - net)
-        .select("month_start", "open_at_start", "gained", "lost", "open_at_end")
-        .withColumn("churn_rate", percent("lost", "open_at_start"))
+    return _with_closing_levels(monthly).select(
+        "month_start",
+        F.col("closing").cast("double").alias("closing_deposits"),
+        (F.col("closing") - F.col("not_yet_held")).alias("average_deposits"),
+    )
+
+
+def _openings_and_closings(bank: Bank) -> DataFrame:
+    """Per customer and ``month_start``, a ``change`` of 1 if they became open and -1 if closed."""
+    is_open = ~F.col("exited").eqNullSafe(1)
+    opening = per_customer(bank.accounts, is_open=F.bool_and(is_open))
+    month_ends = latest_updates(
+        bank.raw("churn_updates"),
+        [(is_open & ~F.col("is_delete")).alias("is_open")],
+        within=[utc_month("changed_at").alias("month_start")],
+    )
+    months = Window.partitionBy("customer_id").orderBy("month_start")
+    level = F.col("is_open").cast("int")
+    return month_ends.unionByName(opening, allowMissingColumns=True).select(
+        "customer_id",
+        "month_start",
+        (level - F.lag(level, 1, 0).over(months)).alias("change"),
+        F.first(F.isnull("month_start") & F.col("is_open")).over(months).alias("began_open"),
     )
 
 
-def _with_quiet_months(moves: DataFrame) -> DataFrame:
-    """Carry each month's row on to the next month with updates, with nothing gained or lost."""
-    last_quiet = F.add_months(F.lead("month").over(Window.orderBy("month")), -1)
-    quiet = F.col("month_start") > F.col("month")
+def _with_closing_levels(monthly: DataFrame, *by: str) -> DataFrame:
+    """Fill quiet months with zeros, and sum ``change`` into ``opening`` and ``closing`` levels."""
+    monthly = materialize(monthly)
+    keys = [*by, "month_start"]
+    amounts = [name for name in monthly.columns if name not in keys]
+    brought_forward = F.when(F.isnull("month_start"), F.col("change"))
+    to_date = Window.partitionBy(*by).orderBy("month_start")
     return (
-        moves.where(F.isnotnull("month"))
-        .withColumn("until", F.coalesce(last_quiet, "month"))
-        .withColumn("month_start", F.explode(month_range("month", "until")))
-        .withColumns({name: F.when(quiet, 0).otherwise(F.col(name)) for name in ("gained", "lost")})
+        for_each_month(monthly.select(*by).distinct(), monthly)
+        .unionByName(monthly, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in amounts))
+        .withColumn("opening", F.sum(brought_forward).over(to_date))
+        .withColumn("closing", F.sum("change").over(to_date))
+        .dropna(subset="month_start")
     )
 
 

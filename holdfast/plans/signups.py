@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.bank import Bank
-from holdfast.functions.dates import month_range
+from holdfast.operators.months import for_each_month
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import Source
 
@@ -70,12 +70,8 @@ def monthly_signups(bank: Bank) -> DataFrame:
         .groupBy("geography_id", "month_start")
         .agg(F.count_distinct("customer_id").alias("signups"))
     )
-    span = counts.agg(F.min("month_start").alias("first"), F.max("month_start").alias("last"))
-    months = span.select(month_range("first", "last")).scalar()
     return (
-        bank.raw("geographies")
-        .select("geography_id", months.alias("months"))
-        .select("geography_id", F.explode("months").alias("month_start"))
+        for_each_month(bank.raw("geographies").select("geography_id"), counts)
         .join(counts, ["geography_id", "month_start"], "left")
         .fillna({"signups": 0})
     )

@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pytest
+
 from holdfast.plans import churn_rates, history, journeys, movements
 from tests.support.compare import rows, sorted_rows
 from tests.support.tables import account, account_update, customer, customer_update, day
@@ -92,6 +94,34 @@ def test_monthly_churn_fills_quiet_months_and_ignores_a_brief_absence(spark, ban
     ]
 
 
+def test_cohorts_hold_only_those_who_were_open_at_the_start(spark, bank):
+    folder = bank(
+        customerinfo=[customer(1), customer(1, bank_doj="1/1/2021"), customer(2), customer(3)],
+        churn=[account(1), account(2), account(3, exited=1)],
+        churn_updates=[
+            account_update(1, 1, day(3), exited=1),
+            account_update(2, 3, day(4)),
+            account_update(3, 1, day(40)),
+        ],
+    )
+    assert sorted_rows(movements.retention_by_cohort(spark, folder)) == [
+        (2019, date(2024, 1, 1), 2, 1, 50.0),
+        (2019, date(2024, 2, 1), 2, 2, 100.0),
+    ]
+
+
+def test_a_balance_counts_for_as_long_as_it_stood(spark, bank):
+    april_11th, april_21st = day(101), day(111)
+    raised = account_update(1, 1, april_11th, balance=600)
+    folder = bank(
+        churn=[account(1, balance=100), account(1, balance=200)],
+        churn_updates=[raised, raised, account_update(2, 1, april_21st, exited=1)],
+    )
+    assert rows(movements.average_deposits_by_month(spark, folder)) == [
+        (date(2024, 4, 1), 0, pytest.approx((300 + 600 + 0) / 3))
+    ]
+
+
 def test_only_a_measure_that_changed_has_drifted(spark, bank):
     folder = bank(
         churn=[account(number) for number in range(4)],

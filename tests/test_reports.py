@@ -1,6 +1,7 @@
 """Worked examples of the reports' finer rules, their parameters and their row order."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from holdfast.functions.bands import Band, Banding
 from holdfast.plans import (
@@ -31,6 +32,13 @@ def test_repeated_ids_multiply_and_regions_without_accounts_stay(spark, bank):
     ]
 
 
+def test_the_reconciliation_arrives_at_the_reports_total(spark, small_bank):
+    bridge = balances.reconcile_reported_balances(spark, small_bank)
+    report = balances.balance_by_region(spark, small_bank)
+    (reported,) = report.agg(F.sum("total_balance")).first()
+    assert rows(bridge.agg(F.sum("reported_balance"))) == [(pytest.approx(reported, abs=0.001),)]
+
+
 def test_ties_for_the_top_salary_go_to_the_lowest_ids(spark, bank):
     joined_in_spring = [customer(number, bank_doj="1/5/2020") for number in (4, 3, None, 2)]
     folder = bank(customerinfo=[*joined_in_spring, customer(1, estimated_salary=10**6)])
