@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.columns import ColumnOrName
 from holdfast.operators.pairing import per_customer
+from holdfast.operators.skew import salted_join
 
 UPDATE_ORDER = ("changed_at", "update_id")
 
@@ -38,5 +39,5 @@ def latest_updates(
 
 def apply_updates(table: DataFrame, latest: DataFrame) -> DataFrame:
     """Replace all rows of each customer in ``latest`` by that update, or by none if it deletes."""
-    untouched = table.join(latest, "customer_id", "left_anti")
+    untouched = salted_join(table, latest, "customer_id", "left_anti")
     return untouched.unionByName(latest.where(~F.col("is_delete")).select(*table.columns))

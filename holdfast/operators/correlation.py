@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.columns import any_of
 from holdfast.operators.pairing import per_customer
+from holdfast.operators.skew import salted_join
 
 ColumnPair = tuple[str, str]
 
@@ -36,7 +37,7 @@ def pair_correlations(
     own = [name for name in measures if name in customers.columns]
     own_products = [(a, b) for a, b in products if a in own and b in own]
     members = accounts.where(any_of(map(F.expr, populations.values())))
-    cells = _customer_moments(customers, own, own_products).join(members, "customer_id")
+    cells = salted_join(members, _customer_moments(customers, own, own_products), "customer_id")
 
     def covariance(a: str, b: str) -> str:
         within_cells = f" + avg(covariance_{a}_{b})" if (a, b) in own_products else ""

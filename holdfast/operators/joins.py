@@ -35,10 +35,10 @@ def null_safe_join(
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows that may be skewed on the keys to a summary that has no null keys.
+    """Join distinct rows that may be skewed on the keys to a summary that has no null keys.
 
     A plain join would share its shuffle with an aggregate on the same keys before or after it, and
     adaptive execution does not split a shared shuffle. A null-safe join partitions by expressions
-    of its own, so its hot keys can always be split.
+    of its own, so its hot keys can be split. Rows that may be copies need ``salted_join`` instead.
     """
     return null_safe_join(rows, summary, on, how)

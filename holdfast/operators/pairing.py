@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import ColumnOrName, as_column
+from holdfast.operators.skew import salted_join
 
 
 def per_customer(rows: DataFrame, /, *labels: ColumnOrName, **measures: Column) -> DataFrame:
@@ -35,11 +36,8 @@ def pair_sum(subtotal: ColumnOrName) -> Column:
 
 
 def pair_rows(customers: DataFrame, accounts: DataFrame, how: str = "inner") -> DataFrame:
-    """Form the pairs themselves, for results that have one row per pair.
-
-    Both sides go straight into the join's shuffle, so adaptive execution splits a hot id.
-    """
-    return customers.join(accounts, "customer_id", how)
+    """Form the pairs themselves, for results that have one row per pair."""
+    return salted_join(customers, accounts, "customer_id", how, both_sides=True)
 
 
 def repeated_ids(rows: DataFrame) -> DataFrame:

@@ -14,17 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.operators.changefeed import UPDATE_ORDER
+from holdfast.operators.skew import busy_keys, shuffle_partitions
 from holdfast.sources.scratch import materialize
 
-# From about this many events on, a customer counts as busy.
-BUSY_ROWS_SETTING = "spark.holdfast.busyCustomerRows"
-_DEFAULT_BUSY_ROWS = 50_000
-_SAMPLED_ROWS_OF_BUSY = 40
-
-# Whoever is not among this many busiest customers has less than a ten-thousandth of the events,
-# which is below the fair share of a core even on a very large cluster.
-_MOST_BUSY = 10_000
-
 _SLICE = "_slice"
 
 Side = Literal["before", "after"]
@@ -103,12 +95,12 @@ class Timelines:
         """
         group = ("customer_id", *within)
         events = events.where(F.isnotnull("customer_id"))
-        busy_ids = busy_customers(events)
+        busy_ids = sorted(busy_keys(events, "customer_id"))
         is_busy = F.col("customer_id").isin(busy_ids)
         ordinary = prepare(events.where(~is_busy).repartition("customer_id"))
         if not busy_ids:
             return cls(group, tuple(order), ordinary, None)
-        slices = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        slices = shuffle_partitions(events.sparkSession)
         busy = prepare(events.where(is_busy)).repartitionByRange(slices, *group, *order)
         return cls(group, tuple(order), ordinary, busy.withColumn(_SLICE, F.spark_partition_id()))
 
@@ -145,19 +137,3 @@ class Timelines:
             for name, view in views.items()
         }
         return sliced.join(summaries.withColumns(beyond), keys).withColumns(seen)
-
-
-def busy_customers(events: DataFrame) -> list[int]:
-    """The ids with too many events for one task, going by a sample of the id column."""
-    busy_rows = int(events.sparkSession.conf.get(BUSY_ROWS_SETTING, str(_DEFAULT_BUSY_ROWS)))
-    share = min(1.0, _SAMPLED_ROWS_OF_BUSY / busy_rows)
-    busiest = (
-        events.select("customer_id")
-        .sample(share, seed=0)
-        .groupBy("customer_id")
-        .count()
-        .where(F.col("count") >= share * busy_rows)
-        .orderBy(F.desc("count"))
-        .take(_MOST_BUSY)
-    )
-    return [row.customer_id for row in busiest]

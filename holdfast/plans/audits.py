@@ -11,9 +11,9 @@ from holdfast.bank import Bank
 from holdfast.functions.columns import any_null, any_of
 from holdfast.functions.text import DAMAGE_MARK, has_marks
 from holdfast.operators.cleaning import exited_but_active, parse_join_date
-from holdfast.operators.joins import join_summary
 from holdfast.operators.pairing import per_customer, repeated_ids
 from holdfast.operators.schema import retype_column
+from holdfast.operators.skew import salted_join
 from holdfast.sources.scratch import small_frame
 from holdfast.sources.tables import Source, scan_table
 
@@ -106,9 +106,9 @@ def _repeats(name: str, table: DataFrame) -> DataFrame:
         partly_null = F.count(column).between(1, F.count("*") - 1)
         return F.when(partly_null | (F.min(column) != F.max(column)), column)
 
-    repeats = join_summary(table, repeated_ids(table), ["customer_id"])
     return (
-        repeats.distinct()
+        salted_join(table, repeated_ids(table), "customer_id")
+        .distinct()
         .groupBy(F.lit(name).alias("table_name"), "customer_id", "row_count")
         .agg(
             F.count("*").alias("distinct_rows"),

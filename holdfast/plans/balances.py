@@ -10,6 +10,7 @@ from holdfast.functions.ratios import rounded_mean, rounded_ratio
 from holdfast.operators.joins import broadcast_if_small, null_safe_join
 from holdfast.operators.pairing import listings, pair_rows, pair_sum, per_customer
 from holdfast.operators.ranking import dense_ranks, exact_percentiles
+from holdfast.operators.skew import salted_join
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import Source
 
@@ -120,7 +121,7 @@ def balance_outliers(spark: SparkSession, source: Source) -> DataFrame:
     )
     balance = F.col("balance")
     side = F.when(balance < F.col("lower"), "low").when(balance > F.col("upper"), "high")
-    outliers = (
+    outliers = materialize(
         null_safe_join(accounts, broadcast_if_small(fences), ["geography_id"])
         .where(side.isNotNull())
         .select(
@@ -131,23 +132,22 @@ def balance_outliers(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     # Only the outliers are repeated for each time their customer is listed.
-    listed = ["customer_id", "geography_id"]
-    return null_safe_join(outliers, bank.customers.select(listed), listed)
+    listed = bank.customers.select("customer_id", "geography_id")
+    return salted_join(outliers, listed, "customer_id", and_on=["geography_id"], both_sides=True)
 
 
 def rank_accounts_by_balance(spark: SparkSession, source: Source) -> DataFrame:
     """Every account's dense rank by balance, across the bank and within its region."""
     bank = Bank(spark, source)
-    accounts = pair_rows(bank.customers, bank.accounts.where(F.isnotnull("balance"))).select(
-        "customer_id", "geography_id", "balance"
-    )
+    pairs = pair_rows(bank.customers, bank.accounts.where(F.isnotnull("balance")))
+    accounts = materialize(pairs.select("customer_id", "geography_id", "balance"))
     ranks = dense_ranks(accounts, "geography_id", "balance").withColumnsRenamed(
         {"overall_rank": "bank_rank", "group_rank": "region_rank"}
     )
-    return null_safe_join(accounts, ranks, ["geography_id", "balance"])
+    return salted_join(accounts, ranks, "balance", and_on=["geography_id"])
 
 
 def _located_accounts(bank: Bank) -> DataFrame:
     """Each account that has a balance, with how many ``listings`` place its owner in a region."""
     with_balance = bank.accounts.where(F.isnotnull("balance"))
-    return listings(bank.customers, "geography_id").join(with_balance, "customer_id")
+    return salted_join(with_balance, listings(bank.customers, "geography_id"), "customer_id")

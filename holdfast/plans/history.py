@@ -10,6 +10,7 @@ from holdfast.functions.dates import utc_midnight, utc_month
 from holdfast.operators.changefeed import apply_updates, latest_updates
 from holdfast.operators.joins import join_summary
 from holdfast.operators.pairing import per_customer
+from holdfast.operators.skew import salted_join
 from holdfast.operators.timelines import Nearest, Timelines
 from holdfast.sources.schemas import ACCOUNT_VALUES
 from holdfast.sources.scratch import materialize
@@ -51,9 +52,10 @@ def build_account_history(
             written = version.write_all(updates=arrivals, account_history=_versions(arrivals))
             return written["account_history"]
         known = store.read_appended("updates")
-        new = version.write("updates", arrivals.join(known, "update_id", "left_anti"))
+        known_ids = known.select("update_id").distinct()
+        new = version.write("updates", salted_join(arrivals, known_ids, "update_id", "left_anti"))
         touched = per_customer(new)
-        updates = join_summary(known, touched, ["customer_id"], "left_semi").unionByName(new)
+        updates = salted_join(known, touched, "customer_id").unionByName(new)
         kept = join_summary(stored.read("account_history"), touched, ["customer_id"], "left_anti")
         return version.write("account_history", kept.unionByName(_versions(materialize(updates))))
 

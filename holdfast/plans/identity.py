@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from holdfast.bank import Bank
 from holdfast.functions.text import fold_ascii_case, has_marks
 from holdfast.operators.components import connected_components
-from holdfast.operators.joins import join_summary, null_safe_join
+from holdfast.operators.joins import join_summary
 from holdfast.operators.pairing import repeated_ids
+from holdfast.operators.skew import salted_join
 from holdfast.operators.wildcards import masked_forms
 from holdfast.sources.schemas import CUSTOMER_VALUES
 from holdfast.sources.scratch import materialize
@@ -27,21 +28,28 @@ def link_reregistered_customers(spark: SparkSession, source: Source) -> DataFram
     Entries match on name, age and two further details, and matches chain. Each id in a group of
     two or more comes with the group's smallest id as ``person_id`` and with the group's size.
     """
-    keys = _match_keys(Bank(spark, source).customers)
+    entries = materialize(
+        Bank(spark, source)
+        .customers.dropna(subset=["customer_id", "age"])
+        .where(F.trim("surname") != "")
+        .withColumn("name", fold_ascii_case(F.trim("surname")))
+        .select("customer_id", *_MATCH_KEY)
+    )
+    keys = _match_keys(entries).withColumn("key_hash", F.xxhash64(*_MATCH_KEY))
     shared = materialize(
-        keys.groupBy(*_MATCH_KEY)
+        keys.groupBy("key_hash", *_MATCH_KEY)
         .agg(F.min("customer_id").alias("first_id"), F.max("customer_id").alias("last_id"))
         .where(F.col("first_id") < F.col("last_id"))
         .drop("last_id")
     )
     # Linking each id to the first one with its key connects them all without forming all pairs.
-    links = null_safe_join(keys, shared, _MATCH_KEY)
+    links = salted_join(keys, shared, "key_hash", and_on=_MATCH_KEY)
     people = connected_components(links, "customer_id", "first_id").toDF("customer_id", "person_id")
     sizes = people.groupBy("person_id").agg(F.count("*").alias("group_size"))
     return join_summary(people, sizes, ["person_id"])
 
 
-def _match_keys(customers: DataFrame) -> DataFrame:
+def _match_keys(entries: DataFrame) -> DataFrame:
     """Up to three keys per entry, such that two entries match exactly if they share one.
 
     A key holds two known details, and null for the third.
@@ -55,12 +63,8 @@ def _match_keys(customers: DataFrame) -> DataFrame:
         return F.struct(*values)
 
     choices = F.array(*map(details, combinations(CORROBORATING_DETAILS, 2)))
-    return (
-        customers.where(F.isnotnull("customer_id") & F.isnotnull("age") & (F.trim("surname") != ""))
-        .withColumn("name", fold_ascii_case(F.trim("surname")))
-        .select("customer_id", "name", "age", F.inline(choices))
-        .dropna(thresh=2, subset=CORROBORATING_DETAILS)
-    )
+    keys = entries.select("customer_id", "name", "age", F.inline(choices))
+    return keys.dropna(thresh=2, subset=CORROBORATING_DETAILS)
 
 
 def consolidate_customer_records(spark: SparkSession, source: Source) -> DataFrame:
@@ -70,8 +74,8 @@ def consolidate_customer_records(spark: SparkSession, source: Source) -> DataFra
     tie. ``row_count`` is the number of rows behind the record. Rows without an id are left out.
     """
     customers = Bank(spark, source).customers.where(F.isnotnull("customer_id"))
-    repeated = materialize(repeated_ids(customers))
-    singles = customers.join(repeated, "customer_id", "left_anti").withColumn("row_count", F.lit(1))
+    counted = salted_join(customers, materialize(repeated_ids(customers)), "customer_id", "left")
+    singles = counted.where(F.isnull("row_count")).fillna({"row_count": 1})
 
     def winner(column: str) -> Column:
         standing = F.when(F.isnotnull(column), F.struct(-F.col("votes"), column))
@@ -79,7 +83,7 @@ def consolidate_customer_records(spark: SparkSession, source: Source) -> DataFra
 
     record = ["customer_id", "row_count"]
     voted = (
-        customers.join(repeated, "customer_id")
+        counted.where(F.isnotnull("row_count"))
         .groupingSets([[*record, column] for column in CUSTOMER_VALUES], *record, *CUSTOMER_VALUES)
         .agg(F.count("*").alias("votes"))
         .groupBy(*record)

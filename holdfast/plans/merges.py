@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from holdfast.bank import Bank
 from holdfast.operators.changefeed import UPDATE_ORDER, apply_updates, latest_updates
 from holdfast.operators.pairing import per_customer
+from holdfast.operators.skew import salted_join
 from holdfast.sources.schemas import ACCOUNT_VALUES, CUSTOMER_VALUES
 from holdfast.sources.store import Store
 from holdfast.sources.tables import Source
@@ -106,7 +107,7 @@ def _apply_changes(customers: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply one change per customer. Applying it to the result again changes nothing."""
     was_deleted = F.col("was_deleted")
     amended = (
-        customers.join(changes, "customer_id", "left")
+        salted_join(customers, changes, "customer_id", "left")
         .where(~was_deleted.eqNullSafe(True))
         .withColumns({name: F.coalesce(f"new_{name}", name) for name in CUSTOMER_VALUES})
     )

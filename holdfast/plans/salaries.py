@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from holdfast.bank import Bank
 from holdfast.functions.ratios import percent, rounded_ratio, whole_ratio
-from holdfast.operators.joins import join_summary
 from holdfast.operators.pairing import listings, pair_sum, per_customer
 from holdfast.operators.ranking import order_statistics
+from holdfast.operators.skew import salted_join
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import Source
 
@@ -85,7 +85,7 @@ def churn_by_salary_decile(spark: SparkSession, source: Source) -> DataFrame:
         known=F.count("balance"),
     )
     salaries = bank.customers.select("customer_id", "estimated_salary").dropna()
-    earners = materialize(join_summary(salaries, accounts, ["customer_id"]).drop("customer_id"))
+    earners = materialize(salted_join(salaries, accounts, "customer_id").drop("customer_id"))
     salary = F.col("estimated_salary")
     decile = sum(((salary > top).cast("int") for top in _decile_tops(earners)), start=F.lit(1))
     return (

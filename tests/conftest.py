@@ -8,10 +8,10 @@ from itertools import count
 import pytest
 from pyspark.sql import SparkSession
 
-from holdfast.operators.timelines import BUSY_ROWS_SETTING
+from holdfast.operators.skew import BUSY_ROWS_SETTING
 from holdfast.session import build_session
 from tests.support.awkward import awkward_tables
-from tests.support.tables import write_tables
+from tests.support.tables import add_file, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -22,7 +22,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Far from UTC and with daylight saving, to show up anything that depends on the zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
-        # Low enough for the small test feeds to have both ordinary and busy customers.
+        # Low enough for the small test tables to have both ordinary and busy keys.
         BUSY_ROWS_SETTING: "40",
     }
     session = build_session("local[*]", settings)
@@ -60,8 +60,12 @@ def medium_bank() -> str:
 
 @pytest.fixture(scope="session")
 def awkward_bank(tmp_path_factory) -> str:
-    """Tables in which nearly every row is an edge case."""
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+    """Tables in which nearly every row is an edge case, each in three files."""
+    folder = tmp_path_factory.mktemp("awkward")
+    for name, rows in awkward_tables(seed=1).items():
+        for part in range(3):
+            add_file(folder, name, rows[part::3])
+    return str(folder)
 
 
 @pytest.fixture(scope="session")

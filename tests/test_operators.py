@@ -11,6 +11,7 @@ import pytest
 from holdfast.operators.components import connected_components
 from holdfast.operators.logistic import fit_logistic
 from holdfast.operators.ranking import dense_ranks, exact_percentiles
+from holdfast.operators.skew import salted_join
 from holdfast.operators.timelines import Largest, Nearest, Timelines
 from holdfast.operators.wildcards import masked_forms
 from holdfast.sources.scratch import small_frame
@@ -19,6 +20,22 @@ from tests.support.compare import rows, sorted_rows
 LARGEST_AMOUNT = Decimal("9999999999999999.99")
 
 
+@pytest.mark.parametrize(
+    ("how", "both_sides"),
+    [("inner", False), ("left", False), ("left_anti", False), ("inner", True), ("left", True)],
+)
+def test_a_salted_join_equals_a_plain_one(spark, how, both_sides):
+    def side(name: str, rows_by_key: dict):
+        keys = [key for key, count in rows_by_key.items() for _ in range(count)]
+        table = small_frame(spark, list(zip(keys, range(len(keys)))), f"key int, {name} int")
+        return table.repartition(3, name)
+
+    left = side("a", {None: 50, 1: 60, 2: 2, 3: 45, 4: 70, 5: 1, 6: 2})
+    right = side("b", {None: 50, 1: 2, 2: 60, 3: 45, 6: 2, 7: 70})
+    salted = salted_join(left, right, "key", how, both_sides=both_sides)
+    assert sorted_rows(salted) == sorted_rows(left.join(right, "key", how))
+
+
 def test_timelines_see_across_the_slices_of_a_busy_customer(spark):
     random = Random(0)
     # The second customer is long enough for Spark to move a window's rows out of its small buffer.

@@ -26,6 +26,7 @@ from holdfast.plans import (
 from holdfast.sources.schemas import SCHEMAS
 from holdfast.sources.tables import scan_table
 from tests.support.compare import rows
+from tests.support.tables import account, add_file, customer
 
 HOT_ROWS = 100_000
 
@@ -123,15 +124,26 @@ def test_a_hot_id_is_split_even_between_two_aggregates_on_that_id(one_hot_id, co
     assert "skew=true" in plan_of(shortfall, "simple")
 
 
+@pytest.mark.parametrize("copied", ["customerinfo", "churn"])
 @pytest.mark.parametrize(
-    "job", [segments.label_customer_segments, correlations.corr_salary_balance_all]
+    "job", [segments.label_customer_segments, balances.rank_accounts_by_balance]
 )
-def test_the_accounts_of_a_placeholder_id_are_split(spark, one_hot_id, configure, job):
-    configure(AS_IF_LARGE)
-    listed_once = one_hot_id["customerinfo"].where("estimated_salary = 1")
-    result = job(spark, one_hot_id | {"customerinfo": listed_once})
-    result.toArrow()
-    assert "skew=true" in plan_of(result, "simple")
+def test_copies_of_one_row_are_spread_over_many_tasks(spark, bank, configure, job, copied):
+    configure(
+        {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.files.maxPartitionBytes": "1m",
+            "spark.sql.shuffle.partitions": "32",
+        }
+    )
+    single = {"customerinfo": [customer(1)], "churn": [account(1)]}
+    folder = bank(**single)
+    for _ in range(24):
+        add_file(folder, copied, single[copied] * 100)
+    per_task = rows(job(spark, folder).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(count for (count,) in per_task) == 2_401
+    assert max(per_task) < (800,)
 
 
 def test_a_busy_customer_is_spread_evenly_even_within_one_instant(spark):
