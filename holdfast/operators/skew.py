@@ -13,32 +13,37 @@ from pyspark.sql import functions as F
 from holdfast.concurrency import run_together
 from holdfast.operators.joins import null_safe_join
 
-# From about this many rows on, a key counts as busy.
+# A key with fewer rows than this is never busy, however large its share of the table.
 BUSY_ROWS_SETTING = "spark.holdfast.busyKeyRows"
 _DEFAULT_BUSY_ROWS = 50_000
 _SAMPLED_ROWS_OF_BUSY = 40
 
-# A key that is not among this many busiest has less than a ten-thousandth of the rows, which is
-# below the fair share of a core even on a very large cluster.
-_MOST_BUSY = 10_000
-
 _SALT = "_salt"
 _MATCHED = "_matched"
 
 
 def busy_keys(rows: DataFrame, key: str) -> set:
-    """The busy values of a column, going by a sample. The rows should be cheap to scan."""
-    busy_rows = int(rows.sparkSession.conf.get(BUSY_ROWS_SETTING, str(_DEFAULT_BUSY_ROWS)))
+    """The values of a column that would each fill half of an average shuffle partition.
+
+    So there are at most twice as many as partitions. This samples the rows, which should therefore
+    be cheap to scan.
+    """
+    spark = rows.sparkSession
+    busy_rows = int(spark.conf.get(BUSY_ROWS_SETTING, str(_DEFAULT_BUSY_ROWS)))
     share = min(1.0, _SAMPLED_ROWS_OF_BUSY / busy_rows)
-    busiest = (
+    most = 2 * shuffle_partitions(spark)
+    total_then_keys = (
         rows.sample(share, seed=0)
-        .groupBy(key)
-        .count()
-        .where(F.col("count") >= share * busy_rows)
-        .orderBy(F.desc("count"))
-        .take(_MOST_BUSY)
+        .rollup(key)
+        .agg(F.grouping(key).alias("is_total"), F.count("*").alias("sampled"))
+        .where(F.col("sampled") >= share * busy_rows)
+        .orderBy(F.desc("is_total"), F.desc("sampled"))
+        .take(1 + most)
     )
-    return {row[key] for row in busiest}
+    if not total_then_keys:
+        return set()
+    total, *keys = total_then_keys
+    return {row[key] for row in keys if row.sampled * most >= total.sampled}
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -41,7 +41,7 @@ def test_timelines_see_across_the_slices_of_a_busy_customer(spark):
     # The second customer is long enough for Spark to move a window's rows out of its small buffer.
     timelines = {
         customer_id: [random.randrange(999) if random.random() < known else None for _ in range(n)]
-        for customer_id, n, known in [(1, 400, 0.01), (2, 40_000, 0.001), (3, 9, 0.5), (4, 1, 1)]
+        for customer_id, n, known in [(1, 9_000, 0.0003), (2, 40_000, 0.001), (3, 9, 0.5)]
     }
     events = [(key, *event) for key, values in timelines.items() for event in enumerate(values)]
     table = small_frame(spark, events + events[:50], "customer_id bigint, place int, value int")
