@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.joins import join_summary
+from holdfast.operators.skew import salted_join
 from holdfast.sources.scratch import materialize
 
 
@@ -30,23 +31,23 @@ def _both_ends(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each node's greater neighbours to the least member of its neighbourhood."""
-    return _with_least_below(edges, "low").select("high", F.least("low", "least").alias("low"))
+    moved = salted_join(edges, _least_below(edges, "low"), "low", "left")
+    return moved.select("high", F.least("low", "least").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return (
-        _with_least_below(edges, "high")
+        join_summary(edges, _least_below(edges, "high"), ["high"])
         .select(moved.alias("high"), F.col("least").alias("low"))
         .distinct()
     )
 
 
-def _with_least_below(edges: DataFrame, end: str) -> DataFrame:
-    """Add ``least``: the least of the lesser neighbours of one end, or null if it has none."""
-    least = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("least"))
-    return join_summary(edges, least, [end], "left")
+def _least_below(edges: DataFrame, node: str) -> DataFrame:
+    """Each node that has lesser neighbours, under the given name, with the ``least`` of them."""
+    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("least"))
 
 
 def _only_stars(edges: DataFrame) -> bool:
