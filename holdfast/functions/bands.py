@@ -122,14 +122,14 @@ def age_bracket(bands: Banding = AGE) -> Column:
     return bands.label("age").alias("age_bracket")
 
 
-def established_life_stage(adult_age: ColumnOrName, middle_balance: ColumnOrName) -> Column:
-    """Life stage as the established segment report defines it.
+def established_life_stage(middle_balance: ColumnOrName) -> Column:
+    """The life stage of a row with an ``age``, as the established segment report defines it.
 
     That report tests the age for "Adult" but the *balance* for "Middle aged". The rule is kept so
     that figures stay comparable with earlier ones; ``LIFE_STAGE`` goes by age alone.
     """
     return (
-        F.when(as_column(adult_age), ADULT.label)
+        F.when(ADULT.holds("age"), ADULT.label)
         .when(as_column(middle_balance), MIDDLE_AGED.label)
         .otherwise(LIFE_STAGE.fallback)
     )

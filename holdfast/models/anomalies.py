@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from holdfast.bank import Bank
 from holdfast.functions.bands import age_bracket
 from holdfast.operators.joins import broadcast_if_small, null_safe_join
-from holdfast.operators.pairing import per_customer, undisputed
-from holdfast.operators.skew import salted_join
+from holdfast.operators.pairing import per_customer, undisputed, with_subtotals
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import Source
 
@@ -37,7 +36,7 @@ def score_unusual_accounts(spark: SparkSession, source: Source) -> DataFrame:
     # Each salary band spans a factor of about 1.4. Missing and zero salaries form one of their own.
     salary_band = F.floor(2 * F.log2("estimated_salary")).alias("salary_band")
     accounts = materialize(
-        salted_join(bank.accounts, owners, "customer_id", "left")
+        with_subtotals(bank.accounts, owners, "left")
         .where(F.isnotnull("balance"))
         .select(*shown, salary_band, age_bracket())
     )

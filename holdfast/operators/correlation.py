@@ -1,9 +1,9 @@
-"""Pearson correlations over the pairs of customer and account rows, without forming the pairs.
+"""Pearson correlations over the pairs of two tables' rows, without forming the pairs.
 
-A customer's rows are reduced to a count, means and covariances. Joined to one account row they
-make a *cell*, which stands for as many pairs as the customer has rows. Cells are then pooled as in
-Chan, Golub and LeVeque (1979): the total spread is the spread within the cells plus that of their
-means. All sums are centred, so large values with a small spread lose no precision.
+An id's rows in one table are reduced to a count, means and covariances. Joined to a row of the
+other table they make a *cell*, which stands for as many pairs as were counted. Cells are pooled as
+in Chan, Golub and LeVeque (1979): the total spread is the spread within the cells plus that of
+their means. All sums are centred, so large values with a small spread lose no precision.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,9 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import any_of
-from holdfast.operators.pairing import per_customer
-from holdfast.operators.skew import salted_join
+from holdfast.operators.pairing import per_customer, with_subtotals
 
 ColumnPair = tuple[str, str]
 
@@ -21,49 +19,30 @@ _RESULT_KEY = ("population", "column_a", "column_b")
 
 
 def pair_correlations(
-    customers: DataFrame,
-    accounts: DataFrame,
+    rows: DataFrame,
+    partners: DataFrame,
     column_pairs: Sequence[ColumnPair],
     populations: Mapping[str, str],
 ) -> DataFrame:
-    """Correlate numeric columns of either table, in populations given as conditions on accounts.
+    """Correlate numeric columns of either table, in populations given as conditions on ``rows``.
 
     Returns ``population``, ``column_a``, ``column_b``, ``pair_count`` and the unrounded
     ``correlation`` over the pairs in which both columns are non-null. The correlation is null if
-    either column is constant, and the row is missing if there is no such pair.
+    either column is constant, and the row is missing if there is no such pair. ``partners`` is the
+    table that is reduced, so it should be the one with fewer of the columns.
     """
     measures = list(dict.fromkeys(name for pair in column_pairs for name in pair))
-    products = [(name, name) for name in measures] + list(column_pairs)
-    own = [name for name in measures if name in customers.columns]
-    own_products = [(a, b) for a, b in products if a in own and b in own]
-    members = accounts.where(any_of(map(F.expr, populations.values())))
-    cells = salted_join(members, _customer_moments(customers, own, own_products), "customer_id")
-
-    def covariance(a: str, b: str) -> str:
-        within_cells = f" + avg(covariance_{a}_{b})" if (a, b) in own_products else ""
-        return f"covar_pop({a}, {b}){within_cells}"
-
-    def axis(name: str) -> str:
-        low, high = (f"{name}_low", f"{name}_high") if name in own else (name, name)
-        return (
-            f"struct(avg(double({name})) AS mean, {covariance(name, name)} AS variance, "
-            f"double(min({low})) AS low, double(max({high})) AS high)"
-        )
-
-    moments = (
-        f"struct('{a}' AS column_a, '{b}' AS column_b, {axis(a)} AS x, {axis(b)} AS y, "
-        f"{covariance(a, b)} AS covariance)"
-        for a, b in column_pairs
-    )
+    reduced = [name for name in measures if name in partners.columns]
+    cells = with_subtotals(rows, _moments_per_customer(partners, reduced, column_pairs))
     # Spark's covariance takes no weights, so first pool each class of cells that are equally heavy
-    # and lack the same measures. With n customer rows there are at most sqrt(2n) weights.
+    # and lack the same measures. With n partners there are at most sqrt(2n) weights.
     classes = cells.groupBy(
         "weight",
-        *(F.isnull(name).alias(f"lacks_{name}") for name in measures),
+        *_lacking(measures),
         *(F.expr(rule).alias(f"is_{name}") for name, rule in populations.items()),
     ).agg(
         (F.count("*") * F.col("weight")).alias("pairs"),
-        F.expr(f"array({', '.join(moments)})").alias("moments"),
+        F.array(*(_class_moments(a, b, reduced) for a, b in column_pairs)).alias("moments"),
     )
     member_of = F.array(*(F.when(F.col(f"is_{name}"), name) for name in populations))
     return _pool(
@@ -73,13 +52,23 @@ def pair_correlations(
     )
 
 
-def _customer_moments(
-    customers: DataFrame, measures: Sequence[str], products: Sequence[ColumnPair]
+def _lacking(measures: Sequence[str]) -> list[Column]:
+    return [F.isnull(name).alias(f"lacks_{name}") for name in measures]
+
+
+def _moments_per_customer(
+    table: DataFrame, measures: Sequence[str], column_pairs: Sequence[ColumnPair]
 ) -> DataFrame:
-    """Each customer's row count, means, ranges and covariances, apart by what the rows lack."""
+    """Each id's row count, means, ranges and covariances, apart by what its rows lack."""
+    products = [(name, name) for name in measures]
+    products += [(a, b) for a, b in column_pairs if a in measures and b in measures]
+    values = table.select("customer_id", *(F.col(name).cast("double") for name in measures))
+    # Rows that lack what every pair needs count nowhere. With a single measure this leaves the id
+    # as the only group key, so that the join can reuse the shuffle.
+    needed = [name for name in measures if all(name in pair for pair in column_pairs)]
     return per_customer(
-        customers.select("customer_id", *(F.col(name).cast("double") for name in measures)),
-        *(F.isnull(name).alias(f"{name}_missing") for name in measures),
+        values.dropna(subset=needed),
+        *_lacking([name for name in measures if name not in needed]),
         weight=F.count("*"),
         **{f"covariance_{a}_{b}": F.covar_pop(a, b) for a, b in products},
         **{f"{name}_low": F.min(name) for name in measures},
@@ -88,6 +77,28 @@ def _customer_moments(
     )
 
 
+def _class_moments(a: str, b: str, reduced: Sequence[str]) -> Column:
+    """Aggregate: the moments of two columns over the pairs of equally heavy cells."""
+
+    def covariance(first: str, second: str) -> str:
+        between_cells = f"covar_pop({first}, {second})"
+        if first in reduced and second in reduced:
+            return f"{between_cells} + avg(covariance_{first}_{second})"
+        return between_cells
+
+    def axis(name: str) -> str:
+        low, high = (f"{name}_low", f"{name}_high") if name in reduced else (name, name)
+        return (
+            f"struct(avg(double({name})) AS mean, {covariance(name, name)} AS variance, "
+            f"double(min({low})) AS low, double(max({high})) AS high)"
+        )
+
+    return F.expr(
+        f"struct('{a}' AS column_a, '{b}' AS column_b, {axis(a)} AS x, {axis(b)} AS y, "
+        f"{covariance(a, b)} AS covariance)"
+    )
+
+
 def _pool(classes: DataFrame) -> DataFrame:
     together = Window.partitionBy(*_RESULT_KEY)
     pairs = F.col("pairs")

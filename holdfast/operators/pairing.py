@@ -2,8 +2,9 @@
 
 Reports are defined over *pairs*: every customer row with every account row of the same id. Ids
 are not unique, and a placeholder id can hold a large share of either table, so forming the pairs
-could take quadratic time in one task. Instead each side is first reduced to one row per id and
-label, which Spark does before the shuffle, and sums are weighted by the other side's row count.
+could take quadratic time. Instead one side is first reduced to subtotals per id, which Spark does
+before the shuffle. Each row of the other side then meets those subtotals, and their sum over the
+joined rows is the sum over all pairs. If an id could have many subtotals, both sides are reduced.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -22,12 +23,14 @@ def per_customer(rows: DataFrame, /, *labels: ColumnOrName, **measures: Column)
     return known.groupBy("customer_id", *labels).agg(*aggregates)
 
 
-def listings(rows: DataFrame, *labels: ColumnOrName) -> DataFrame:
-    """How many ``listings``, that is rows, each id has under each combination of labels.
+def with_subtotals(rows: DataFrame, subtotals: DataFrame, how: str = "inner") -> DataFrame:
+    """Join the stored rows of one table to what ``per_customer`` made of the other."""
+    return salted_join(rows, subtotals, "customer_id", how)
+
 
-    Null ids stay, for the sake of outer joins. Ahead of an inner join Spark drops them itself.
-    """
-    return rows.groupBy("customer_id", *labels).agg(F.count("*").alias("listings"))
+def listings(rows: DataFrame, *labels: ColumnOrName) -> DataFrame:
+    """How many ``listings``, that is rows, each id has under each combination of labels."""
+    return per_customer(rows, *labels, listings=F.count("*"))
 
 
 def pair_sum(subtotal: ColumnOrName) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from holdfast.bank import Bank
 from holdfast.functions.bands import age_bracket
-from holdfast.operators.pairing import listings, pair_rows, pair_sum, per_customer
+from holdfast.operators.pairing import pair_rows, per_customer, with_subtotals
 from holdfast.sources.tables import Source
 
 
@@ -15,11 +15,9 @@ def active_long_tenure_by_region(
     """Active accounts with more than the given years of tenure per region name, most first."""
     bank = Bank(spark, source)
     long_standing = bank.accounts.where(F.col("tenure") > tenure_over)
+    accounts = per_customer(long_standing, active=F.sum("is_active_member"))
     return (
-        listings(bank.customers, "geography_id")
-        .join(per_customer(long_standing, active=F.sum("is_active_member")), "customer_id")
-        .groupBy("geography_id")
-        .agg(pair_sum("active").alias("active"))
+        with_subtotals(bank.customers, accounts)
         .join(bank.lookup("geographies"), "geography_id")
         .groupBy("geography_location")
         .agg(F.sum("active").alias("total_active_customer"))
@@ -35,9 +33,9 @@ def customers_by_surname_suffix(
     Case is ignored. Accents and trailing white space are not.
     """
     bank = Bank(spark, source)
-    namesakes = bank.customers.where(F.lower("surname").endswith(suffix.lower()))
     return (
-        pair_rows(namesakes, bank.accounts)
+        pair_rows(bank.customers, bank.accounts)
+        .where(F.lower("surname").endswith(suffix.lower()))
         .join(bank.lookup("activecustomer"), F.col("is_active_member") == F.col("active_id"))
         .select("customer_id", F.col("surname").alias("last_name"), "active_category")
     )
@@ -61,8 +59,9 @@ def retention_targets(spark: SparkSession, source: Source, top: int = 10) -> Dat
         F.desc("balance"), "customer_id"
     )
     return (
-        per_customer(bank.customers, "geography_id", age_bracket())
-        .join(candidates, "customer_id")
+        with_subtotals(bank.customers, candidates)
+        .select("customer_id", "geography_id", age_bracket(), "balance")
+        .distinct()
         .withColumn("target_rank", F.row_number().over(richest_first))
         .where(F.col("target_rank") <= top)
         .select("geography_id", "age_bracket", "target_rank", "customer_id", "balance")

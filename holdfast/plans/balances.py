@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.bank import Bank
 from holdfast.functions.ratios import rounded_mean, rounded_ratio
 from holdfast.operators.joins import broadcast_if_small, null_safe_join
-from holdfast.operators.pairing import listings, pair_rows, pair_sum, per_customer
+from holdfast.operators.pairing import listings, pair_rows, pair_sum, per_customer, with_subtotals
 from holdfast.operators.ranking import dense_ranks, exact_percentiles
 from holdfast.operators.skew import salted_join
 from holdfast.sources.scratch import materialize
@@ -32,12 +32,11 @@ def balance_by_region(spark: SparkSession, source: Source) -> DataFrame:
         smallest=F.min("balance"),
     )
     figures = (
-        listings(bank.customers, "geography_id")
-        .join(balances, "customer_id", "left")
+        with_subtotals(bank.customers, balances, "left")
         .groupBy("geography_id")
         .agg(
-            pair_sum("total").cast("double").alias("total_balance"),
-            rounded_ratio(pair_sum("total"), pair_sum("known"), 2).alias("average_balance"),
+            F.sum("total").cast("double").alias("total_balance"),
+            rounded_ratio(F.sum("total"), F.sum("known"), 2).alias("average_balance"),
             F.max("largest").cast("double").alias("max_balance"),
             F.min("smallest").cast("double").alias("min_balance"),
         )
@@ -150,4 +149,4 @@ def rank_accounts_by_balance(spark: SparkSession, source: Source) -> DataFrame:
 def _located_accounts(bank: Bank) -> DataFrame:
     """Each account that has a balance, with how many ``listings`` place its owner in a region."""
     with_balance = bank.accounts.where(F.isnotnull("balance"))
-    return salted_join(with_balance, listings(bank.customers, "geography_id"), "customer_id")
+    return with_subtotals(with_balance, listings(bank.customers, "geography_id"))

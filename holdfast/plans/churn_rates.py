@@ -13,7 +13,7 @@ from holdfast.functions.bands import (
     credit_segment,
 )
 from holdfast.functions.ratios import percent, rounded_mean, rounded_ratio
-from holdfast.operators.pairing import listings, pair_sum, per_customer
+from holdfast.operators.pairing import per_customer, with_subtotals
 from holdfast.sources.tables import Source
 
 
@@ -21,14 +21,13 @@ def churn_rate_by_gender_latest_year(spark: SparkSession, source: Source) -> Dat
     """Churn rate by gender among the customers who joined in the most recent joining year."""
     bank = Bank(spark, source)
     latest_year = bank.customers.agg(F.max(F.year("bank_doj"))).scalar()
-    newcomers = bank.customers.where(F.year("bank_doj") == latest_year)
     accounts = per_customer(bank.accounts, exits=F.sum("exited"), rows=F.count("*"))
     return (
-        listings(newcomers, "gender_id")
-        .join(accounts, "customer_id")
+        with_subtotals(bank.customers, accounts)
+        .where(F.year("bank_doj") == latest_year)
         .join(bank.lookup("gender"), "gender_id")
         .groupBy("gender_category")
-        .agg(percent(pair_sum("exits"), pair_sum("rows"), 6).alias("churn_rate"))
+        .agg(percent(F.sum("exits"), F.sum("rows"), 6).alias("churn_rate"))
     )
 
 
@@ -115,14 +114,12 @@ def churned_tenure_by_age_bracket(
     spark: SparkSession, source: Source, bands: Banding = AGE
 ) -> DataFrame:
     """Number and mean tenure of the customers who left, per age bracket."""
-    bank = Bank(spark, source)
     return (
-        listings(bank.customers, age_bracket(bands))
-        .join(_subtotals_of_leavers(bank, "tenure"), "customer_id")
-        .groupBy("age_bracket")
+        _leavers(Bank(spark, source), "tenure")
+        .groupBy(age_bracket(bands))
         .agg(
-            F.count("*").alias("total_churn_customer"),
-            rounded_ratio(pair_sum("total"), pair_sum("known"), 4).alias("avg_tenure"),
+            F.count_distinct("customer_id").alias("total_churn_customer"),
+            rounded_ratio(F.sum("total"), F.sum("known"), 4).alias("avg_tenure"),
         )
         .orderBy("age_bracket")
     )
@@ -131,20 +128,21 @@ def churned_tenure_by_age_bracket(
 def region_churn_rank(spark: SparkSession, source: Source) -> DataFrame:
     """Region names, ranked by how many customers left and then by their rounded mean balance."""
     bank = Bank(spark, source)
-    located = bank.customers.join(bank.lookup("geographies"), "geography_id")
     worst_first = Window.orderBy(F.desc("churned_customers"), F.desc("avg_balance"))
     return (
-        listings(located, "geography_location")
-        .join(_subtotals_of_leavers(bank, "balance"), "customer_id")
+        _leavers(bank, "balance")
+        .join(bank.lookup("geographies"), "geography_id")
         .groupBy("geography_location")
         .agg(
-            F.count("*").alias("churned_customers"),
-            rounded_ratio(pair_sum("total"), pair_sum("known"), 2).alias("avg_balance"),
+            F.count_distinct("customer_id").alias("churned_customers"),
+            rounded_ratio(F.sum("total"), F.sum("known"), 2).alias("avg_balance"),
         )
         .withColumn("location_rank", F.dense_rank().over(worst_first))
     )
 
 
-def _subtotals_of_leavers(bank: Bank, measure: str) -> DataFrame:
+def _leavers(bank: Bank, measure: str) -> DataFrame:
+    """Customers with exited accounts, with those accounts' ``total`` and ``known`` values."""
     exited = bank.accounts.where(F.col("exited") == 1)
-    return per_customer(exited, total=F.sum(measure), known=F.count(measure))
+    subtotals = per_customer(exited, total=F.sum(measure), known=F.count(measure))
+    return with_subtotals(bank.customers, subtotals)

@@ -25,7 +25,12 @@ class SalaryReport(NamedTuple):
 
     measure: str
     population: str
-    column: str
+    heading: str
+
+    @property
+    def columns(self) -> tuple[str, str]:
+        """The two columns to correlate."""
+        return "estimated_salary", self.measure
 
 
 _BALANCE_ALL = SalaryReport("balance", "all", "correlation_all_customers")
@@ -62,7 +67,8 @@ def all_salary_reports(bank: Bank) -> dict[str, DataFrame]:
         corr_salary_balance_retained: _BALANCE_RETAINED,
         corr_salary_credit_score: _CREDIT_SCORE,
     }
-    found = materialize(_salary_correlations(bank, *reports.values()))
+    column_pairs = sorted({report.columns for report in reports.values()})
+    found = materialize(pair_correlations(bank.accounts, bank.customers, column_pairs, POPULATIONS))
     return {job.__name__: _pick(found, report) for job, report in reports.items()}
 
 
@@ -75,7 +81,7 @@ def correlation_matrix(spark: SparkSession, source: Source) -> DataFrame:
         [(population, *pair) for population in POPULATIONS for pair in column_pairs],
         "population string, column_a string, column_b string",
     )
-    found = pair_correlations(bank.customers, bank.accounts, column_pairs, POPULATIONS)
+    found = pair_correlations(bank.accounts, bank.customers, column_pairs, POPULATIONS)
     return (
         matrix.join(found, matrix.columns, "left")
         .fillna({"pair_count": 0})
@@ -84,17 +90,13 @@ def correlation_matrix(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _salary_report(bank: Bank, report: SalaryReport) -> DataFrame:
-    return _pick(_salary_correlations(bank, report), report)
-
-
-def _salary_correlations(bank: Bank, *reports: SalaryReport) -> DataFrame:
-    column_pairs = sorted({("estimated_salary", report.measure) for report in reports})
-    populations = {report.population: POPULATIONS[report.population] for report in reports}
-    return pair_correlations(bank.customers, bank.accounts, column_pairs, populations)
+    members = bank.accounts.where(POPULATIONS[report.population])
+    everyone = {report.population: "true"}
+    return _pick(pair_correlations(bank.customers, members, [report.columns], everyone), report)
 
 
 def _pick(correlations: DataFrame, report: SalaryReport) -> DataFrame:
     """The aggregate makes this one row even if there are no pairs."""
     wanted = (F.col("population") == report.population) & (F.col("column_b") == report.measure)
     rounded = F.round(F.max("correlation"), _PLACES)
-    return correlations.where(wanted).agg(rounded.alias(report.column))
+    return correlations.where(wanted).agg(rounded.alias(report.heading))

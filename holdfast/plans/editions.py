@@ -7,19 +7,16 @@ each segment every month and accumulates that, so any number of missing editions
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.bands import CREDIT, credit_segment
+from holdfast.functions.bands import CREDIT
 from holdfast.functions.dates import utc_month
 from holdfast.functions.ratios import percent
 from holdfast.operators.changefeed import UPDATE_ORDER, latest_updates, newest
-from holdfast.operators.pairing import per_customer
+from holdfast.operators.pairing import per_customer, with_subtotals
 from holdfast.sources.store import Store
 from holdfast.sources.tables import Source, scan_table
 
 _STATE = ("is_delete", "credit_score", "exited")
 
-# What a movement adds to a segment: accounts, those with an exit code, and the sum of the codes.
-_COUNTS = ("accounts", "coded", "exits")
-
 
 def refresh_credit_segment_report(
     spark: SparkSession, source: Source, output: str | None = None
@@ -54,20 +51,11 @@ def _opening_movements(accounts: DataFrame, deliveries: DataFrame) -> DataFrame:
     first_editions = per_customer(deliveries, replaced_in=F.min("edition_month"))
     leaves = F.col("sign") == -1
     return (
-        accounts.groupBy("customer_id", credit_segment())
-        .agg(
-            F.count("*").alias("accounts"),
-            F.count("exited").alias("coded"),
-            F.sum("exited").alias("exits"),
-        )
-        .join(first_editions, "customer_id", "left")
+        with_subtotals(accounts, first_editions, "left")
         .withColumn("sign", F.explode(F.lit([1, -1])))
         .where(~leaves | F.isnotnull("replaced_in"))
-        .select(
-            F.when(leaves, F.col("replaced_in")).alias("edition_month"),
-            "credit_score_segment",
-            *((F.col("sign") * F.col(count)).alias(count) for count in _COUNTS),
-        )
+        .withColumn("edition_month", F.when(leaves, F.col("replaced_in")))
+        .select("edition_month", "credit_score", "exited", "sign")
     )
 
 
@@ -79,20 +67,19 @@ def _update_movements(deliveries: DataFrame) -> DataFrame:
     )
     signed = F.create_map(F.lit(1), "entering", F.lit(-1), "leaving")
     # Deletes move nothing but stay as zeros, since a month of deletes alone is an edition too.
-    weight = F.when(~F.col("state.is_delete"), F.col("sign")).otherwise(0)
+    sign = F.when(~F.col("state.is_delete"), F.col("sign")).otherwise(0)
     return states.select("edition_month", F.explode(signed).alias("sign", "state")).select(
-        "edition_month",
-        CREDIT.label("state.credit_score").alias("credit_score_segment"),
-        weight.alias("accounts"),
-        F.when(F.isnotnull("state.exited"), weight).alias("coded"),
-        (weight * F.col("state.exited").cast("bigint")).alias("exits"),
+        "edition_month", "state.credit_score", "state.exited", sign.alias("sign")
     )
 
 
 def _accumulate(movements: DataFrame) -> DataFrame:
     """Running totals for every edition and segment, including segments that stood still."""
-    monthly = movements.groupBy("edition_month", F.col("credit_score_segment").alias("moved")).agg(
-        *(F.sum(count).alias(count) for count in _COUNTS)
+    sign = F.col("sign").cast("bigint")
+    monthly = movements.groupBy("edition_month", CREDIT.label("credit_score").alias("moved")).agg(
+        F.sum(sign).alias("accounts"),
+        F.sum(F.when(F.isnotnull("exited"), sign)).alias("coded"),
+        F.sum(sign * F.col("exited")).alias("exits"),
     )
     to_date = Window.partitionBy("credit_score_segment").orderBy("edition_month")
 
@@ -100,9 +87,10 @@ def _accumulate(movements: DataFrame) -> DataFrame:
         own = F.when(F.col("moved") == F.col("credit_score_segment"), F.col(count))
         return F.sum(own).over(to_date).alias(count)
 
+    totals = map(running, ("accounts", "coded", "exits"))
     return (
         monthly.withColumn("credit_score_segment", F.explode(F.lit(CREDIT.labels)))
-        .select("edition_month", "credit_score_segment", *map(running, _COUNTS))
+        .select("edition_month", "credit_score_segment", *totals)
         .distinct()
         .where(F.isnotnull("edition_month") & (F.col("accounts") > 0))
         .withColumn("exit_rate", F.when(F.col("coded") > 0, percent("exits", "accounts", 2)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from holdfast.bank import Bank
 from holdfast.functions.bands import CREDIT, age_bracket, credit_segment
-from holdfast.operators.pairing import listings, pair_sum, per_customer
+from holdfast.operators.pairing import listings, pair_sum, per_customer, with_subtotals
 from holdfast.sources.tables import Source
 
 FACTORS = (
@@ -75,10 +75,9 @@ def card_effect_within_segments(spark: SparkSession, source: Source) -> DataFram
         },
     )
     strata = (
-        listings(bank.customers, "geography_id", "age", "gender_id")
-        .join(accounts, "customer_id")
+        with_subtotals(bank.customers, accounts)
         .groupBy("geography_id", "age", "gender_id", "num_of_products")
-        .agg(*(pair_sum(cell).alias(cell) for cell in cells))
+        .agg(*(F.sum(cell).alias(cell) for cell in cells))
         .withColumn("size", sum(map(F.col, cells)))
     )
     a, b, c, d = (F.col(cell).cast("double") for cell in cells)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from holdfast.bank import Bank
 from holdfast.functions.bands import AGE, Banding
 from holdfast.functions.ratios import rounded_mean, rounded_ratio
-from holdfast.operators.pairing import listings, pair_sum, per_customer
+from holdfast.operators.pairing import per_customer, with_subtotals
 from holdfast.sources.tables import Source
 
 
@@ -36,10 +36,12 @@ def age_buckets_below_avg_cards(
     bank = Bank(spark, source)
     cards = per_customer(bank.accounts.where(F.col("has_cr_card") == 1), cards=F.count("*"))
     brackets = (
-        listings(bank.customers, bands.label("age").alias("age_bucket"))
-        .join(cards, "customer_id")
-        .groupBy("age_bucket")
-        .agg(pair_sum("cards").alias("credit_card_count"), F.count("*").alias("total_customers"))
+        with_subtotals(bank.customers, cards)
+        .groupBy(bands.label("age").alias("age_bucket"))
+        .agg(
+            F.sum("cards").alias("credit_card_count"),
+            F.count_distinct("customer_id").alias("total_customers"),
+        )
     )
     all_brackets = Window.partitionBy()
     return (

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from holdfast.bank import Bank
 from holdfast.functions.ratios import percent, rounded_ratio, whole_ratio
-from holdfast.operators.pairing import listings, pair_sum, per_customer
+from holdfast.operators.pairing import listings, pair_sum, per_customer, with_subtotals
 from holdfast.operators.ranking import order_statistics
-from holdfast.operators.skew import salted_join
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import Source
 
@@ -30,16 +29,12 @@ def top_salaries_in_quarter(
 def salary_by_gender_and_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Per gender, the mean salaries of active and then inactive members in one line of text."""
     bank = Bank(spark, source)
-    salaries = per_customer(
-        bank.customers,
-        "gender_id",
-        total=F.sum("estimated_salary"),
-        known=F.count("estimated_salary"),
-    )
+    known = F.isnotnull("estimated_salary").cast("int")
+    mean = whole_ratio(pair_sum("estimated_salary"), pair_sum(known))
     means = (
-        salaries.join(listings(bank.accounts, "is_active_member"), "customer_id")
+        with_subtotals(bank.customers, listings(bank.accounts, "is_active_member"))
         .groupBy("gender_id", "is_active_member")
-        .agg(whole_ratio(pair_sum("total"), pair_sum("known")).cast("string").alias("mean"))
+        .agg(mean.cast("string").alias("mean"))
     )
     side_by_side = F.expr(
         "listagg(mean, ' , ') WITHIN GROUP (ORDER BY is_active_member DESC NULLS LAST, gender_id)"
@@ -85,7 +80,7 @@ def churn_by_salary_decile(spark: SparkSession, source: Source) -> DataFrame:
         known=F.count("balance"),
     )
     salaries = bank.customers.select("customer_id", "estimated_salary").dropna()
-    earners = materialize(salted_join(salaries, accounts, "customer_id").drop("customer_id"))
+    earners = materialize(with_subtotals(salaries, accounts).drop("customer_id"))
     salary = F.col("estimated_salary")
     decile = sum(((salary > top).cast("int") for top in _decile_tops(earners)), start=F.lit(1))
     return (

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from holdfast.bank import Bank
 from holdfast.functions.bands import (
-    ADULT,
     BALANCE,
     CREDIT,
     GAPLESS_BALANCE,
@@ -16,7 +15,7 @@ from holdfast.functions.bands import (
     established_life_stage,
 )
 from holdfast.functions.ratios import percent
-from holdfast.operators.pairing import pair_rows, per_customer
+from holdfast.operators.pairing import pair_rows, per_customer, with_subtotals
 from holdfast.sources.tables import Source
 
 
@@ -27,16 +26,14 @@ def segments_by_balance_and_age(spark: SparkSession, source: Source) -> DataFram
     report to compare with earlier figures, and ``segments_corrected`` for new work.
     """
     bank = Bank(spark, source)
-    ages = per_customer(bank.customers, ADULT.holds("age").alias("adult_age"))
     balances = per_customer(
         bank.accounts,
         BALANCE.label("balance").alias("balance_range"),
         MIDDLE_AGED.holds("balance").alias("middle_balance"),
     )
-    life_stage = established_life_stage("adult_age", "middle_balance")
     return (
-        ages.join(balances, "customer_id")
-        .groupBy("balance_range", life_stage.alias("age_bucket"))
+        with_subtotals(bank.customers, balances)
+        .groupBy("balance_range", established_life_stage("middle_balance").alias("age_bucket"))
         .agg(F.count_distinct("customer_id").alias("number_of_customers"))
         .orderBy(BALANCE.sort_key("balance_range"), "age_bucket")
     )
@@ -45,14 +42,15 @@ def segments_by_balance_and_age(spark: SparkSession, source: Source) -> DataFram
 def segments_corrected(spark: SparkSession, source: Source) -> DataFrame:
     """Customers and churn per gapless balance range and life stage by age."""
     bank = Bank(spark, source)
-    stages = per_customer(bank.customers, LIFE_STAGE.label("age").alias("age_bucket"))
     balances = per_customer(
         bank.accounts,
         GAPLESS_BALANCE.label("balance").alias("balance_range"),
         has_left=F.bool_or(F.col("exited") == 1),
     )
     return (
-        stages.join(balances, "customer_id")
+        with_subtotals(bank.customers, balances)
+        .select(*balances.columns, LIFE_STAGE.label("age").alias("age_bucket"))
+        .distinct()
         .groupBy("balance_range", "age_bucket")
         .agg(
             F.count("*").alias("number_of_customers"),
@@ -66,7 +64,7 @@ def segments_corrected(spark: SparkSession, source: Source) -> DataFrame:
 def label_customer_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Every customer's account with the four segment labels that the established reports use."""
     bank = Bank(spark, source)
-    life_stage = established_life_stage(ADULT.holds("age"), MIDDLE_AGED.holds("balance"))
+    life_stage = established_life_stage(MIDDLE_AGED.holds("balance"))
     return pair_rows(bank.customers, bank.accounts).select(
         "customer_id",
         credit_segment(),

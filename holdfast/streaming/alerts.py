@@ -44,7 +44,7 @@ def current_alerts(store: Store) -> DataFrame:
 
 
 def _revise_alerts(batch: MicroBatch) -> None:
-    """Judge the new scores, and judge again each stored score that a new one now precedes."""
+    """Check the new scores, and check again each stored score that a new one now precedes."""
     new = batch.append_unseen("scores", batch.rows)
     scores = new.drop("sent_day").withColumn("is_new", F.lit(True))
     if batch.earlier:
@@ -52,7 +52,7 @@ def _revise_alerts(batch: MicroBatch) -> None:
         scores = materialize(scores.unionByName(around.withColumn("is_new", F.lit(False))))
     scores = scores.withColumn("score", F.struct("credit_score", "is_new"))
     fell = CREDIT.position("credit_score") > CREDIT.position("previous.credit_score")
-    verdicts = (
+    findings = (
         Timelines.of(scores, prepare=lambda distinct_scores: distinct_scores)
         .look(previous=Nearest("score", "before"))
         .events()
@@ -69,7 +69,7 @@ def _revise_alerts(batch: MicroBatch) -> None:
             fell.alias("raised"),
         )
     )
-    batch.upsert("alerts", verdicts, _standing_alerts)
+    batch.upsert("alerts", findings, _standing_alerts)
 
 
 def _scores_around(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -80,9 +80,9 @@ def _scores_around(stored: DataFrame, new: DataFrame) -> DataFrame:
     return latest_updates(scores, ["credit_score"], within=[kept_apart]).drop("kept_apart")
 
 
-def _standing_alerts(verdicts: DataFrame) -> DataFrame:
-    latest = F.max_by(F.struct(*verdicts.columns), "revision").alias("latest")
-    return verdicts.groupBy("update_id").agg(latest).select("latest.*").where("raised")
+def _standing_alerts(findings: DataFrame) -> DataFrame:
+    latest = F.max_by(F.struct(*findings.columns), "revision").alias("latest")
+    return findings.groupBy("update_id").agg(latest).select("latest.*").where("raised")
 
 
 def stream_exits_after_profile_change(

@@ -14,8 +14,7 @@ from holdfast.functions.ratios import percent
 from holdfast.operators.changefeed import is_live
 from holdfast.operators.cleaning import exited_but_active
 from holdfast.operators.joins import join_summary
-from holdfast.operators.pairing import per_customer
-from holdfast.operators.skew import salted_join
+from holdfast.operators.pairing import per_customer, with_subtotals
 from holdfast.sources.schemas import ACCOUNT_VALUES
 from holdfast.sources.store import Store
 from holdfast.streaming.batches import MicroBatch, consume
@@ -42,7 +41,7 @@ def _add_accounts(bank: Bank, batch: MicroBatch) -> None:
         churned=F.count_if(F.col("exited") == 1),
         balance=F.sum("balance"),
     )
-    amounts = salted_join(bank.customers, arrived, "customer_id").select(
+    amounts = with_subtotals(bank.customers, arrived).select(
         "geography_id", "accounts", "churned", "balance"
     )
     figures = (

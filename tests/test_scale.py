@@ -1,6 +1,7 @@
 """Properties that matter on a cluster: lean plans, checked broadcasts and hot ids."""
 
 import io
+import re
 from contextlib import redirect_stdout
 
 import pytest
@@ -74,6 +75,20 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_bank):
     assert "ReadSchema: struct<customer_id:bigint,geography_id:bigint>" in plan
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        balances.balance_by_region,
+        churn_rates.region_churn_rank,
+        correlations.corr_salary_balance_all,
+    ],
+)
+def test_each_table_is_shuffled_by_id_only_once(spark, small_bank, configure, job):
+    configure(AS_IF_LARGE)
+    shuffles = re.findall(r"Exchange hashpartitioning.*", plan_of(job(spark, small_bank), "simple"))
+    assert sum("customer_id" in shuffle for shuffle in shuffles) == 2
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, small_bank, configure, monkeypatch):
     configure(AS_IF_LARGE)
     assert "Broadcast" in plan_of(churn_rates.credit_score_by_exit_status(spark, small_bank))
