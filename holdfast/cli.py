@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from typing import get_args
 
@@ -18,6 +19,8 @@ PREVIEW_ROWS = 50
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, on the cluster that ``spark-submit`` chose."""
     options = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("holdfast").setLevel(logging.INFO)
     run(build_session(), **options)
 
 
@@ -69,5 +72,3 @@ def run(spark: SparkSession, job: Job, source: str, output: str | None, **option
         with Store(spark, output).publish() as version:
             result = version.write(job.__name__, result)
     result.show(PREVIEW_ROWS, truncate=80)
-    if output:
-        print(f"Published {Store(spark, output).latest().path}")

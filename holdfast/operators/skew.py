@@ -4,6 +4,7 @@ Adaptive execution judges skew by compressed bytes. Copies of one row compress t
 it overlooks them even when they make up a third of a table. The functions here go by rows.
 """
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from holdfast.concurrency import run_together
 from holdfast.operators.joins import null_safe_join
 
+logger = logging.getLogger(__name__)
+
 # A key with fewer rows than this is never busy, however large its share of the table.
 BUSY_ROWS_SETTING = "spark.holdfast.busyKeyRows"
 _DEFAULT_BUSY_ROWS = 50_000
@@ -43,7 +46,10 @@ def busy_keys(rows: DataFrame, key: str) -> set:
     if not total_then_keys:
         return set()
     total, *keys = total_then_keys
-    return {row[key] for row in keys if row.sampled * most >= total.sampled}
+    busy = {row[key] for row in keys if row.sampled * most >= total.sampled}
+    if busy:
+        logger.info("Spreading %d busy value(s) of %s", len(busy), key)
+    return busy
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

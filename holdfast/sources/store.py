@@ -9,6 +9,7 @@ Readers follow markers only, so whatever a stopped run leaves behind is invisibl
 overwritten, renamed or deleted. A store expects one writer at a time.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -22,6 +23,8 @@ from holdfast.sources.files import create_empty_file, exists, list_folder
 from holdfast.sources.scratch import fresh_folder
 from holdfast.sources.tables import table_path, write_snapshot
 
+logger = logging.getLogger(__name__)
+
 _MARKERS = "_published"
 _VERSION_NAME = re.compile(r"(?P<number>\d+)-[0-9a-f]+")
 
@@ -98,3 +101,4 @@ class Store:
         if self.latest() != previous:
             raise RuntimeError(f"Another run published to {self.location} in the meantime.")
         create_empty_file(self.spark, f"{self.location}/{_MARKERS}/{name}")
+        logger.info("Published %s/%s", self.location, name)

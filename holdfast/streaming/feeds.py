@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.dates import utc_day
-from holdfast.sources.files import exists
+from holdfast.sources.files import exists, list_folder
 from holdfast.sources.schemas import SCHEMAS
-from holdfast.sources.tables import table_path
+from holdfast.sources.tables import scan_table, table_path
 
 
 @dataclass(frozen=True)
@@ -26,8 +26,12 @@ CATCH_UP = Pace()
 
 def read_stream(spark: SparkSession, folder: str, name: str, pace: Pace) -> DataFrame:
     """A table's Parquet files as a stream with the declared schema."""
-    if not exists(spark, table_path(folder, name)):
+    path = table_path(folder, name)
+    if not exists(spark, path):
         raise FileNotFoundError(f"There is no {name} table in {folder}.")
+    if any(not entry.startswith((".", "_")) for entry in list_folder(spark, path)):
+        # A stream would read a missing column as null, whereas this stops on it.
+        scan_table(spark, folder, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)

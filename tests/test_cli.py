@@ -32,14 +32,14 @@ def test_a_parameter_without_a_default_is_required(capsys):
     assert "--models" in capsys.readouterr().err
 
 
-def test_one_jobs_output_is_the_source_of_the_next(spark, holdfast, bank, tmp_path, capsys):
+def test_one_jobs_output_is_the_source_of_the_next(spark, holdfast, bank, tmp_path, caplog):
     # The damaged surname is made up for the test.
     raw = bank(customerinfo=[customer(1, surname="Maso?n"), customer(2)])
     cleaned, report = str(tmp_path / "cleaned"), str(tmp_path / "report")
     holdfast("clean_customerinfo", raw, "--output", cleaned, "--strict")
     holdfast("top_salaries_in_quarter", cleaned, "--output", report, "--quarter", "1", "--top", "1")
     assert rows(Store(spark, report).read("top_salaries_in_quarter")) == [(1, "Mason", 50_000)]
-    assert f"Published {report}/" in capsys.readouterr().out
+    assert f"Published {report}/" in caplog.text
 
 
 def test_a_stream_takes_its_pace_from_the_options(spark, holdfast, bank, output):

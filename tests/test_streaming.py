@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from holdfast.sources.files import create_empty_file
+from holdfast.sources.schemas import SchemaMismatchError
 from holdfast.sources.store import Store
 from holdfast.streaming import alerts, monitors, tables
 from holdfast.streaming.feeds import Pace
@@ -125,6 +126,12 @@ def test_a_missing_feed_is_an_error_rather_than_an_empty_stream(spark, tmp_path)
         tables.stream_account_state(spark, str(tmp_path))
 
 
+def test_a_feed_that_lacks_a_column_is_refused(spark, tmp_path):
+    spark.range(1).toDF("update_id").write.parquet(str(tmp_path / "churn_updates.parquet"))
+    with pytest.raises(SchemaMismatchError, match="customer_id is missing"):
+        tables.stream_account_state(spark, str(tmp_path))
+
+
 def test_tables_without_their_checkpoint_are_not_continued(spark, empty_bank, output):
     with Store(spark, output).publish() as version:
         version.write("accounts", spark.range(1))
