@@ -1,8 +1,9 @@
 """The bank's tables as the reports see them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from holdfast.operators.cleaning import clean_table
+from holdfast.operators.cleaning import clean_table, parse_join_date
 from holdfast.operators.joins import broadcast_if_small
 from holdfast.sources.tables import Source, scan_table
 
@@ -42,3 +43,12 @@ class Bank:
     def accounts(self) -> DataFrame:
         """Cleaned ``churn``: what the customers hold and whether they left."""
         return self.cleaned("churn")
+
+    @property
+    def joining_dates(self) -> DataFrame:
+        """Each ``bank_doj``, once per spelling, with its number of customer ``rows`` with an id.
+
+        Counting first means that each spelling is parsed once instead of on every row.
+        """
+        spellings = self.raw("customerinfo").groupBy("bank_doj")
+        return parse_join_date(spellings.agg(F.count("customer_id").alias("rows")))

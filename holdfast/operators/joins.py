@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.sources.files import file_size
 
-MAX_BROADCAST_BYTES = 16 * 2**20
+MAX_BROADCAST_BYTES = 8 * 2**20
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def null_safe_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join on columns of the same name, in which null is a key like any other."""
+    """Join on columns of the same name, with null as a key like any other. The left keys stay."""
     right_keys = {key: f"_right_{key}" for key in on}
     same = [F.col(key).eqNullSafe(F.col(other)) for key, other in right_keys.items()]
     return left.join(right.withColumnsRenamed(right_keys), same, how).drop(*right_keys.values())

@@ -20,11 +20,11 @@ from holdfast.sources.tables import Source
 def churn_rate_by_gender_latest_year(spark: SparkSession, source: Source) -> DataFrame:
     """Churn rate by gender among the customers who joined in the most recent joining year."""
     bank = Bank(spark, source)
-    latest_year = bank.customers.agg(F.max(F.year("bank_doj"))).scalar()
+    latest_date = bank.joining_dates.select("bank_doj").orderBy(F.desc("bank_doj")).limit(1)
     accounts = per_customer(bank.accounts, exits=F.sum("exited"), rows=F.count("*"))
     return (
         with_subtotals(bank.customers, accounts)
-        .where(F.year("bank_doj") == latest_year)
+        .where(F.year("bank_doj") == F.year(latest_date.scalar()))
         .join(bank.lookup("gender"), "gender_id")
         .groupBy("gender_category")
         .agg(percent(F.sum("exits"), F.sum("rows"), 6).alias("churn_rate"))

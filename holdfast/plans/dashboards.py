@@ -37,7 +37,7 @@ def build_customer_profiles(
     bank = Bank(spark, source)
     cohort = F.trunc("bank_doj", "month").alias("cohort")
     cohorts = materialize(
-        bank.customers.groupBy(cohort).agg(F.count("customer_id").alias("cohort_size"))
+        bank.joining_dates.groupBy(cohort).agg(F.sum("rows").alias("cohort_size"))
     )
     profiles = pair_rows(bank.customers, bank.accounts, "left").select("*", cohort)
     for label, (code, lookup) in PROFILE_LABELS.items():

@@ -34,8 +34,8 @@ def signups_year_month_totals(spark: SparkSession, source: Source) -> DataFrame:
     """
     return (
         Bank(spark, source)
-        .customers.groupBy(F.trunc("bank_doj", "month").alias("month_start"))
-        .agg(F.count("customer_id").alias("rows"))
+        .joining_dates.groupBy(F.trunc("bank_doj", "month").alias("month_start"))
+        .agg(F.sum("rows").alias("rows"))
         .withColumns({"year": F.year("month_start"), "month": F.month("month_start")})
         .select(
             "year",

@@ -11,6 +11,7 @@ from holdfast.functions.dates import period_number, within_days
 from holdfast.operators.changefeed import UPDATE_ORDER, is_live, latest_updates
 from holdfast.operators.joins import join_summary
 from holdfast.operators.pairing import per_customer
+from holdfast.operators.skew import salted_join
 from holdfast.operators.timelines import Nearest, Timelines
 from holdfast.sources.scratch import materialize
 from holdfast.sources.store import Store
@@ -127,17 +128,28 @@ def _append_matches(batch: MicroBatch) -> None:
 def _matches(exits: DataFrame, changes: DataFrame) -> DataFrame:
     """Join on customer and period: a change can match in its own period and the next only."""
     period = period_number("changed_at", EXIT_WITHIN_DAYS)
-    exits = exits.withColumn("period", period).alias("exit")
-    changes = changes.withColumn("period", F.explode(F.array(period, period + 1))).alias("profile")
+    exits = exits.select(
+        "customer_id",
+        period.alias("period"),
+        F.col("update_id").alias("exit_update_id"),
+        F.col("changed_at").alias("exited_at"),
+    )
+    changes = changes.select(
+        "customer_id",
+        F.explode(F.array(period, period + 1)).alias("period"),
+        F.col("update_id").alias("profile_update_id"),
+        F.col("changed_at").alias("profile_changed_at"),
+        "geography_id",
+    )
     return (
-        exits.join(changes, ["customer_id", "period"])
-        .where(within_days("profile.changed_at", "exit.changed_at", EXIT_WITHIN_DAYS))
+        salted_join(exits, changes, "customer_id", and_on=["period"], both_sides=True)
+        .where(within_days("profile_changed_at", "exited_at", EXIT_WITHIN_DAYS))
         .select(
-            F.col("exit.update_id").alias("exit_update_id"),
-            F.col("profile.update_id").alias("profile_update_id"),
+            "exit_update_id",
+            "profile_update_id",
             "customer_id",
-            F.col("exit.changed_at").alias("exited_at"),
-            F.col("profile.changed_at").alias("profile_changed_at"),
+            "exited_at",
+            "profile_changed_at",
             "geography_id",
         )
     )
