@@ -1,28 +1,43 @@
-"""Finding the keys that hold too many rows for one task, and spreading them out in joins.
+"""Finding the keys that hold too much work for one task, and spreading them out in joins.
 
-Adaptive execution judges skew by compressed bytes. Copies of one row compress to almost nothing, so
-it overlooks them even when they make up a third of a table. The functions here go by rows.
+Adaptive execution judges skew by the compressed bytes that a task reads. It therefore overlooks
+copies of one row, which compress to almost nothing, and keys whose few rows make very many pairs.
+The functions here go by rows and pairs, which they estimate from a sample. The sample decides only
+where rows are sent, never which of them count.
 """
 
 import logging
+import math
 from collections.abc import Sequence
-from functools import partial
+from typing import Any, NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.concurrency import run_together
 from holdfast.operators.joins import null_safe_join
+from holdfast.sources.scratch import small_frame
 
 logger = logging.getLogger(__name__)
 
-# A key with fewer rows than this is never busy, however large its share of the table.
+# A key with fewer rows and pairs than this is never busy, however large its share of the table.
 BUSY_ROWS_SETTING = "spark.holdfast.busyKeyRows"
 _DEFAULT_BUSY_ROWS = 50_000
-_SAMPLED_ROWS_OF_BUSY = 40
+_SAMPLED_ROWS_OF_BUSY = 500
+# The cells of a busy key are this much smaller than an average partition, so that they even out
+# when they are hashed to partitions.
+_CELLS_PER_PARTITION = 8
 
-_SALT = "_salt"
-_MATCHED = "_matched"
+_ALSO, _PLACE, _CELL, _MATCHED = "_also", "_place", "_cell", "_matched"
+_LEFT_PARTS, _RIGHT_PARTS = "_left_parts", "_right_parts"
+
+
+class Grid(NamedTuple):
+    """Into how many parts a busy key's rows are divided on each side. Every two parts meet once."""
+
+    key: Any
+    left_parts: int
+    right_parts: int
 
 
 def busy_keys(rows: DataFrame, key: str) -> set:
@@ -31,30 +46,55 @@ def busy_keys(rows: DataFrame, key: str) -> set:
     So there are at most twice as many as partitions. This samples the rows, which should therefore
     be cheap to scan.
     """
-    spark = rows.sparkSession
+    return {grid.key for grid in plan_grids(rows, None, key)}
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def plan_grids(left: DataFrame, right: DataFrame | None, key: str) -> list[Grid]:
+    """A grid for each key whose pairs would fill half of an average shuffle partition.
+
+    Its cells are in proportion to the key's pairs, and its shape follows the two sides' rows, which
+    copies the fewest. Without ``right``, each key is taken to have one row there.
+    """
+    spark = left.sparkSession
     busy_rows = int(spark.conf.get(BUSY_ROWS_SETTING, str(_DEFAULT_BUSY_ROWS)))
-    share = min(1.0, _SAMPLED_ROWS_OF_BUSY / busy_rows)
-    most = 2 * shuffle_partitions(spark)
+    share, partitions = min(1.0, _SAMPLED_ROWS_OF_BUSY / busy_rows), shuffle_partitions(spark)
+    sample = left.select(key, F.lit(True).alias("is_left")).sample(share, seed=0)
+    if right is not None:
+        sample = sample.union(right.select(key, F.lit(False)).sample(share, seed=1))
+
+    def estimate(side: Column) -> Column:
+        """A key that was sampled once is most likely one of the many that have just one row."""
+        return F.greatest(1 + (F.count_if(side) - 1) / share, F.lit(1.0))
+
     total_then_keys = (
-        rows.sample(share, seed=0)
-        .rollup(key)
-        .agg(F.grouping(key).alias("is_total"), F.count("*").alias("sampled"))
-        .where(F.col("sampled") >= share * busy_rows)
-        .orderBy(F.desc("is_total"), F.desc("sampled"))
-        .take(1 + most)
+        sample.rollup(key)
+        .agg(
+            F.grouping(key).alias("is_total"),
+            estimate(F.col("is_left")).alias("in_left"),
+            estimate(~F.col("is_left")).alias("in_right"),
+        )
+        .withColumn("pairs", F.col("in_left") * F.col("in_right"))
+        .where(F.col("pairs") >= busy_rows)
+        .orderBy(F.desc("is_total"), F.desc("pairs"))
+        .take(1 + 2 * partitions)
     )
     if not total_then_keys:
-        return set()
+        return []
     total, *keys = total_then_keys
-    busy = {row[key] for row in keys if row.sampled * most >= total.sampled}
-    if busy:
-        logger.info("Spreading %d busy value(s) of %s", len(busy), key)
-    return busy
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """Into how many parts a busy key is spread."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    average = max(total.in_left, total.in_right, sum(row.pairs for row in keys)) / partitions
+    grids = [
+        _grid(row[key], row.in_left, row.in_right, _CELLS_PER_PARTITION * row.pairs / average)
+        for row in keys
+        if 2 * row.pairs >= average
+    ]
+    if grids:
+        logger.info("Spreading %d busy value(s) of %s", len(grids), key)
+    return grids
 
 
 def salted_join(
@@ -68,43 +108,58 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left or anti join in which no task gets all rows of a busy key of ``left``.
 
-    Those rows are spread over many salts, and their partners are copied to each. The result does
-    not depend on which keys are found busy. With ``both_sides``, which is for inner and left joins,
-    the busy keys of ``right`` are spread as well. An inner join may also require equal values,
-    nulls included, in the columns ``and_on``.
+    Those rows are dealt out over many cells, and their partners are copied to each. With
+    ``both_sides``, which is for inner and left joins, ``right`` may have busy keys too, and so may
+    the pairs of the two. An inner join may also require equal values, nulls included, in the
+    columns ``and_on``. The result does not depend on which keys are found busy.
     """
-    right = right.where(F.isnotnull(key))
-    join = null_safe_join if and_on else DataFrame.join
+    right, on = right.where(F.isnotnull(key)), [key]
+    grids = plan_grids(left, right if both_sides else None, key)
+    if and_on:
+        # Structs are equal if their fields are equal or both null.
+        left, right = (side.withColumn(_ALSO, F.struct(*and_on)) for side in (left, right))
+        right, on = right.drop(*and_on), [key, _ALSO]
+    if not grids:
+        return left.join(right, on, how).drop(_ALSO)
+
+    # A stated number of partitions keeps adaptive execution from merging the cells again.
+    count, on = shuffle_partitions(left.sparkSession), [*on, _CELL]
+    left = _in_cells(left, key, grids, _LEFT_PARTS, _RIGHT_PARTS).repartition(count, *on)
+    right = _in_cells(right, key, grids, _RIGHT_PARTS, _LEFT_PARTS).drop(_LEFT_PARTS, _RIGHT_PARTS)
+    joined = left.join(right.withColumn(_MATCHED, F.lit(True)).repartition(count, *on), on, how)
     if both_sides:
-        in_left, in_right = run_together(
-            left.sparkSession, partial(busy_keys, left, key), partial(busy_keys, right, key)
-        )
-        in_right -= in_left
-    else:
-        in_left, in_right = busy_keys(left, key), set()
-    if not in_left and not in_right:
-        return join(left, right, [key, *and_on], how)
-
-    left = _with_salt(left, key, spread=in_left, copied=in_right)
-    right = _with_salt(right, key, spread=in_right, copied=in_left - {None})
-    joined = join(left, right.withColumn(_MATCHED, F.lit(True)), [key, *and_on, _SALT], how)
-    if in_right:
-        # A copied left row finds its partners under some salts, and is not unmatched under others.
-        joined = joined.where(F.col(_MATCHED) | ~_is_among(key, in_right))
-    return joined.drop(_SALT, _MATCHED)
-
-
-def _with_salt(rows: DataFrame, key: str, spread: set, copied: set) -> DataFrame:
-    """The salt is the input partition rather than a random number, so a retried task repeats it."""
-    count = shuffle_partitions(rows.sparkSession)
-    own = F.when(_is_among(key, spread), F.spark_partition_id() % count).otherwise(0)
-    if not copied:
-        return rows.withColumn(_SALT, own)
-    every = F.sequence(F.lit(0), F.lit(count - 1))
-    salts = F.when(_is_among(key, copied), every).otherwise(F.array(own))
-    return rows.withColumn(_SALT, F.explode(salts))
-
-
-def _is_among(key: str, values: set) -> Column:
-    listed = F.col(key).isin(sorted(values - {None}))
-    return F.when(F.isnull(key), None in values).otherwise(listed)
+        # A copied left row has partners in some of its cells, and is not unmatched in the others.
+        joined = joined.where(F.col(_MATCHED) | (F.col(_RIGHT_PARTS) == 1))
+    return joined.drop(_ALSO, _CELL, _MATCHED, _LEFT_PARTS, _RIGHT_PARTS)
+
+
+def _grid(key: Any, in_left: float, in_right: float, cells: float) -> Grid:
+    right_parts = max(1, round(min(math.sqrt(cells * in_right / in_left), cells, in_right)))
+    return Grid(key, max(1, round(min(cells / right_parts, in_left))), right_parts)
+
+
+def _in_cells(rows: DataFrame, key: str, grids: list[Grid], own: str, other: str) -> DataFrame:
+    """Give each row one part of its own side, and a copy for each part of the other."""
+    key_type = rows.schema[key].dataType.simpleString()
+    columns = f"`{key}` {key_type}, {_LEFT_PARTS} int, {_RIGHT_PARTS} int"
+    sizes = F.broadcast(small_frame(rows.sparkSession, grids, columns))
+    rows = null_safe_join(rows.withColumn(_PLACE, _identity(rows)), sizes, [key], "left")
+    part = {own: F.pmod(_PLACE, own), other: F.col(_CELL)}
+    return (
+        rows.fillna(1, [own, other])
+        .withColumn(_CELL, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        .withColumn(_CELL, part[_LEFT_PARTS] * F.col(_RIGHT_PARTS) + part[_RIGHT_PARTS])
+        .drop(_PLACE)
+    )
+
+
+def _identity(rows: DataFrame) -> Column:
+    """A hash that differs from row to row, and that a retried task computes again.
+
+    For stored rows it is that of their place in their file, which tells even copies apart.
+    """
+    try:
+        stored = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.xxhash64(F.spark_partition_id(), *rows.columns)
+    return F.xxhash64(stored.file_path, stored.row_index)

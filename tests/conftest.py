@@ -47,15 +47,23 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
 
 
 @pytest.fixture(scope="session")
-def small_bank() -> str:
+def sample_tables() -> str:
+    """The folder that holds the sample tables at each scale."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def small_bank(sample_tables) -> str:
     """Realistic tables with about 1,600 customers."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.join(sample_tables, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_bank() -> str:
+def medium_bank(sample_tables) -> str:
     """Realistic tables with about 16,000 customers."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(sample_tables, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from holdfast.concurrency import run_for_each
 from holdfast.operators.joins import broadcast_if_small, join_summary
 from holdfast.operators.pairing import per_customer
+from holdfast.operators.skew import BUSY_ROWS_SETTING, plan_grids
 from holdfast.operators.timelines import Timelines
 from holdfast.plans import (
     activity,
@@ -25,6 +26,7 @@ from holdfast.plans import (
     study,
 )
 from holdfast.sources.schemas import SCHEMAS
+from holdfast.sources.scratch import small_frame
 from holdfast.sources.tables import scan_table
 from tests.support.compare import rows
 from tests.support.tables import account, add_file, customer
@@ -161,6 +163,43 @@ def test_copies_of_one_row_are_spread_over_many_tasks(spark, bank, configure, jo
     assert max(per_task) < (800,)
 
 
+def rows_per_task(table: DataFrame) -> list[int]:
+    return [count for (count,) in rows(table.groupBy(F.spark_partition_id()).count(), "count")]
+
+
+@pytest.mark.parametrize("copied", ["customerinfo", "churn"])
+@pytest.mark.parametrize(
+    "job", [segments.label_customer_segments, balances.rank_accounts_by_balance]
+)
+def test_copies_in_one_file_stay_spread_under_adaptive_execution(
+    spark, bank, configure, job, copied
+):
+    configure({"spark.sql.shuffle.partitions": "16", BUSY_ROWS_SETTING: "50000"})
+    tables = {"customerinfo": [customer(1)], "churn": [account(1)]}
+    tables[copied] *= HOT_ROWS
+    per_task = rows_per_task(job(spark, bank(**tables)))
+    assert sum(per_task) == HOT_ROWS
+    assert max(per_task) < HOT_ROWS / 6
+
+
+def test_an_id_with_few_rows_but_many_pairs_is_spread(spark, bank, configure):
+    configure({"spark.sql.shuffle.partitions": "16", BUSY_ROWS_SETTING: "50000"})
+    folder = bank(customerinfo=[customer(1)] * 4_000, churn=[account(1)] * 4_000)
+    per_task = rows_per_task(segments.label_customer_segments(spark, folder))
+    assert sum(per_task) == 4_000**2
+    assert max(per_task) < 4_000**2 / 6
+
+
+def test_grids_follow_the_rows_of_each_key_on_each_side(spark):
+    def table(**rows_of_key: int) -> DataFrame:
+        keys = [(key,) for key, count in rows_of_key.items() for _ in range(count)]
+        return small_frame(spark, keys, "key string")
+
+    left, right = table(tall=1_600, square=40, wide=1, rare=2), table(square=40, wide=3_200, rare=2)
+    grids = sorted(plan_grids(left, right, "key"))
+    assert grids == [("square", 4, 4), ("tall", 16, 1), ("wide", 1, 32)]
+
+
 def test_a_busy_customer_is_spread_evenly_even_within_one_instant(spark):
     events = spark.range(8_000).selectExpr(
         "7L AS customer_id", "timestamp'2024-01-01' AS changed_at", "id AS update_id"
