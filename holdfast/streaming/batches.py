@@ -9,12 +9,13 @@ Inside a batch the work is ordinary DataFrame code. So copies shrink before the
 execution splits hot ids, neither of which Spark does for streaming deduplication and joins.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.session import configured
 from holdfast.sources.files import exists
 from holdfast.sources.store import Store, Version
 from holdfast.streaming.feeds import Pace
@@ -95,9 +96,17 @@ def _since_compaction(versions: Sequence[Version], name: str) -> Sequence[Versio
 
 
 def consume(
-    stream: DataFrame, store: Store, apply_batch: Callable[[MicroBatch], None], pace: Pace
+    stream: DataFrame,
+    store: Store,
+    apply_batch: Callable[[MicroBatch], None],
+    pace: Pace,
+    mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> None:
-    """Feed the stream to ``apply_batch``, resuming where the last run on this store stopped."""
+    """Feed the stream to ``apply_batch``, resuming where the last run on this store stopped.
+
+    ``mode`` is the stream's output mode. The ``settings`` hold for this stream only.
+    """
     checkpoint = f"{store.location}/_checkpoint"
     if store.latest() and not exists(store.spark, checkpoint):
         raise RuntimeError(f"{store.location} has tables but no checkpoint to resume them from.")
@@ -111,12 +120,9 @@ def consume(
             apply_batch(MicroBatch(rows, store, earlier, version))
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    query = (
-        stream.writeStream.foreachBatch(publish_once)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(publish_once).outputMode(mode).trigger(**trigger)
+    with configured(store.spark, settings or {}):
+        query = writer.option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()
     finally:

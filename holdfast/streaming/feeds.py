@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from holdfast.functions.dates import utc_day
 from holdfast.sources.files import exists, list_folder
@@ -32,11 +33,17 @@ def read_stream(spark: SparkSession, folder: str, name: str, pace: Pace) -> Data
     if any(not entry.startswith((".", "_")) for entry in list_folder(spark, path)):
         # A stream would read a missing column as null, whereas this stops on it.
         scan_table(spark, folder, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
+    return stream_files(spark, path, SCHEMAS[name], pace)
+
+
+def stream_files(spark: SparkSession, path: str, schema: StructType | str, pace: Pace) -> DataFrame:
+    """One Parquet file, or a folder of them, as a stream."""
+    reader = spark.readStream.schema(schema)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # Spark streams only folders and patterns. The braces make a pattern that fits a file too.
-    return reader.parquet(table_path(folder, f"{{{name}}}"))
+    folder, slash, name = path.rstrip("/").rpartition("/")
+    return reader.parquet(f"{folder}{slash}{{{name}}}")
 
 
 def read_feed(spark: SparkSession, folder: str, name: str, pace: Pace) -> DataFrame:
