@@ -49,7 +49,8 @@ _STRETCHES_AT_ONCE = 2**16
 # The automata search the edges of a state one by one, so many small ones beat a large one.
 _WINDOWS_PER_AUTOMATON = 256
 
-_STRETCH = "key long, doc_id long, start int, windows int"
+_LISTED = "key long, doc_id long, number int, salt int, recurs boolean"
+_CUT_OUT = "key long, doc_id long, start int, windows int, text string"
 
 
 def remove_repeated_passages(
@@ -72,20 +73,22 @@ def remove_repeated_passages(
     texts = rows.groupBy("doc_id").agg(F.max("text").alias("text"))
 
     recurring = (
-        texts.mapInArrow(
-            partial(_list_stretches, window, busy), f"{_STRETCH}, salt int, recurs boolean"
-        )
+        texts.mapInArrow(partial(_list_stretches, window, busy), _LISTED)
         .withColumn("sharers", F.count("*").over(Window.partitionBy("key", "salt")))
         .where(F.col("recurs") | (F.col("sharers") > 1))
+        .groupBy("doc_id")
+        .agg(F.collect_list("number").alias("numbers"))
     )
     repeats = (
-        texts.join(_per_document(recurring, "key", "start", "windows"), "doc_id")
-        .mapInArrow(partial(_cut_out, window), f"{_STRETCH}, text string")
+        texts.join(recurring, "doc_id")
+        .mapInArrow(partial(_cut_out, window, busy), _CUT_OUT)
         .repartition("key")
         .sortWithinPartitions("key", "doc_id", "start")
         .mapInArrow(partial(_locate_repeats, window), "doc_id long, start int, windows int")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("start", "windows")).alias("repeats"))
     )
-    return texts.join(_per_document(repeats, "start", "windows"), "doc_id", "left").mapInArrow(
+    return texts.join(repeats, "doc_id", "left").mapInArrow(
         partial(_remove, window),
         "doc_id long, n_words long, n_removed long, text string,"
         " removed array<struct<start:long,length:long>>",
@@ -106,55 +109,57 @@ def _busy_anchors(sample: DataFrame, window: int) -> pa.Array:
     return busy.toArrow()["key"].combine_chunks()
 
 
-def _per_document(stretches: DataFrame, *fields: str) -> DataFrame:
-    return stretches.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("stretches"))
-
-
 def _list_stretches(
     window: int, busy: pa.Array, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Every stretch. Of those that share a key within a batch, all but one are salted."""
+    """The key of every stretch, and its number within its document.
+
+    Stretches that share a key within a batch are known to recur, so all but one are salted.
+    """
     for batch in sliced_by_text(batches):
         found = find_stretches(split_words(batch["text"]), window, busy)
-        numbers = pa.array(found.keys).dictionary_encode().indices.to_numpy()
-        doc_ids = batch["doc_id"].to_numpy()[found.texts]
-        columns = _as_columns(found.keys, doc_ids, found.starts, found.windows)
-        salts = np.where(_is_first(numbers), 0, np.arange(len(numbers), dtype=np.int32))
-        yield pa.record_batch({**columns, "salt": salts, "recurs": np.bincount(numbers)[numbers] > 1})
+        keys = pa.array(found.keys).dictionary_encode().indices.to_numpy()
+        yield pa.record_batch(
+            {
+                "key": found.keys,
+                "doc_id": batch["doc_id"].take(owners(found.offsets)),
+                "number": ranges(0, np.diff(found.offsets)).astype(np.int32),
+                "salt": np.where(_is_first(keys), 0, np.arange(len(keys), dtype=np.int32)),
+                "recurs": np.bincount(keys)[keys] > 1,
+            }
+        )
 
 
-def _cut_out(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The listed stretches with their words.
+def _cut_out(
+    window: int, busy: pa.Array, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The stretches with the given numbers, and their words.
 
     The first of the equal stretches in a batch stands in for the later ones, which go on without
     their words and under scattered keys. So a shard gets a common passage once for each batch.
     """
     for batch in sliced_by_text(batches):
+        batch = batch.sort_by("doc_id")
         words = split_words(batch["text"])
-        listed, offsets = as_values(batch["stretches"])
-        rows = owners(offsets)
-        keys, starts, windows = (field.to_numpy() for field in listed.flatten())
-        doc_ids, lengths = batch["doc_id"].to_numpy()[rows], windows + window - 1
-        order = np.lexsort((starts, doc_ids))
-        for some in np.split(order, range(_STRETCHES_AT_ONCE, len(order), _STRETCHES_AT_ONCE)):
-            chosen = ranges(words.offsets[rows[some]] + starts[some], lengths[some])
-            texts = join_texts(words.as_texts(), chosen, offsets_of(lengths[some]))
+        found = find_stretches(words, window, busy)
+        numbers, offsets = as_values(batch["numbers"])
+        wanted = np.sort(found.offsets[owners(offsets)] + numbers.to_numpy())
+        for some in np.split(wanted, range(_STRETCHES_AT_ONCE, len(wanted), _STRETCHES_AT_ONCE)):
+            rows = np.searchsorted(found.offsets, some, "right") - 1
+            doc_ids, starts = batch["doc_id"].to_numpy()[rows], found.starts[some]
+            lengths = found.windows[some] + window - 1
+            chosen = ranges(words.offsets[rows] + starts, lengths)
+            texts = join_texts(words.as_texts(), chosen, offsets_of(lengths))
             is_first = _is_first(texts.dictionary_encode().indices.to_numpy())
-            routes = np.where(is_first, keys[some], (doc_ids[some] << 32) + starts[some])
-            columns = _as_columns(routes, doc_ids[some], starts[some], windows[some])
-            text = pc.if_else(is_first, texts, None).cast(pa.string())
-            yield pa.record_batch({**columns, "text": text})
-
-
-def _as_columns(
-    keys: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, windows: np.ndarray
-) -> dict[str, np.ndarray]:
-    return {
-        "key": keys,
-        "doc_id": doc_ids,
-        "start": starts.astype(np.int32),
-        "windows": windows.astype(np.int32),
-    }
+            yield pa.record_batch(
+                {
+                    "key": np.where(is_first, found.keys[some], (doc_ids << 32) + starts),
+                    "doc_id": doc_ids,
+                    "start": starts.astype(np.int32),
+                    "windows": found.windows[some].astype(np.int32),
+                    "text": pc.if_else(is_first, texts, None).cast(pa.string()),
+                }
+            )
 
 
 def _is_first(numbers: np.ndarray) -> np.ndarray:
@@ -226,7 +231,7 @@ def _whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _remove(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced_by_text(batches):
         words = split_words(batch["text"])
-        repeats, offsets = as_values(batch["stretches"])
+        repeats, offsets = as_values(batch["repeats"])
         starts, windows = (field.to_numpy() for field in repeats.flatten())
         starts, size = starts + words.offsets[owners(offsets)], words.offsets[-1] + 1
         opened = np.bincount(starts, minlength=size)

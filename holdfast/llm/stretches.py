@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh64_intdigest
 
-from holdfast.llm.arrays import changes, ranges
+from holdfast.llm.arrays import changes, owners, ranges
 from holdfast.llm.words import Words
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -22,12 +22,12 @@ _LOW_HALF = np.uint64(2**32 - 1)
 
 @dataclass(frozen=True)
 class Stretches:
-    """For each stretch: its key, the number of its text, its first word there and its windows."""
+    """Each stretch's key, first word within its text and number of windows; the texts' offsets."""
 
     keys: np.ndarray
-    texts: np.ndarray
     starts: np.ndarray
     windows: np.ndarray
+    offsets: np.ndarray
 
 
 def find_stretches(words: Words, window: int, busy_anchors: pa.Array | None = None) -> Stretches:
@@ -38,7 +38,7 @@ def find_stretches(words: Words, window: int, busy_anchors: pa.Array | None = No
     """
     starts = ranges(words.offsets[:-1], np.maximum(np.diff(words.offsets) - window + 1, 0))
     if not len(starts):
-        return Stretches(starts, starts, starts, starts)
+        return Stretches(starts, starts, starts, np.zeros_like(words.offsets))
     hashes, anchor_words = _word_hashes(words), max(1, 2 * window // 5)
     runs = hashes[: len(hashes) - anchor_words + 1].copy()
     for shift in range(1, anchor_words):
@@ -55,9 +55,10 @@ def find_stretches(words: Words, window: int, busy_anchors: pa.Array | None = No
             whole = whole * _MULTIPLIER + hashes[starts[alone] + shift]
         keys[alone], first = whole, np.sort(np.concatenate([first[~is_busy], alone]))
 
-    texts = np.searchsorted(words.offsets, starts[first], "right") - 1
+    offsets = np.searchsorted(starts[first], words.offsets)
+    within_text = starts[first] - words.offsets[owners(offsets)]
     windows = np.diff(first, append=len(starts))
-    return Stretches(keys[first].view(np.int64), texts, starts[first] - words.offsets[texts], windows)
+    return Stretches(keys[first].view(np.int64), within_text, windows, offsets)
 
 
 def _word_hashes(words: Words) -> np.ndarray:
