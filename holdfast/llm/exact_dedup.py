@@ -10,15 +10,12 @@ Whenever a digest is hit again, the texts are fetched by their locators and comp
 they differ the digest is recorded as a collision, and its rows are grouped by their texts instead.
 """
 
-import hashlib
+import string
 from dataclasses import dataclass
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import text_column
 from holdfast.llm.corpus import broadcast_if_few, keep_documents
 from holdfast.operators.joins import join_summary
 from holdfast.operators.skew import salted_join
@@ -132,7 +129,7 @@ class DuplicateRegister:
             .select("doc_id", "text", *_locator())
             .where(F.col("file").isin(files))
             .join(broadcast_if_few(located), ["file", "row"])
-            .withColumn("text", text_column(_normalise, F.col("text"), "string"))
+            .withColumn("text", _normalise(F.col("text")))
         )
 
 
@@ -159,13 +156,9 @@ def _locator() -> list[Column]:
     return [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")]
 
 
-def _normalise(texts: pa.Array) -> pa.Array:
-    return pc.ascii_lower(texts.fill_null(""))
+def _normalise(text: Column) -> Column:
+    return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
 
 
 def _digest(text: Column, size: int) -> Column:
-    def digest(texts: pa.Array) -> pa.Array:
-        encoded = _normalise(texts).cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return pa.array([hashlib.sha256(data).digest()[:size] for data in encoded], pa.binary())
-
-    return text_column(digest, text, "binary")
+    return F.substring(F.unhex(F.sha2(_normalise(text), 256)), 1, size)
