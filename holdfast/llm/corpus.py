@@ -1,8 +1,10 @@
 """Reading, sampling and filtering the tables of a corpus."""
 
 import os
+import pickle
 from pathlib import Path
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,16 @@ def broadcast_if_few(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
+def share(spark: SparkSession, tool: object) -> Broadcast:
+    """Broadcast an object of bounded size with its code. A worker keeps it from task to task."""
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(tool),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def keep_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents that ``verdicts``, with a ``doc_id`` and ``kept`` for each row, lets stay.
 

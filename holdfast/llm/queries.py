@@ -4,14 +4,9 @@ Where an operator's output is as large as the corpus, the query returns digests
 two runs or two copies of a corpus can be compared.
 """
 
-import zlib
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import as_values
 from holdfast.llm.corpus import read_table, tokenizer_file
 from holdfast.llm.exact_dedup import exact_duplicate_groups
 from holdfast.llm.languages import identify_languages, learn_languages
@@ -44,12 +39,7 @@ def token_stream(spark: SparkSession, folder: str, output: str | None = None) ->
     files = TokenFiles(spark, output or fresh_folder(spark))
     documents = read_table(spark, folder, "documents")
     files.write(documents, tokenizer_file(BYTE_LEVEL_TOKENIZER), END_ID)
-    return files.documents().select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_checksums, "long")("ids").alias("ids_crc32"),
-    )
+    return files.checksums()
 
 
 def sentence_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,11 +88,3 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def is_held_out() -> Column:
     """Whether a document belongs to the third that languages are not learned from."""
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
-
-
-def _checksums(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """The CRC-32 of each list of ids as little-endian unsigned 32-bit integers."""
-    for lists in batches:
-        ids, offsets = as_values(lists)
-        ids = ids.to_numpy().astype("<u4")
-        yield pa.array([zlib.crc32(ids[a:z]) for a, z in zip(offsets, offsets[1:])], pa.int64())

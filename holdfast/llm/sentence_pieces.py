@@ -9,6 +9,7 @@ import re
 from collections.abc import Iterator
 from copy import deepcopy
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,16 +30,15 @@ from holdfast.llm.arrays import (
     text_slices,
     to_lists,
 )
+from holdfast.llm.corpus import share
 from holdfast.llm.piece_lattice import PieceLattice
-from holdfast.llm.words import SPACE, encode_each_part_once
+from holdfast.llm.words import WordMemory
 
 # How a model spells the space.
 SPACE_MARK = "▁"
 
-# The larger a slice of text is, the smaller the share of its words that are distinct.
-_SLICE_BYTES = 12 * 2**20
-_LATTICE_BYTES = 2**19
-_DECODED_IDS = 2**20
+_LATTICE_BYTES = 2**18
+_DECODED_IDS = 2**18
 # A text on which normalisation, another kind of model or the lack of byte fallback would show.
 _PROBE = "  Unquestionably  interchangeable ﬁords,\n\t① 1234 Straßenbäume \U0001f9ed "
 
@@ -50,15 +50,15 @@ def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
     the model's own mark for a space, U+2581, which comes back as a space. A null or empty text has
     no ids. Null ids and repeated rows stay as they are, and other columns are ignored.
     """
-    codec = load_codec(model_path)
+    codec = share(documents.sparkSession, load_codec(model_path))
 
     def encode(texts: pa.Array) -> pa.Array:
-        ids = codec.encode(texts)
-        lossless = pc.equal(codec.decode(ids), texts.fill_null(""))
+        ids = codec.value.encode(texts)
+        lossless = pc.equal(codec.value.decode(ids), texts.fill_null(""))
         return pa.StructArray.from_arrays([ids, lossless], ["ids", "lossless"])
 
     returns = "struct<ids:array<int>,lossless:boolean>"
-    encoded = text_column(encode, F.col("text"), returns, _SLICE_BYTES)
+    encoded = text_column(encode, F.col("text"), returns)
     return documents.select("doc_id", encoded.alias("encoded")).select(
         "doc_id",
         "encoded.ids",
@@ -73,10 +73,10 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     A null list gives an empty text, and control pieces are skipped. An id that is null or not in
     the model is read as the unknown piece. Each byte that is not valid UTF-8 becomes U+FFFD.
     """
-    codec = load_codec(model_path)
+    codec = share(encoded.sparkSession, load_codec(model_path))
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(codec.decode, batches)
+        return map(codec.value.decode, batches)
 
     return encoded.select("doc_id", F.arrow_udf(decode, "string")("ids").alias("text"))
 
@@ -100,9 +100,15 @@ class PieceCodec:
                 ids[piece], scores[piece] = number, model.get_score(number)
             surfaces.append(surface)
             first_surfaces.append(first)
-        if any(" " in piece.lstrip(" ") for piece in ids) or not set("".join(ids)) <= ids.keys():
-            raise ValueError("Pieces must lie within words and consist of the model's characters.")
-        self._lattice = PieceLattice(ids, scores)
+        if not set("".join(ids)) <= ids.keys():
+            raise ValueError("Each character of a piece must be a piece itself.")
+        self._lattice, self._memory = PieceLattice(ids, scores), WordMemory()
+        # Texts can be cut into words before any character whose first byte follows the byte before
+        # it in no piece.
+        self._may_cut = np.ones((256, 256), bool)
+        self._may_cut[:, 0x80:0xC0] = False
+        for pair in {pair for piece in ids for pair in pairwise(piece.encode())}:
+            self._may_cut[pair] = False
         self._visible = np.array([bool(surface) for surface in surfaces])
         # The second half is for the first piece of a text, whose space the encoder added.
         self._surfaces = pa.array(surfaces + first_surfaces, pa.large_binary())
@@ -111,9 +117,8 @@ class PieceCodec:
         """A list of ids for each text."""
         texts = pc.replace_substring(texts.fill_null(""), SPACE_MARK, " ")
         data, offsets = as_bytes(pc.if_else(pc.equal(texts, ""), texts, surround(texts, " ")))
-        begins_word = data == SPACE
-        begins_word[1:] &= data[:-1] != SPACE
-        return encode_each_part_once(data, offsets, begins_word, self._encode_words)
+        cuts = self._may_cut[np.roll(data, 1), data]
+        return self._memory.encode(data, offsets, cuts, self._encode_words)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """A text for each list of ids."""

@@ -13,14 +13,15 @@ The starts of the parts follow from their totals, so the ids are computed once a
 
 import json
 import os
-from collections.abc import Iterator
-from functools import partial
-from itertools import chain
+import zlib
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -36,7 +37,8 @@ from holdfast.llm.arrays import (
     to_lists,
     to_texts,
 )
-from holdfast.llm.words import SPACE, encode_each_part_once
+from holdfast.llm.corpus import share
+from holdfast.llm.words import SPACE, WordMemory
 from holdfast.operators.joins import broadcast_if_small
 from holdfast.sources.tables import table_path
 
@@ -52,12 +54,11 @@ _PARQUET_OPTIONS = {
     "parquet.block.size": 16 * 2**20,
     "parquet.page.size.row.check.min": 1,
 }
-# The larger a slice of text is, the smaller the share of its words that are distinct.
-_SLICE_BYTES = 12 * 2**20
-_LIBRARY_CALL_BYTES = 2**18
+_LIBRARY_CALL_BYTES = 2**15
 _PARTS_PER_RUN = 256
 # The bytes above the space with which a white space character can begin in UTF-8.
 _MAY_BEGIN_WHITE_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
+_ENDS_CLAUSE = b".,!?\n"
 
 
 class TokenFiles:
@@ -77,12 +78,12 @@ class TokenFiles:
         id are in order of their texts. An empty table gives an empty stream. Other columns are
         ignored.
         """
-        definition = Path(tokenizer_path).read_text(encoding="utf-8")
+        tokenizer = share(self.spark, BatchTokenizer(Path(tokenizer_path).read_text("utf-8")))
         (
             documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
             .repartitionByRange("doc_id")
             .sortWithinPartitions("doc_id", "text")
-            .mapInArrow(partial(_write_part, definition, end_id, segment_ids), _SEGMENTS)
+            .mapInArrow(partial(_write_part, tokenizer, end_id, segment_ids), _SEGMENTS)
             .write.options(**_PARQUET_OPTIONS)
             .parquet(table_path(self.path, "segments"))
         )
@@ -92,8 +93,14 @@ class TokenFiles:
 
     def documents(self) -> DataFrame:
         """Each ``doc_id`` with its ``start`` in the stream and its ``ids``, the end id included."""
-        segments = self._segments().select("start", "doc_ids", "doc_lengths", "code")
-        return segments.mapInArrow(_read_documents, "doc_id long, start long, ids array<int>")
+        return self._read(_read_documents, "ids array<int>")
+
+    def checksums(self) -> DataFrame:
+        """As ``documents``, but with only the number of ids and their CRC-32.
+
+        The checksum is that of the ids as little-endian unsigned 32-bit integers.
+        """
+        return self._read(_read_checksums, "n_tokens long, ids_crc32 long")
 
     def look_up(self, positions: DataFrame) -> DataFrame:
         """The ``id`` at each distinct ``position``. Null and outside positions give no row."""
@@ -112,6 +119,10 @@ class TokenFiles:
         requests = segments.select("start", "code").join(wanted, "start")
         return requests.mapInArrow(_read_positions, "position long, id int")
 
+    def _read(self, reader: Callable, columns: str) -> DataFrame:
+        segments = self._segments().select("start", "doc_ids", "doc_lengths", "code")
+        return segments.mapInArrow(reader, f"doc_id long, start long, {columns}")
+
     def _stored_segments(self) -> DataFrame:
         return self.spark.read.schema(_SEGMENTS).parquet(table_path(self.path, "segments"))
 
@@ -125,8 +136,8 @@ class BatchTokenizer:
     """Gives the ids that the ``tokenizers`` library gives without added special tokens.
 
     A plain byte-level tokenizer always begins a new token at a space that is followed by anything
-    but white space, whatever came before. For such a one only the distinct parts between those
-    places go through the library.
+    but white space, whatever came before, and at punctuation after a letter. For such a one only
+    the distinct parts between those places go through the library.
     """
 
     def __init__(self, definition: str):
@@ -134,6 +145,7 @@ class BatchTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts_at_spaces = _is_plain_byte_level(json.loads(definition))
+        self._memory = WordMemory()
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -143,12 +155,13 @@ class BatchTokenizer:
         if not self._cuts_at_spaces:
             return self._call_library(texts.fill_null(""))
         data, offsets = as_bytes(texts)
-        return encode_each_part_once(data, offsets, _cuts(data, offsets), self._encode_parts)
+        cuts = _word_starts(data, offsets) | _clause_ends(data)
+        return self._memory.encode(data, offsets, cuts, self._encode_parts)
 
     def _encode_parts(self, parts: pa.Array) -> pa.Array:
         """Hand the parts over in long runs, which is faster, and divide the ids by their bytes."""
         data, offsets = as_bytes(parts)
-        begins_run = np.append(~_cuts(data, offsets)[offsets[:-1]], True)
+        begins_run = np.append(~_word_starts(data, offsets)[offsets[:-1]], True)
         begins_run[::_PARTS_PER_RUN] = True
         ids = self._call_library(to_texts(data, offsets[begins_run])).values.to_numpy()
         return to_lists(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
@@ -172,31 +185,38 @@ def _is_plain_byte_level(settings: dict) -> bool:
         and not any(map(model.get, ("continuing_subword_prefix", "end_of_word_suffix", "unk_token")))
         and all(
             token["content"].isascii()
-            and " " not in token["content"]
+            and set(token["content"].encode()).isdisjoint([SPACE, *_ENDS_CLAUSE])
             and not (token["lstrip"] or token["rstrip"])
             for token in settings["added_tokens"]
         )
     )
 
 
-def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Which bytes are a space that is surely followed, in the same text, by no white space."""
-    solid = np.arange(256) > SPACE
-    solid[list(_MAY_BEGIN_WHITE_SPACE)] = False
-    continues = np.append(solid[data], False)
+    continues = np.append((data > SPACE) & ~_is_among(data, _MAY_BEGIN_WHITE_SPACE), False)
     continues[offsets] = False
     return (data == SPACE) & continues[1:]
 
 
+def _clause_ends(data: np.ndarray) -> np.ndarray:
+    lower, ends = data[:-1] | 0x20, _is_among(data, _ENDS_CLAUSE)
+    ends[1:] &= (lower >= ord("a")) & (lower <= ord("z"))
+    return ends
+
+
+def _is_among(data: np.ndarray, values: Iterable[int]) -> np.ndarray:
+    return reduce(np.logical_or, (data == value for value in values))
+
+
 def _write_part(
-    definition: str, end_id: int, segment_ids: int, batches: Iterator[pa.RecordBatch]
+    tokenizer: Broadcast, end_id: int, segment_ids: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     # A task has one core, whereas the library would start a thread for each core of the machine.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer, written = None, 0
-    for batch in sliced_by_text(batches, _SLICE_BYTES):
-        tokenizer = tokenizer or BatchTokenizer(definition)
-        ids, offsets = as_values(tokenizer.encode(batch["text"]))
+    written = 0
+    for batch in sliced_by_text(batches):
+        ids, offsets = as_values(tokenizer.value.encode(batch["text"]))
         ids, lengths = np.insert(ids.to_numpy(), offsets[1:], end_id), np.diff(offsets) + 1
         offsets = offsets_of(lengths)
         for rows in slices(lengths, segment_ids):
@@ -224,6 +244,15 @@ def _read_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.record_batch(columns, ["doc_id", "start", "ids"])
 
 
+def _read_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for documents in _read_documents(batches):
+        ids, offsets = as_values(documents["ids"])
+        ids = ids.to_numpy().astype("<u4")
+        checksums = [zlib.crc32(ids[start:end]) for start, end in pairwise(offsets)]
+        columns = [documents["doc_id"], documents["start"], np.diff(offsets), checksums]
+        yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
+
+
 def _read_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, code, wanted in zip(*batch.columns):

@@ -49,22 +49,37 @@ def word_count(text: Column) -> Column:
     return text_column(count, text, "long")
 
 
-def encode_each_part_once(
-    data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray, encode: TextFunction
-) -> pa.Array:
-    """The token ids of texts, given as bytes, that no token crosses wherever ``cuts`` is true.
+class WordMemory:
+    """Remembers the token ids of words, most of which occur many times.
 
-    Most parts between the cuts are words that occur many times. ``encode`` gets the distinct ones,
-    none of them empty, and returns a list of ids for each.
+    It forgets them all when it is full, so that it follows a change of language.
     """
-    begins = np.append(cuts, True)
-    begins[offsets] = True
-    starts = np.flatnonzero(begins)
-    if len(starts) == 1:
-        return to_lists(np.zeros(0, np.int32), offsets)
-    parts = to_texts(data, starts).dictionary_encode()
-    ids = encode(parts.dictionary).take(parts.indices)
-    return to_lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(starts, offsets)])
+
+    def __init__(self, capacity_bytes: int = 24 * 2**20):
+        self._capacity_bytes = capacity_bytes
+        self._forget()
+
+    def encode(
+        self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray, encode_new: TextFunction
+    ) -> pa.Array:
+        """The ids of texts, given as bytes, in which a token begins wherever ``cuts`` is true.
+
+        ``encode_new`` gives a list of ids for each part between two cuts that is not yet known.
+        """
+        begins = np.append(cuts, True)
+        begins[offsets] = True
+        starts, known = np.flatnonzero(begins), len(self._words)
+        parts = pa.concat_arrays([self._words, to_texts(data, starts)]).dictionary_encode()
+        if len(parts.dictionary) > known:
+            self._ids = pa.concat_arrays([self._ids, encode_new(parts.dictionary[known:])])
+            self._words = parts.dictionary
+        ids = self._ids.take(parts.indices[known:])
+        if self._words.nbytes + self._ids.nbytes > self._capacity_bytes:
+            self._forget()
+        return to_lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(starts, offsets)])
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
 
 
 def _scan(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

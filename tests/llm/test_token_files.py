@@ -45,7 +45,7 @@ def test_a_code_is_smaller_than_sixteen_bits_an_id(library_ids):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from([*" \n\t\xa0 　a'sé1!€", " ", "<|endoftext|>"]))))
+@given(st.lists(st.lists(st.sampled_from([*" \n\t\xa0 　a'sZé1!.,€", " ", "<|endoftext|>"]))))
 def test_cutting_at_spaces_changes_no_id(batch_tokenizer, library_ids, pieces):
     texts = ["".join(text) for text in pieces] + ODD_TEXTS
     assert batch_tokenizer.encode(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
