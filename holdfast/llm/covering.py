@@ -10,17 +10,18 @@ so few are left that its distinct fingerprints must fit. Within a bucket only as
 written as it takes to connect the same fingerprints.
 """
 
+import json
 from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import as_values, owners, slices
 from holdfast.llm.corpus import broadcast_if_few
-from holdfast.sources.scratch import materialize, small_frame
+from holdfast.sources.scratch import materialize
 
 BUCKET_SIZE = 512
 
@@ -44,15 +45,10 @@ def spanning_links(fingerprints: DataFrame, radius: int, bucket_size: int = BUCK
     The input has each ``fingerprint`` once. A task never holds a bucket above ``bucket_size``, or
     above 4 to the power of the radius if that is more.
     """
-    spark = fingerprints.sparkSession
     crowd, masks, links = fingerprints.withColumn("mask", F.lit(0).cast("long")), [0], []
     while masks:
-        finer = [(mask, _signed(new)) for mask in masks for new in _refine(mask, radius)]
-        members = (
-            crowd.join(F.broadcast(small_frame(spark, finer, "mask long, finer long")), "mask")
-            .select("fingerprint", F.col("finer").alias("mask"))
-            .withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        )
+        members = crowd.withColumn("mask", F.explode(_finer_masks(masks, radius)))
+        members = members.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
         can_be_split = 64 - F.bit_count("mask") > 2 * radius
         crowded = materialize(
             members.groupBy(*_BUCKET).count().where((F.col("count") > bucket_size) & can_be_split)
@@ -65,8 +61,11 @@ def spanning_links(fingerprints: DataFrame, radius: int, bucket_size: int = BUCK
     return reduce(DataFrame.union, links)
 
 
-def _refine(mask: int, radius: int) -> list[int]:
-    return covering_masks(radius, mask & _ALL_BITS)
+def _finer_masks(masks: list[int], radius: int) -> Column:
+    """The masks that cover the bits which a row's ``mask``, one of those given, leaves out."""
+    finer = {mask: list(map(_signed, covering_masks(radius, mask & _ALL_BITS))) for mask in masks}
+    by_mask = F.from_json(F.lit(json.dumps(finer)), "map<string,array<long>>")
+    return by_mask[F.col("mask").cast("string")]
 
 
 def _signed(mask: int) -> int:
