@@ -30,6 +30,8 @@ _STATE_ON_DISK = {
     f"{_STATE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Otherwise each partition reserves megabytes of disk, however little state it has.
+    f"{_STATE}.rocksdb.allowFAllocate": "false",
     f"{_STATE}.rocksdb.boundedMemoryUsage": "true",
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
