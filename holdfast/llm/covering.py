@@ -33,7 +33,8 @@ _COMPARISONS_AT_ONCE = 2**21
 def covering_masks(radius: int, fixed: int = 0) -> list[int]:
     """Masks that include the ``fixed`` bits, of which some avoids any ``radius`` other bits."""
     free = [bit for bit in range(64) if not fixed >> bit & 1]
-    vectors = range(1, 2 ** (radius + 1))
+    # With the unit vectors first, every mask gains a bit as long as over ``radius`` are free.
+    vectors = sorted(range(1, 2 ** (radius + 1)), key=int.bit_count)
     dealt = [(bit, vectors[place % len(vectors)]) for place, bit in enumerate(free)]
     masks = (sum(1 << bit for bit, own in dealt if (own & v).bit_count() % 2) for v in vectors)
     return sorted({fixed | mask for mask in masks})

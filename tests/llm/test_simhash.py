@@ -40,6 +40,12 @@ def test_some_mask_avoids_any_bits_within_the_radius(radius):
         assert any(not mask & sum(bits) for mask in masks)
 
 
+@pytest.mark.parametrize("free", range(4, 33))
+def test_covering_again_always_fixes_more_bits(free):
+    fixed = 2**64 - 2**free
+    assert fixed not in covering_masks(3, fixed)
+
+
 @pytest.mark.parametrize(("radius", "bucket_size"), [(3, 512), (3, 6), (1, 3)])
 def test_links_connect_what_all_pairs_would(spark, radius, bucket_size):
     chance, values = random.Random(radius), set()
