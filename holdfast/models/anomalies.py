@@ -61,7 +61,7 @@ def _peer_norms(accounts: DataFrame) -> DataFrame:
     balance = F.col("balance").cast("double")
     limits = accounts.agg(F.percentile_approx(balance, CLIP_QUANTILES)).scalar()
     clipped = F.col("clipped")
-    groups = (
+    groups = materialize(
         accounts.withColumn("clipped", F.least(F.greatest(balance, limits[0]), limits[1]))
         .groupBy(*PEER_TRAITS)
         .agg(
@@ -72,8 +72,7 @@ def _peer_norms(accounts: DataFrame) -> DataFrame:
     )
 
     def shrunk_mean(total: str) -> Column:
-        everyone = Window.partitionBy()
-        mean = F.sum(total).over(everyone) / F.sum("peers").over(everyone)
+        mean = groups.agg(F.sum(total) / F.sum("peers")).scalar()
         for depth in range(1, len(PEER_TRAITS) + 1):
             group = Window.partitionBy(*PEER_TRAITS[:depth])
             size = F.sum("peers").over(group)

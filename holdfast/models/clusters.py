@@ -26,9 +26,9 @@ def cluster_customers(
         .select("customer_id", "exited", *(F.col(name).cast("double") for name in MEASURES))
         .dropna(subset=MEASURES)
     )
-    count, scales = measure_scales(customers, MEASURES)
+    _, scales = measure_scales(customers, MEASURES)
     points = standardized(customers, scales)
-    clustering = fit_kmeans(points, "customer_id", MEASURES, count, segments)
+    clustering = fit_kmeans(points, "customer_id", MEASURES, segments)
     members = clustering.assign(points).withColumnRenamed("cluster", "segment")
     profiles = members.groupBy("segment").agg(
         *(scale.restore(F.avg(name)).alias(name) for name, scale in scales.items()),

@@ -1,9 +1,11 @@
 """The risk model: one logistic scorecard for each of five folds of the customers.
 
-A scorecard's log odds are a sum of one broken line per measure and an intercept per region. Its
-terms are fixed beforehand, so nothing about a fold reaches the scorecard that scores it.
+A scorecard's log odds are a sum of one broken line per measure and an offset per region. Its
+terms do not depend on any outcome, so no outcome of a fold reaches the scorecard that scores it.
 """
 
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Self
@@ -16,6 +18,8 @@ from holdfast.operators.logistic import fit_without_each_fold
 from holdfast.operators.matrices import map_batches
 from holdfast.sources.scratch import small_frame
 
+Knots = Mapping[str, Sequence[float]]
+
 FOLDS = 5
 
 # The values at which each measure's line may bend. It is flat beyond the outer ones, so that
@@ -31,64 +35,70 @@ KNOTS = {
     "gender_id": (1, 2),
 }
 
-# Regions share this many intercepts, by the remainder of their id. A null region has the last.
-REGION_SLOTS = 128
-
 # The ridge penalty is a prior on each coefficient with a standard deviation of about 0.4.
 _PENALTY = 6.0
 
 
 @dataclass(frozen=True)
 class Scorecards:
-    """The ``coefficients`` by fold and term. Those of a fold without a scorecard are NaN."""
+    """The ``coefficients`` by fold and term. Those of a fold without a scorecard are NaN.
+
+    Each of the ``regions`` has an offset of its own, and so has the null region. Any other region
+    is new since the training and has an offset of zero.
+    """
 
+    regions: list[int]
     coefficients: np.ndarray
 
     @classmethod
     def train(cls, customers: DataFrame) -> Self:
         """Learn from the stored customers whose outcome is known."""
+        occurring = customers.select("geography_id").dropna().distinct()
+        regions = sorted(row.geography_id for row in occurring.collect())
         fitted = fit_without_each_fold(
             customers.where(F.col("exited").isin(0, 1)),
             "exited",
-            _measures(),
-            _ramps,
+            filled_measures(),
+            ramps,
             fold=_fold(),
             folds=FOLDS,
-            group=_region_slot(),
-            groups=REGION_SLOTS,
+            group=_region_place(regions),
+            groups=len(_region_terms(regions)),
             penalty=_PENALTY,
         )
-        missing = np.full(len(_term_names()), np.nan)
-        return cls(np.array([missing if model is None else model for model in fitted]))
+        missing = np.full(len(_term_names(regions)), np.nan)
+        return cls(regions, np.array([missing if model is None else model for model in fitted]))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Self:
         """Load what ``to_table`` gave. Refuses scorecards that were trained with other terms."""
         stored = {(row.fold, row.term): row.coefficient for row in table.collect()}
-        wanted = [(fold, term) for fold in range(FOLDS) for term in _term_names()]
+        named = (re.fullmatch(r"region (-?\d+)", term) for _, term in stored)
+        regions = sorted({int(match[1]) for match in named if match})
+        wanted = [(fold, term) for fold in range(FOLDS) for term in _term_names(regions)]
         if stored.keys() != set(wanted):
             raise ValueError("The stored models have other terms. Train them again.")
-        return cls(np.array([stored[key] for key in wanted]).reshape(FOLDS, -1))
+        return cls(regions, np.array([stored[key] for key in wanted]).reshape(FOLDS, -1))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per ``fold`` and ``term``, with its ``coefficient`` in log odds."""
         rows = [
             (fold, term, coefficient)
             for fold, scorecard in enumerate(self.coefficients.tolist())
-            for term, coefficient in zip(_term_names(), scorecard)
+            for term, coefficient in zip(_term_names(self.regions), scorecard)
         ]
         return small_frame(spark, rows, "fold int, term string, coefficient double")
 
     def score(self, customers: DataFrame) -> DataFrame:
         """Add each customer's ``fold`` and their ``risk`` by that fold's scorecard."""
-        slopes, intercepts = np.hsplit(self.coefficients, [-REGION_SLOTS])
+        slopes, offsets = np.hsplit(self.coefficients, [-len(_region_terms(self.regions))])
 
         def risks(batch: np.ndarray) -> np.ndarray:
-            fold, slot = batch[:, :2].T.astype(int)
-            log_odds = intercepts[fold, slot] + (slopes[fold] * _ramps(batch[:, 2:])).sum(axis=1)
+            fold, place = batch[:, :2].T.astype(int)
+            log_odds = offsets[fold, place] + (slopes[fold] * ramps(batch[:, 2:])).sum(axis=1)
             return 1 / (1 + np.exp(-log_odds))
 
-        risk = map_batches([_fold(), _region_slot(), *_measures()], risks)
+        risk = map_batches([_fold(), _region_place(self.regions), *filled_measures()], risks)
         return customers.withColumns({"fold": _fold(), "risk": risk})
 
 
@@ -96,25 +106,31 @@ def _fold() -> Column:
     return F.pmod("customer_id", F.lit(FOLDS)).cast("int")
 
 
-def _region_slot() -> Column:
-    last = F.lit(REGION_SLOTS - 1)
-    return F.coalesce(F.pmod("geography_id", last), last)
+def _region_terms(regions: list[int]) -> list[str]:
+    return ["new region", *(f"region {region}" for region in regions), "null region"]
+
+
+def _region_place(regions: list[int]) -> Column:
+    """The place of a customer's region among the region terms."""
+    listed = F.array_position(F.lit(np.array(regions, np.int64)), F.col("geography_id"))
+    return F.coalesce(listed, F.lit(len(regions) + 1))
 
 
-def _measures() -> list[Column]:
-    return [F.coalesce(name, F.lit(knots[len(knots) // 2])) for name, knots in KNOTS.items()]
+def filled_measures(knots: Knots = KNOTS) -> list[Column]:
+    """The columns that have knots, with the middle knot in place of a missing value."""
+    return [F.coalesce(name, F.lit(own[len(own) // 2])) for name, own in knots.items()]
 
 
-def _ramps(measures: np.ndarray) -> np.ndarray:
-    """One term for each stretch between two knots, which rises from 0 to 1 along it."""
-    ramps = [
+def ramps(measures: np.ndarray, knots: Knots = KNOTS) -> np.ndarray:
+    """A constant, and for each stretch between two knots a term that rises from 0 to 1 along it."""
+    terms = [
         np.clip((values - low) / (high - low), 0, 1)
-        for values, knots in zip(measures.T, KNOTS.values())
-        for low, high in pairwise(knots)
+        for values, own in zip(measures.T, knots.values())
+        for low, high in pairwise(own)
     ]
-    return np.array(ramps).T
+    return np.array([np.ones(len(measures)), *terms]).T
 
 
-def _term_names() -> list[str]:
-    ramps = [f"{name} {low} to {high}" for name in KNOTS for low, high in pairwise(KNOTS[name])]
-    return ramps + [f"region slot {slot}" for slot in range(REGION_SLOTS)]
+def _term_names(regions: list[int]) -> list[str]:
+    slopes = [f"{name} {low} to {high}" for name in KNOTS for low, high in pairwise(KNOTS[name])]
+    return ["intercept", *slopes, *_region_terms(regions)]

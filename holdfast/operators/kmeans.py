@@ -1,9 +1,8 @@
-"""k-means that gets the benefit of many restarts from a few passes over the data.
+"""k-means with many restarts that share their passes over all rows.
 
-One run of k-means often ends in a poor optimum, and MLlib can neither restart cheaply nor start
-from given centres. Here the restarts run on a weighted sample of fixed size that favours remote
-points (Bachem, Lucic and Krause, "Scalable k-Means Clustering via Lightweight Coresets", 2018).
-The best centres are then refined on all rows, with one Spark aggregate per step.
+One run of k-means often ends in a poor optimum, and MLlib cannot restart cheaply. Here each pass
+serves all restarts: first to draw their next starting centre as in k-means++, then to move their
+centres. Only the drawn centres and sums per cluster are collected, whatever the number of rows.
 """
 
 from collections.abc import Sequence
@@ -14,13 +13,18 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.matrices import map_batches, sum_over_batches
-
-_SEED_POINTS = 8_000
-_RESTARTS = 16
-_MAX_STEPS = 50
-_SETTLED_SHARE = 0.02
-_SETTLED_SHIFT = 0.005
+from holdfast.operators.matrices import (
+    ConvergenceError,
+    least_over_batches,
+    map_batches,
+    sum_over_batches,
+)
+
+_RESTARTS = 10
+_MAX_PASSES = 500
+# A restart ends once a step gains less than this share of its cost, unless it is the best. The best
+# goes on until the gain is smaller still.
+_SETTLED_GAIN, _FINAL_GAIN = 1e-4, 1e-6
 # Squared distances below this are rounding noise between a point and the mean of its copies.
 _SAME_POINT = 1e-20
 
@@ -32,6 +36,7 @@ class Clustering:
     features: Sequence[str]
     anchors: np.ndarray
     centres: np.ndarray
+    cost: float = 0.0
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add each point's ``cluster``, from 0, and its ``squared_distance`` to the centre."""
@@ -43,102 +48,89 @@ class Clustering:
         return points.withColumn("cluster", cluster).withColumn("squared_distance", sum(squares))
 
 
-def fit_kmeans(
-    points: DataFrame, key: str, features: Sequence[str], count: int, k: int
-) -> Clustering:
-    """Cluster ``count`` stored and standardised points that have a unique ``key``.
+def fit_kmeans(points: DataFrame, key: str, features: Sequence[str], k: int) -> Clustering:
+    """Cluster stored and standardised points that have a unique ``key``.
 
-    There are ``k`` clusters unless there are fewer distinct points. The fit ends when at most one
-    point in fifty lies nearer to another centre than to its own.
+    There are ``k`` clusters unless there are fewer distinct points. The restart with the least
+    cost over all rows wins. Raises ``ConvergenceError`` rather than return an unsettled fit.
     """
-    origin = np.zeros((1, len(features)))
-    fitted = Clustering(features, origin, origin)
-    if not count:
-        return fitted
-    anchors = _best_of_restarts(*_seed_sample(points, key, features, count), k)
-    centres, _ = _step(points, features, anchors, anchors)
-    for _ in range(_MAX_STEPS):
-        founders = _remotest(points, features, centres) if len(centres) < k else []
-        next_anchors = np.vstack([centres, *founders])
-        next_centres, moved = _step(points, features, next_anchors, anchors)
-        if len(centres) == len(anchors) and not founders:
-            fitted = Clustering(features, anchors, centres)
-            if moved <= _SETTLED_SHARE * count:
-                break
-        anchors, centres = next_anchors, next_centres
-    return fitted
+    moving = dict.fromkeys(range(_RESTARTS), np.zeros((0, len(features))))
+    fits: dict[int, Clustering] = {}
+    for number in range(_MAX_PASSES):
+        if short := {restart: centres for restart, centres in moving.items() if len(centres) < k}:
+            drawn = _draw_centres(points, key, features, list(short.values()), number)
+            for (restart, centres), (wait, *centre) in zip(short.items(), drawn):
+                if np.isfinite(wait):
+                    moving[restart] = np.vstack([centres, centre])
+                else:
+                    k = len(centres)
+            if not k:
+                return Clustering(features, *np.zeros((2, 1, len(features))))
+            continue
+        steps = dict(zip(moving, _step(points, features, np.array(list(moving.values())))))
+        fits |= {restart: fit for restart, (fit, _) in steps.items()}
+        best = min(fits.values(), key=lambda fit: fit.cost)
+        moving = {
+            restart: fit.centres
+            for restart, (fit, gain) in steps.items()
+            if len(fit.centres) < k or gain > (_FINAL_GAIN if fit is best else _SETTLED_GAIN)
+        }
+        if not moving:
+            return best
+    raise ConvergenceError(f"k-means did not settle in {_MAX_PASSES} passes.")
+
+
+def _draw_centres(
+    points: DataFrame, key: str, features: Sequence[str], restarts: list[np.ndarray], seed: int
+) -> np.ndarray:
+    """For each restart, a point drawn in proportion to its squared distance from the centres.
 
+    Every point waits for a random time at that rate, and the first to finish is returned after its
+    wait. The wait is infinite if all points lie on a centre.
+    """
 
-def _step(
-    points: DataFrame, features: Sequence[str], anchors: np.ndarray, before: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """The means of the non-empty clusters around the anchors, and how many points changed over."""
+    def first_to_finish(batch: np.ndarray) -> np.ndarray:
+        times, batch = np.hsplit(batch, [len(restarts)])
+        winners = []
+        for time, centres in zip(times.T, restarts):
+            rate = _squared_distances(centres, batch).min(axis=0) if len(centres) else 1.0
+            waits = np.where(rate > _SAME_POINT, time / np.maximum(rate, _SAME_POINT), np.inf)
+            winners.append([waits.min(), *batch[waits.argmin()]])
+        return np.array(winners)
 
-    def summarize(batch: np.ndarray) -> np.ndarray:
-        cluster = _nearest(anchors, batch)
-        members = cluster == np.arange(len(anchors))[:, None]
-        moved = cluster != _nearest(before, batch)
-        return members @ np.column_stack([np.ones(len(batch)), moved, batch])
+    hashes = (F.xxhash64(key, F.lit(seed), F.lit(restart)) for restart in range(len(restarts)))
+    times = [-F.log((F.shiftrightunsigned(bits, 12) + 0.5) / 2.0**52) for bits in hashes]
+    shape = (len(restarts), 1 + len(features))
+    return least_over_batches(points, [*times, *features], first_to_finish, shape)
+
+
+def _step(
+    points: DataFrame, features: Sequence[str], restarts: np.ndarray
+) -> list[tuple[Clustering, float]]:
+    """For each restart, its non-empty clusters and the share of the cost that their means save."""
 
-    totals = sum_over_batches(points, features, summarize, (len(anchors), 2 + len(features)))
-    sizes, moved, sums = np.hsplit(totals[totals[:, 0] > 0], [1, 2])
-    return sums / sizes, moved.sum()
+    def sums(anchors: np.ndarray, batch: np.ndarray) -> np.ndarray:
+        distances = _squared_distances(anchors, batch)
+        members = distances.argmin(axis=0) == np.arange(len(anchors))[:, None]
+        return members @ np.column_stack([np.ones(len(batch)), distances.min(axis=0), batch])
 
+    def summarize(batch: np.ndarray) -> np.ndarray:
+        return np.array([sums(anchors, batch) for anchors in restarts])
 
-def _remotest(points: DataFrame, features: Sequence[str], centres: np.ndarray) -> list[tuple]:
-    """The point farthest from all centres, to found a missing cluster; none if all lie on one."""
-    return (
-        Clustering(features, centres, centres)
-        .assign(points)
-        .where(F.col("squared_distance") > _SAME_POINT)
-        .orderBy(F.desc("squared_distance"))
-        .select(*features)
-        .take(1)
-    )
+    steps, shape = [], (*restarts.shape[:2], 2 + len(features))
+    for anchors, totals in zip(restarts, sum_over_batches(points, features, summarize, shape)):
+        filled = totals[:, 0] > 0
+        sizes, costs, coordinates = np.hsplit(totals[filled], [1, 2])
+        anchors, centres = anchors[filled], coordinates / sizes
+        saved = (sizes * (centres - anchors) ** 2).sum()
+        gain = saved / costs.sum() if saved > _SAME_POINT * sizes.sum() else 0.0
+        steps.append((Clustering(features, anchors, centres, costs.sum() - saved), gain))
+    return steps
 
 
-def _squared_distances(centres: Sequence[np.ndarray], batch: np.ndarray) -> np.ndarray:
+def _squared_distances(centres: np.ndarray, batch: np.ndarray) -> np.ndarray:
     return np.array([((batch - centre) ** 2).sum(axis=1) for centre in centres])
 
 
 def _nearest(centres: np.ndarray, batch: np.ndarray) -> np.ndarray:
     return _squared_distances(centres, batch).argmin(axis=0)
-
-
-def _seed_sample(
-    points: DataFrame, key: str, features: Sequence[str], count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """About ``_SEED_POINTS`` points and their weights, the same in any partitioning."""
-    remoteness = sum(F.pow(name, 2) for name in features) / len(features)
-    chance = F.least(F.lit(1.0), (1 + remoteness) * (_SEED_POINTS / (2 * count)))
-    draw = F.xxhash64(key) / 2.0**64 + 0.5
-    drawn = points.where(draw <= chance).select(*features, chance).collect()
-    sample = np.asfortranarray(sorted(drawn))
-    return sample[:, :-1], 1 / sample[:, -1]
-
-
-def _best_of_restarts(sample: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    random = np.random.default_rng(0)
-    fits = [_settle(sample, weights, _spread(sample, weights, k, random)) for _ in range(_RESTARTS)]
-    return min(fits, key=lambda centres: weights @ _squared_distances(centres, sample).min(axis=0))
-
-
-def _spread(
-    sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Up to ``k`` distinct starting centres, drawn as in k-means++."""
-    centres, odds = [], weights
-    while len(centres) < k and odds.any():
-        centres.append(random.choice(sample, p=odds / odds.sum()))
-        odds = weights * _squared_distances(centres, sample).min(axis=0)
-    return np.array(centres)
-
-
-def _settle(sample: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(_MAX_STEPS):
-        cluster = _nearest(centres, sample)
-        members = (cluster == np.flatnonzero(np.bincount(cluster))[:, None]) * weights
-        before, centres = centres, members @ sample / members.sum(axis=1, keepdims=True)
-        if len(centres) == len(before) and np.abs(centres - before).max() < _SETTLED_SHIFT:
-            break
-    return centres

@@ -8,13 +8,14 @@ shows both cases plainly and needs about five passes, which any number of models
 import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import ColumnOrName
-from holdfast.operators.matrices import sum_over_batches
+from holdfast.operators.matrices import ConvergenceError, sum_over_batches
 
 _MAX_PASSES = 60
 _SINGULAR_CONDITION = 1e12
@@ -29,9 +30,10 @@ def fit_logistic(rows: DataFrame, label: str, terms: Sequence[ColumnOrName]) ->
     """The maximum-likelihood slopes followed by the intercept; None if no unique ones exist.
 
     The rows are stored, their label is 0 or 1, and their terms are non-null and of modest size.
+    Like every fit here, it raises ``ConvergenceError`` if it runs out of passes.
     """
     no_fold, one_group = F.lit(-1), F.lit(0)
-    no_prior = np.zeros((len(terms) + 1, len(terms) + 1))
+    no_prior = np.zeros(len(terms) + 1)
     search = _Search(no_prior, final_step=1e-5)
     (fitted,) = _fit(rows, [label, no_fold, one_group, *terms], np.asarray, [search])
     return fitted
@@ -51,16 +53,38 @@ def fit_without_each_fold(
 ) -> list[np.ndarray | None]:
     """For each fold, a model of the rows of all other folds; None if there are no such rows.
 
-    Folds and groups are numbered from 0. A model is its slopes followed by one intercept per group.
-    The ridge ``penalty`` draws the slopes towards zero and the intercepts towards each other.
+    Folds and groups are numbered from 0. The first term is the constant 1. A model is a slope for
+    each term followed by an offset for each group. The ridge ``penalty`` draws all but the first
+    towards zero, which is where the offset of a group without rows stays.
     """
     _, terms = expand(np.zeros((1, len(inputs)))).shape
-    prior = penalty * np.eye(terms + groups)
-    prior[-groups:, -groups:] += _INTERCEPT_PENALTY / groups**2 - penalty / groups
+    prior = np.array([_INTERCEPT_PENALTY] + [penalty] * (terms + groups - 1))
     searches = [_Search(prior, final_step=1e-2) for _ in range(folds)]
     return _fit(rows, [label, fold, group, *inputs], expand, searches)
 
 
+class _Information(NamedTuple):
+    """An information matrix in blocks. That of the groups is diagonal, so there can be many."""
+
+    terms: np.ndarray
+    mixed: np.ndarray
+    groups: np.ndarray
+
+    def solve(self, prior: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+        """The Newton step with ``prior`` added to the diagonal, by eliminating the groups."""
+        count = len(self.terms)
+        diagonal, of_groups = self.groups + prior[count:], gradient[count:]
+        scaled = self.mixed / diagonal
+        reduced = self.terms + np.diag(prior[:count]) - scaled @ self.mixed.T
+        slopes = np.linalg.solve(reduced, gradient[:count] - scaled @ of_groups)
+        return np.concatenate([slopes, (of_groups - slopes @ self.mixed) / diagonal])
+
+    def condition(self) -> float:
+        """The condition number of the whole matrix."""
+        blocks = [[self.terms, self.mixed], [self.mixed.T, np.diag(self.groups)]]
+        return np.linalg.cond(np.block(blocks))
+
+
 class _Search:
     """One model's progress. It ends on a step below ``final_step``, with about its square to go."""
 
@@ -71,9 +95,9 @@ class _Search:
         self.trial: np.ndarray | None = self._best
         self.fitted: np.ndarray | None = None
 
-    def advance(self, loss: float, gradient: np.ndarray, information: np.ndarray) -> None:
+    def advance(self, loss: float, gradient: np.ndarray, information: _Information) -> None:
         """Take in the sums at ``trial``, then set the next trial, or None when the search ends."""
-        pull = self._prior @ self.trial
+        pull = self._prior * self.trial
         penalised = loss + pull @ self.trial / 2
         if penalised > self._best_loss * (1 + 1e-9):
             self.trial = (self.trial + self._best) / 2
@@ -81,35 +105,37 @@ class _Search:
         self._best, self._best_loss, self.trial = self.trial, penalised, None
         if self._is_hopeless(loss, information):
             return
-        step = np.linalg.solve(information + self._prior, gradient - pull)
+        step = information.solve(self._prior, gradient - pull)
         if np.abs(step).max() < self._final_step:
             self.fitted = self._best + step
         else:
             self.trial = self._best + step
 
-    def _is_hopeless(self, loss: float, information: np.ndarray) -> bool:
+    def _is_hopeless(self, loss: float, information: _Information) -> bool:
         if self._prior.any():
             # A penalised fit always exists, as long as there is a row to cause a loss.
             return loss == 0
         # A single row on the wrong side would cost log 2, so a smaller loss proves separation.
-        return loss < math.log(2) or np.linalg.cond(information) > _SINGULAR_CONDITION
+        return loss < math.log(2) or information.condition() > _SINGULAR_CONDITION
 
 
 def _fit(
     rows: DataFrame, columns: Sequence[ColumnOrName], expand: Expansion, searches: list[_Search]
 ) -> list[np.ndarray | None]:
     """The columns are the label, fold, group and inputs. Each search leaves out its own fold."""
-    size = len(searches[0].trial)
+    size, terms = len(searches[0].trial), expand(np.zeros((1, len(columns) - 3))).shape[1]
+    ends = np.cumsum([1, size, terms**2, terms * (size - terms), size - terms])
     for _ in range(_MAX_PASSES):
         trials = {fold: it.trial for fold, it in enumerate(searches) if it.trial is not None}
-        if not trials:
-            break
-        shape = (len(trials), 1 + size + size**2)
+        shape = (len(trials), ends[-1])
         totals = sum_over_batches(rows, columns, partial(_batch_sums, expand, trials), shape)
         for fold, sums in zip(trials, totals):
-            loss, gradient, information = np.split(sums, [1, 1 + size])
-            searches[fold].advance(loss.item(), gradient, information.reshape(size, size))
-    return [search.fitted for search in searches]
+            loss, gradient, square, mixed, groups = np.split(sums, ends[:-1])
+            blocks = square.reshape(terms, terms), mixed.reshape(terms, len(groups)), groups
+            searches[fold].advance(loss.item(), gradient, _Information(*blocks))
+        if all(search.trial is None for search in searches):
+            return [search.fitted for search in searches]
+    raise ConvergenceError(f"The logistic regression did not settle in {_MAX_PASSES} passes.")
 
 
 def _batch_sums(
@@ -123,7 +149,7 @@ def _batch_sums(
 def _sums(
     trial: np.ndarray, label: np.ndarray, terms: np.ndarray, group: np.ndarray, counted: np.ndarray
 ) -> np.ndarray:
-    """Over the counted rows: the loss, the gradient and the information matrix, end to end."""
+    """Over the counted rows: the loss, the gradient and the information's blocks, end to end."""
     side = 2 * label - 1
     slopes, intercepts = np.split(trial, [terms.shape[1]])
 
@@ -134,6 +160,5 @@ def _sums(
     miss = -np.expm1(-losses)
     residual, weight = side * miss, miss * (1 - miss)
     weighted = terms.T * weight
-    mixed = np.array([by_group(term) for term in weighted]).reshape(-1, len(intercepts))
-    information = np.block([[weighted @ terms, mixed], [mixed.T, np.diag(by_group(weight))]])
-    return np.hstack([losses.sum(), residual @ terms, by_group(residual), information.ravel()])
+    information = [(weighted @ terms).ravel(), *map(by_group, weighted), by_group(weight)]
+    return np.hstack([losses.sum(), residual @ terms, by_group(residual), *information])

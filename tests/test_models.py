@@ -16,6 +16,7 @@ from holdfast.models.forecast import forecast_signups
 from holdfast.models.odds import fit_churn_drivers
 from holdfast.models.rules import learn_churn_rules
 from holdfast.models.scorecards import KNOTS
+from holdfast.operators.matrices import ConvergenceError
 from holdfast.plans.signups import monthly_signups
 from holdfast.sources.store import Store
 from tests.support import brute_force
@@ -42,6 +43,15 @@ def test_no_customers_give_no_rows(spark, empty_bank, job):
     assert rows(job(spark, empty_bank)) == []
 
 
+@pytest.mark.parametrize(
+    ("job", "fitting"), [(cluster_customers, "kmeans"), (fit_churn_drivers, "logistic")]
+)
+def test_a_fit_that_runs_out_of_passes_raises(spark, small_bank, monkeypatch, job, fitting):
+    monkeypatch.setattr(f"holdfast.operators.{fitting}._MAX_PASSES", 2)
+    with pytest.raises(ConvergenceError):
+        job(spark, small_bank)
+
+
 class TestClusters:
     def test_segments_are_settled_and_as_tight_as_the_best_of_ten(self, spark, medium_bank, output):
         found = by_id(cluster_customers(spark, medium_bank, output))
@@ -53,7 +63,7 @@ class TestClusters:
         distances = brute_force.squared_distances(points, centres)
         own = distances[np.arange(len(points)), found.segment]
         assert found.squared_distance.to_numpy() == pytest.approx(own)
-        assert (distances.argmin(axis=1) == found.segment).mean() >= 0.98
+        assert (distances.argmin(axis=1) == found.segment).mean() >= 0.995
         assert own.sum() <= 1.05 * brute_force.best_kmeans_cost(points, 5)
 
         profiles = Store(spark, output).read("segment_profiles")
@@ -61,8 +71,7 @@ class TestClusters:
         assert dict(rows(profiles, "segment", "age")) == pytest.approx(ages)
 
     @pytest.mark.parametrize("rare_points", [2, 4])
-    def test_rare_points_get_segments_of_their_own(self, spark, bank, monkeypatch, rare_points):
-        monkeypatch.setattr("holdfast.operators.kmeans._SEED_POINTS", 20)
+    def test_rare_points_get_segments_of_their_own(self, spark, bank, rare_points):
         ages = [30] * 300 + [900] + list(range(31, 30 + rare_points))
         folder = bank(
             customerinfo=[customer(number, age=age) for number, age in enumerate(ages)],
@@ -148,6 +157,21 @@ class TestRisk:
         again = by_id(risk.score_with_stored_models(spark, small_bank, trained.location))
         assert again.equals(by_id(trained.read("scores")))
 
+    def test_every_region_has_its_own_risk_in_stored_models_too(self, spark, bank, output):
+        regions = {1: 5, 128: 80, None: 40}
+        people = [(region, n < rate) for region, rate in regions.items() for n in [*range(100)] * 9]
+        folder = bank(
+            customerinfo=[customer(n, geography_id=region) for n, (region, _) in enumerate(people)],
+            churn=[account(n, exited=int(exited)) for n, (_, exited) in enumerate(people)],
+        )
+        risk.score_churn_risk(spark, folder, output)
+        newcomers = bank(
+            customerinfo=[customer(n, geography_id=id_) for n, id_ in enumerate([*regions, 255])],
+            churn=[account(n) for n in range(4)],
+        )
+        risks = by_id(risk.score_with_stored_models(spark, newcomers, output)).risk
+        assert list(risks) == pytest.approx([0.05, 0.8, 0.4, 0.35], abs=0.03)
+
     def test_stored_models_with_other_terms_are_refused(
         self, spark, small_bank, trained, monkeypatch
     ):
