@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from holdfast.catalog import Job, find_jobs
 from holdfast.session import build_session
+from holdfast.sources.scratch import scratch_space
 from holdfast.sources.store import Store
 from holdfast.streaming.feeds import Pace
 
@@ -21,7 +22,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
-    run(build_session(), **options)
+    spark = build_session()
+    with scratch_space(spark):
+        run(spark, **options)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -1,5 +1,8 @@
 """The few file operations that the DataFrame API lacks, on any file system that Spark reads."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -32,6 +35,19 @@ def create_empty_file(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder of a new random name, and remove just that one when the block ends."""
+    folder = f"{parent}/run-{uuid.uuid4().hex}"
+    file_system, path = _resolve(spark, folder)
+    if file_system.exists(path) or not file_system.mkdirs(path):
+        raise OSError(f"Cannot make the new folder {folder}.")
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -2,15 +2,20 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from holdfast.session import configured
+from holdfast.sources.files import temporary_folder
 from holdfast.sources.tables import write_snapshot
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RUN_FOLDER_SETTING = "spark.holdfast.runFolder"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,15 +27,28 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="holdfast-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[str]:
+    """Give the session's jobs in this block a scratch folder that is removed when it ends.
+
+    Results that were not published to an output of their own must be used up within the block.
+    """
+    with (
+        temporary_folder(spark, f"{shared_folder(spark)}/holdfast") as folder,
+        configured(spark, {_RUN_FOLDER_SETTING: folder}),
+    ):
+        yield folder
 
 
 def fresh_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/holdfast/{uuid.uuid4().hex}"
+    parent = spark.conf.get(_RUN_FOLDER_SETTING, None) or f"{shared_folder(spark)}/holdfast"
+    return f"{parent}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -47,3 +65,8 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], columns: str) -> Dat
     schema = StructType.fromDDL(columns)
     values = {name: [row[place] for row in rows] for place, name in enumerate(schema.names)}
     return spark.createDataFrame(pa.table(values), schema).coalesce(1)
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="holdfast-")

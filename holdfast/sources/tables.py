@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.sources.files import exists
 from holdfast.sources.schemas import SCHEMAS, check_schema
 
 Source = str | Mapping[str, DataFrame]
@@ -17,16 +18,40 @@ def table_path(folder: str, name: str) -> str:
 
 def scan_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """A table as it is stored, in declared column order. Stops if its schema is not as declared."""
-    if isinstance(source, Mapping):
-        table = source[name]
-    else:
-        table = spark.read.parquet(table_path(source, name))
+    table = _open(spark, source, name)
     check_schema(name, table.schema)
     declared = SCHEMAS[name].names
     return table if table.columns == declared else table.select(*declared)
 
 
+def with_column_names(spark: SparkSession, source: Source, **tables: Mapping[str, str]) -> Source:
+    """A source for any batch job in which some stored columns go by the names that jobs expect.
+
+    For example, ``churn={"has_creditcard": "has_cr_card"}``. Raises ``ValueError`` if a stored name
+    is missing or two columns would get one name.
+    """
+    if not isinstance(source, Mapping):
+        present = (name for name in SCHEMAS if exists(spark, table_path(source, name)))
+        source = {name: _open(spark, source, name) for name in present}
+    return {**source, **{name: _renamed(source[name], names) for name, names in tables.items()}}
+
+
 def write_snapshot(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows to a path that must not exist yet, and return them as read back."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _open(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    if isinstance(source, Mapping):
+        return source[name]
+    return spark.read.parquet(table_path(source, name))
+
+
+def _renamed(table: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    if missing := sorted(names.keys() - set(table.columns)):
+        raise ValueError(f"There is no column {', '.join(missing)} to map.")
+    columns = [names.get(column, column) for column in table.columns]
+    if len({column.lower() for column in columns}) < len(columns):
+        raise ValueError(f"Two columns would have one name: {', '.join(columns)}.")
+    return table.toDF(*columns)

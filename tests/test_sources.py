@@ -1,5 +1,6 @@
 """Reading tables against their schemas, scratch space, and publishing."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -7,9 +8,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from holdfast.sources.schemas import SchemaMismatchError
-from holdfast.sources.scratch import materialize, shared_folder
+from holdfast.sources.scratch import materialize, scratch_space, shared_folder
 from holdfast.sources.store import Store
-from holdfast.sources.tables import scan_table, write_snapshot
+from holdfast.sources.tables import scan_table, with_column_names, write_snapshot
 from tests.support.compare import sorted_rows
 
 
@@ -32,6 +33,26 @@ def test_columns_come_in_declared_order(spark, empty_bank):
     assert scan_table(spark, swapped, "gender").columns == ["gender_id", "gender_category"]
 
 
+def test_stored_columns_can_go_by_other_names(spark, tmp_path):
+    spark.sql("SELECT 1L AS code, 'x' AS gender_category").write.parquet(f"{tmp_path}/gender.parquet")
+    mapped = with_column_names(spark, str(tmp_path), gender={"code": "gender_id"})
+    assert sorted_rows(scan_table(spark, mapped, "gender")) == [(1, "x")]
+    with pytest.raises(SchemaMismatchError):
+        scan_table(spark, str(tmp_path), "gender")
+    with pytest.raises(ValueError, match="no column id"):
+        with_column_names(spark, str(tmp_path), gender={"id": "gender_id"})
+    with pytest.raises(ValueError, match="one name"):
+        with_column_names(spark, str(tmp_path), gender={"code": "gender_category"})
+
+
+def test_scratch_space_removes_only_what_was_made_in_it(spark):
+    before = materialize(spark.range(1))
+    with scratch_space(spark) as folder:
+        assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
+    assert not Path(folder).exists()
+    assert sorted_rows(before) == sorted_rows(materialize(before)) == [(0,)]
+
+
 def test_a_snapshot_never_overwrites(spark, output):
     first = write_snapshot(spark.range(2), output)
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
