@@ -1,13 +1,25 @@
 """The bank's tables as the reports see them."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators.cleaning import clean_table, parse_join_date
 from holdfast.operators.joins import broadcast_if_small
+from holdfast.operators.pairing import SharedJoin, Subtotals, with_subtotals
 from holdfast.sources.tables import Source, scan_table
 
 
+class JoinedTables(dict[str, DataFrame]):
+    """Cleaned tables as a source, whose customers are joined once to the subtotals of all needs."""
+
+    def __init__(self, tables: Mapping[str, DataFrame], needs: Sequence[Subtotals]):
+        super().__init__(tables)
+        customers, accounts = (clean_table(name, self[name]) for name in ("customerinfo", "churn"))
+        self.join = SharedJoin(customers.drop("surname"), accounts, needs)
+
+
 class Bank:
     """Opens each table of a source on first use and offers it raw or cleaned.
 
@@ -34,6 +46,13 @@ class Bank:
         """A cleaned table of codes and labels, which a join broadcasts as long as it is small."""
         return broadcast_if_small(self.cleaned(name))
 
+    def customers_with(self, need: Subtotals, how: str = "inner") -> DataFrame:
+        """The customer rows with subtotals of their accounts, from the source's join if it has one."""
+        shared = self._source.join.read(need, how) if isinstance(self._source, JoinedTables) else None
+        if shared is not None:
+            return shared
+        return with_subtotals(self.customers, need.of(self.accounts), how)
+
     @property
     def customers(self) -> DataFrame:
         """Cleaned ``customerinfo``: who the customers are and when they joined."""

@@ -60,6 +60,39 @@ class Banding:
         return chosen.otherwise(outcomes[-1])
 
 
+@dataclass(frozen=True)
+class SegmentRules:
+    """Bands for the balance range and the life stage of a customer's account.
+
+    Life stages go by age, except that those named in ``stages_by_balance`` test the balance.
+    """
+
+    balance: Banding
+    life_stage: Banding
+    stages_by_balance: tuple[str, ...] = ()
+
+    def account_labels(self, prefix: str = "") -> list[Column]:
+        """What an account decides: its ``balance_range``, and the ``balance_stage`` that it fits."""
+        return [
+            self.balance.label("balance").alias(f"{prefix}balance_range"),
+            self._first_stage("balance").alias(f"{prefix}balance_stage"),
+        ]
+
+    def stage(self, prefix: str = "") -> Column:
+        """The life stage of a row with an ``age`` and the account labels."""
+        place = F.least(self._first_stage("age"), F.col(f"{prefix}balance_stage"))
+        return F.lit(self.life_stage.labels)[place]
+
+    def _first_stage(self, measure: str) -> Column:
+        """The place of the first stage that tests this measure and fits, or else the fallback's."""
+        fits = (
+            F.when(band.holds(measure), place)
+            for place, band in enumerate(self.life_stage.bands)
+            if (band.label in self.stages_by_balance) == (measure == "balance")
+        )
+        return F.coalesce(*fits, F.lit(len(self.life_stage.bands)))
+
+
 # Credit score segments, best first.
 CREDIT = Banding(
     (
@@ -99,9 +132,12 @@ GAPLESS_BALANCE = Banding(
 )
 
 # Life stages by age.
-ADULT = Band("Adult", 18, 40)
-MIDDLE_AGED = Band("Middle aged", 41, 60)
-LIFE_STAGE = Banding((ADULT, MIDDLE_AGED), fallback="Old")
+LIFE_STAGE = Banding((Band("Adult", 18, 40), Band("Middle aged", 41, 60)), fallback="Old")
+
+# The established segment report tests the age for "Adult" but the *balance* for "Middle aged". That
+# is kept so that its figures stay comparable with earlier ones.
+ESTABLISHED_RULES = SegmentRules(BALANCE, LIFE_STAGE, stages_by_balance=("Middle aged",))
+CORRECTED_RULES = SegmentRules(GAPLESS_BALANCE, LIFE_STAGE)
 
 
 def credit_segment(bands: Banding = CREDIT) -> Column:
@@ -120,16 +156,3 @@ def credit_caption(bands: Banding = CREDIT) -> Column:
 def age_bracket(bands: Banding = AGE) -> Column:
     """The ``age_bracket`` of a row with an ``age``."""
     return bands.label("age").alias("age_bracket")
-
-
-def established_life_stage(middle_balance: ColumnOrName) -> Column:
-    """The life stage of a row with an ``age``, as the established segment report defines it.
-
-    That report tests the age for "Adult" but the *balance* for "Middle aged". The rule is kept so
-    that figures stay comparable with earlier ones; ``LIFE_STAGE`` goes by age alone.
-    """
-    return (
-        F.when(ADULT.holds("age"), ADULT.label)
-        .when(as_column(middle_balance), MIDDLE_AGED.label)
-        .otherwise(LIFE_STAGE.fallback)
-    )

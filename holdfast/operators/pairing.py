@@ -7,11 +7,57 @@ before the shuffle. Each row of the other side then meets those subtotals, and t
 joined rows is the sum over all pairs. If an id could have many subtotals, both sides are reduced.
 """
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import ColumnOrName, as_column
 from holdfast.operators.skew import salted_join
+from holdfast.sources.scratch import materialize
+
+
+@dataclass(frozen=True, eq=False)
+class Subtotals:
+    """What a report needs to know of each customer's accounts.
+
+    ``measures`` are SQL aggregates by name, taken over the accounts that meet ``where`` and apart
+    for each combination of the ``labels``. A report may only add them up, take their extremes or
+    count distinct values, so that it does not notice if they are divided by further labels.
+    """
+
+    measures: Mapping[str, str]
+    where: str = "true"
+    labels: Sequence[ColumnOrName] = ()
+
+    def of(self, accounts: DataFrame) -> DataFrame:
+        """The subtotals of an account table."""
+        aggregates = {name: F.expr(measure) for name, measure in self.measures.items()}
+        return per_customer(accounts.where(self.where), *self.labels, **aggregates)
+
+
+class SharedJoin:
+    """One stored join of the customers to their account subtotals, for several reports to read."""
+
+    def __init__(self, customers: DataFrame, accounts: DataFrame, needs: Sequence[Subtotals]):
+        self._numbers = {repr(need): number for number, need in enumerate(needs)}
+        aggregates = {
+            f"{name}_{number}": F.expr(f"{measure} FILTER (WHERE {need.where})")
+            for number, need in enumerate(needs)
+            for name, measure in {**need.measures, "matches": "count(*)"}.items()
+        }
+        labels = (label for need in needs for label in need.labels)
+        subtotals = per_customer(accounts, *labels, **aggregates)
+        self._rows = materialize(with_subtotals(customers, subtotals, "left"))
+
+    def read(self, need: Subtotals, how: str) -> DataFrame | None:
+        """The inner or left join to some subtotals; None if they are not among the stored ones."""
+        number = self._numbers.get(repr(need))
+        if number is None:
+            return None
+        rows = self._rows if how == "left" else self._rows.where(F.col(f"matches_{number}") > 0)
+        return rows.withColumnsRenamed({f"{name}_{number}": name for name in need.measures})
 
 
 def per_customer(rows: DataFrame, /, *labels: ColumnOrName, **measures: Column) -> DataFrame:
@@ -49,10 +95,45 @@ def repeated_ids(rows: DataFrame) -> DataFrame:
 
 
 def unambiguous(rows: DataFrame) -> DataFrame:
-    """One row for each id whose rows are all alike. Ids with conflicting rows drop out."""
+    """One row for each id whose rows are all alike. Ids with conflicting rows drop out.
+
+    Whole rows are compared only for the few ids that repeat.
+    """
+    singles, repeats = _singles_and_repeats(rows)
     values = F.struct(*(name for name in rows.columns if name != "customer_id"))
-    extremes = per_customer(rows, least=F.min(values), greatest=F.max(values))
-    return extremes.where(F.col("least") == F.col("greatest")).select("customer_id", "least.*")
+    extremes = per_customer(repeats, least=F.min(values), greatest=F.max(values))
+    alike = extremes.where(F.col("least") == F.col("greatest")).select("customer_id", "least.*")
+    return singles.drop("row_count").unionByName(alike)
+
+
+def consolidated(rows: DataFrame) -> DataFrame:
+    """One row for each id, with the ``row_count`` behind it.
+
+    Each column gets the known value that most of the id's rows hold, and the least one on a tie.
+    """
+    singles, repeats = _singles_and_repeats(rows)
+    columns = [name for name in rows.columns if name != "customer_id"]
+
+    def winner(column: str) -> Column:
+        standing = F.when(F.isnotnull(column), F.struct(-F.col("votes"), column))
+        return F.min_by(column, standing).alias(column)
+
+    record = ["customer_id", "row_count"]
+    voted = (
+        repeats.groupingSets([[*record, column] for column in columns], *record, *columns)
+        .agg(F.count("*").alias("votes"))
+        .groupBy(*record)
+        .agg(*map(winner, columns))
+    )
+    return singles.unionByName(voted)
+
+
+def _singles_and_repeats(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the ids that have one and of those that have more, with their ``row_count``."""
+    rows = rows.where(F.isnotnull("customer_id"))
+    counted = salted_join(rows, materialize(repeated_ids(rows)), "customer_id", "left")
+    singles = counted.where(F.isnull("row_count")).fillna({"row_count": 1})
+    return singles, counted.where(F.isnotnull("row_count"))
 
 
 def undisputed(value: ColumnOrName) -> Column:

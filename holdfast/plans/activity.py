@@ -5,19 +5,24 @@ from pyspark.sql import functions as F
 
 from holdfast.bank import Bank
 from holdfast.functions.bands import age_bracket
-from holdfast.operators.pairing import pair_rows, per_customer, with_subtotals
+from holdfast.operators.pairing import Subtotals, pair_rows, per_customer, with_subtotals
 from holdfast.sources.tables import Source
 
+LONG_TENURE = 5
+
+
+def long_standing(tenure_over: int = LONG_TENURE) -> Subtotals:
+    """The ``active`` accounts among those with more than the given years of tenure."""
+    return Subtotals({"active": "sum(is_active_member)"}, f"tenure > {tenure_over:d}")
+
 
 def active_long_tenure_by_region(
-    spark: SparkSession, source: Source, tenure_over: int = 5
+    spark: SparkSession, source: Source, tenure_over: int = LONG_TENURE
 ) -> DataFrame:
     """Active accounts with more than the given years of tenure per region name, most first."""
     bank = Bank(spark, source)
-    long_standing = bank.accounts.where(F.col("tenure") > tenure_over)
-    accounts = per_customer(long_standing, active=F.sum("is_active_member"))
     return (
-        with_subtotals(bank.customers, accounts)
+        bank.customers_with(long_standing(tenure_over))
         .join(bank.lookup("geographies"), "geography_id")
         .groupBy("geography_location")
         .agg(F.sum("active").alias("total_active_customer"))

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from holdfast.bank import Bank
 from holdfast.functions.ratios import rounded_mean, rounded_ratio
 from holdfast.operators.joins import broadcast_if_small, null_safe_join
-from holdfast.operators.pairing import listings, pair_rows, pair_sum, per_customer, with_subtotals
+from holdfast.operators.pairing import (
+    Subtotals,
+    listings,
+    pair_rows,
+    pair_sum,
+    per_customer,
+    with_subtotals,
+)
 from holdfast.operators.ranking import dense_ranks, exact_percentiles
 from holdfast.operators.skew import salted_join
 from holdfast.sources.scratch import materialize
@@ -17,6 +24,15 @@ from holdfast.sources.tables import Source
 # Tukey's fences lie this many interquartile ranges outside the quartiles.
 FENCE_DISTANCE = Decimal("1.5")
 
+BALANCES = Subtotals(
+    {
+        "total": "sum(balance)",
+        "known": "count(balance)",
+        "largest": "max(balance)",
+        "smallest": "min(balance)",
+    }
+)
+
 
 def balance_by_region(spark: SparkSession, source: Source) -> DataFrame:
     """Total, mean, largest and smallest balance of each region that has customers.
@@ -24,15 +40,8 @@ def balance_by_region(spark: SparkSession, source: Source) -> DataFrame:
     A region whose customers have no accounts stays, with null figures.
     """
     bank = Bank(spark, source)
-    balances = per_customer(
-        bank.accounts,
-        total=F.sum("balance"),
-        known=F.count("balance"),
-        largest=F.max("balance"),
-        smallest=F.min("balance"),
-    )
     figures = (
-        with_subtotals(bank.customers, balances, "left")
+        bank.customers_with(BALANCES, "left")
         .groupBy("geography_id")
         .agg(
             F.sum("total").cast("double").alias("total_balance"),
@@ -143,7 +152,8 @@ def rank_accounts_by_balance(spark: SparkSession, source: Source) -> DataFrame:
     ranks = dense_ranks(accounts, "geography_id", "balance").withColumnsRenamed(
         {"overall_rank": "bank_rank", "group_rank": "region_rank"}
     )
-    return salted_join(accounts, ranks, "balance", and_on=["geography_id"])
+    ranked = salted_join(accounts, ranks, "balance", and_on=["geography_id"])
+    return ranked.select(*accounts.columns, "bank_rank", "region_rank")
 
 
 def _located_accounts(bank: Bank) -> DataFrame:

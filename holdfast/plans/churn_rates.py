@@ -13,17 +13,20 @@ from holdfast.functions.bands import (
     credit_segment,
 )
 from holdfast.functions.ratios import percent, rounded_mean, rounded_ratio
-from holdfast.operators.pairing import per_customer, with_subtotals
+from holdfast.operators.pairing import Subtotals
 from holdfast.sources.tables import Source
 
+EXITS = Subtotals({"exits": "sum(exited)", "rows": "count(*)"})
+LEAVER_TENURES = Subtotals({"total": "sum(tenure)", "known": "count(tenure)"}, "exited = 1")
+LEAVER_BALANCES = Subtotals({"total": "sum(balance)", "known": "count(balance)"}, "exited = 1")
+
 
 def churn_rate_by_gender_latest_year(spark: SparkSession, source: Source) -> DataFrame:
     """Churn rate by gender among the customers who joined in the most recent joining year."""
     bank = Bank(spark, source)
     latest_date = bank.joining_dates.select("bank_doj").orderBy(F.desc("bank_doj")).limit(1)
-    accounts = per_customer(bank.accounts, exits=F.sum("exited"), rows=F.count("*"))
     return (
-        with_subtotals(bank.customers, accounts)
+        bank.customers_with(EXITS)
         .where(F.year("bank_doj") == F.year(latest_date.scalar()))
         .join(bank.lookup("gender"), "gender_id")
         .groupBy("gender_category")
@@ -115,7 +118,8 @@ def churned_tenure_by_age_bracket(
 ) -> DataFrame:
     """Number and mean tenure of the customers who left, per age bracket."""
     return (
-        _leavers(Bank(spark, source), "tenure")
+        Bank(spark, source)
+        .customers_with(LEAVER_TENURES)
         .groupBy(age_bracket(bands))
         .agg(
             F.count_distinct("customer_id").alias("total_churn_customer"),
@@ -130,7 +134,7 @@ def region_churn_rank(spark: SparkSession, source: Source) -> DataFrame:
     bank = Bank(spark, source)
     worst_first = Window.orderBy(F.desc("churned_customers"), F.desc("avg_balance"))
     return (
-        _leavers(bank, "balance")
+        bank.customers_with(LEAVER_BALANCES)
         .join(bank.lookup("geographies"), "geography_id")
         .groupBy("geography_location")
         .agg(
@@ -139,10 +143,3 @@ def region_churn_rank(spark: SparkSession, source: Source) -> DataFrame:
         )
         .withColumn("location_rank", F.dense_rank().over(worst_first))
     )
-
-
-def _leavers(bank: Bank, measure: str) -> DataFrame:
-    """Customers with exited accounts, with those accounts' ``total`` and ``known`` values."""
-    exited = bank.accounts.where(F.col("exited") == 1)
-    subtotals = per_customer(exited, total=F.sum(measure), known=F.count(measure))
-    return with_subtotals(bank.customers, subtotals)

@@ -4,9 +4,9 @@ The raw tables are never changed. Each job publishes to the store at ``output``,
 folder under ``spark.checkpoint.dir``, and returns a table as read back from there.
 """
 
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.bank import Bank
@@ -20,18 +20,14 @@ from holdfast.operators.cleaning import (
     require_none,
 )
 from holdfast.operators.schema import describe_table, rename_column
+from holdfast.sources.scratch import small_frame
 from holdfast.sources.store import Store, Version
 from holdfast.sources.tables import Source
 
-BANK_TABLES = (
-    "customerinfo",
-    "churn",
-    "geographies",
-    "gender",
-    "exitcustomer",
-    "creditcard",
-    "activecustomer",
-)
+LOOKUP_TABLES = ("geographies", "gender", "exitcustomer", "creditcard", "activecustomer")
+BANK_TABLES = ("customerinfo", "churn", *LOOKUP_TABLES)
+
+_LOG_COLUMNS = "rule_name string, table_name string, rows_in long, rows_affected long, rows_out long"
 
 
 def clean_customerinfo(
@@ -69,11 +65,25 @@ def drop_blank_keys(spark: SparkSession, source: Source, output: str | None = No
 
 
 def clean_bank_tables(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Publish all seven tables cleaned, as one set, and report how many rows each rule touched."""
-    bank = Bank(spark, source)
+    """Publish all seven tables cleaned, as one set, and report how many rows each rule touched.
+
+    The rows are counted as they pass on their way to being written.
+    """
+    tables = run_for_each(spark, Bank(spark, source).raw, BANK_TABLES)
+    rules = _rules(tables["customerinfo"])
+    counts = {name: Observation() for name in rules}
+    for name, own in rules.items():
+        touched = (F.count_if(applies).alias(rule) for rule, applies in own.items())
+        tables[name] = tables[name].observe(counts[name], F.count("*").alias("rows"), *touched)
     with Store(spark, output).publish() as version:
-        cleaned = write_all_cleaned(bank, version)
-        return version.write("cleaning_log", _cleaning_log(bank, cleaned))
+        cleaned = write_all_cleaned(Bank(spark, tables), version)
+        written = run_for_each(spark, lambda name: cleaned[name].count(), rules)
+        log = [
+            (rule, name, counts[name].get["rows"], counts[name].get[rule], written[name])
+            for name in rules
+            for rule in rules[name]
+        ]
+        return version.write("cleaning_log", small_frame(spark, log, _LOG_COLUMNS))
 
 
 def rename_card_column(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -104,10 +114,9 @@ def write_renamed_accounts(accounts: DataFrame, version: Version) -> DataFrame:
     return version.write("churn_renamed_columns", describe_table(version.read("churn_renamed")))
 
 
-def _cleaning_log(bank: Bank, cleaned: dict[str, DataFrame]) -> DataFrame:
-    """One row per cleaning rule with the rows read, touched and written."""
-    customers = bank.raw("customerinfo")
-    rules = {
+def _rules(customers: DataFrame) -> dict[str, dict[str, Column]]:
+    """For each table and cleaning rule, whether the rule touches a raw row."""
+    return {
         "customerinfo": {
             "parse_join_date": joining_date(customers).isNotNull(),
             "unreadable_join_date": has_unreadable_date(customers),
@@ -116,19 +125,3 @@ def _cleaning_log(bank: Bank, cleaned: dict[str, DataFrame]) -> DataFrame:
         "churn": {"repair_active_flag": exited_but_active()},
         "activecustomer": {"drop_blank_keys": has_blank_key("active_id")},
     }
-    logs = (_table_log(name, bank.raw(name), cleaned[name], rules[name]) for name in rules)
-    return reduce(DataFrame.unionByName, logs)
-
-
-def _table_log(name: str, raw: DataFrame, stored: DataFrame, rules: dict[str, Column]) -> DataFrame:
-    counts = raw.agg(
-        F.count("*").alias("rows_in"),
-        *(F.count_if(applies).alias(rule) for rule, applies in rules.items()),
-    )
-    return counts.unpivot("rows_in", list(rules), "rule_name", "rows_affected").select(
-        "rule_name",
-        F.lit(name).alias("table_name"),
-        "rows_in",
-        "rows_affected",
-        stored.agg(F.count("*")).scalar().alias("rows_out"),
-    )

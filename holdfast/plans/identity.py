@@ -9,10 +9,9 @@ from holdfast.bank import Bank
 from holdfast.functions.text import fold_ascii_case, has_marks
 from holdfast.operators.components import connected_components
 from holdfast.operators.joins import join_summary
-from holdfast.operators.pairing import repeated_ids
+from holdfast.operators.pairing import consolidated
 from holdfast.operators.skew import salted_join
 from holdfast.operators.wildcards import masked_forms
-from holdfast.sources.schemas import CUSTOMER_VALUES
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import Source, scan_table
 
@@ -73,23 +72,7 @@ def consolidate_customer_records(spark: SparkSession, source: Source) -> DataFra
     Each column gets the known value that most of the id's rows hold, and the least of them on a
     tie. ``row_count`` is the number of rows behind the record. Rows without an id are left out.
     """
-    customers = Bank(spark, source).customers.where(F.isnotnull("customer_id"))
-    counted = salted_join(customers, materialize(repeated_ids(customers)), "customer_id", "left")
-    singles = counted.where(F.isnull("row_count")).fillna({"row_count": 1})
-
-    def winner(column: str) -> Column:
-        standing = F.when(F.isnotnull(column), F.struct(-F.col("votes"), column))
-        return F.min_by(column, standing).alias(column)
-
-    record = ["customer_id", "row_count"]
-    voted = (
-        counted.where(F.isnotnull("row_count"))
-        .groupingSets([[*record, column] for column in CUSTOMER_VALUES], *record, *CUSTOMER_VALUES)
-        .agg(F.count("*").alias("votes"))
-        .groupBy(*record)
-        .agg(*map(winner, CUSTOMER_VALUES))
-    )
-    return singles.unionByName(voted)
+    return consolidated(Bank(spark, source).customers)
 
 
 def restore_marked_surnames(spark: SparkSession, source: Source) -> DataFrame:

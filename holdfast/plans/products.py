@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from holdfast.bank import Bank
 from holdfast.functions.bands import AGE, Banding
 from holdfast.functions.ratios import rounded_mean, rounded_ratio
-from holdfast.operators.pairing import per_customer, with_subtotals
+from holdfast.operators.pairing import Subtotals
 from holdfast.sources.tables import Source
 
+CARDS = Subtotals({"cards": "count(*)"}, "has_cr_card = 1")
+
 
 def avg_products_of_cardholders(spark: SparkSession, source: Source) -> DataFrame:
     """The mean number of products on accounts with a credit card, as a single row."""
@@ -34,9 +36,8 @@ def age_buckets_below_avg_cards(
 ) -> DataFrame:
     """The age brackets that hold fewer credit cards than the average bracket."""
     bank = Bank(spark, source)
-    cards = per_customer(bank.accounts.where(F.col("has_cr_card") == 1), cards=F.count("*"))
     brackets = (
-        with_subtotals(bank.customers, cards)
+        bank.customers_with(CARDS)
         .groupBy(bands.label("age").alias("age_bucket"))
         .agg(
             F.sum("cards").alias("credit_card_count"),

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from holdfast.bank import Bank
 from holdfast.functions.ratios import percent, rounded_ratio, whole_ratio
-from holdfast.operators.pairing import listings, pair_sum, per_customer, with_subtotals
+from holdfast.operators.pairing import Subtotals, pair_sum, per_customer, with_subtotals
 from holdfast.operators.ranking import order_statistics
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import Source
 
+BY_ACTIVITY = Subtotals({"listings": "count(*)"}, labels=["is_active_member"])
+
 
 def top_salaries_in_quarter(
     spark: SparkSession, source: Source, quarter: int = 4, top: int = 5
@@ -32,7 +34,7 @@ def salary_by_gender_and_activity(spark: SparkSession, source: Source) -> DataFr
     known = F.isnotnull("estimated_salary").cast("int")
     mean = whole_ratio(pair_sum("estimated_salary"), pair_sum(known))
     means = (
-        with_subtotals(bank.customers, listings(bank.accounts, "is_active_member"))
+        bank.customers_with(BY_ACTIVITY)
         .groupBy("gender_id", "is_active_member")
         .agg(mean.cast("string").alias("mean"))
     )

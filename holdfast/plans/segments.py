@@ -5,71 +5,106 @@ from pyspark.sql import functions as F
 
 from holdfast.bank import Bank
 from holdfast.functions.bands import (
-    BALANCE,
+    CORRECTED_RULES,
     CREDIT,
-    GAPLESS_BALANCE,
-    LIFE_STAGE,
-    MIDDLE_AGED,
+    ESTABLISHED_RULES,
+    SegmentRules,
     age_bracket,
     credit_segment,
-    established_life_stage,
 )
 from holdfast.functions.ratios import percent
-from holdfast.operators.pairing import pair_rows, per_customer, with_subtotals
+from holdfast.operators.pairing import Subtotals, pair_rows
 from holdfast.sources.tables import Source
 
 
-def segments_by_balance_and_age(spark: SparkSession, source: Source) -> DataFrame:
-    """Customers per balance range and life stage, by the established rules.
+def segmented(rules: SegmentRules = ESTABLISHED_RULES) -> Subtotals:
+    """The account labels that occur for each customer."""
+    return Subtotals({}, labels=rules.account_labels())
 
-    Those rules have known flaws, described at ``BALANCE`` and ``established_life_stage``. Use this
+
+def segments_by_balance_and_age(
+    spark: SparkSession, source: Source, rules: SegmentRules = ESTABLISHED_RULES
+) -> DataFrame:
+    """Customers per balance range and life stage, by default by the established rules.
+
+    Those rules have known flaws, described at ``BALANCE`` and ``ESTABLISHED_RULES``. Use this
     report to compare with earlier figures, and ``segments_corrected`` for new work.
     """
-    bank = Bank(spark, source)
-    balances = per_customer(
-        bank.accounts,
-        BALANCE.label("balance").alias("balance_range"),
-        MIDDLE_AGED.holds("balance").alias("middle_balance"),
-    )
     return (
-        with_subtotals(bank.customers, balances)
-        .groupBy("balance_range", established_life_stage("middle_balance").alias("age_bucket"))
+        Bank(spark, source)
+        .customers_with(segmented(rules))
+        .groupBy("balance_range", rules.stage().alias("age_bucket"))
         .agg(F.count_distinct("customer_id").alias("number_of_customers"))
-        .orderBy(BALANCE.sort_key("balance_range"), "age_bucket")
+        .orderBy(rules.balance.sort_key("balance_range"), "age_bucket")
     )
 
 
-def segments_corrected(spark: SparkSession, source: Source) -> DataFrame:
-    """Customers and churn per gapless balance range and life stage by age."""
-    bank = Bank(spark, source)
-    balances = per_customer(
-        bank.accounts,
-        GAPLESS_BALANCE.label("balance").alias("balance_range"),
-        has_left=F.bool_or(F.col("exited") == 1),
-    )
+def segments_corrected(
+    spark: SparkSession, source: Source, rules: SegmentRules = CORRECTED_RULES
+) -> DataFrame:
+    """Customers and churn per balance range and life stage, by default gapless and by age."""
+    need = Subtotals({"has_left": "bool_or(exited = 1)"}, labels=rules.account_labels())
     return (
-        with_subtotals(bank.customers, balances)
-        .select(*balances.columns, LIFE_STAGE.label("age").alias("age_bucket"))
-        .distinct()
+        Bank(spark, source)
+        .customers_with(need)
+        .groupBy("customer_id", "balance_range", rules.stage().alias("age_bucket"))
+        .agg(F.bool_or("has_left").alias("has_left"))
         .groupBy("balance_range", "age_bucket")
         .agg(
             F.count("*").alias("number_of_customers"),
             F.count_if("has_left").alias("churned_customers"),
         )
         .withColumn("churn_rate", percent("churned_customers", "number_of_customers", 2))
-        .orderBy(GAPLESS_BALANCE.sort_key("balance_range"), LIFE_STAGE.sort_key("age_bucket"))
+        .orderBy(rules.balance.sort_key("balance_range"), rules.life_stage.sort_key("age_bucket"))
     )
 
 
-def label_customer_segments(spark: SparkSession, source: Source) -> DataFrame:
+def label_customer_segments(
+    spark: SparkSession, source: Source, rules: SegmentRules = ESTABLISHED_RULES
+) -> DataFrame:
     """Every customer's account with the four segment labels that the established reports use."""
     bank = Bank(spark, source)
-    life_stage = established_life_stage(MIDDLE_AGED.holds("balance"))
-    return pair_rows(bank.customers, bank.accounts).select(
+    accounts = bank.accounts.select("*", *rules.account_labels())
+    return pair_rows(bank.customers, accounts).select(
         "customer_id",
         credit_segment(),
         CREDIT.position("credit_score").alias("credit_position"),
         age_bracket(),
-        BALANCE.label("balance").alias("balance_range"),
-        life_stage.alias("life_stage"),
+        "balance_range",
+        rules.stage().alias("life_stage"),
+    )
+
+
+def segment_rule_impact(
+    spark: SparkSession,
+    source: Source,
+    old: SegmentRules = ESTABLISHED_RULES,
+    new: SegmentRules = CORRECTED_RULES,
+) -> DataFrame:
+    """The accounts, customers and balances that a change of rules would move between segments.
+
+    There is a row for each old and new segment that occur together, unchanged ones included.
+    """
+    need = Subtotals(
+        {"accounts": "count(*)", "has_left": "bool_or(exited = 1)", "total": "sum(balance)"},
+        labels=old.account_labels("old_") + new.account_labels("new_"),
+    )
+    move = ["old_balance_range", "old_life_stage", "new_balance_range", "new_life_stage"]
+    return (
+        Bank(spark, source)
+        .customers_with(need)
+        .withColumns({"old_life_stage": old.stage("old_"), "new_life_stage": new.stage("new_")})
+        .groupBy("customer_id", *move)
+        .agg(
+            F.sum("accounts").alias("accounts"),
+            F.bool_or("has_left").alias("has_left"),
+            F.sum("total").alias("total"),
+        )
+        .groupBy(*move)
+        .agg(
+            F.sum("accounts").alias("accounts"),
+            F.count("*").alias("customers"),
+            F.count_if("has_left").alias("churned_customers"),
+            F.sum("total").alias("total_balance"),
+        )
     )

@@ -25,10 +25,11 @@ WITH dated_customers AS (
     SELECT * FROM customers JOIN accounts USING (customer_id)
 ), segmented_pairs AS (
     SELECT *,
-        CASE WHEN balance IS NULL OR balance < 0 OR balance > 200000
-                OR (balance > 50000 AND balance % 50000 BETWEEN 0.01 AND 0.99) THEN 'Very High'
-            ELSE ['Very Low', 'Low', 'Medium', 'High'][greatest(ceil(balance / 50000), 1)::INT]
-        END AS balance_range,
+        CASE WHEN balance BETWEEN 0 AND 50000 THEN 'Very Low'
+            WHEN balance BETWEEN 50001 AND 100000 THEN 'Low'
+            WHEN balance BETWEEN 100001 AND 150000 THEN 'Medium'
+            WHEN balance BETWEEN 150001 AND 200000 THEN 'High'
+            ELSE 'Very High' END AS balance_range,
         if(age >= 18 AND age <= 40, 'Adult',
             if(balance >= 41 AND balance <= 60, 'Middle aged', 'Old')) AS life_stage
     FROM pairs

@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.bank import Bank
+from holdfast.bank import Bank, JoinedTables
 from holdfast.concurrency import run_together
 from holdfast.plans import (
     activity,
@@ -22,7 +22,7 @@ from holdfast.plans import (
 from holdfast.plans.cleaning import write_all_cleaned, write_renamed_accounts
 from holdfast.plans.correlations import all_salary_reports
 from holdfast.sources.scratch import small_frame
-from holdfast.sources.store import Store
+from holdfast.sources.store import Store, Version
 from holdfast.sources.tables import Source
 
 # This audit shows surnames as they were delivered, so it reads the raw tables.
@@ -66,21 +66,49 @@ def run_churn_study(spark: SparkSession, source: Source, output: str | None = No
     """
     with Store(spark, output).publish() as version:
         cleaned = write_all_cleaned(Bank(spark, source), version)
-
-        def write(job: Callable[..., DataFrame], tables: Source) -> dict[str, DataFrame]:
-            return {job.__name__: version.write(job.__name__, job(spark, tables))}
-
         outputs = run_together(
             spark,
-            lambda: version.write_all(**all_salary_reports(Bank(spark, cleaned))),
-            *(partial(write, job, source) for job in RAW_AUDITS),
-            *(partial(write, job, cleaned) for job in REPORTS + CLEANED_AUDITS),
+            partial(write_reports, cleaned, version),
+            *(partial(_write, job, source, version) for job in RAW_AUDITS),
+            *(partial(_write, job, cleaned, version) for job in CLEANED_AUDITS),
         )
         contents = version.write("contents", _row_counts(spark, ChainMap(*outputs)))
         write_renamed_accounts(cleaned["churn"], version)
     return contents
 
 
+def write_reports(cleaned: Mapping[str, DataFrame], version: Version) -> Mapping[str, DataFrame]:
+    """Write the 26 reports from the seven cleaned tables, and return them by name."""
+    spark = version.spark
+    needs = {
+        balances.balance_by_region: balances.BALANCES,
+        segments.segments_by_balance_and_age: segments.segmented(),
+        salaries.salary_by_gender_and_activity: salaries.BY_ACTIVITY,
+        activity.active_long_tenure_by_region: activity.long_standing(),
+        churn_rates.churn_rate_by_gender_latest_year: churn_rates.EXITS,
+        churn_rates.churned_tenure_by_age_bracket: churn_rates.LEAVER_TENURES,
+        churn_rates.region_churn_rank: churn_rates.LEAVER_BALANCES,
+        products.age_buckets_below_avg_cards: products.CARDS,
+    }
+
+    def write_from_one_join() -> Mapping[str, DataFrame]:
+        joined = JoinedTables(cleaned, list(needs.values()))
+        writes = (partial(_write, job, joined, version) for job in needs)
+        return ChainMap(*run_together(spark, *writes))
+
+    written = run_together(
+        spark,
+        write_from_one_join,
+        lambda: version.write_all(**all_salary_reports(Bank(spark, cleaned))),
+        *(partial(_write, job, cleaned, version) for job in REPORTS if job not in needs),
+    )
+    return ChainMap(*written)
+
+
+def _write(job: Callable[..., DataFrame], tables: Source, version: Version) -> dict[str, DataFrame]:
+    return {job.__name__: version.write(job.__name__, job(version.spark, tables))}
+
+
 def _row_counts(spark: SparkSession, outputs: Mapping[str, DataFrame]) -> DataFrame:
     """Count the rows of all stored outputs in one query."""
     names = (table.select(F.lit(name).alias("name")) for name, table in outputs.items())

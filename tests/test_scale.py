@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.bank import JoinedTables
 from holdfast.concurrency import run_for_each
 from holdfast.operators.joins import broadcast_if_small, join_summary
 from holdfast.operators.pairing import per_customer
@@ -91,6 +92,15 @@ def test_each_table_is_shuffled_by_id_only_once(spark, small_bank, configure, jo
     assert sum("customer_id" in shuffle for shuffle in shuffles) == 2
 
 
+def test_reports_read_a_shared_join_instead_of_the_large_tables(spark, small_bank):
+    tables = {name: scan_table(spark, small_bank, name) for name in SCHEMAS}
+    joined = JoinedTables(tables, [segments.segmented(), activity.long_standing()])
+    for job in (segments.segments_by_balance_and_age, activity.active_long_tenure_by_region):
+        assert not any("churn.parquet" in file for file in job(spark, joined).inputFiles())
+    unshared = activity.active_long_tenure_by_region(spark, joined, tenure_over=2)
+    assert rows(unshared) == rows(activity.active_long_tenure_by_region(spark, tables, 2))
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, small_bank, configure, monkeypatch):
     configure(AS_IF_LARGE)
     assert "Broadcast" in plan_of(churn_rates.credit_score_by_exit_status(spark, small_bank))
