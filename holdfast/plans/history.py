@@ -1,5 +1,6 @@
 """What the accounts looked like in the past, for rerunning reports as of any moment."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,13 @@ from holdfast.operators.joins import join_summary
 from holdfast.operators.pairing import per_customer
 from holdfast.operators.skew import salted_join
 from holdfast.operators.timelines import Nearest, Timelines
+from holdfast.sources.increments import Increment, narrowed_to, since_compaction
 from holdfast.sources.schemas import ACCOUNT_VALUES
 from holdfast.sources.scratch import materialize
-from holdfast.sources.store import Store
+from holdfast.sources.store import Store, Version
 from holdfast.sources.tables import Source
 
+_HISTORY = "account_history"
 _STATE = ("is_delete", *ACCOUNT_VALUES)
 
 
@@ -42,22 +45,60 @@ def build_account_history(
 
     A version holds from ``valid_from`` up to, but not including, ``valid_to``, which is null while
     it lasts. The store also keeps the updates it has seen. A later run rebuilds only the customers
-    with new updates, so a late update takes its place between their stored versions.
+    with new updates, so a late update takes its place between their stored versions. Most runs
+    write only those customers, so read the table with ``current_history``.
     """
     store = Store(spark, output)
-    stored = store.latest()
+    earlier = store.versions()
     arrivals = Bank(spark, source).cleaned("churn_updates").drop("sent_at")
+    arrivals = arrivals.where(F.isnotnull("customer_id"))
     with store.publish() as version:
-        if not stored:
-            written = version.write_all(updates=arrivals, account_history=_versions(arrivals))
-            return written["account_history"]
-        known = store.read_appended("updates")
-        known_ids = known.select("update_id").distinct()
-        new = version.write("updates", salted_join(arrivals, known_ids, "update_id", "left_anti"))
-        touched = per_customer(new)
-        updates = salted_join(known, touched, "customer_id").unionByName(new)
-        kept = join_summary(stored.read("account_history"), touched, ["customer_id"], "left_anti")
-        return version.write("account_history", kept.unionByName(_versions(materialize(updates))))
+        increment = Increment(store, earlier, version)
+        if earlier:
+            _revise_history(increment, arrivals)
+        else:
+            updates = increment.append("updates", arrivals, by="customer_id")
+            version.write(_HISTORY, _versions(updates))
+    return current_history(store)
+
+
+def current_history(store: Store) -> DataFrame:
+    """The history in a store that ``build_account_history`` keeps."""
+    return _assemble(store, since_compaction(store.versions(), _HISTORY))
+
+
+def _revise_history(increment: Increment, arrivals: DataFrame) -> None:
+    """Copies of an update share their customer, so only those customers' updates are read."""
+    customers = materialize(per_customer(arrivals))
+    stored = narrowed_to(increment.stored("updates"), customers)
+    known = materialize(salted_join(stored, customers, "customer_id"))
+    unseen = salted_join(arrivals, known.select("update_id").distinct(), "update_id", "left_anti")
+    new = increment.append("updates", unseen, by="customer_id")
+
+    revision, version = F.lit(increment.version.number), increment.version
+    revised = version.write("revised_customers", per_customer(new).withColumn("newest", revision))
+    updates = salted_join(known, revised.drop("newest"), "customer_id").unionByName(new)
+    changes = _versions(materialize(updates)).withColumn("revision", revision)
+    version.write(f"{_HISTORY}_changes", changes)
+    if increment.compacts(_HISTORY):
+        pending = [*since_compaction(increment.earlier, _HISTORY), version]
+        version.write(_HISTORY, _assemble(increment.store, pending))
+
+
+def _assemble(store: Store, versions: Sequence[Version]) -> DataFrame:
+    """The whole history of the first version, with each customer's newest revision in the others."""
+    compacted, *later = versions
+    history = compacted.read(_HISTORY)
+    if not later:
+        return history
+    newest = per_customer(store.read_from(later, "revised_customers"), newest=F.max("newest"))
+    changes = store.read_from(later, f"{_HISTORY}_changes")
+    revisions = history.unionByName(changes, allowMissingColumns=True)
+    return (
+        join_summary(revisions, newest, ["customer_id"], "left")
+        .where(F.col("revision").eqNullSafe(F.col("newest")))
+        .select(history.columns)
+    )
 
 
 def _versions(updates: DataFrame) -> DataFrame:

@@ -3,8 +3,14 @@
 The first run on a store starts from the source's table; later runs start from the stored one. A
 run may be given just the new updates or the whole feed again. The order and batches in which
 updates arrive make no difference, because the store remembers what decided each value.
+
+Most runs write only what their delivery comes to per customer, and the table is rewritten now and
+then. So read it with ``ACCOUNTS.read`` or ``CUSTOMERS.read``, which apply the changes since.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +18,45 @@ from holdfast.bank import Bank
 from holdfast.operators.changefeed import UPDATE_ORDER, apply_updates, latest_updates
 from holdfast.operators.pairing import per_customer
 from holdfast.operators.skew import salted_join
+from holdfast.sources.increments import Increment, Merge, read_keyed, since_compaction
 from holdfast.sources.schemas import ACCOUNT_VALUES, CUSTOMER_VALUES
+from holdfast.sources.scratch import materialize
 from holdfast.sources.store import Store
 from holdfast.sources.tables import Source
 
 
+@dataclass(frozen=True)
+class MergedTable:
+    """A stored table and its ``log``, which holds what all updates so far come to per customer.
+
+    ``combine`` reduces rows of the log to one per customer. ``apply`` applies those to the table,
+    and changes nothing when they are applied again.
+    """
+
+    name: str
+    log: str
+    combine: Merge
+    apply: Callable[[DataFrame, DataFrame], DataFrame]
+
+    def merge(self, store: Store, opening: Callable[[], DataFrame], delivery: DataFrame) -> DataFrame:
+        """Publish a delivery and return the table. An empty store starts from ``opening``."""
+        earlier = store.versions()
+        with store.publish() as version:
+            increment = Increment(store, earlier, version)
+            whole_log = increment.upsert(self.log, self.combine(delivery), self.combine)
+            if whole_log is not None:
+                base = since_compaction(earlier, self.name)[0] if earlier else None
+                table = base.read(self.name) if base else opening()
+                version.write(self.name, self.apply(table, whole_log))
+        return self.read(store)
+
+    def read(self, store: Store) -> DataFrame:
+        """The current table."""
+        compacted, *later = since_compaction(store.versions(), self.name)
+        table = compacted.read(self.name)
+        return self.apply(table, read_keyed(store, self.log, self.combine)) if later else table
+
+
 def merge_churn_updates(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
@@ -27,21 +67,11 @@ def merge_churn_updates(
     so that an older update arriving later changes nothing.
     """
     bank = Bank(spark, source)
-    store = Store(spark, output)
-    stored = store.latest()
-    updates = bank.cleaned("churn_updates").drop("sent_at")
-    if stored:
-        accounts = stored.read("accounts").where(F.isnull("last_update_id"))
-        updates = updates.unionByName(stored.read("winning_updates"))
-    else:
-        accounts = bank.accounts.withColumn("last_update_id", F.lit(None).cast("bigint"))
-
-    with store.publish() as version:
-        winners = version.write(
-            "winning_updates", latest_updates(updates, ["is_delete", *ACCOUNT_VALUES])
-        )
-        winners = winners.withColumnRenamed("update_id", "last_update_id")
-        return version.write("accounts", apply_updates(accounts, winners))
+    return ACCOUNTS.merge(
+        Store(spark, output),
+        lambda: bank.accounts.withColumn("last_update_id", F.lit(None).cast("bigint")),
+        bank.cleaned("churn_updates"),
+    )
 
 
 def merge_customerinfo_updates(
@@ -53,17 +83,27 @@ def merge_customerinfo_updates(
     A delete removes the customer and forgets their values, so a later update starts afresh.
     """
     bank = Bank(spark, source)
-    store = Store(spark, output)
-    stored = store.latest()
-    customers = stored.read("customerinfo") if stored else bank.customers
     patches = _as_patches(bank.cleaned("customerinfo_updates"))
-    if stored:
-        patches = patches.unionByName(stored.read("patches"))
-    newest_of_each = {name: F.max(name) for name in patches.columns if name != "customer_id"}
+    return CUSTOMERS.merge(Store(spark, output), lambda: bank.customers, patches)
+
 
-    with store.publish() as version:
-        patches = version.write("patches", per_customer(patches, **newest_of_each))
-        return version.write("customerinfo", _apply_changes(customers, _net_changes(patches)))
+def with_customer_updates(customers: DataFrame, updates: DataFrame) -> DataFrame:
+    """Cleaned customers after cleaned updates, by the rules of ``merge_customerinfo_updates``."""
+    return _apply_patches(customers, materialize(_combine_patches(_as_patches(updates))))
+
+
+def _winning_updates(updates: DataFrame) -> DataFrame:
+    return latest_updates(updates, ["is_delete", *ACCOUNT_VALUES])
+
+
+def _apply_winners(accounts: DataFrame, winners: DataFrame) -> DataFrame:
+    winners = winners.withColumnRenamed("update_id", "last_update_id")
+    return apply_updates(accounts.where(F.isnull("last_update_id")), winners)
+
+
+def _combine_patches(patches: DataFrame) -> DataFrame:
+    newest_of_each = {name: F.max(name) for name in patches.columns if name != "customer_id"}
+    return per_customer(patches, **newest_of_each)
 
 
 def _as_patches(updates: DataFrame) -> DataFrame:
@@ -103,9 +143,9 @@ def _net_changes(patches: DataFrame) -> DataFrame:
     )
 
 
-def _apply_changes(customers: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply one change per customer. Applying it to the result again changes nothing."""
-    was_deleted = F.col("was_deleted")
+def _apply_patches(customers: DataFrame, patches: DataFrame) -> DataFrame:
+    """Apply one patch per customer. Applying it to the result again changes nothing."""
+    changes, was_deleted = _net_changes(patches), F.col("was_deleted")
     amended = (
         salted_join(customers, changes, "customer_id", "left")
         .where(~was_deleted.eqNullSafe(True))
@@ -117,3 +157,7 @@ def _apply_changes(customers: DataFrame, changes: DataFrame) -> DataFrame:
         {f"new_{name}": name for name in CUSTOMER_VALUES}
     )
     return amended.select(customers.columns).union(inserted.select(customers.columns))
+
+
+ACCOUNTS = MergedTable("accounts", "winning_updates", _winning_updates, _apply_winners)
+CUSTOMERS = MergedTable("customerinfo", "patches", _combine_patches, _apply_patches)

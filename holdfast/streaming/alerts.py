@@ -13,9 +13,10 @@ from holdfast.operators.joins import join_summary
 from holdfast.operators.pairing import per_customer
 from holdfast.operators.skew import salted_join
 from holdfast.operators.timelines import Nearest, Timelines
+from holdfast.sources.increments import narrowed_to, read_keyed
 from holdfast.sources.scratch import materialize
 from holdfast.sources.store import Store
-from holdfast.streaming.batches import MicroBatch, consume, read_keyed
+from holdfast.streaming.batches import MicroBatch, consume
 from holdfast.streaming.feeds import CATCH_UP, Pace, read_feed
 
 # An exit is put down to a change of details that came at most this many days before it.
@@ -33,7 +34,7 @@ def stream_credit_score_alerts(
     scores = (
         read_feed(spark, source, "churn_updates", pace)
         .where(is_live() & F.isnotnull("credit_score"))
-        .select("customer_id", *UPDATE_ORDER, "credit_score", "sent_day")
+        .select("customer_id", *UPDATE_ORDER, "credit_score")
     )
     consume(scores, store, _revise_alerts, pace)
     return current_alerts(store)
@@ -46,10 +47,10 @@ def current_alerts(store: Store) -> DataFrame:
 
 def _revise_alerts(batch: MicroBatch) -> None:
     """Check the new scores, and check again each stored score that a new one now precedes."""
-    new = batch.append_unseen("scores", batch.rows)
-    scores = new.drop("sent_day").withColumn("is_new", F.lit(True))
+    new = batch.append_unseen("scores", batch.rows, by="customer_id")
+    scores = new.withColumn("is_new", F.lit(True))
     if batch.earlier:
-        around = _scores_around(batch.stored("scores"), new)
+        around = _scores_around(narrowed_to(batch.stored("scores"), new.select("customer_id")), new)
         scores = materialize(scores.unionByName(around.withColumn("is_new", F.lit(False))))
     scores = scores.withColumn("score", F.struct("credit_score", "is_new"))
     fell = CREDIT.position("credit_score") > CREDIT.position("previous.credit_score")

@@ -17,46 +17,33 @@ from pyspark.sql import functions as F
 
 from holdfast.session import configured
 from holdfast.sources.files import exists
-from holdfast.sources.store import Store, Version
+from holdfast.sources.increments import Increment, narrowed_to
+from holdfast.sources.store import Store
 from holdfast.streaming.feeds import Pace
 
-# A keyed table is rewritten whole after this many batches have stored only their changes.
-CHANGES_BEFORE_COMPACTION = 15
-
-Merge = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
-class MicroBatch:
-    """The rows of one batch, the versions published before it and the version it writes."""
+class MicroBatch(Increment):
+    """The rows of one batch, with the version that it writes and those published before it."""
 
     rows: DataFrame
-    store: Store
-    earlier: Sequence[Version]
-    version: Version
-
-    def stored(self, name: str) -> DataFrame:
-        """What the earlier batches appended to a table. There must be some."""
-        return self.store.read_from(self.earlier, name)
 
     def stored_near(self, name: str, day: str, rows: DataFrame, margin: int = 0) -> DataFrame:
-        """The stored rows whose ``day`` is within ``margin`` days of the span of ``rows``.
+        """At least the stored rows whose ``day`` is within ``margin`` days of one in ``rows``."""
+        around = F.transform(F.sequence(F.lit(-margin), F.lit(margin)), lambda n: F.date_add(day, n))
+        days = rows.select(day).distinct().select(F.explode(around).alias(day))
+        return narrowed_to(self.stored(name), days)
 
-        Stored files are sorted by day, so Parquet statistics let this skip most of the history.
-        """
-        first, last = rows.agg(F.min(day) - margin, F.max(day) + margin).first()
-        return self.stored(name).where(F.col(day).between(first, last))
-
-    def append_unseen(self, name: str, updates: DataFrame) -> DataFrame:
+    def append_unseen(self, name: str, updates: DataFrame, by: str = "sent_day") -> DataFrame:
         """Append the updates that the table lacks, each once, and return them.
 
-        Copies share their ``sent_day``, so only those days of the table need to be searched.
+        Copies agree in the column ``by``, so only the stored rows with those values are searched.
         """
         unseen = updates.distinct()
         if self.earlier:
-            seen = self.stored_near(name, "sent_day", updates)
+            seen = narrowed_to(self.stored(name), updates.select(by))
             unseen = unseen.join(seen, "update_id", "left_anti").select(updates.columns)
-        return self.version.write(name, unseen.sortWithinPartitions("sent_day"))
+        return self.append(name, unseen, by)
 
     def add_to_totals(self, name: str, amounts: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add the other columns of ``amounts`` to a small table of running totals per key."""
@@ -65,35 +52,6 @@ class MicroBatch:
         sums = (F.sum(column).alias(column) for column in amounts.columns if column not in keys)
         return self.version.write(name, amounts.groupBy(*keys).agg(*sums))
 
-    def upsert(self, name: str, changes: DataFrame, merge: Merge) -> None:
-        """Apply changes to a large keyed table, which ``read_keyed`` reads.
-
-        ``merge`` reduces any set of stored and changed rows to the current row of each key. Most
-        batches write only their changes, so their cost does not grow with the table.
-        """
-        if not self.earlier:
-            self.version.write(name, changes)
-        elif len(_since_compaction(self.earlier, name)) <= CHANGES_BEFORE_COMPACTION:
-            self.version.write(f"{name}_changes", changes)
-        else:
-            current = read_keyed(self.store, name, merge)
-            self.version.write(name, merge(changes.unionByName(current)))
-
-
-def read_keyed(store: Store, name: str, merge: Merge) -> DataFrame:
-    """The current content of a table that is kept with ``MicroBatch.upsert``."""
-    compacted, *later = _since_compaction(store.versions(), name)
-    table = compacted.read(name)
-    return merge(table.unionByName(store.read_from(later, f"{name}_changes"))) if later else table
-
-
-def _since_compaction(versions: Sequence[Version], name: str) -> Sequence[Version]:
-    """The last version that holds the whole table, followed by those after it."""
-    for index in reversed(range(len(versions))):
-        if versions[index].holds(name):
-            return versions[index:]
-    raise FileNotFoundError(f"No {name} table is published yet.")
-
 
 def consume(
     stream: DataFrame,
@@ -117,7 +75,7 @@ def consume(
         if earlier and earlier[-1].number >= number:
             return
         with store.publish(number) as version:
-            apply_batch(MicroBatch(rows, store, earlier, version))
+            apply_batch(MicroBatch(store, earlier, version, rows))
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(publish_once).outputMode(mode).trigger(**trigger)

@@ -14,8 +14,10 @@ from holdfast.functions.ratios import percent
 from holdfast.operators.changefeed import is_live
 from holdfast.operators.cleaning import exited_but_active
 from holdfast.operators.joins import join_summary
-from holdfast.operators.pairing import per_customer, with_subtotals
+from holdfast.operators.pairing import listings, per_customer
+from holdfast.sources.increments import narrowed_to
 from holdfast.sources.schemas import ACCOUNT_VALUES
+from holdfast.sources.scratch import materialize
 from holdfast.sources.store import Store
 from holdfast.streaming.batches import MicroBatch, consume
 from holdfast.streaming.feeds import CATCH_UP, Pace, read_feed, read_stream
@@ -30,19 +32,25 @@ def stream_churn_rate_by_region(
     """Keep ``churn_by_region`` current as account rows arrive, while the customers stand still."""
     store = Store(spark, output)
     accounts = read_stream(spark, source, "churn", pace).select("customer_id", "balance", "exited")
-    consume(accounts, store, partial(_add_accounts, Bank(spark, source)), pace)
+    bank = Bank(spark, source)
+    regions = listings(bank.customers, "geography_id").sortWithinPartitions("customer_id")
+    consume(accounts, store, partial(_add_accounts, bank, materialize(regions)), pace)
     return store.read("churn_by_region")
 
 
-def _add_accounts(bank: Bank, batch: MicroBatch) -> None:
+def _add_accounts(bank: Bank, regions: DataFrame, batch: MicroBatch) -> None:
+    """``regions`` has the number of ``listings`` of each customer in each region."""
     arrived = per_customer(
         batch.rows,
         accounts=F.count("*"),
         churned=F.count_if(F.col("exited") == 1),
         balance=F.sum("balance"),
     )
-    amounts = with_subtotals(bank.customers, arrived).select(
-        "geography_id", "accounts", "churned", "balance"
+    amounts = (
+        narrowed_to(regions, batch.rows.select("customer_id"))
+        .join(arrived, "customer_id")
+        .withColumns({name: F.col(name) * F.col("listings") for name in arrived.columns[1:]})
+        .drop("customer_id", "listings")
     )
     figures = (
         bank.lookup("geographies")

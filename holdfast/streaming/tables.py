@@ -9,9 +9,10 @@ from holdfast.concurrency import run_together
 from holdfast.operators.changefeed import UPDATE_ORDER, newest
 from holdfast.operators.cleaning import clean_customers, deactivate_exited, has_unreadable_date
 from holdfast.operators.pairing import per_customer
+from holdfast.sources.increments import read_keyed
 from holdfast.sources.schemas import ACCOUNT_VALUES, CUSTOMER_VALUES
 from holdfast.sources.store import Store
-from holdfast.streaming.batches import MicroBatch, consume, read_keyed
+from holdfast.streaming.batches import MicroBatch, consume
 from holdfast.streaming.feeds import CATCH_UP, Pace, read_feed
 
 

@@ -1,19 +1,31 @@
 """Jobs that build on their stored output, under late, repeated and interrupted deliveries."""
 
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.plans.editions import refresh_credit_segment_report
 from holdfast.plans.extracts import load_customer_extracts
 from holdfast.plans.history import build_account_history
 from holdfast.plans.merges import merge_churn_updates, merge_customerinfo_updates
+from holdfast.sources.increments import Increment, narrowed_to
+from holdfast.sources.scratch import small_frame
 from holdfast.sources.store import Store
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, rows, sorted_rows
 from tests.support.tables import account, account_update, customer, customer_update, day
 
 
+def scan_metrics(collected: DataFrame) -> tuple[int, int]:
+    """The rows and files that the one scan of a collected table read."""
+    metrics = collected._jdf.queryExecution().executedPlan().collectLeaves().head().metrics()
+    return metrics.apply("numOutputRows").value(), metrics.apply("numFiles").value()
+
+
 @pytest.mark.parametrize(
     ("job", "feed"),
     [
@@ -40,6 +52,50 @@ def test_overlapping_deliveries_and_a_crash_give_the_result_of_one_run(
     assert_matches_sql(job(spark, second, output), job, bank(**tables))
 
 
+@pytest.mark.parametrize(
+    "job", [merge_churn_updates, merge_customerinfo_updates, build_account_history]
+)
+def test_a_small_delivery_writes_little_until_the_table_is_compacted(
+    spark, bank, output, monkeypatch, job
+):
+    monkeypatch.setattr("holdfast.sources.increments.CHANGES_BEFORE_COMPACTION", 1)
+
+    def delivery(numbers: range) -> str:
+        return bank(
+            churn=map(account, range(300)),
+            customerinfo=map(customer, range(300)),
+            churn_updates=[account_update(n, n % 200, day(n), tenure=n) for n in numbers],
+            customerinfo_updates=[customer_update(n, n % 200, day(n), age=n) for n in numbers],
+        )
+
+    def rows_written_for(numbers: range) -> int:
+        assert_matches_sql(job(spark, delivery(numbers), output), job, delivery(range(numbers.stop)))
+        files = Path(Store(spark, output).latest().path).glob("*/*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    job(spark, delivery(range(200)), output)
+    assert rows_written_for(range(200, 201)) <= 4
+    assert rows_written_for(range(201, 202)) > 200
+
+
+def test_a_lookup_reads_no_more_as_the_history_grows(spark, output, monkeypatch):
+    monkeypatch.setattr("holdfast.sources.increments.RUNS_PER_MERGE", 3)
+    store, rows_a_day, scans = Store(spark, output), 60_000, {}
+    for number in range(11):
+        earlier = store.versions()
+        with store.publish() as version:
+            increment = Increment(store, earlier, version)
+            if number in (4, 10):
+                first_and_last_day = small_frame(spark, [(0,), (number - 1,)], "day int")
+                found = narrowed_to(increment.stored("updates"), first_and_last_day)
+                assert found.toArrow().num_rows == 2 * rows_a_day
+                scans[number] = scan_metrics(found)
+            arrivals = spark.range(rows_a_day, numPartitions=8).withColumn("day", F.lit(number))
+            increment.append("updates", arrivals, by="day")
+    assert max(scanned for scanned, _ in scans.values()) <= 3 * rows_a_day
+    assert scans[10][1] <= 2 * 8
+
+
 def test_a_late_update_neither_overwrites_a_newer_one_nor_undoes_a_delete(spark, bank, output):
     newer = [account_update(1, 1, day(5), tenure=9), account_update(2, 2, day(5), is_delete=True)]
     late = [account_update(3, 1, day(4), tenure=8), account_update(4, 2, day(4))]

@@ -58,7 +58,7 @@ def test_a_batch_that_was_published_before_the_stop_is_not_applied_again(
 
 
 def test_late_scores_alter_and_cancel_alerts_across_a_compaction(spark, bank, output, monkeypatch):
-    monkeypatch.setattr("holdfast.streaming.batches.CHANGES_BEFORE_COMPACTION", 1)
+    monkeypatch.setattr("holdfast.sources.increments.CHANGES_BEFORE_COMPACTION", 1)
     folder = bank(churn_updates=[account_update(1, 1, day(1), credit_score=820)])
 
     def alerts_after(number: int, score: int) -> list[tuple]:
@@ -75,7 +75,7 @@ def test_late_scores_alter_and_cancel_alerts_across_a_compaction(spark, bank, ou
 
 
 def test_a_delete_holds_across_a_compaction(spark, tmp_path, output, monkeypatch):
-    monkeypatch.setattr("holdfast.streaming.batches.CHANGES_BEFORE_COMPACTION", 0)
+    monkeypatch.setattr("holdfast.sources.increments.CHANGES_BEFORE_COMPACTION", 0)
     (tmp_path / "churn_updates.parquet").mkdir()
 
     def accounts_after(*updates: dict) -> list[tuple]:
