@@ -7,7 +7,7 @@ from holdfast.functions.dates import add_days, period_number, utc_month, within_
 from holdfast.functions.ratios import percent
 from holdfast.operators.changefeed import UPDATE_ORDER, is_live
 from holdfast.operators.joins import join_summary
-from holdfast.operators.pairing import per_customer
+from holdfast.operators.pairing import per_customer, undisputed
 from holdfast.operators.timelines import Largest, Nearest, Timelines
 from holdfast.sources.tables import Source, scan_table
 
@@ -104,24 +104,30 @@ def inactivity_spells(spark: SparkSession, source: Source) -> DataFrame:
 def winback_by_exit_month(spark: SparkSession, source: Source) -> DataFrame:
     """Of each month's exits in the feed, how many were followed by a return, and how soon.
 
-    An exit is an update that reports a customer as exited when the one before did not. They return
+    An exit is an update that reports a customer as exited when the one before did not. Before their
+    first update, they count as exited if any of their rows in the account table does. They return
     with the next update that reports them as staying. Recent months have had less time for that.
     """
     stays = F.when(F.col("exited") == 0, F.col("changed_at"))
     updates = (
-        scan_table(spark, source, "churn_updates")
-        .where(is_live() & F.col("exited").isin(0, 1))
-        .select("customer_id", *UPDATE_ORDER, "exited", stays.alias("stayed_at"))
+        _opening_rows_and_updates(spark, source)
+        .where(F.col("exited").isin(0, 1))
+        .select("customer_id", *UPDATE_ORDER, "exited")
     )
 
+    def one_state_per_event(rows: DataFrame) -> DataFrame:
+        states = per_customer(rows, *UPDATE_ORDER, exited=F.max("exited"))
+        return states.withColumn("stayed_at", stays)
+
     def returned_within(days: int) -> Column:
         soon = within_days("changed_at", "returned_at", days)
         return F.count_if(soon).alias(f"returned_in_{days}_days")
 
     return (
-        Timelines.of(updates)
+        Timelines.of(updates, prepare=one_state_per_event)
         .look(had_exited=Nearest("exited", "before"), returned_at=Nearest("stayed_at", "after"))
         .events()
+        .where(F.isnotnull("update_id"))
         .where((F.col("exited") == 1) & ~F.col("had_exited").eqNullSafe(1))
         .groupBy(utc_month("changed_at").alias("month_start"))
         .agg(
@@ -140,33 +146,44 @@ def exits_after_product_change(
     """For each change in the number of products, how often an exit followed within ``exit_days``.
 
     This shows whether giving up a product, or being sold one too many, is a warning sign. Changes
-    that come with the exit itself are no warning and are not counted.
+    that come with the exit itself are no warning and are not counted. A customer's first update is
+    compared with the account table, unless their rows there disagree. Changes that the feed has
+    followed for less than ``exit_days`` are only counted as ``recent_changes``, because they would
+    pull the rate down.
     """
     leaves = F.when(F.col("exited") == 1, F.col("changed_at"))
-    updates = (
-        scan_table(spark, source, "churn_updates")
-        .where(is_live())
-        .select(
-            "customer_id",
-            *UPDATE_ORDER,
-            F.col("num_of_products").alias("to_products"),
-            leaves.alias("left_at"),
-        )
+    updates = _opening_rows_and_updates(spark, source).select(
+        "customer_id", *UPDATE_ORDER, "num_of_products", leaves.alias("left_at")
     )
+
+    def one_count_per_event(rows: DataFrame) -> DataFrame:
+        return per_customer(rows, *UPDATE_ORDER, "left_at", to_products=undisputed("num_of_products"))
+
+    feed_end = scan_table(spark, source, "churn_updates").agg(F.max("changed_at")).scalar()
+    followed_up = F.col("followed_up")
+    exit_followed = followed_up & within_days("changed_at", "exit_at", exit_days)
     return (
-        Timelines.of(updates)
+        Timelines.of(updates, prepare=one_count_per_event)
         .look(from_products=Nearest("to_products", "before"), exit_at=Nearest("left_at", "after"))
         .events()
         .where((F.col("from_products") != F.col("to_products")) & F.isnull("left_at"))
+        .withColumn("followed_up", add_days("changed_at", exit_days) <= feed_end)
         .groupBy("from_products", "to_products")
         .agg(
-            F.count("*").alias("changes"),
-            F.count_if(within_days("changed_at", "exit_at", exit_days)).alias("followed_by_exit"),
+            F.count_if(followed_up).alias("changes"),
+            F.count_if(exit_followed).alias("followed_by_exit"),
+            percent(F.count_if(exit_followed), F.count_if(followed_up), 2).alias("exit_rate"),
+            F.count_if(~followed_up).alias("recent_changes"),
         )
-        .withColumn("exit_rate", percent("followed_by_exit", "changes", 2))
     )
 
 
+def _opening_rows_and_updates(spark: SparkSession, source: Source) -> DataFrame:
+    """The live updates, and the account table's rows, which have no time and so come first."""
+    updates = scan_table(spark, source, "churn_updates").where(is_live())
+    return updates.unionByName(scan_table(spark, source, "churn"), allowMissingColumns=True)
+
+
 def balance_drawdowns(
     spark: SparkSession, source: Source, peak_days: int = 30, exit_days: int = 90
 ) -> DataFrame:

@@ -106,18 +106,53 @@ def average_deposits_by_month(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _openings_and_closings(bank: Bank) -> DataFrame:
-    """Per customer and ``month_start``, a ``change`` of 1 if they became open and -1 if closed."""
-    is_open = ~F.col("exited").eqNullSafe(1)
-    opening = per_customer(bank.accounts, is_open=F.bool_and(is_open))
+def deposit_bridge_by_month(spark: SparkSession, source: Source) -> DataFrame:
+    """What took the open customers' deposits from each month's opening to its closing.
+
+    Customers bring money when they become open, their balances grow or shrink, and they take what
+    they held at the month's start with them when they exit or are deleted.
+    """
+    was_open, is_open, deleted = F.col("was_open"), F.col("is_open"), F.col("is_delete")
+    rise = F.col("deposit") - F.col("deposit_before")
+    flows = {
+        "gained": F.when(is_open & ~was_open, rise),
+        "grown": F.when(is_open & was_open & (rise > 0), rise),
+        "shrunk": F.when(is_open & was_open & (rise < 0), -rise),
+        "lost_to_exits": F.when(~is_open & ~deleted, -rise),
+        "lost_to_deletes": F.when(~is_open & deleted, -rise),
+    }
+    months = Window.partitionBy("customer_id").orderBy("month_start")
+    monthly = (
+        _month_ends(Bank(spark, source), with_deposits=True)
+        .withColumn("was_open", F.lag(is_open, 1, False).over(months))
+        .withColumn("deposit_before", F.zeroifnull(F.lag("deposit").over(months)))
+        .groupBy("month_start")
+        .agg(F.sum(rise).alias("change"), *(F.sum(flow).alias(name) for name, flow in flows.items()))
+    )
+    levels = _with_closing_levels(monthly).withColumn("opening", F.col("closing") - F.col("change"))
+    amounts = (F.col(name).cast("decimal(38,2)") for name in ("opening", *flows, "closing"))
+    return levels.select("month_start", *amounts)
+
+
+def _month_ends(bank: Bank, with_deposits: bool = False) -> DataFrame:
+    """Whether each customer ``is_open`` at the opening, and after each month with an update."""
+    stays = ~F.col("exited").eqNullSafe(1)
+    opening = per_customer(bank.accounts, is_open=F.bool_and(stays), balance=F.sum("balance"))
+    details = ["is_delete", "balance"] if with_deposits else []
     month_ends = latest_updates(
         bank.raw("churn_updates"),
-        [(is_open & ~F.col("is_delete")).alias("is_open")],
+        [(stays & ~F.col("is_delete")).alias("is_open"), *details],
         within=[utc_month("changed_at").alias("month_start")],
     )
+    deposit = F.zeroifnull(F.when(F.col("is_open"), F.col("balance")))
+    return month_ends.unionByName(opening, allowMissingColumns=True).withColumn("deposit", deposit)
+
+
+def _openings_and_closings(bank: Bank) -> DataFrame:
+    """Per customer and ``month_start``, a ``change`` of 1 if they became open and -1 if closed."""
     months = Window.partitionBy("customer_id").orderBy("month_start")
     level = F.col("is_open").cast("int")
-    return month_ends.unionByName(opening, allowMissingColumns=True).select(
+    return _month_ends(bank).select(
         "customer_id",
         "month_start",
         (level - F.lag(level, 1, 0).over(months)).alias("change"),

@@ -74,8 +74,40 @@ def test_only_recent_product_changes_are_followed_by_the_exit(spark, bank):
     held = {0: 3, 10: 2, 20: None, 50: 1}
     updates = [account_update(n, 1, day(n), num_of_products=count) for n, count in held.items()]
     updates.append(account_update(99, 1, day(60), num_of_products=0, exited=1))
+    updates.append(account_update(100, 2, day(80)))
     outcomes = journeys.exits_after_product_change(spark, bank(churn_updates=updates), exit_days=30)
-    assert sorted_rows(outcomes) == [(2, 1, 1, 1, 100.0), (3, 2, 1, 0, 0.0)]
+    assert sorted_rows(outcomes) == [(2, 1, 1, 1, 100.0, 0), (3, 2, 1, 0, 0.0, 0)]
+
+
+def test_a_customer_who_had_left_before_the_feed_does_not_exit_again(spark, bank):
+    updates = [account_update(n, n, day(n), exited=1) for n in (1, 2)]
+    folder = bank(churn=[account(1, exited=1), account(1), account(2)], churn_updates=updates)
+    assert rows(journeys.winback_by_exit_month(spark, folder), "exits") == [(1,)]
+
+
+def test_first_product_changes_count_and_recent_ones_are_set_apart(spark, bank):
+    updates = [
+        account_update(1, 1, day(3)),
+        account_update(2, 1, day(40), exited=1),
+        account_update(3, 2, day(3, microseconds=1)),
+        account_update(4, 3, day(93)),
+    ]
+    opening = [account(n, num_of_products=3) for n in (1, 1, 2, 3)] + [account(3)]
+    outcomes = journeys.exits_after_product_change(spark, bank(churn=opening, churn_updates=updates))
+    assert rows(outcomes) == [(3, 1, 1, 1, 100.0, 1)]
+
+
+def test_the_deposit_bridge_puts_each_change_down_to_one_cause(spark, bank):
+    opening = [account(n, balance=100 * n) for n in (1, 2, 3, 4, 4)] + [account(5, exited=1)]
+    updates = [
+        account_update(1, 1, day(1), balance=130),
+        account_update(2, 2, day(2), balance=None),
+        account_update(3, 3, day(3), exited=1),
+        account_update(4, 4, day(4), is_delete=True),
+        account_update(5, 5, day(5), balance=-7),
+    ]
+    bridge = movements.deposit_bridge_by_month(spark, bank(churn=opening, churn_updates=updates))
+    assert rows(bridge) == [(date(2024, 1, 1), 1400, -7, 30, 200, 300, 800, 123)]
 
 
 def test_monthly_churn_fills_quiet_months_and_ignores_a_brief_absence(spark, bank):
