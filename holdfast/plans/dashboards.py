@@ -34,7 +34,13 @@ def build_customer_profiles(
     Customers without an account stay. ``cohort_size`` is the number of customer rows that joined
     in the same month.
     """
-    bank = Bank(spark, source)
+    profiles = customer_profiles(Bank(spark, source))
+    with Store(spark, output).publish() as version:
+        return version.write("customer_profiles", profiles)
+
+
+def customer_profiles(bank: Bank) -> DataFrame:
+    """The rows that ``build_customer_profiles`` publishes."""
     cohort = F.trunc("bank_doj", "month").alias("cohort")
     cohorts = materialize(
         bank.joining_dates.groupBy(cohort).agg(F.sum("rows").alias("cohort_size"))
@@ -42,9 +48,7 @@ def build_customer_profiles(
     profiles = pair_rows(bank.customers, bank.accounts, "left").select("*", cohort)
     for label, (code, lookup) in PROFILE_LABELS.items():
         profiles = profiles.join(bank.lookup(lookup).toDF(code, label), code, "left").drop(code)
-    profiles = profiles.join(broadcast_if_small(cohorts), "cohort", "left").drop("cohort")
-    with Store(spark, output).publish() as version:
-        return version.write("customer_profiles", profiles)
+    return profiles.join(broadcast_if_small(cohorts), "cohort", "left").drop("cohort")
 
 
 def churn_dashboard_cube(

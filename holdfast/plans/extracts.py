@@ -9,7 +9,7 @@ from holdfast.functions.text import field_value, parse_number, split_fields
 from holdfast.operators.cleaning import clean_customers
 from holdfast.sources.schemas import MONEY, SCHEMAS
 from holdfast.sources.scratch import materialize
-from holdfast.sources.store import Store
+from holdfast.sources.store import Store, Version
 from holdfast.sources.tables import Source, scan_table
 
 _LINE_KEY = ["file_name", "line_no"]
@@ -29,23 +29,30 @@ def load_customer_extracts(
     all.
     """
     store = Store(spark, output)
-    lines = (
-        scan_table(spark, source, "customer_extracts")
-        .where((F.col("line_no") != 1) & F.col("line_text").rlike("[^, ]"))
-        .distinct()
-    )
+    lines = delivered_lines(scan_table(spark, source, "customer_extracts"))
     if store.latest():
         lines = lines.join(loaded_lines(store), _LINE_KEY, "left_anti")
-    checked = materialize(check_lines(lines))
-    fits = F.col("status") == "ok"
     with store.publish() as version:
-        version.write_all(
-            accepted=checked.where(fits).drop("line_text"),
-            quarantine=checked.where(~fits).select(*_LINE_KEY, "status", "line_text"),
-        )
+        write_checked_lines(lines, version)
     return loaded_lines(store)
 
 
+def delivered_lines(extracts: DataFrame) -> DataFrame:
+    """Each line once, without headers and lines that have no content."""
+    return extracts.where((F.col("line_no") != 1) & F.col("line_text").rlike("[^, ]")).distinct()
+
+
+def write_checked_lines(lines: DataFrame, version: Version) -> DataFrame:
+    """Write each line to ``accepted`` or ``quarantine``, and return the accepted ones."""
+    checked = materialize(check_lines(lines))
+    fits = F.col("status") == "ok"
+    written = version.write_all(
+        accepted=checked.where(fits).drop("line_text"),
+        quarantine=checked.where(~fits).select(*_LINE_KEY, "status", "line_text"),
+    )
+    return written["accepted"]
+
+
 def loaded_lines(store: Store) -> DataFrame:
     """Every line that the store holds, with its status and, if accepted, its values."""
     rejected = store.read_appended("quarantine").drop("line_text")
