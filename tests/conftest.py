@@ -50,7 +50,7 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
 def sample_tables() -> str:
     """The folder that holds the sample tables at each scale."""
     if not os.environ.get("TEST_DATA_DIR"):
-        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+        pytest.fail("Set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
