@@ -116,7 +116,7 @@ LAYOUTS = (
 
 
 def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """From ``conv_id`` and a JSON ``record`` to ``conv_id``, ``fingerprint``, ``layout``, ``turns``.
+    """Each ``conv_id`` with the ``fingerprint``, ``layout`` and ``turns`` of its JSON ``record``.
 
     There is one row for each record, repeated ones too, and no shuffle. A null role or text
     becomes empty. A record that is null, not JSON or of no declared layout has a null layout and
@@ -125,7 +125,8 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     known = sorted(set().union(*(layout.paths for layout in layouts)))
     depth = max(1 + path.count(".") + path.count("[]") for path in known)
     record = F.col("record")
-    paths = F.transform(_leaf_paths(record, F.lit(""), depth), lambda path: F.substr(path, F.lit(2)))
+    dotted = _leaf_paths(record, F.lit(""), depth)
+    paths = F.transform(dotted, lambda path: F.substr(path, F.lit(2)))
     fingerprint = F.sha2(F.array_join(F.array_intersect(F.lit(known), paths), "\n"), 256)
     turns = (
         F.when(F.col("layout") == layout.name, F.concat(*(p.read(record) for p in layout.parts)))

@@ -40,7 +40,9 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
     return sorted({fixed | mask for mask in masks})
 
 
-def spanning_links(fingerprints: DataFrame, radius: int, bucket_size: int = BUCKET_SIZE) -> DataFrame:
+def spanning_links(
+    fingerprints: DataFrame, radius: int, bucket_size: int = BUCKET_SIZE
+) -> DataFrame:
     """Pairs ``left`` and ``right`` that connect just what all links within the radius connect.
 
     The input has each ``fingerprint`` once. A task never holds a bucket above ``bucket_size``, or

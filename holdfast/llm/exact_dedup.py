@@ -150,7 +150,8 @@ def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     source = fresh_folder(spark)
-    documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).write.parquet(source)
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts.write.parquet(source)
     return keep_documents(documents, exact_duplicate_groups(spark, source))
 
 

@@ -3,7 +3,7 @@
 Each language is a suffix automaton of labelled text. A document is parsed into the longest phrases
 that occur in that text. Naming a phrase takes about as many bits as naming a place in the
 reference and a length, which normalises for references of unequal size. The language whose phrases
-cost the fewest bits wins. Texts are compared in lower case, with all but letters turned into spaces.
+cost the fewest bits wins. Texts are compared in lower case, with spaces for all but letters.
 """
 
 import math
@@ -55,12 +55,13 @@ def learn_languages(
     if not counts:
         return {}
     sizes = F.broadcast(small_frame(labelled.sparkSession, counts, "lang string, rows long"))
+    by_draw = Window.partitionBy("lang").orderBy("draw", "text")
     references = (
         labelled.withColumn("draw", uniform(seed, "doc_id"))
         .join(sizes, "lang")
         .where(F.col("draw") * F.col("rows") < 2 * sample_documents)
         .where(F.col("text").rlike(r"\p{L}"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text")))
+        .withColumn("place", F.row_number().over(by_draw))
         .where(F.col("place") <= sample_documents)
         .groupBy("lang")
         .applyInArrow(lambda rows: _reference(rows, reference_bytes), "lang string, text binary")

@@ -55,7 +55,7 @@ def main_text(html: str, weights: Weights) -> str:
 
 
 def best_run(scores: Iterable[float]) -> slice:
-    """The first of the contiguous runs with the greatest sum; an empty one if no sum is positive."""
+    """The first contiguous run with the greatest sum; an empty one if no sum is positive."""
     best, best_sum, start, running = slice(0, 0), 0.0, 0, 0.0
     for place, score in enumerate(scores):
         if running <= 0:

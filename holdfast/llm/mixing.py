@@ -131,7 +131,7 @@ def _share_out(
     """Share an amount by weight among the rows of each group, giving none more than its cap.
 
     Take the rows in the order in which they would fill up. If all rows before one are full, the
-    rest get a certain amount per weight. That rises as long as rows do fill up and falls afterwards,
+    rest get a certain amount per weight. That rises while rows do fill up and falls afterwards,
     so its greatest value is the one at which resharing would settle.
     """
     group = Window.partitionBy(*within)

@@ -149,8 +149,8 @@ class _PairRule:
         return (entries & 1).astype(bool)
 
     def _play(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        apart = self._reachable[right]
-        playing, left, right = np.arange(len(left)), self._first_state[left], self._first_state[right]
+        apart, playing = self._reachable[right], np.arange(len(left))
+        left, right = self._first_state[left], self._first_state[right]
         while len(playing):
             border = self._tail[left].astype(np.int64) * self._base + self._head[right]
             found = np.searchsorted(self._merge_pairs, border)

@@ -76,7 +76,8 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to repeated passages, and the digest of the rest."""
     cleaned = remove_repeated_passages(read_table(spark, folder, "documents"))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -122,8 +122,9 @@ class PieceCodec:
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """A text for each list of ids."""
-        rows = slices(np.diff(as_values(lists)[1]), _DECODED_IDS)
-        return pa.chunked_array([self._decode(lists[r]) for r in rows], pa.string()).combine_chunks()
+        sizes = np.diff(as_values(lists)[1])
+        texts = [self._decode(lists[rows]) for rows in slices(sizes, _DECODED_IDS)]
+        return pa.chunked_array(texts, pa.string()).combine_chunks()
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         splits = (self._lattice.split(words[rows]) for rows in text_slices(words, _LATTICE_BYTES))

@@ -46,11 +46,12 @@ def near_duplicate_groups(
     hashed = materialize(documents.select("doc_id", value))
     distinct = materialize(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     links = spanning_links(distinct.select("fingerprint"), max_distance, bucket_size)
-    components = connected_components(links, "left", "right").withColumnRenamed("node", "fingerprint")
+    components = connected_components(links, "left", "right").toDF("fingerprint", "component")
     linked = materialize(distinct.join(components, "fingerprint"))
     names = linked.groupBy("component").agg(F.min("first_id").alias("least_id"))
     renamed = salted_join(linked, names, "component").select("fingerprint", "least_id")
-    named = distinct.union(renamed).groupBy("fingerprint").agg(F.min("first_id").alias("component_id"))
+    least = F.min("first_id").alias("component_id")
+    named = distinct.union(renamed).groupBy("fingerprint").agg(least)
     grouped = salted_join(hashed, materialize(named), "fingerprint")
     return grouped.select("doc_id", "fingerprint", "component_id")
 
@@ -58,7 +59,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The document with the least id of each group, with all its columns; see ``keep_documents``."""
+    """The document with the least id of each group, with all columns; see ``keep_documents``."""
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
     kept = F.col("doc_id") == F.col("component_id")
     return keep_documents(documents, groups.withColumn("kept", kept))

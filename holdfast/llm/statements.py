@@ -1,4 +1,4 @@
-"""Plain SQL for DuckDB that states what two of the corpus queries return, with no regard for scale."""
+"""Plain SQL for DuckDB that states what two of the corpus queries return."""
 
 EXACT_DUPLICATES_SQL = """
 WITH lowered AS (
@@ -36,6 +36,7 @@ WITH split AS (
     FROM repeats
 )
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (is_removed) AS n_removed,
-    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), '')) AS kept_sha256
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), ''))
+        AS kept_sha256
 FROM (SELECT doc_id FROM split) LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 """

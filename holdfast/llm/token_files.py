@@ -182,7 +182,8 @@ def _is_plain_byte_level(settings: dict) -> bool:
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not (splitter["add_prefix_space"] or settings["normalizer"])
-        and not any(map(model.get, ("continuing_subword_prefix", "end_of_word_suffix", "unk_token")))
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and not model.get("unk_token")
         and all(
             token["content"].isascii()
             and set(token["content"].encode()).isdisjoint([SPACE, *_ENDS_CLAUSE])

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from holdfast.sources.scratch import small_frame
 
+SYLLABLES = ("ka", "lo", "mi", "ren", "tus", "ve", "or")
+
 ODD_TEXTS = [
     None,
     "",
@@ -51,10 +53,11 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def prose(seed: int, words: int, syllables: Sequence[str] = "ka lo mi ren tus ve or".split()) -> str:
+def prose(seed: int, words: int, syllables: Sequence[str] = SYLLABLES) -> str:
     """Random words, of which no long run occurs twice."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    drawn = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def least_linked(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:

@@ -59,7 +59,8 @@ def test_optional_fields_and_nulls(spark):
 def test_records_of_no_layout_stay_without_turns(spark):
     mixed = {"prompt": "a", "completion": "b", "output": "c"}
     nested = {"prompt": {"text": "a"}, "completion": "b"}
-    records = [None, "", "{broken", "[1]", "7", {}, {"prompt": "a"}, {"messages": []}, mixed, nested]
+    records = [None, "", "{broken", "[1]", "7", {}]
+    records += [{"prompt": "a"}, {"messages": []}, mixed, nested]
     assert converted(spark, records) == [(None, None)] * len(records)
 
 
@@ -81,7 +82,8 @@ def test_a_new_layout_is_only_declared(spark):
 def test_rows_are_gathered_in_a_fixed_order(spark):
     given = [(1, None, "user", "last"), (1, 2, "b", None), (1, 2, None, "x"), (1, 0, "z", "first")]
     given += [(1, 0, "z", "first"), (None, 0, "user", "alone")]
-    gathered = gather_turns(table(spark, given, "conv_id long, turn long, role string, text string"))
+    columns = "conv_id long, turn long, role string, text string"
+    gathered = gather_turns(table(spark, given, columns))
     assert {row.conv_id: list(map(tuple, row.turns)) for row in gathered.collect()} == {
         1: [("z", "first"), ("z", "first"), ("", "x"), ("b", ""), ("user", "last")],
         None: [("user", "alone")],

@@ -21,7 +21,8 @@ def source(tmp_path) -> str:
 @pytest.fixture
 def deliver(spark, source):
     def add_file(new: list[tuple]) -> None:
-        with_clashing_columns(documents(spark, new)).coalesce(1).write.mode("append").parquet(source)
+        delivery = with_clashing_columns(documents(spark, new))
+        delivery.coalesce(1).write.mode("append").parquet(source)
 
     return add_file
 

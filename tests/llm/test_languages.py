@@ -62,7 +62,8 @@ def test_only_labelled_letters_are_learned_within_the_bound(model):
 
 
 def test_odd_texts_get_a_language_if_they_have_a_letter(spark, model):
-    result = identify_languages(with_clashing_columns(documents(spark, enumerate(ODD_TEXTS))), model)
+    odd = with_clashing_columns(documents(spark, enumerate(ODD_TEXTS)))
+    result = identify_languages(odd, model)
     for text, (_, lang, score) in zip(ODD_TEXTS, sorted_rows(result), strict=True):
         if any(map(str.isalpha, text or "")):
             assert lang in model and 0.5 <= score <= 1
@@ -83,7 +84,8 @@ def test_tied_languages_go_by_name(spark):
 
 
 def test_the_filter_keeps_whole_rows_of_the_wanted_languages(spark, model):
-    rows = [(None, "kalo miren"), (1, "renka"), (1, "renka"), (2, "шуда stqu"), (3, "42"), (4, None)]
+    rows = [(None, "kalo miren"), (1, "renka"), (1, "renka"), (2, "шуда stqu")]
+    rows += [(3, "42"), (4, None)]
     given_rows = with_clashing_columns(documents(spark, rows))
     kept = keep_languages(given_rows, model, ["aa"])
     assert kept.columns == given_rows.columns

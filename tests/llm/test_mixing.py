@@ -68,7 +68,8 @@ def test_documents_are_drawn_in_proportion_to_their_priority(spark):
 
 def test_odd_rows_are_mixed_alike_however_they_are_partitioned(spark):
     given = [(n, [None, "a", "unlisted"][n % 3], text) for n, text in enumerate(ODD_TEXTS)]
-    given += [(None, "a", "no id"), (50, "a", "twice"), (50, "a", "twice"), (51, None, "w " * 10**6)]
+    given += [(None, "a", "no id"), (50, "a", "twice"), (50, "a", "twice")]
+    given += [(51, None, "w " * 10**6)]
     rows, weights = with_clashing_columns(table(spark, given, COLUMNS)), {None: 1, "a": 1}
     allotted = allot_copies(rows, weights).collect()
     assert Counter((r.doc_id, r.size) for r in allotted) == Counter(

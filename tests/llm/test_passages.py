@@ -58,7 +58,8 @@ def test_shared_passages_copies_and_loops_are_removed_but_not_their_first_occurr
 
 def test_a_common_phrase_does_not_give_its_surroundings_one_key():
     line = prose(0, 14)
-    words = split_words(pa.array([f"{prose(n, 20)} {line} {prose(n + 999, 20)}" for n in range(1, 500)]))
+    texts = [f"{prose(n, 20)} {line} {prose(n + 999, 20)}" for n in range(1, 500)]
+    words = split_words(pa.array(texts))
     keys = Counter(find_stretches(words, 20).keys.tolist())
     busy = pa.array([key for key, count in keys.items() if count > 10])
     assert max(keys.values()) > 300

@@ -73,7 +73,8 @@ def test_odd_rows_make_the_round_trip(spark, model_path, library):
 
 
 def test_an_empty_table_gives_no_rows(spark, model_path):
-    assert decode_pieces(encode_pieces(documents(spark, []), model_path), model_path).collect() == []
+    encoded = encode_pieces(documents(spark, []), model_path)
+    assert decode_pieces(encoded, model_path).collect() == []
 
 
 def test_the_query_equals_the_library(spark, corpus, corpus_documents, library):

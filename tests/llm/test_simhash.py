@@ -82,8 +82,9 @@ def test_odd_texts_get_their_plain_fingerprints(spark):
 
 def test_one_document_of_each_group_stays(spark):
     original, other = prose(1, 3_000), prose(2, 3_000)
-    given = [(None, "no id"), (1, original), (2, other), (2, other), (3, original.upper() + " more")]
-    given_rows = with_clashing_columns(documents(spark, [*given, (4, None), (5, "")]))
+    given = [(None, "no id"), (1, original), (2, other), (2, other)]
+    given += [(3, original.upper() + " more"), (4, None), (5, "")]
+    given_rows = with_clashing_columns(documents(spark, given))
     kept = drop_near_duplicates(given_rows)
     assert kept.columns == given_rows.columns
     assert sorted_rows(kept, "doc_id") == [(None,), (1,), (2,), (4,)]
