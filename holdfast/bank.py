@@ -47,10 +47,11 @@ class Bank:
         return broadcast_if_small(self.cleaned(name))
 
     def customers_with(self, need: Subtotals, how: str = "inner") -> DataFrame:
-        """The customer rows with subtotals of their accounts, from the source's join if it has one."""
-        shared = self._source.join.read(need, how) if isinstance(self._source, JoinedTables) else None
-        if shared is not None:
-            return shared
+        """Customer rows with subtotals of their accounts, from the source's join if it has one."""
+        if isinstance(self._source, JoinedTables):
+            shared = self._source.join.read(need, how)
+            if shared is not None:
+                return shared
         return with_subtotals(self.customers, need.of(self.accounts), how)
 
     @property

@@ -72,7 +72,7 @@ class SegmentRules:
     stages_by_balance: tuple[str, ...] = ()
 
     def account_labels(self, prefix: str = "") -> list[Column]:
-        """What an account decides: its ``balance_range``, and the ``balance_stage`` that it fits."""
+        """What an account decides: its ``balance_range`` and the ``balance_stage`` it fits."""
         return [
             self.balance.label("balance").alias(f"{prefix}balance_range"),
             self._first_stage("balance").alias(f"{prefix}balance_stage"),

@@ -99,6 +99,9 @@ def _open_customers(bank: Bank, updates: DataFrame, days_ahead: int, moment: Col
     def days_since(instant: Column) -> Column:
         return (F.unix_seconds(moment) - F.unix_seconds(instant)) / SECONDS_PER_DAY
 
+    def below_peak(name: str) -> Column:
+        return F.zeroifnull(F.try_subtract(f"peak_{name}", name))
+
     feed_days = F.greatest(days_since(earlier.agg(F.min(changed_at)).scalar()), F.lit(1))
     share_of_peak = F.when(F.col("peak_balance") > 0, F.col("balance") / F.col("peak_balance"))
     behaviour = {
@@ -106,8 +109,8 @@ def _open_customers(bank: Bank, updates: DataFrame, days_ahead: int, moment: Col
         "updates_a_year": 365 * F.col("earlier_updates") / feed_days,
         "days_since_update": F.coalesce(days_since(changed_at), feed_days),
         "share_of_peak_balance": F.coalesce(share_of_peak, F.lit(1.0)),
-        "credit_score_drop": F.zeroifnull(F.try_subtract("peak_credit_score", "credit_score")),
-        "products_given_up": F.zeroifnull(F.try_subtract("peak_num_of_products", "num_of_products")),
+        "credit_score_drop": below_peak("credit_score"),
+        "products_given_up": below_peak("num_of_products"),
     }
     return materialize(
         customers.where(~F.col("is_delete") & ~F.col("exited").eqNullSafe(1))

@@ -27,7 +27,9 @@ from holdfast.sources.tables import Source
 LOOKUP_TABLES = ("geographies", "gender", "exitcustomer", "creditcard", "activecustomer")
 BANK_TABLES = ("customerinfo", "churn", *LOOKUP_TABLES)
 
-_LOG_COLUMNS = "rule_name string, table_name string, rows_in long, rows_affected long, rows_out long"
+_LOG_COLUMNS = (
+    "rule_name string, table_name string, rows_in long, rows_affected long, rows_out long"
+)
 
 
 def clean_customerinfo(

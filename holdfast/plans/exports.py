@@ -60,7 +60,8 @@ def _folder_name() -> Column:
     """A name that any file system takes, and that differs for any two region names."""
     name = F.col("geography_location")
     readable = F.substring(F.regexp_replace(name, "[^A-Za-z0-9]+", "_"), 1, 40)
-    return F.coalesce(F.concat(readable, F.lit("-"), F.substring(F.md5(name), 1, 12)), F.lit("none"))
+    unique = F.substring(F.md5(name), 1, 12)
+    return F.coalesce(F.concat(readable, F.lit("-"), unique), F.lit("none"))
 
 
 def _control_totals(profiles: DataFrame) -> DataFrame:

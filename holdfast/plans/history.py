@@ -86,7 +86,7 @@ def _revise_history(increment: Increment, arrivals: DataFrame) -> None:
 
 
 def _assemble(store: Store, versions: Sequence[Version]) -> DataFrame:
-    """The whole history of the first version, with each customer's newest revision in the others."""
+    """The first version's whole history, with each customer's newest revision in the others."""
     compacted, *later = versions
     history = compacted.read(_HISTORY)
     if not later:

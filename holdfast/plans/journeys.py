@@ -157,7 +157,8 @@ def exits_after_product_change(
     )
 
     def one_count_per_event(rows: DataFrame) -> DataFrame:
-        return per_customer(rows, *UPDATE_ORDER, "left_at", to_products=undisputed("num_of_products"))
+        count = undisputed("num_of_products")
+        return per_customer(rows, *UPDATE_ORDER, "left_at", to_products=count)
 
     feed_end = scan_table(spark, source, "churn_updates").agg(F.max("changed_at")).scalar()
     followed_up = F.col("followed_up")

@@ -38,7 +38,9 @@ class MergedTable:
     combine: Merge
     apply: Callable[[DataFrame, DataFrame], DataFrame]
 
-    def merge(self, store: Store, opening: Callable[[], DataFrame], delivery: DataFrame) -> DataFrame:
+    def merge(
+        self, store: Store, opening: Callable[[], DataFrame], delivery: DataFrame
+    ) -> DataFrame:
         """Publish a delivery and return the table. An empty store starts from ``opening``."""
         earlier = store.versions()
         with store.publish() as version:

@@ -127,7 +127,7 @@ def deposit_bridge_by_month(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("was_open", F.lag(is_open, 1, False).over(months))
         .withColumn("deposit_before", F.zeroifnull(F.lag("deposit").over(months)))
         .groupBy("month_start")
-        .agg(F.sum(rise).alias("change"), *(F.sum(flow).alias(name) for name, flow in flows.items()))
+        .agg(F.sum(rise).alias("change"), *(F.sum(flows[name]).alias(name) for name in flows))
     )
     levels = _with_closing_levels(monthly).withColumn("opening", F.col("closing") - F.col("change"))
     amounts = (F.col(name).cast("decimal(38,2)") for name in ("opening", *flows, "closing"))

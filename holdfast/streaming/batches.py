@@ -30,7 +30,8 @@ class MicroBatch(Increment):
 
     def stored_near(self, name: str, day: str, rows: DataFrame, margin: int = 0) -> DataFrame:
         """At least the stored rows whose ``day`` is within ``margin`` days of one in ``rows``."""
-        around = F.transform(F.sequence(F.lit(-margin), F.lit(margin)), lambda n: F.date_add(day, n))
+        shifts = F.sequence(F.lit(-margin), F.lit(margin))
+        around = F.transform(shifts, lambda shift: F.date_add(day, shift))
         days = rows.select(day).distinct().select(F.explode(around).alias(day))
         return narrowed_to(self.stored(name), days)
 

@@ -93,8 +93,8 @@ def test_first_product_changes_count_and_recent_ones_are_set_apart(spark, bank):
         account_update(4, 3, day(93)),
     ]
     opening = [account(n, num_of_products=3) for n in (1, 1, 2, 3)] + [account(3)]
-    outcomes = journeys.exits_after_product_change(spark, bank(churn=opening, churn_updates=updates))
-    assert rows(outcomes) == [(3, 1, 1, 1, 100.0, 1)]
+    folder = bank(churn=opening, churn_updates=updates)
+    assert rows(journeys.exits_after_product_change(spark, folder)) == [(3, 1, 1, 1, 100.0, 1)]
 
 
 def test_the_deposit_bridge_puts_each_change_down_to_one_cause(spark, bank):

@@ -66,7 +66,8 @@ def test_an_export_without_customers_has_no_totals(spark, empty_bank):
 
 
 def test_reports_from_the_renamed_table_equal_the_original_ones(spark, awkward_bank, output):
-    totals = {name: rest for name, *rest in rows(report_after_card_rename(spark, awkward_bank, output))}
+    summary = report_after_card_rename(spark, awkward_bank, output)
+    totals = {name: figures for name, *figures in rows(summary)}
     store = Store(spark, output)
     assert "has_creditcard" in store.read("churn_renamed").columns
     for job, column in CARD_OUTPUTS.items():

@@ -69,7 +69,8 @@ def test_a_small_delivery_writes_little_until_the_table_is_compacted(
         )
 
     def rows_written_for(numbers: range) -> int:
-        assert_matches_sql(job(spark, delivery(numbers), output), job, delivery(range(numbers.stop)))
+        table = job(spark, delivery(numbers), output)
+        assert_matches_sql(table, job, delivery(range(numbers.stop)))
         files = Path(Store(spark, output).latest().path).glob("*/*.parquet")
         return sum(pq.read_metadata(file).num_rows for file in files)
 

@@ -34,7 +34,8 @@ def test_equal_stayers_are_chosen_by_id(spark, bank, stayers):
     folder = bank(
         customerinfo=map(customer, numbers), churn=[account(n, exited=int(n == 0)) for n in numbers]
     )
-    assert sorted_rows(find_leaver_lookalikes(spark, folder)) == [(0, n, n, 0) for n in numbers[1:6]]
+    found = sorted_rows(find_leaver_lookalikes(spark, folder))
+    assert found == [(0, n, n, 0) for n in numbers[1:6]]
 
 
 def test_risks_ahead_beat_counting_updates_without_seeing_past_the_cutoff(spark, sample_tables):

@@ -34,7 +34,8 @@ def test_columns_come_in_declared_order(spark, empty_bank):
 
 
 def test_stored_columns_can_go_by_other_names(spark, tmp_path):
-    spark.sql("SELECT 1L AS code, 'x' AS gender_category").write.parquet(f"{tmp_path}/gender.parquet")
+    stored = spark.sql("SELECT 1L AS code, 'x' AS gender_category")
+    stored.write.parquet(f"{tmp_path}/gender.parquet")
     mapped = with_column_names(spark, str(tmp_path), gender={"code": "gender_id"})
     assert sorted_rows(scan_table(spark, mapped, "gender")) == [(1, "x")]
     with pytest.raises(SchemaMismatchError):

@@ -164,6 +164,7 @@ def test_segment_rules_are_the_callers_to_choose(spark, bank):
     assert rows(segments.segment_rule_impact(spark, folder)) == [
         ("Very High", "Old", "Low", "Middle aged", 2, 1, 0, Decimal("100001"))
     ]
-    own = SegmentRules(Banding((Band("Rich", 1_000),), "Other"), Banding((Band("40+", 40),), "Young"))
+    ranges = Banding((Band("Rich", 1_000),), "Other")
+    own = SegmentRules(ranges, Banding((Band("40+", 40),), "Young"))
     assert rows(segments.segments_by_balance_and_age(spark, folder, own)) == [("Rich", "40+", 1)]
     assert rows(segments.segment_rule_impact(spark, folder, own, own))[0][:4] == ("Rich", "40+") * 2
