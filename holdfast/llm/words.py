@@ -6,8 +6,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import TextFunction, as_bytes, surround, text_column, to_lists, to_texts
+from holdfast.llm.arrays import TextFunction, as_bytes, surround, to_lists, to_texts
 
 SPACE = ord(" ")
 
@@ -31,7 +32,10 @@ class Words:
 
 def split_words(texts: pa.Array) -> Words:
     """Split all texts at once."""
-    data, offsets, blank, ends_word = _scan(texts)
+    data, offsets = as_bytes(surround(texts, after=" "))
+    blank = (data == SPACE) | ((data >= 0x09) & (data <= 0x0D))
+    ends_word = np.zeros(len(data), bool)
+    ends_word[1:] = blank[1:] & ~blank[:-1]
     kept = ~blank | ends_word
     data, spaces = data[kept], np.flatnonzero(blank[kept])
     data[spaces] = SPACE
@@ -41,12 +45,7 @@ def split_words(texts: pa.Array) -> Words:
 
 def word_count(text: Column) -> Column:
     """The number of words in a text."""
-
-    def count(texts: pa.Array) -> pa.Array:
-        _, offsets, _, ends_word = _scan(texts)
-        return pa.array(np.diff(np.searchsorted(np.flatnonzero(ends_word), offsets)))
-
-    return text_column(count, text, "long")
+    return F.zeroifnull(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))).cast("long")
 
 
 class WordMemory:
@@ -80,11 +79,3 @@ class WordMemory:
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
-
-
-def _scan(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    data, offsets = as_bytes(surround(texts, after=" "))
-    blank = (data == SPACE) | ((data >= 0x09) & (data <= 0x0D))
-    ends_word = np.zeros(len(data), bool)
-    ends_word[1:] = blank[1:] & ~blank[:-1]
-    return data, offsets, blank, ends_word
