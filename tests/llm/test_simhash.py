@@ -64,13 +64,16 @@ def test_a_dense_crowd_is_connected_without_writing_its_pairs(spark):
     assert len(links) < 30 * 2_048
 
 
-def test_the_query_equals_the_plain_version(spark, corpus, corpus_documents):
-    values = {row["doc_id"]: plain_fingerprint(row["text"]) for row in corpus_documents}
+def test_the_query_equals_the_plain_version(spark, corpus_documents, tmp_path):
+    texts = {row["doc_id"]: row["text"] for row in corpus_documents}
+    texts |= {-1 - doc_id: f"{texts[doc_id]} edited" for doc_id in list(texts)[:100]}
+    documents(spark, texts.items()).write.parquet(str(tmp_path / "documents.parquet"))
+    values = {doc_id: plain_fingerprint(text) for doc_id, text in texts.items()}
     close = [(a, b) for a, b in combinations(values, 2) if distance(values[a], values[b]) <= 3]
     least = least_linked(values, close)
     expected = sorted((doc_id, f"{value:016x}", least[doc_id]) for doc_id, value in values.items())
     assert any(values[a] != values[b] for a, b in close)
-    assert sorted_rows(near_duplicates(spark, corpus)) == expected
+    assert sorted_rows(near_duplicates(spark, str(tmp_path))) == expected
 
 
 def test_odd_texts_get_their_plain_fingerprints(spark):
