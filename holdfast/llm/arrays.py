@@ -9,16 +9,27 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Spark sizes Arrow batches by rows. Tasks work through them in slices of this much text, so that
-# their memory depends on the longest document and on nothing else.
+# Tasks work through Arrow batches in slices of this much text, so that their memory depends on the
+# longest document and on nothing else.
 SLICE_BYTES = 4 * 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 TextFunction = Callable[[pa.Array], pa.Array]
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand over about one slice at a time, unless the session has a limit of its own.
+
+    Its default is 64 MB, of which a task holds several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(SLICE_BYTES * 7 // 8))
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """The offsets of rows with the given sizes."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -70,6 +81,7 @@ def text_column(
     function: TextFunction, text: Column, returns: str, limit: int = SLICE_BYTES
 ) -> Column:
     """A column that ``function`` computes from slices of ``text``."""
+    prefer_small_batches(SparkSession.active())
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:

@@ -27,6 +27,7 @@ from holdfast.llm.arrays import (
     join_texts,
     offsets_of,
     owners,
+    prefer_small_batches,
     ranges,
     sliced_by_text,
     slices,
@@ -66,6 +67,7 @@ def remove_repeated_passages(
     no place in the order and are left out. Rows that share an id count as one document, with the
     greatest of their texts. Other columns are ignored.
     """
+    prefer_small_batches(documents.sparkSession)
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     rows = rows.where(F.isnotnull("doc_id"))
     busy = _busy_anchors(rows.where(uniform(0, "doc_id") < busy_sample), window)
