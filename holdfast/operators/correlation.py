@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.operators.pairing import per_customer, with_subtotals
+from holdfast.operators.pairing import Subtotals, with_subtotals
 
 ColumnPair = tuple[str, str]
 
@@ -31,14 +31,45 @@ def pair_correlations(
     either column is constant, and the row is missing if there is no such pair. ``partners`` is the
     table that is reduced, so it should be the one with fewer of the columns.
     """
-    measures = list(dict.fromkeys(name for pair in column_pairs for name in pair))
-    reduced = [name for name in measures if name in partners.columns]
-    cells = with_subtotals(rows, _moments_per_customer(partners, reduced, column_pairs))
+    reduced = [name for name in _measures(column_pairs) if name in partners.columns]
+    cells = with_subtotals(rows, moments(reduced, column_pairs).of(partners))
+    return cell_correlations(cells, reduced, column_pairs, populations)
+
+
+def moments(
+    measures: Sequence[str], column_pairs: Sequence[ColumnPair], where: str = "true"
+) -> Subtotals:
+    """Each id's row count, means, ranges and covariances, apart by what its rows lack."""
+    products = [(name, name) for name in measures]
+    products += [(a, b) for a, b in column_pairs if a in measures and b in measures]
+    # Rows that lack what every pair needs count nowhere. With a single measure this leaves the id
+    # as the only group key, so that the join can reuse the shuffle.
+    needed = [name for name in measures if all(name in pair for pair in column_pairs)]
+    return Subtotals(
+        {
+            "weight": "count(*)",
+            **{f"covariance_{a}_{b}": f"covar_pop({a}, {b})" for a, b in products},
+            **{f"{name}_low": f"min(double({name}))" for name in measures},
+            **{f"{name}_high": f"max(double({name}))" for name in measures},
+            **{name: f"avg(double({name}))" for name in measures},
+        },
+        " AND ".join([f"({where})", *(f"{name} IS NOT NULL" for name in needed)]),
+        _lacking([name for name in measures if name not in needed]),
+    )
+
+
+def cell_correlations(
+    cells: DataFrame,
+    reduced: Sequence[str],
+    column_pairs: Sequence[ColumnPair],
+    populations: Mapping[str, str],
+) -> DataFrame:
+    """``pair_correlations`` for rows already joined to the ``moments`` of the reduced measures."""
     # Spark's covariance takes no weights, so first pool each class of cells that are equally heavy
     # and lack the same measures. With n partners there are at most sqrt(2n) weights.
     classes = cells.groupBy(
         "weight",
-        *_lacking(measures),
+        *_lacking(_measures(column_pairs)),
         *(F.expr(rule).alias(f"is_{name}") for name, rule in populations.items()),
     ).agg(
         (F.count("*") * F.col("weight")).alias("pairs"),
@@ -56,25 +87,8 @@ def _lacking(measures: Sequence[str]) -> list[Column]:
     return [F.isnull(name).alias(f"lacks_{name}") for name in measures]
 
 
-def _moments_per_customer(
-    table: DataFrame, measures: Sequence[str], column_pairs: Sequence[ColumnPair]
-) -> DataFrame:
-    """Each id's row count, means, ranges and covariances, apart by what its rows lack."""
-    products = [(name, name) for name in measures]
-    products += [(a, b) for a, b in column_pairs if a in measures and b in measures]
-    values = table.select("customer_id", *(F.col(name).cast("double") for name in measures))
-    # Rows that lack what every pair needs count nowhere. With a single measure this leaves the id
-    # as the only group key, so that the join can reuse the shuffle.
-    needed = [name for name in measures if all(name in pair for pair in column_pairs)]
-    return per_customer(
-        values.dropna(subset=needed),
-        *_lacking([name for name in measures if name not in needed]),
-        weight=F.count("*"),
-        **{f"covariance_{a}_{b}": F.covar_pop(a, b) for a, b in products},
-        **{f"{name}_low": F.min(name) for name in measures},
-        **{f"{name}_high": F.max(name) for name in measures},
-        **{name: F.avg(name) for name in measures},
-    )
+def _measures(column_pairs: Sequence[ColumnPair]) -> list[str]:
+    return list(dict.fromkeys(name for pair in column_pairs for name in pair))
 
 
 def _class_moments(a: str, b: str, reduced: Sequence[str]) -> Column:

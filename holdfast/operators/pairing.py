@@ -23,8 +23,8 @@ class Subtotals:
     """What a report needs to know of each customer's accounts.
 
     ``measures`` are SQL aggregates by name, taken over the accounts that meet ``where`` and apart
-    for each combination of the ``labels``. A report may only add them up, take their extremes or
-    count distinct values, so that it does not notice if they are divided by further labels.
+    for each combination of the ``labels``. A report may only add or pool them, take their extremes
+    or count distinct values, so that it does not notice if they are divided by further labels.
     """
 
     measures: Mapping[str, str]

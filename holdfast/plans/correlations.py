@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.bank import Bank
-from holdfast.operators.correlation import pair_correlations
-from holdfast.sources.scratch import materialize, small_frame
+from holdfast.operators.correlation import cell_correlations, moments, pair_correlations
+from holdfast.operators.pairing import Subtotals
+from holdfast.sources.scratch import small_frame
 from holdfast.sources.tables import Source
 
 MEASURES = ("age", "balance", "credit_score", "estimated_salary", "num_of_products", "tenure")
@@ -32,6 +33,11 @@ class SalaryReport(NamedTuple):
         """The two columns to correlate."""
         return "estimated_salary", self.measure
 
+    @property
+    def subtotals(self) -> Subtotals:
+        """What the report needs to know of each customer's accounts."""
+        return moments([self.measure], [self.columns], POPULATIONS[self.population])
+
 
 _BALANCE_ALL = SalaryReport("balance", "all", "correlation_all_customers")
 _BALANCE_CHURNED = SalaryReport("balance", "churned", "correlation_churned_customers")
@@ -59,17 +65,12 @@ def corr_salary_credit_score(spark: SparkSession, source: Source) -> DataFrame:
     return _salary_report(Bank(spark, source), _CREDIT_SCORE)
 
 
-def all_salary_reports(bank: Bank) -> dict[str, DataFrame]:
-    """The four salary reports by name, at the cost of one."""
-    reports = {
-        corr_salary_balance_all: _BALANCE_ALL,
-        corr_salary_balance_churned: _BALANCE_CHURNED,
-        corr_salary_balance_retained: _BALANCE_RETAINED,
-        corr_salary_credit_score: _CREDIT_SCORE,
-    }
-    column_pairs = sorted({report.columns for report in reports.values()})
-    found = materialize(pair_correlations(bank.accounts, bank.customers, column_pairs, POPULATIONS))
-    return {job.__name__: _pick(found, report) for job, report in reports.items()}
+SALARY_REPORT_NEEDS = {
+    corr_salary_balance_all: _BALANCE_ALL.subtotals,
+    corr_salary_balance_churned: _BALANCE_CHURNED.subtotals,
+    corr_salary_balance_retained: _BALANCE_RETAINED.subtotals,
+    corr_salary_credit_score: _CREDIT_SCORE.subtotals,
+}
 
 
 def correlation_matrix(spark: SparkSession, source: Source) -> DataFrame:
@@ -90,13 +91,7 @@ def correlation_matrix(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _salary_report(bank: Bank, report: SalaryReport) -> DataFrame:
-    members = bank.accounts.where(POPULATIONS[report.population])
-    everyone = {report.population: "true"}
-    return _pick(pair_correlations(bank.customers, members, [report.columns], everyone), report)
-
-
-def _pick(correlations: DataFrame, report: SalaryReport) -> DataFrame:
-    """The aggregate makes this one row even if there are no pairs."""
-    wanted = (F.col("population") == report.population) & (F.col("column_b") == report.measure)
-    rounded = F.round(F.max("correlation"), _PLACES)
-    return correlations.where(wanted).agg(rounded.alias(report.heading))
+    cells, everyone = bank.customers_with(report.subtotals), {report.population: "true"}
+    found = cell_correlations(cells, [report.measure], [report.columns], everyone)
+    # The aggregate makes this one row even if there are no pairs.
+    return found.agg(F.round(F.max("correlation"), _PLACES).alias(report.heading))

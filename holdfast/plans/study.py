@@ -14,13 +14,13 @@ from holdfast.plans import (
     audits,
     balances,
     churn_rates,
+    correlations,
     products,
     salaries,
     segments,
     signups,
 )
 from holdfast.plans.cleaning import write_all_cleaned, write_renamed_accounts
-from holdfast.plans.correlations import all_salary_reports
 from holdfast.sources.scratch import small_frame
 from holdfast.sources.store import Store, Version
 from holdfast.sources.tables import Source
@@ -30,7 +30,6 @@ RAW_AUDITS = (audits.audit_nulls_customerinfo,)
 
 CLEANED_AUDITS = (audits.audit_nulls_churn, audits.audit_exited_active, audits.audit_surname_marks)
 
-# The four salary correlations come on top of these. They share one pass over the tables.
 REPORTS = (
     balances.balance_by_region,
     balances.churned_balance_by_product_count,
@@ -54,6 +53,7 @@ REPORTS = (
     signups.signups_by_year,
     signups.signups_by_month,
     signups.signups_year_month_totals,
+    *correlations.SALARY_REPORT_NEEDS,
 )
 
 
@@ -89,6 +89,7 @@ def write_reports(cleaned: Mapping[str, DataFrame], version: Version) -> Mapping
         churn_rates.churned_tenure_by_age_bracket: churn_rates.LEAVER_TENURES,
         churn_rates.region_churn_rank: churn_rates.LEAVER_BALANCES,
         products.age_buckets_below_avg_cards: products.CARDS,
+        **correlations.SALARY_REPORT_NEEDS,
     }
 
     def write_from_one_join() -> Mapping[str, DataFrame]:
@@ -99,7 +100,6 @@ def write_reports(cleaned: Mapping[str, DataFrame], version: Version) -> Mapping
     written = run_together(
         spark,
         write_from_one_join,
-        lambda: version.write_all(**all_salary_reports(Bank(spark, cleaned))),
         *(partial(_write, job, cleaned, version) for job in REPORTS if job not in needs),
     )
     return ChainMap(*written)
