@@ -8,7 +8,7 @@ all other text as it is. Roles are percent-encoded, which leaves ordinary ones a
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 
+# A fold copies its list of spans at every turn, so it is given only this many turns at a time.
+_TURNS_PER_BLOCK = 64
+
 
 def format_chats(chats: DataFrame, trained_roles: Sequence[str] = ("assistant",)) -> DataFrame:
     """Replace ``turns`` by the ``formatted`` text and its ``loss_mask``, row by row.
@@ -58,11 +61,34 @@ def read_masked(formatted: Column, loss_mask: Column) -> Column:
             lambda span: _unescape(F.substring(data, span.start + 1, span.length).cast("string")),
         )
 
-    # Going through an array of one converts the text once, instead of once for each span.
-    return F.transform(F.array(formatted.cast("binary")), cut)[0]
+    return _with_value(formatted.cast("binary"), cut)
+
+
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once, however often ``use`` refers to it, by way of an array of one."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _mask(turns: Column) -> Column:
+    """The spans of each block of turns, moved on by the bytes of the blocks before it."""
+
+    def moved(block: Column, earlier: Column) -> Column:
+        def shift(by: Column) -> Column:
+            return F.transform(block.spans, lambda span: span.withField("start", span.start + by))
+
+        return F.aggregate(earlier.position, F.lit(0), lambda total, size: total + size, shift)
+
+    def joined(blocks: Column) -> Column:
+        return F.flatten(F.transform(blocks, lambda block, n: moved(block, F.slice(blocks, 1, n))))
+
+    firsts = F.sequence(F.lit(1), F.array_size(turns) + 1, F.lit(_TURNS_PER_BLOCK))
+    blocks = F.transform(firsts, lambda first: _block_mask(F.slice(turns, first, _TURNS_PER_BLOCK)))
+    return _with_value(blocks, joined)
+
+
+def _block_mask(turns: Column) -> Column:
+    """The ``spans`` of some turns that are written from byte 0, and the ``position`` after them."""
+
     def advance(done: Column, turn: Column) -> Column:
         start, length = done.position + F.octet_length(turn.header), F.octet_length(turn.body)
         span = F.struct(start.alias("start"), length.alias("length"))
@@ -71,7 +97,7 @@ def _mask(turns: Column) -> Column:
 
     no_spans = F.array().cast("array<struct<start:int,length:int>>")
     nothing = F.struct(F.lit(0).alias("position"), no_spans.alias("spans"))
-    return F.aggregate(turns, nothing, advance, lambda done: done.spans)
+    return F.aggregate(turns, nothing, advance)
 
 
 def _escape(text: Column) -> Column:

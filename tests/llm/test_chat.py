@@ -122,3 +122,17 @@ def test_formatting_needs_no_python_or_shuffle_and_takes_an_empty_table(spark, c
     plan = capsys.readouterr().out
     assert not any(step in plan for step in ("Python", "Arrow", "Exchange"))
     assert format_chats(canonical_turns(table(spark, [], RECORDS))).collect() == []
+
+
+@pytest.mark.parametrize("lengths", [(1, 63, 64, 65, 128, 129), (100_000,)])
+def test_the_mask_follows_a_conversation_of_any_length(spark, lengths):
+    def turn(number):
+        role = F.when(number % 3 == 2, "user").otherwise("assistant")
+        return F.struct(role.alias("role"), F.concat(F.lit("é"), number).alias("text"))
+
+    turns = F.transform(F.sequence(F.lit(1), "n"), turn)
+    chats = table(spark, [(n,) for n in lengths], "n int").withColumn("turns", turns)
+    read = format_chats(chats).select("n", read_masked(F.col("formatted"), F.col("loss_mask")))
+    assert dict(read.collect()) == {
+        n: [f"é{number}" for number in range(1, n + 1) if number % 3 != 2] for n in lengths
+    }
