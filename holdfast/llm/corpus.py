@@ -35,6 +35,14 @@ def uniform(seed: int, *columns: Column | str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 12) + 0.5) / float(2**52)
 
 
+def stand_in(identifier: str, content: str) -> Column:
+    """A hash of the content where the id is null, so that such rows do not all draw one number.
+
+    It is null for the other rows, and a null column has no effect on ``uniform``.
+    """
+    return F.when(F.isnull(identifier), F.xxhash64(content))
+
+
 def broadcast_if_few(stored: DataFrame) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast if it has at most ``MAX_BROADCAST_ROWS``."""
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored

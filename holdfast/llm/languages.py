@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import as_code_points, surround, text_column, text_slices
-from holdfast.llm.corpus import uniform
+from holdfast.llm.corpus import stand_in, uniform
 from holdfast.llm.suffix_automaton import Lanes, SuffixAutomaton
 from holdfast.llm.words import SPACE
 from holdfast.sources.scratch import small_frame
@@ -45,8 +45,9 @@ def learn_languages(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most ``sample_documents`` rows of each language.
 
-    They are chosen by a hash of ``doc_id``, and a language's reference is ``reference_bytes`` of
-    passages from all over them. Rows with a null language or without letters teach nothing.
+    They are chosen by a hash of ``doc_id``, or of the text where that is null. A language's
+    reference is ``reference_bytes`` of passages from all over them. Rows with a null language or
+    without letters teach nothing.
     """
     labelled = labelled.where(F.isnotnull("lang")).select("doc_id", "lang", "text")
     counts = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
@@ -57,7 +58,7 @@ def learn_languages(
     sizes = F.broadcast(small_frame(labelled.sparkSession, counts, "lang string, rows long"))
     by_draw = Window.partitionBy("lang").orderBy("draw", "text")
     references = (
-        labelled.withColumn("draw", uniform(seed, "doc_id"))
+        labelled.withColumn("draw", uniform(seed, "doc_id", stand_in("doc_id", "text")))
         .join(sizes, "lang")
         .where(F.col("draw") * F.col("rows") < 2 * sample_documents)
         .where(F.col("text").rlike(r"\p{L}"))
@@ -77,7 +78,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     empty. Of tied languages the first by code point wins. Null ids and repeated rows stay as they
     are, and other columns are ignored. There is no shuffle.
     """
-    guessed = documents.select("doc_id", _guess_column(documents, model).alias("guess"))
+    guessed = documents.select("doc_id", _guess_column(model).alias("guess"))
     return guessed.select("doc_id", "guess.lang_pred", "guess.score")
 
 
@@ -94,7 +95,7 @@ def keep_languages(
     """
     if not model:
         return documents.where(F.col("text").rlike(r"\p{L}"))
-    guess = _guess_column(documents, model)
+    guess = _guess_column(model)
     wanted = list(model if languages is None else languages)
     return documents.where(guess.lang_pred.isin(wanted) & (guess.score >= min_score))
 
@@ -128,7 +129,7 @@ def _reference(rows: pa.Table, size: int) -> pa.Table:
     return pa.table({"lang": rows["lang"][:1], "text": [b"".join(passages)[:size]]})
 
 
-def _guess_column(documents: DataFrame, model: LanguageModel) -> Column:
+def _guess_column(model: LanguageModel) -> Column:
     guess = partial(_guess, dict(sorted(model.items())))
     return text_column(guess, F.col("text"), "struct<lang_pred:string,score:double>")
 

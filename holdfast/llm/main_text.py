@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import text_column
-from holdfast.llm.corpus import uniform
+from holdfast.llm.corpus import stand_in, uniform
 from holdfast.llm.html_tokens import INLINE, LINK_TEXT, TEXT, Token, read_tokens
 
 Feature = tuple[str, str]
@@ -69,7 +69,8 @@ def best_run(scores: Iterable[float]) -> slice:
 def label_by_markup(pages: DataFrame, sample_pages: int = SAMPLE_PAGES, seed: int = 0) -> DataFrame:
     """Labelled pages for when there are none made by hand: those that mark their own article.
 
-    It looks at about ``sample_pages`` pages, chosen by a hash of ``page_id``.
+    It looks at about ``sample_pages`` pages, chosen by a hash of ``page_id``, or of the page where
+    that is null.
     """
 
     def label(htmls: pa.Array) -> pa.Array:
@@ -77,7 +78,8 @@ def label_by_markup(pages: DataFrame, sample_pages: int = SAMPLE_PAGES, seed: in
         texts = (_text_of(t for t in tokens if t.landmark == "article") for tokens in pages)
         return pa.array(texts, pa.string())
 
-    sample = pages.where(uniform(seed, "page_id") * pages.count() < sample_pages)
+    draw = uniform(seed, "page_id", stand_in("page_id", "html"))
+    sample = pages.where(draw * pages.count() < sample_pages)
     return sample.select("html", text_column(label, F.col("html"), "string").alias("text"))
 
 

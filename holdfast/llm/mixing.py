@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.llm.corpus import uniform
+from holdfast.llm.corpus import stand_in, uniform
 from holdfast.llm.words import word_count
 from holdfast.operators.joins import broadcast_if_small, null_safe_join
 from holdfast.sources.scratch import materialize, small_frame
@@ -45,8 +45,9 @@ def allot_copies(
 
     Returns ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``inclusion`` (the
     probability of one more copy) and ``copies`` for every row. Null is a source like any other.
-    Documents without words get no copy. Rows of equal id, null too, and size draw the same number,
-    so repeated rows are taken or left together. Other columns are ignored.
+    Documents without words get no copy. Rows of equal id and size draw the same number, so repeated
+    rows are taken or left together. Rows without an id draw by their text. Other columns are
+    ignored.
     """
     measured = materialize(documents.select(*_measures(priority)))
     plan = _plan(measured, weights, budget, max_copies, seed)
@@ -79,7 +80,8 @@ def _measures(priority: Column | None) -> list[Column]:
     size = word_count(F.col("text"))
     grade = F.length(F.bin(size)) if priority is None else priority
     clipped = F.least(F.greatest(grade, F.lit(1)), F.lit(100)).cast("int")
-    return [F.col("doc_id"), F.col("source"), size.alias("size"), clipped.alias("priority")]
+    identity = F.col("doc_id"), stand_in("doc_id", "text").alias("stand_in")
+    return [*identity, F.col("source"), size.alias("size"), clipped.alias("priority")]
 
 
 def _plan(
@@ -144,7 +146,7 @@ def _share_out(
 
 def _rank(seed: int) -> Column:
     """The ratio q of random odds to inclusion odds, as q / (1 + q), which has the same order."""
-    draw, inclusion = uniform(seed, "doc_id", "size"), F.col("inclusion")
+    draw, inclusion = uniform(seed, "doc_id", "size", "stand_in"), F.col("inclusion")
     against = draw * (1 - inclusion)
     return against / (against + (1 - draw) * inclusion)
 

@@ -32,7 +32,7 @@ ODD_TEXTS = [
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     "bin copies count digest document draw file fingerprint guess ids kept key priority rank row"
-    " rows score size start target weight words _metadata _cell"
+    " rows score size stand_in start target weight words _metadata _cell"
 ).split()
 
 

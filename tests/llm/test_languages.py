@@ -114,3 +114,8 @@ def test_held_out_documents_are_identified_without_their_labels(
     changed = read_table(spark, corpus, "documents").withColumn("lang", mislabelled)
     changed.repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
     assert sorted_rows(document_languages(spark, str(tmp_path))) == found
+
+
+def test_languages_are_learned_from_many_rows_without_an_id(spark):
+    rows = [(None, lang, prose(n, 9, own)) for n in range(2_000) for lang, own in SYLLABLES.items()]
+    assert list(learn_languages(table(spark, rows, LABELLED), 10, 2_000)) == ["aa", "bb"]

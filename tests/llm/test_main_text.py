@@ -111,3 +111,9 @@ def test_the_query_gives_each_sample_page_its_article(spark, corpus):
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert sorted_rows(page_texts(spark, corpus)) == sorted(expected)
+
+
+def test_pages_without_an_id_are_sampled_one_by_one(spark):
+    given = [(None, f"<article>story {n}</article>") for n in range(1_000)]
+    labelled = label_by_markup(table(spark, given, "page_id long, html string"), sample_pages=100)
+    assert 60 < labelled.count() < 140

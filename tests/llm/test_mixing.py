@@ -91,3 +91,9 @@ def test_a_corpus_without_words_gives_an_empty_mix(spark, given):
 def test_negative_weights_are_refused(spark):
     with pytest.raises(ValueError, match="below zero"):
         allot_copies(table(spark, [], COLUMNS), {"a": -1})
+
+
+def test_rows_without_an_id_are_drawn_one_by_one(spark):
+    given = table(spark, [(None, "web", f"page {n}") for n in range(200)], COLUMNS)
+    mixed = sorted_rows(mix_sources(given, {"web": 1}, budget=0.3), "text")
+    assert len(mixed) == len(set(mixed)) == 60
