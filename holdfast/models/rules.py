@@ -27,12 +27,12 @@ THRESHOLDS = {
     "balance": (0, 1, 25_000, 50_000, 75_000, 100_000, 150_000, 200_000),
 }
 
-# A rule must add at least this share of all customers, so at most 100 regions can appear in one.
+# A rule must add at least this share of all customers, so at most 100 regions can carry one alone.
 MIN_SHARE = 0.01
 # One customer in five is held out of the search, to show that the rules are not flukes.
 HOLDOUT_ONE_IN = 5
 
-# In log-likelihood: what each condition must earn, which keeps chance patterns out of the rules.
+# In log-likelihood: what each value in a rule must earn, which keeps chance patterns out.
 _CONDITION_COST = 4.0
 
 
@@ -41,19 +41,24 @@ class _Axis:
     """A dimension of the histogram.
 
     Each choice on it is a list of SQL ``conditions`` and a row of ``takes``, true for its bins.
+    Its entry in ``lengths`` is the number of values that those conditions name.
     """
 
     bin: Column
     conditions: list[list[str]]
     takes: np.ndarray
+    lengths: list[int]
 
 
-def learn_churn_rules(spark: SparkSession, source: Source, max_rules: int = 5) -> DataFrame:
+def learn_churn_rules(
+    spark: SparkSession, source: Source, max_rules: int = 5, max_regions: int = 12
+) -> DataFrame:
     """Up to ``max_rules`` rules, each an SQL condition on age, region, products and balance.
 
     ``customers``, ``churned``, ``churn_rate`` and ``lift`` describe all customers with a known
     outcome who meet the rule, and ``added_customers`` those who meet no earlier rule. The
-    ``holdout`` figures are for customers who played no part in choosing the rules.
+    ``holdout`` figures are for customers who played no part in choosing the rules. To stay
+    readable, a rule names at most ``max_regions`` regions.
     """
     held_out = F.pmod(F.xxhash64("customer_id"), F.lit(HOLDOUT_ONE_IN)) == 0
     # No rule tells the members of a cell apart, so their least values can stand for all of them.
@@ -72,7 +77,7 @@ def learn_churn_rules(spark: SparkSession, source: Source, max_rules: int = 5) -
         )
     )
     training = cells.where(~F.col("held_out"))
-    axes = [*map(_range_axis, THRESHOLDS), _region_axis(training)]
+    axes = [*map(_range_axis, THRESHOLDS), _region_axis(training, max_regions)]
     rules = list(islice(_best_rules(*_histograms(training, axes), axes), max_rules))
     return _describe(rules, cells)
 
@@ -120,23 +125,42 @@ def _range_axis(name: str) -> _Axis:
         terms = [f"{name} {sign} {edge}" for sign, edge in limits if edge is not None]
         conditions.append(terms)
         takes.append((bins > low) & (bins <= high) if terms else np.full(len(bins), True))
-    return _Axis(F.col(f"{name}_step"), conditions, np.array(takes))
+    return _Axis(F.col(f"{name}_step"), conditions, np.array(takes), list(map(len, conditions)))
 
 
-def _region_axis(cells: DataFrame) -> _Axis:
-    """Any region, or one of those large enough to carry a rule. The others share bin 0."""
-    large = (
-        cells.groupBy("geography_id")
-        .agg(F.sum("members").alias("customers"))
-        .where(F.col("customers") >= MIN_SHARE * cells.agg(F.sum("members")).scalar())
-        .dropna()
+def _region_axis(cells: DataFrame, max_regions: int) -> _Axis:
+    """Any region, one that is large enough to carry a rule, or the worst few of whatever size.
+
+    The worst are those whose leavers exceed the usual share by the most standard errors. Regions
+    that no choice names share bin 0.
+    """
+    members, leavers = F.sum("members"), F.sum("leavers")
+    regions = (
+        cells.where(F.isnotnull("geography_id"))
+        .groupBy("geography_id")
+        .agg(members.alias("size"), (leavers / members).alias("rate"))
+        .withColumn("excess", F.col("rate") - cells.agg(leavers / members).scalar())
+    )
+    large = regions.where(F.col("size") >= MIN_SHARE * cells.agg(members).scalar())
+    by_evidence = regions.orderBy(F.desc(F.col("excess") * F.sqrt("size")), "geography_id")
+    worst = [row.geography_id for row in by_evidence.take(max_regions) if row.excess > 0]
+    choices = sorted([row.geography_id] for row in large.collect())
+    choices += (sorted(worst[:count]) for count in range(2, len(worst) + 1))
+
+    named = sorted(set().union(*choices))
+    place = F.array_position(F.lit(named).cast("array<bigint>"), F.col("geography_id"))
+    takes = [[region in choice for region in (None, *named)] for choice in choices]
+    return _Axis(
+        F.zeroifnull(place),
+        [[], *([_in_regions(choice)] for choice in choices)],
+        np.array([[True] * (1 + len(named)), *takes]),
+        [0, *map(len, choices)],
     )
-    regions = sorted(row.geography_id for row in large.collect())
-    takes = np.eye(len(regions) + 1, dtype=bool)
-    takes[0] = True
-    place = F.array_position(F.lit(regions).cast("array<bigint>"), F.col("geography_id"))
-    conditions = [[], *([f"geography_id = {region}"] for region in regions)]
-    return _Axis(F.zeroifnull(place), conditions, takes)
+
+
+def _in_regions(regions: Sequence[int]) -> str:
+    listed = ", ".join(map(str, regions))
+    return f"geography_id = {listed}" if len(regions) == 1 else f"geography_id IN ({listed})"
 
 
 def _histograms(cells: DataFrame, axes: Sequence[_Axis]) -> tuple[np.ndarray, np.ndarray]:
@@ -151,7 +175,7 @@ def _histograms(cells: DataFrame, axes: Sequence[_Axis]) -> tuple[np.ndarray, np
 def _best_rules(members: np.ndarray, leavers: np.ndarray, axes: Sequence[_Axis]) -> Iterator[str]:
     """Yield rules, best first, for as long as one beats the bank's churn convincingly."""
     least_size, usual = MIN_SHARE * members.sum(), leavers.sum() / max(members.sum(), 1)
-    lengths = reduce(np.add.outer, ([len(terms) for terms in axis.conditions] for axis in axes))
+    lengths = reduce(np.add.outer, (axis.lengths for axis in axes))
     while 0 < usual < 1:
         size, left = _sum_per_rule(members, axes), _sum_per_rule(leavers, axes)
         eligible = (size >= least_size) & (left > usual * size)

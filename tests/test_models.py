@@ -254,6 +254,16 @@ class TestRules:
             (2, "age >= 50 AND geography_id = 2"),
         ]
 
+    def test_regions_too_small_for_a_rule_of_their_own_can_share_one(self, spark, bank):
+        numbers, regions, troubled = range(5_000), 200, (7, 80, 199)
+        has_left = [n % regions in troubled or n // regions == 0 for n in numbers]
+        folder = bank(
+            customerinfo=[customer(n, geography_id=n % regions) for n in numbers],
+            churn=[account(n, exited=int(has_left[n])) for n in numbers],
+        )
+        found = rows(learn_churn_rules(spark, folder), "rule", "customers", "churned")
+        assert found == [("geography_id IN (7, 80, 199)", 75, 75)]
+
     def test_rules_are_sql_that_selects_the_reported_customers(self, spark, medium_bank):
         customers = model_customers(Bank(spark, medium_bank)).where("exited IN (0, 1)")
         rules = learn_churn_rules(spark, medium_bank).collect()
