@@ -1,5 +1,7 @@
 """Lookalikes against a comparison with every stayer, and exits ahead against what happened."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +40,19 @@ def test_equal_stayers_are_chosen_by_id(spark, bank, stayers):
     assert found == [(0, n, n, 0) for n in numbers[1:6]]
 
 
+def test_a_crowd_of_equal_leavers_is_answered_in_full_by_many_tasks(spark, bank):
+    leavers, stayers = range(400), range(400, 403)
+    folder = bank(
+        customerinfo=[customer(n, age=35 + max(0, n - 399)) for n in [*leavers, *stayers]],
+        churn=[account(n, exited=int(n in leavers)) for n in [*leavers, *stayers]],
+    )
+    matches = find_leaver_lookalikes(spark, folder).withColumn("task", F.spark_partition_id())
+    found = sorted_rows(matches, "leaver_id", "match_rank", "stayer_id", "task")
+    expected = [(leaver, *match) for leaver in leavers for match in enumerate(stayers, start=1)]
+    assert [row[:3] for row in found] == expected
+    assert max(Counter(task for *_, task in found).values()) < len(found) / 3
+
+
 def test_risks_ahead_beat_counting_updates_without_seeing_past_the_cutoff(spark, sample_tables):
     # It takes the thousand leavers of this size to measure a lead of a hundredth.
     folder = f"{sample_tables}/sf0.1"
