@@ -15,6 +15,8 @@ from holdfast.plans.merges import merge_churn_updates, merge_customerinfo_update
 from holdfast.sources.increments import Increment, narrowed_to
 from holdfast.sources.scratch import small_frame
 from holdfast.sources.store import Store
+from holdfast.sources.tables import scan_table, table_path
+from holdfast.streaming.tables import stream_account_state
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, rows, sorted_rows
 from tests.support.tables import account, account_update, customer, customer_update, day
@@ -97,6 +99,35 @@ def test_a_lookup_reads_no_more_as_the_history_grows(spark, output, monkeypatch)
     assert scans[10][1] <= 2 * 8
 
 
+def test_a_stream_batch_with_an_old_redelivery_reads_only_its_own_days(
+    spark, bank, output, monkeypatch
+):
+    folder, rows_a_day, lookups = bank(), 25_000, []
+    usual = scan_table(spark, bank(churn_updates=[account_update(0, 0, day(0))]), "churn_updates")
+
+    def record(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+        lookups.append(narrowed_to(stored, wanted))
+        return lookups[-1]
+
+    def updates_after_delivery(first: int, last: int, step: int = 1) -> int:
+        ids = F.explode(F.sequence(F.lit(first), F.lit(last), F.lit(step)).cast("array<long>"))
+        sent_at = F.timestamp_add("DAY", F.floor(F.col("update_id") / rows_a_day), "sent_at")
+        delivery = usual.withColumn("update_id", ids).withColumn("sent_at", sent_at)
+        delivery.write.parquet(table_path(folder, "churn_updates"), mode="append")
+        return stream_account_state(spark, folder, output).first().update_count
+
+    monkeypatch.setattr("holdfast.streaming.batches.narrowed_to", record)
+    scanned, first = [], 0
+    for days in (3, 12):
+        newest = days * rows_a_day
+        updates_after_delivery(first, newest - 1)
+        assert updates_after_delivery(0, newest, step=newest) == newest + 1
+        lookups[-1].toArrow()
+        scanned.append(scan_metrics(lookups[-1])[0])
+        first = newest + 1
+    assert max(scanned) <= 2 * rows_a_day
+
+
 def test_a_late_update_neither_overwrites_a_newer_one_nor_undoes_a_delete(spark, bank, output):
     newer = [account_update(1, 1, day(5), tenure=9), account_update(2, 2, day(5), is_delete=True)]
     late = [account_update(3, 1, day(4), tenure=8), account_update(4, 2, day(4))]

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from holdfast.bank import JoinedTables
 from holdfast.concurrency import run_for_each
+from holdfast.models import anomalies
 from holdfast.operators.joins import broadcast_if_small, join_summary
-from holdfast.operators.pairing import per_customer
+from holdfast.operators.pairing import per_customer, repeated_ids, unambiguous
 from holdfast.operators.skew import BUSY_ROWS_SETTING, plan_grids
 from holdfast.operators.timelines import Timelines
 from holdfast.plans import (
     activity,
     balances,
     churn_rates,
+    cleaning,
     correlations,
     dashboards,
     factors,
@@ -27,9 +29,9 @@ from holdfast.plans import (
     study,
 )
 from holdfast.sources.schemas import SCHEMAS
-from holdfast.sources.scratch import small_frame
+from holdfast.sources.scratch import materialize, small_frame
 from holdfast.sources.tables import scan_table
-from tests.support.compare import rows
+from tests.support.compare import assert_matches_sql, rows
 from tests.support.tables import account, add_file, customer
 
 HOT_ROWS = 100_000
@@ -101,6 +103,51 @@ def test_reports_read_a_shared_join_instead_of_the_large_tables(spark, small_ban
     assert rows(unshared) == rows(activity.active_long_tenure_by_region(spark, tables, 2))
 
 
+def test_correlations_are_the_same_from_a_join_with_further_labels(spark, awkward_bank):
+    tables = {name: scan_table(spark, awkward_bank, name) for name in ("customerinfo", "churn")}
+    needs = correlations.SALARY_REPORT_NEEDS
+    joined = JoinedTables(tables, [segments.segmented(), *needs.values()])
+    for job in needs:
+        report = job(spark, joined)
+        assert not any(awkward_bank in file for file in report.inputFiles())
+        assert_matches_sql(report, job, awkward_bank)
+
+
+def test_whole_rows_are_compared_only_after_a_join_to_the_repeated_ids(spark, small_bank):
+    customers = scan_table(spark, small_bank, "customerinfo")
+    counting = plan_of(repeated_ids(customers))
+    assert "ReadSchema: struct<customer_id:bigint>" in counting and "Sort" not in counting
+    _, _, below_comparison = plan_of(unambiguous(customers), "simple").rpartition("SortAggregate")
+    assert re.findall(r"Join .*(Inner|Outer)", below_comparison) == ["Inner"]
+
+
+def test_cleaning_and_its_counts_read_each_raw_row_once(spark, small_bank):
+    tables = {name: scan_table(spark, small_bank, name) for name in cleaning.BANK_TABLES}
+    large, seen = ("customerinfo", "churn"), spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    watched = {name: tables[name].mapInArrow(tally, tables[name].schema) for name in large}
+    cleaning.clean_bank_tables(spark, tables | watched).collect()
+    assert seen.value == sum(tables[name].count() for name in large)
+
+
+def test_peer_norms_need_no_window_over_all_groups(spark, small_bank, monkeypatch):
+    plans = []
+
+    def record(table: DataFrame) -> DataFrame:
+        plans.append(plan_of(table))
+        return materialize(table)
+
+    monkeypatch.setattr(anomalies, "materialize", record)
+    anomalies.score_unusual_accounts(spark, small_bank)
+    first_keys = re.findall(r"windowspecdefinition\((\w+)", "".join(plans))
+    assert set(first_keys) == {anomalies.PEER_TRAITS[0]}
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, small_bank, configure, monkeypatch):
     configure(AS_IF_LARGE)
     assert "Broadcast" in plan_of(churn_rates.credit_score_by_exit_status(spark, small_bank))
