@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # Tasks work through Arrow batches in slices of this much text, so that their memory depends on the
 # longest document and on nothing else.
 SLICE_BYTES = 4 * 2**20
+# A function of single texts combines nothing across rows, so it can do with less at a time.
+_COLUMN_SLICE_BYTES = SLICE_BYTES // 3
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -78,19 +80,35 @@ def sliced_by_text(
 
 
 def text_column(
-    function: TextFunction, text: Column, returns: str, limit: int = SLICE_BYTES
+    function: TextFunction, text: Column, returns: str, limit: int = _COLUMN_SLICE_BYTES
 ) -> Column:
     """A column that ``function`` computes from slices of ``text``."""
     prefer_small_batches(SparkSession.active())
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in _releasing_memory(batches):
             for rows in text_slices(texts, limit):
                 yield function(texts[rows])
 
     return F.arrow_udf(compute, returns)(text.cast("string"))
 
 
+def _releasing_memory(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same batches. After each, the memory that its work freed goes back to the system.
+
+    Arrow's own allocator would keep it, and a worker lives on from one job to the next.
+    """
+    usual, system = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(system)
+    try:
+        for batch in batches:
+            yield batch
+            usual.release_unused()
+            system.release_unused()
+    finally:
+        pa.set_memory_pool(usual)
+
+
 def as_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of the texts and their offsets. Null counts as empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
