@@ -39,6 +39,8 @@ SPACE_MARK = "▁"
 
 _LATTICE_BYTES = 2**18
 _DECODED_IDS = 2**18
+# What a worker may keep of the words that it has encoded, which outlasts the task.
+_REMEMBERED_BYTES = 6 * 2**20
 # A text on which normalisation, another kind of model or the lack of byte fallback would show.
 _PROBE = "  Unquestionably  interchangeable ﬁords,\n\t① 1234 Straßenbäume \U0001f9ed "
 
@@ -102,7 +104,7 @@ class PieceCodec:
             first_surfaces.append(first)
         if not set("".join(ids)) <= ids.keys():
             raise ValueError("Each character of a piece must be a piece itself.")
-        self._lattice, self._memory = PieceLattice(ids, scores), WordMemory()
+        self._lattice, self._memory = PieceLattice(ids, scores), WordMemory(_REMEMBERED_BYTES)
         # Texts can be cut into words before any character whose first byte follows the byte before
         # it in no piece.
         self._may_cut = np.ones((256, 256), bool)
