@@ -31,8 +31,11 @@ _FURNITURE_WORDS = frozenset(
     " header masthead menu modal nav navbar navigation newsletter notice pagination popup promo"
     " related replies search share sidebar social sponsor sponsored subscribe widget".split()
 )
-# Words in a class name that describes the layout or the topic, such as "has-sidebar".
-_DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+# Words in a class name that describes the layout, a state or the topic, such as "has-sidebar".
+_DESCRIBING_WORDS = frozenset(
+    "category closed disabled enabled has no open tag with without".split()
+)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -43,6 +46,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Eight digits are already beyond Unicode, and Python refuses to read a number of thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Token(NamedTuple):
@@ -63,9 +68,22 @@ class _Context(NamedTuple):
     furniture: str = ""
 
 
-def read_tokens(html: str) -> Iterator[Token]:
-    """The tokens in page order, with character references decoded, in linear time."""
-    elements, position = _OpenElements(), 0
+def read_tokens(html: str) -> list[Token]:
+    """The tokens in page order, with character references decoded, in linear time.
+
+    If names such as "content-sidebar-wrap" hide all that a page marks as its article or main part,
+    they do not count for the elements around the first headline in an article.
+    """
+    elements = _OpenElements()
+    tokens = list(_scan(html, elements))
+    has_marked_text = any(token.landmark and token.text.strip() for token in tokens)
+    if elements.around_headline and not has_marked_text:
+        return list(_scan(html, _OpenElements(wrappers=elements.around_headline)))
+    return tokens
+
+
+def _scan(html: str, elements: "_OpenElements") -> Iterator[Token]:
+    position = 0
     for markup in _MARKUP.finditer(html):
         if markup.start() > position and not elements.context.furniture:
             yield elements.text_token(html[position : markup.start()])
@@ -84,15 +102,22 @@ def read_tokens(html: str) -> Iterator[Token]:
 
 
 class _OpenElements:
-    """The elements around the current place. Opening and closing return the tag's own context."""
+    """The elements around the current place. Opening and closing return the tag's own context.
 
-    def __init__(self) -> None:
+    Elements are numbered in page order. The names of the ``wrappers`` do not make them furniture.
+    """
+
+    def __init__(self, wrappers: frozenset[int] = frozenset()) -> None:
         self.context = _Context()
-        self._outer: list[_Context] = []
+        self.around_headline: frozenset[int] = frozenset()
+        self._wrappers, self._number = wrappers, 0
+        self._outer: list[tuple[int, _Context]] = []
         self._counts: Counter[str] = Counter()
 
     def text_token(self, source: str) -> Token:
         kind = LINK_TEXT if self._counts["a"] else TEXT
+        if "&#" in source:
+            source = _DECIMAL_REFERENCE.sub(r"&#\1", source)
         return Token(kind, self.context.landmark, unescape(source))
 
     def open(self, name: str, attributes: str) -> _Context:
@@ -102,26 +127,38 @@ class _OpenElements:
             self.close(name)
         outer = self.context
         if name not in _VOID and not (attributes.endswith("/") and name != "a"):
-            self._outer.append(outer)
+            self._number += 1
+            self._outer.append((self._number, outer))
+            self.context = _enter(outer, name, attributes, self._naming_attributes(name))
             self._counts[name] += 1
-            self.context = _enter(outer, name, attributes)
+            if name == "h1" and self._counts["article"] and not self.around_headline:
+                self.around_headline = frozenset(number for number, _ in self._outer)
         return outer
 
     def close(self, name: str) -> _Context:
         remaining = self._counts[name] - 1
         while 0 <= remaining < self._counts[name]:
             self._counts[self.context.element] -= 1
-            self.context = self._outer.pop()
+            _, self.context = self._outer.pop()
         return self.context
 
+    def _naming_attributes(self, name: str) -> tuple[str, ...]:
+        """The attributes whose words can mark the element that is being opened as furniture.
+
+        Classes within code only colour it, and a heading's id is made from its own words.
+        """
+        if self._number in self._wrappers or self._counts["pre"] or self._counts["code"]:
+            return ("role",)
+        return ("class", "role") if name in _HEADINGS else ("class", "id", "role")
+
 
-def _enter(outer: _Context, name: str, attributes: str) -> _Context:
+def _enter(outer: _Context, name: str, attributes: str, naming: tuple[str, ...]) -> _Context:
     if name == "main":
         return _Context(name, outer.landmark or name)
     if name == "article" and outer.furniture in ("form", "header", "nav"):
         # The page is wrapped in a form, or forgot an end tag.
         outer = _Context(landmark=outer.landmark)
-    marks = _furniture_marks(name, attributes) if name not in ("html", "body") else set()
+    marks = _furniture_marks(name, attributes, naming) if name not in ("html", "body") else set()
     if outer.landmark == "article":
         # An article's own header holds its title.
         marks.discard("header")
@@ -129,11 +166,11 @@ def _enter(outer: _Context, name: str, attributes: str) -> _Context:
     return _Context(name, landmark, outer.furniture or (name if marks else ""))
 
 
-def _furniture_marks(name: str, attributes: str) -> set[str]:
+def _furniture_marks(name: str, attributes: str, naming: tuple[str, ...]) -> set[str]:
     marks = {name} & _FURNITURE_TAGS
     for attribute, value in _ATTRIBUTE.findall(attributes.lower()):
         value = value.strip("\"'")
-        if attribute in ("class", "id", "role"):
+        if attribute in naming:
             for label in value.split():
                 words = re.findall("[a-z]+", label)
                 if _DESCRIBING_WORDS.isdisjoint(words):

@@ -49,7 +49,7 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
 
 def main_text(html: str, weights: Weights) -> str:
     """The main text of one page."""
-    tokens = list(read_tokens(html))
+    tokens = read_tokens(html)
     scores = (_score(token, zone, weights) for token, zone in zip(tokens, _zones(tokens)))
     return _text_of(tokens[best_run(scores)])
 
@@ -115,7 +115,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _examples(html: str, text: str) -> Iterator[tuple[Feature, int, bool]]:
     """Each token's features, its number of words or 1, and whether it lies within the text."""
-    tokens = list(read_tokens(html))
+    tokens = read_tokens(html)
     words = [token.text.split() for token in tokens]
     wanted = "".join(text.split())
     start, position = "".join(map("".join, words)).find(wanted), 0

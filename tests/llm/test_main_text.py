@@ -75,6 +75,39 @@ def test_markup_is_read_as_a_browser_would(weights, page, expected):
     assert main_text(page, weights) == expected
 
 
+def test_character_references_of_any_length_are_read(weights):
+    page = f"<article>a &#{'9' * 5_000}; &#{'0' * 5_000}66; &#x{'f' * 5_000}; &#0; c</article>"
+    assert main_text(page, weights) == "a \ufffd B \ufffd \ufffd c"
+
+
+@pytest.mark.parametrize("furniture", FURNITURE)
+@pytest.mark.parametrize(
+    "opening",
+    [
+        '<div class="content-sidebar-wrap"><article>',
+        '<div id="below-header"><article class="post share-tools">',
+        '<div class="menu-closed"><div class="comments-open">',
+    ],
+)
+def test_a_wrapper_named_after_furniture_does_not_hide_the_article(weights, opening, furniture):
+    page = f"{furniture}{opening}<h1>A short title</h1><p>{FIRST}</p>{furniture}<p>{SECOND}</p>"
+    assert main_text(page, weights) == f"A short title {FIRST} {SECOND}"
+
+
+def test_a_teaser_with_a_headline_stays_furniture(weights):
+    teaser = f"<article><h1>Elsewhere</h1>{NOISE}</article>"
+    assert main_text(f"<div class=sidebar>{teaser}</div><article>{FIRST}", weights) == FIRST
+    assert main_text(f"<div class=sidebar>{teaser}</div><main>{FIRST}", weights) == FIRST
+    assert main_text(f"<aside>{teaser}</aside>", weights) == ""
+
+
+def test_headings_and_code_are_not_furniture_for_what_they_say(weights):
+    heading = '<h2 id="related-work">Related work</h2><h2 class="ad-title">Buy</h2>'
+    code = '<pre><span class="comment"># note</span> x = 1</pre>'
+    page = f"<article><p>{FIRST}</p>{heading}{code}<p>{SECOND}</p></article>"
+    assert main_text(page, weights) == f"{FIRST} Related work # note x = 1 {SECOND}"
+
+
 @pytest.mark.parametrize("piece", ["<div>", "</b>", "<", '<a x="', "<!--", "<a =", "&"])
 def test_hostile_pages_take_linear_time(weights, piece):
     assert main_text("<p>kept text</p><nav>" + piece * 100_000, weights) == "kept text"
