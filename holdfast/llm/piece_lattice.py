@@ -10,6 +10,7 @@ edge wins its end if it can follow the piece that won its start, which gives the
 """
 
 from collections.abc import Iterator, Mapping
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from holdfast.llm.arrays import as_code_points, changes, offsets_of, ranges, sur
 _OTHER = 1
 _NEVER = np.iinfo(np.int32).max
 _REMEMBERED_PAIRS = 2_097_143
+_REMEMBERED_WINDOWS = 64
 
 
 class PieceLattice:
@@ -62,6 +64,32 @@ class PieceLattice:
         chosen = np.flatnonzero(on_path)
         return winners[chosen], points[chosen - 1], np.searchsorted(chosen, offsets)
 
+    def split_long(self, word: str, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``split`` for one word, with the edges of only ``window`` characters at a time.
+
+        Each window leaves the pieces of its last eighth to the next. If the two pieces at every
+        seam stay apart, the path is the model's own. Otherwise the window is doubled. A run of one
+        character or syllable has few different windows, each of which is split once.
+        """
+
+        @lru_cache(_REMEMBERED_WINDOWS)
+        def settle(text: str) -> tuple[np.ndarray, np.ndarray]:
+            pieces, points, _ = self.split(pa.array([text]))
+            reach = window - window // 8 if len(text) == window else window
+            count = np.searchsorted(offsets_of(self._lengths[pieces]), reach)
+            return pieces[:count], points[:count]
+
+        parts, done = [], 0
+        while done < len(word):
+            parts.append(settle(word[done : done + window]))
+            done += int(self._lengths[parts[-1][0]].sum())
+        pieces, points = map(np.concatenate, zip(*parts))
+        seams = offsets_of([len(own) for own, _ in parts])[1:-1]
+        seams = seams[pieces[seams] != self.no_piece]
+        if not self._pairs.stay_apart(pieces[seams - 1], pieces[seams]).all():
+            return self.split_long(word, 2 * window)
+        return pieces, points, np.array([0, len(pieces)])
+
     def _edges(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and the piece of every occurrence."""
         suffixes = suffix_array(symbols, self._longest)

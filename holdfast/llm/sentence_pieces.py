@@ -27,7 +27,6 @@ from holdfast.llm.arrays import (
     slices,
     surround,
     text_column,
-    text_slices,
     to_lists,
 )
 from holdfast.llm.corpus import share
@@ -38,6 +37,8 @@ from holdfast.llm.words import WordMemory
 SPACE_MARK = "▁"
 
 _LATTICE_BYTES = 2**18
+# A word of more bytes than this is split by itself, in windows of as many characters.
+_WINDOW = 2**12
 _DECODED_IDS = 2**18
 # What a worker may keep of the words that it has encoded, which outlasts the task.
 _REMEMBERED_BYTES = 6 * 2**20
@@ -86,8 +87,8 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
 class PieceCodec:
     """Encodes and decodes Arrow arrays. Its size depends on the vocabulary alone."""
 
-    def __init__(self, model: SentencePieceProcessor):
-        self._unknown = model.unk_id()
+    def __init__(self, model: SentencePieceProcessor, window: int = _WINDOW):
+        self._unknown, self._window = model.unk_id(), window
         self._byte_ids = np.full(256, self._unknown, np.int32)
         ids, scores, surfaces, first_surfaces = {}, {}, [], []
         for number in range(model.get_piece_size()):
@@ -129,7 +130,14 @@ class PieceCodec:
         return pa.chunked_array(texts, pa.string()).combine_chunks()
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        splits = (self._lattice.split(words[rows]) for rows in text_slices(words, _LATTICE_BYTES))
+        sizes = pc.binary_length(words).to_numpy()
+        is_long = sizes > self._window
+        splits = (
+            self._lattice.split_long(words[rows.start].as_py(), self._window)
+            if is_long[rows.start]
+            else self._lattice.split(words[rows])
+            for rows in slices(np.where(is_long, _LATTICE_BYTES + 1, sizes), _LATTICE_BYTES)
+        )
         return pa.concat_arrays([self._fall_back_on_bytes(*split) for split in splits])
 
     def _fall_back_on_bytes(

@@ -1,6 +1,7 @@
 """SentencePiece encoding and decoding, against the library's own."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from holdfast.llm.corpus import tokenizer_file
 from holdfast.llm.piece_lattice import suffix_array
 from holdfast.llm.queries import PIECE_MODEL, sentence_piece_ids
-from holdfast.llm.sentence_pieces import decode_pieces, encode_pieces, load_codec
+from holdfast.llm.sentence_pieces import PieceCodec, decode_pieces, encode_pieces, load_codec
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support.compare import sorted_rows
 
@@ -47,6 +48,27 @@ def test_pieces_run_together_and_runs_of_one_character_split_as_in_the_library(m
     assert load_codec(model_path).encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+@pytest.mark.parametrize("window", [4, 24, 100])
+def test_words_split_in_windows_get_the_ids_of_the_library(library, window):
+    chance = random.Random(window)
+    alphabets = ["acgt", ["the", "rain", "on", "stone", "international"], "-= ", "оеант", "的一是𠀀"]
+    texts = ["".join(chance.choices(parts, k=60)) for parts in alphabets]
+    texts += [mark * count for mark in (" ", "a", "ab") for count in (window, 3 * window + 1)]
+    assert PieceCodec(library, window).encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
+def test_a_very_long_run_needs_little_memory(model_path, library):
+    codec, text = load_codec(model_path), "x" + "-" * 1_000_000
+    tracemalloc.start()
+    try:
+        ids = codec.encode(pa.array([text]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert ids.to_pylist() == [library.encode(text)]
+    assert peak < 40 * len(text)
+
+
 def test_any_ids_decode_as_in_the_library(model_path, library):
     chance = random.Random(0)
     lists = [chance.choices([*range(400), 1, 2, 28705] * 2, k=n % 9) for n in range(3_000)]
