@@ -1,5 +1,6 @@
 """Surname clean-up and strict readers for numbers and comma-separated lines."""
 
+import re
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -26,6 +27,14 @@ def fold_ascii_case(text: ColumnOrName) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
+def ends_in(text: ColumnOrName, suffix: str) -> Column:
+    """Whether the text ends in the suffix, in any case of any script.
+
+    Only its last characters are looked at, whereas ``lower`` would convert all of a long text.
+    """
+    return F.right(text, F.lit(len(suffix))).rlike(rf"(?iu)\A{re.escape(suffix)}\z")
+
+
 def parse_number(text: ColumnOrName, shape: str, data_type: DataType | str) -> Column:
     """Convert text that wholly matches the regular expression ``shape`` and fits the type.
 

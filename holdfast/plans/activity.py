@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from holdfast.bank import Bank
 from holdfast.functions.bands import age_bracket
+from holdfast.functions.text import ends_in
 from holdfast.operators.pairing import Subtotals, pair_rows, per_customer, with_subtotals
 from holdfast.sources.tables import Source
 
@@ -39,8 +40,7 @@ def customers_by_surname_suffix(
     """
     bank = Bank(spark, source)
     return (
-        pair_rows(bank.customers, bank.accounts)
-        .where(F.lower("surname").endswith(suffix.lower()))
+        pair_rows(bank.customers.where(ends_in("surname", suffix)), bank.accounts)
         .join(bank.lookup("activecustomer"), F.col("is_active_member") == F.col("active_id"))
         .select("customer_id", F.col("surname").alias("last_name"), "active_category")
     )
