@@ -1,12 +1,13 @@
 """The few file operations that the DataFrame API lacks, on any file system that Spark reads."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -23,6 +24,25 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
+def names_beginning(spark: SparkSession, folder: str, stem: str) -> list[str]:
+    """The names in a folder that begin with some letters and digits. No other reaches Python."""
+    file_system, path = _resolve(spark, folder)
+    if not file_system.exists(path):
+        return []
+    wanted = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(f"{stem}*")
+    return [status.getPath().getName() for status in file_system.listStatus(path, wanted)]
+
+
+def listing_digest(spark: SparkSession, locations: Sequence[str]) -> str:
+    """Hexadecimal digits that change if a file under the locations comes, goes or is rewritten.
+
+    They follow from the files' paths, sizes and times. No content is read.
+    """
+    files = spark.read.load(list(locations), "binaryFile", recursiveFileLookup=True)
+    (digest,) = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{(digest or 0) % 2**64:016x}"
+
+
 def file_size(spark: SparkSession, uri: str) -> int:
     """The bytes in a file that ``DataFrame.inputFiles`` names."""
     file_system, path = _resolve(spark, unquote(uri))

@@ -13,13 +13,13 @@ import logging
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.concurrency import run_for_each
-from holdfast.sources.files import create_empty_file, exists, list_folder
+from holdfast.sources.files import create_empty_file, exists, list_folder, names_beginning
 from holdfast.sources.scratch import fresh_folder
 from holdfast.sources.tables import table_path, write_snapshot
 
@@ -31,11 +31,15 @@ _VERSION_NAME = re.compile(r"(?P<number>\d+)-[0-9a-f]+")
 
 @dataclass(frozen=True)
 class Version:
-    """One run's tables. Its ``path`` can be given to any job as the source."""
+    """One run's tables. Its ``path`` can be given to any job as the source.
+
+    ``attempts`` are the folders of stopped runs that set out to write it from the same inputs.
+    """
 
     spark: SparkSession
     number: int
     path: str
+    attempts: Sequence[str] = field(default=(), compare=False)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table and return it as read back."""
@@ -53,6 +57,13 @@ class Version:
         """Whether this version has the table."""
         return exists(self.spark, table_path(self.path, name))
 
+    def salvage(self, name: str) -> DataFrame | None:
+        """The table as a stopped attempt wrote it, if one got to its end."""
+        for path in (table_path(attempt, name) for attempt in self.attempts):
+            if exists(self.spark, f"{path}/_SUCCESS"):
+                return self.spark.read.parquet(path)
+        return None
+
 
 class Store:
     """The published versions under one location; by default a new one in the shared folder."""
@@ -90,15 +101,23 @@ class Store:
             raise FileNotFoundError(f"No {name} table is published under {self.location}.")
         return self.spark.read.parquet(*(table_path(version.path, name) for version in versions))
 
-    @contextmanager
-    def publish(self, number: int | None = None) -> Iterator[Version]:
-        """Yield a new version to write into, and publish it if the block ends without an error."""
+    def publish(self, inputs: str = "") -> AbstractContextManager[Version]:
+        """Give a new version to write into, and publish it if the block ends without an error.
+
+        Runs with the same ``inputs``, a hexadecimal digest, may salvage each other's tables.
+        """
         previous = self.latest()
-        if number is None:
-            number = previous.number + 1 if previous else 1
-        name = f"{number:08}-{uuid.uuid4().hex[:8]}"
-        yield Version(self.spark, number, f"{self.location}/{name}")
-        if self.latest() != previous:
+        return self.publish_as(previous.number + 1 if previous else 1, inputs)
+
+    @contextmanager
+    def publish_as(self, number: int, inputs: str = "") -> Iterator[Version]:
+        """``publish`` for a writer that knows the next number, and so needs no list of versions."""
+        markers, stem = f"{self.location}/{_MARKERS}", f"{number:08}-"
+        stopped = names_beginning(self.spark, self.location, stem + inputs) if inputs else []
+        attempts = [f"{self.location}/{attempt}" for attempt in stopped]
+        name = stem + inputs + uuid.uuid4().hex[:8]
+        yield Version(self.spark, number, f"{self.location}/{name}", attempts)
+        if names_beginning(self.spark, markers, stem):
             raise RuntimeError(f"Another run published to {self.location} in the meantime.")
-        create_empty_file(self.spark, f"{self.location}/{_MARKERS}/{name}")
+        create_empty_file(self.spark, f"{markers}/{name}")
         logger.info("Published %s/%s", self.location, name)

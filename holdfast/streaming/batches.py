@@ -67,16 +67,17 @@ def consume(
     ``mode`` is the stream's output mode. The ``settings`` hold for this stream only.
     """
     checkpoint = f"{store.location}/_checkpoint"
-    if store.latest() and not exists(store.spark, checkpoint):
+    published = store.versions()
+    if published and not exists(store.spark, checkpoint):
         raise RuntimeError(f"{store.location} has tables but no checkpoint to resume them from.")
 
     def publish_once(rows: DataFrame, batch_id: int) -> None:
-        earlier = store.versions()
         number = batch_id + 1
-        if earlier and earlier[-1].number >= number:
+        if published and published[-1].number >= number:
             return
-        with store.publish(number) as version:
-            apply_batch(MicroBatch(store, earlier, version, rows))
+        with store.publish_as(number) as version:
+            apply_batch(MicroBatch(store, tuple(published), version, rows))
+        published.append(version)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(publish_once).outputMode(mode).trigger(**trigger)
@@ -86,6 +87,6 @@ def consume(
         query.awaitTermination()
     finally:
         query.stop()
-    if not store.latest():
+    if not published:
         # No file has arrived yet. Publish empty tables, so that readers find them.
         publish_once(store.spark.createDataFrame([], stream.schema), batch_id=-1)

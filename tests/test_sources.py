@@ -7,11 +7,13 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from holdfast.sources.files import listing_digest
 from holdfast.sources.schemas import SchemaMismatchError
 from holdfast.sources.scratch import materialize, scratch_space, shared_folder
 from holdfast.sources.store import Store
 from holdfast.sources.tables import scan_table, with_column_names, write_snapshot
 from tests.support.compare import sorted_rows
+from tests.support.tables import add_file
 
 
 def test_a_schema_mismatch_names_every_problem(spark, empty_bank):
@@ -97,3 +99,20 @@ def test_a_run_that_was_overtaken_does_not_publish(spark, output):
         with store.publish() as faster:
             faster.write("numbers", spark.range(1))
     assert store.versions() == [faster]
+
+
+def test_only_a_stopped_run_on_unchanged_files_is_salvaged(spark, bank, output, crashing):
+    folder, store = bank(), Store(spark, output)
+    before = listing_digest(spark, [folder])
+    with crashing(), store.publish(before) as version:
+        version.write("report", spark.range(3))
+    with crashing(), store.publish(listing_digest(spark, [folder])) as restarted:
+        pass
+    assert restarted.salvage("report").count() == 3
+    assert restarted.salvage("another_report") is None
+
+    add_file(folder, "churn", [])
+    with store.publish(listing_digest(spark, [folder])) as on_new_files:
+        assert on_new_files.salvage("report") is None
+    with store.publish(before) as later_version:
+        assert later_version.salvage("report") is None

@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import Mock
 
 import pytest
 
@@ -9,7 +10,8 @@ from holdfast.sources.files import create_empty_file
 from holdfast.sources.schemas import SchemaMismatchError
 from holdfast.sources.store import Store
 from holdfast.streaming import alerts, monitors, tables
-from holdfast.streaming.feeds import Pace
+from holdfast.streaming.batches import consume
+from holdfast.streaming.feeds import Pace, read_feed
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, rows, sorted_rows
 from tests.support.tables import account_update, add_file, day
@@ -137,3 +139,15 @@ def test_tables_without_their_checkpoint_are_not_continued(spark, empty_bank, ou
         version.write("accounts", spark.range(1))
     with pytest.raises(RuntimeError, match="no checkpoint"):
         tables.stream_account_state(spark, empty_bank, output)
+
+
+def test_a_stream_lists_its_versions_once_however_many_batches_it_takes(spark, bank, output):
+    folder = bank()
+    for number in range(3):
+        add_file(folder, "churn_updates", [account_update(number, number, day(number))])
+    store, histories = Store(spark, output), []
+    store.versions = Mock(wraps=store.versions)
+    feed = read_feed(spark, folder, "churn_updates", ONE_FILE_AT_A_TIME)
+    consume(feed, store, lambda batch: histories.append(list(batch.earlier)), ONE_FILE_AT_A_TIME)
+    assert store.versions.call_count == 1
+    assert histories == [store.versions()[:count] for count in range(4)]
