@@ -20,10 +20,11 @@ from holdfast.plans import (
     segments,
     signups,
 )
-from holdfast.plans.cleaning import write_all_cleaned, write_renamed_accounts
+from holdfast.plans.cleaning import BANK_TABLES, write_all_cleaned, write_renamed_accounts
+from holdfast.sources.files import listing_digest
 from holdfast.sources.scratch import small_frame
 from holdfast.sources.store import Store, Version
-from holdfast.sources.tables import Source
+from holdfast.sources.tables import Source, table_path
 
 # This audit shows surnames as they were delivered, so it reads the raw tables.
 RAW_AUDITS = (audits.audit_nulls_customerinfo,)
@@ -63,8 +64,14 @@ def run_churn_study(spark: SparkSession, source: Source, output: str | None = No
     The account table with its card column renamed comes last. Everything is published as one
     version, so readers never see reports from different runs side by side. Returns the number of
     rows in each audit and report.
+
+    After a stop, a run from the same unchanged folder to the same output copies the audits and
+    reports that were finished and computes only the others.
     """
-    with Store(spark, output).publish() as version:
+    inputs = ""
+    if output and not isinstance(source, Mapping):
+        inputs = listing_digest(spark, [table_path(source, name) for name in BANK_TABLES])
+    with Store(spark, output).publish(inputs) as version:
         cleaned = write_all_cleaned(Bank(spark, source), version)
         outputs = run_together(
             spark,
@@ -93,7 +100,8 @@ def write_reports(cleaned: Mapping[str, DataFrame], version: Version) -> Mapping
     }
 
     def write_from_one_join() -> Mapping[str, DataFrame]:
-        joined = JoinedTables(cleaned, list(needs.values()))
+        unmet = [need for job, need in needs.items() if version.salvage(job.__name__) is None]
+        joined = JoinedTables(cleaned, unmet) if unmet else cleaned
         writes = (partial(_write, job, joined, version) for job in needs)
         return ChainMap(*run_together(spark, *writes))
 
@@ -106,7 +114,9 @@ def write_reports(cleaned: Mapping[str, DataFrame], version: Version) -> Mapping
 
 
 def _write(job: Callable[..., DataFrame], tables: Source, version: Version) -> dict[str, DataFrame]:
-    return {job.__name__: version.write(job.__name__, job(version.spark, tables))}
+    finished = version.salvage(job.__name__)
+    rows = job(version.spark, tables) if finished is None else finished
+    return {job.__name__: version.write(job.__name__, rows)}
 
 
 def _row_counts(spark: SparkSession, outputs: Mapping[str, DataFrame]) -> DataFrame:

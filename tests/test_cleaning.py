@@ -2,13 +2,15 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
+from holdfast.bank import JoinedTables
 from holdfast.catalog import find_jobs
 from holdfast.operators.cleaning import DataQualityError
 from holdfast.operators.schema import rename_column, retype_column
-from holdfast.plans import audits, cleaning
+from holdfast.plans import audits, balances, cleaning
 from holdfast.plans.study import run_churn_study
 from holdfast.sources.schemas import SchemaMismatchError
 from holdfast.sources.scratch import small_frame
@@ -113,13 +115,21 @@ def test_retyping_keeps_the_column_in_its_place(spark):
     assert rows(retype_column(table, "joined", "date")) == [(date(2019, 3, 5), 1)]
 
 
-def test_a_restarted_study_publishes_each_output_once(spark, awkward_bank, output, crashing):
+def test_a_restarted_study_computes_only_what_is_missing_and_publishes_each_output_once(
+    spark, awkward_bank, output, crashing, monkeypatch
+):
     store = Store(spark, output)
     with crashing():
         run_churn_study(spark, awkward_bank, output)
     assert store.latest() is None
+    # Without its mark of success, a report looks as if the stop had come while it was written.
+    (mark,) = Path(output).glob("*/balance_by_region.parquet/_SUCCESS")
+    mark.unlink()
+    join = Mock(wraps=JoinedTables)
+    monkeypatch.setattr("holdfast.plans.study.JoinedTables", join)
 
     contents = dict(rows(run_churn_study(spark, awkward_bank, output)))
+    assert [call.args[1] for call in join.call_args_list] == [[balances.BALANCES]]
     (version,) = store.versions()
     assert len(contents) == 30
     assert contents.pop("audit_exited_active") == contents.pop("audit_surname_marks") == 0
