@@ -24,6 +24,9 @@ logger = logging.getLogger(__name__)
 BUSY_ROWS_SETTING = "spark.holdfast.busyKeyRows"
 _DEFAULT_BUSY_ROWS = 50_000
 _SAMPLED_ROWS_OF_BUSY = 500
+# Steps that sort or hash all the rows of a task give it about this many at most.
+TASK_ROWS_SETTING = "spark.holdfast.taskRows"
+_DEFAULT_TASK_ROWS = 500_000
 # The cells of a busy key are this much smaller than an average partition, so that they even out
 # when they are hashed to partitions.
 _CELLS_PER_PARTITION = 8
@@ -40,13 +43,13 @@ class Grid(NamedTuple):
     right_parts: int
 
 
-def busy_keys(rows: DataFrame, key: str) -> set:
+def busy_keys(rows: DataFrame, key: str, tasks: int = 1) -> set:
     """The values of a column that would each fill half of an average shuffle partition.
 
     So there are at most twice as many as partitions. This samples the rows, which should therefore
     be cheap to scan.
     """
-    return {grid.key for grid in plan_grids(rows, None, key)}
+    return {grid.key for grid in plan_grids(rows, None, key, tasks)}
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -54,15 +57,37 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def plan_grids(left: DataFrame, right: DataFrame | None, key: str) -> list[Grid]:
+def tasks_for(*tables: DataFrame) -> int:
+    """How many tasks keep each one's share of the rows small. The tables should be cheap to count.
+
+    If one task is not enough, the number is rounded up so that it keeps all cores at work.
+    """
+    spark = tables[0].sparkSession
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
+    rows, cores = sum(table.count() for table in tables), spark.sparkContext.defaultParallelism
+    return 1 if rows <= task_rows else cores * math.ceil(rows / (task_rows * cores))
+
+
+def dealt_out(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Shuffle rows by their keys to that many tasks, or as Spark sees fit if one would do.
+
+    Adaptive execution leaves a stated number alone. Otherwise it merges partitions by compressed
+    bytes, which gives a task millions of narrow rows.
+    """
+    return rows.repartition(tasks, *keys) if tasks > 1 else rows.repartition(*keys)
+
+
+def plan_grids(left: DataFrame, right: DataFrame | None, key: str, tasks: int = 1) -> list[Grid]:
     """A grid for each key whose pairs would fill half of an average shuffle partition.
 
     Its cells are in proportion to the key's pairs, and its shape follows the two sides' rows, which
-    copies the fewest. Without ``right``, each key is taken to have one row there.
+    copies the fewest. Without ``right``, each key is taken to have one row there. The partitions
+    are those of the session, or ``tasks`` if that is more.
     """
     spark = left.sparkSession
     busy_rows = int(spark.conf.get(BUSY_ROWS_SETTING, str(_DEFAULT_BUSY_ROWS)))
-    share, partitions = min(1.0, _SAMPLED_ROWS_OF_BUSY / busy_rows), shuffle_partitions(spark)
+    share = min(1.0, _SAMPLED_ROWS_OF_BUSY / busy_rows)
+    partitions = max(shuffle_partitions(spark), tasks)
     sample = left.select(key, F.lit(True).alias("is_left")).sample(share, seed=0)
     if right is not None:
         sample = sample.union(right.select(key, F.lit(False)).sample(share, seed=1))

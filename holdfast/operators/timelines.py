@@ -4,6 +4,8 @@ A plain window sends a whole customer to one task, and a pooled account can hold
 So the few busy customers are set apart and range-partitioned into slices of consecutive events.
 Each slice runs as a window partition of its own, and learns what lies beyond its ends from one
 summary row per slice. Everybody else takes a plain window and a single shuffle.
+
+The number of tasks follows the number of events, so a longer feed needs no more memory in a task.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.operators.changefeed import UPDATE_ORDER
-from holdfast.operators.skew import busy_keys, shuffle_partitions
+from holdfast.operators.skew import busy_keys, dealt_out, shuffle_partitions, tasks_for
 from holdfast.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -79,6 +81,7 @@ class Timelines:
     order: tuple[str, ...]
     ordinary: DataFrame
     busy: DataFrame | None
+    tasks: int
 
     @classmethod
     def of(
@@ -95,14 +98,16 @@ class Timelines:
         """
         group = ("customer_id", *within)
         events = events.where(F.isnotnull("customer_id"))
-        busy_ids = sorted(busy_keys(events, "customer_id"))
+        tasks = tasks_for(events)
+        busy_ids = sorted(busy_keys(events, "customer_id", tasks))
         is_busy = F.col("customer_id").isin(busy_ids)
-        ordinary = prepare(events.where(~is_busy).repartition("customer_id"))
+        ordinary = prepare(dealt_out(events.where(~is_busy), tasks, "customer_id"))
         if not busy_ids:
-            return cls(group, tuple(order), ordinary, None)
-        slices = shuffle_partitions(events.sparkSession)
+            return cls(group, tuple(order), ordinary, None, tasks)
+        slices = max(shuffle_partitions(events.sparkSession), tasks)
         busy = prepare(events.where(is_busy)).repartitionByRange(slices, *group, *order)
-        return cls(group, tuple(order), ordinary, busy.withColumn(_SLICE, F.spark_partition_id()))
+        busy = busy.withColumn(_SLICE, F.spark_partition_id())
+        return cls(group, tuple(order), ordinary, busy, tasks)
 
     def look(self, **views: Nearest | Largest) -> Self:
         """Add one column per keyword, with what each event sees among its customer's others."""
@@ -136,4 +141,5 @@ class Timelines:
             name: view.combine(view.over(keys, self.order), F.col(name))
             for name, view in views.items()
         }
-        return sliced.join(summaries.withColumns(beyond), keys).withColumns(seen)
+        by_slice = dealt_out(sliced, self.tasks, *keys)
+        return by_slice.join(summaries.withColumns(beyond), keys).withColumns(seen)
