@@ -66,3 +66,7 @@ def test_the_slices_of_a_busy_customer_are_not_merged_again(spark):
     in_order = seen.where("previous = update_id - 1")
     assert in_order.count() == 3_999
     assert largest_share(in_order) < 0.2
+
+
+def test_regions_are_looked_up_among_few_events_in_each_task(timeline_of):
+    assert largest_share(timeline_of(journeys.updates_by_region_as_of)) < 0.1
