@@ -70,3 +70,7 @@ def test_the_slices_of_a_busy_customer_are_not_merged_again(spark):
 
 def test_regions_are_looked_up_among_few_events_in_each_task(timeline_of):
     assert largest_share(timeline_of(journeys.updates_by_region_as_of)) < 0.1
+
+
+def test_product_changes_are_found_among_few_events_in_each_task(timeline_of):
+    assert largest_share(timeline_of(journeys.exits_after_product_change)) < 0.1
