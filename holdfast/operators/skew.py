@@ -32,7 +32,7 @@ _DEFAULT_TASK_ROWS = 500_000
 _CELLS_PER_PARTITION = 8
 
 _ALSO, _PLACE, _CELL, _MATCHED = "_also", "_place", "_cell", "_matched"
-_LEFT_PARTS, _RIGHT_PARTS = "_left_parts", "_right_parts"
+_LEFT_PARTS, _RIGHT_PARTS, _COPIED = "_left_parts", "_right_parts", "_copied"
 
 
 class Grid(NamedTuple):
@@ -130,32 +130,40 @@ def salted_join(
     *,
     and_on: Sequence[str] = (),
     both_sides: bool = False,
+    tasks: int = 1,
 ) -> DataFrame:
-    """An inner, left or anti join in which no task gets all rows of a busy key of ``left``.
+    """An inner, left, full or anti join in which no task gets all rows of a busy key of ``left``.
 
     Those rows are dealt out over many cells, and their partners are copied to each. With
     ``both_sides``, which is for inner and left joins, ``right`` may have busy keys too, and so may
     the pairs of the two. An inner join may also require equal values, nulls included, in the
-    columns ``and_on``. The result does not depend on which keys are found busy.
+    columns ``and_on``. The rows go to at least ``tasks`` tasks. The result does not depend on which
+    keys are found busy.
     """
     right, on = right.where(F.isnotnull(key)), [key]
-    grids = plan_grids(left, right if both_sides else None, key)
+    grids = plan_grids(left, right if both_sides else None, key, tasks)
     if and_on:
         # Structs are equal if their fields are equal or both null.
         left, right = (side.withColumn(_ALSO, F.struct(*and_on)) for side in (left, right))
         right, on = right.drop(*and_on), [key, _ALSO]
     if not grids:
+        if tasks > 1:
+            left, right = (dealt_out(side, tasks, *on) for side in (left, right))
         return left.join(right, on, how).drop(_ALSO)
 
     # A stated number of partitions keeps adaptive execution from merging the cells again.
-    count, on = shuffle_partitions(left.sparkSession), [*on, _CELL]
+    count, on = max(shuffle_partitions(left.sparkSession), tasks), [*on, _CELL]
     left = _in_cells(left, key, grids, _LEFT_PARTS, _RIGHT_PARTS).repartition(count, *on)
-    right = _in_cells(right, key, grids, _RIGHT_PARTS, _LEFT_PARTS).drop(_LEFT_PARTS, _RIGHT_PARTS)
+    right = _in_cells(right, key, grids, _RIGHT_PARTS, _LEFT_PARTS)
+    right = right.withColumn(_COPIED, F.col(_LEFT_PARTS) > 1).drop(_LEFT_PARTS, _RIGHT_PARTS)
     joined = left.join(right.withColumn(_MATCHED, F.lit(True)).repartition(count, *on), on, how)
     if both_sides:
         # A copied left row has partners in some of its cells, and is not unmatched in the others.
         joined = joined.where(F.col(_MATCHED) | (F.col(_RIGHT_PARTS) == 1))
-    return joined.drop(_ALSO, _CELL, _MATCHED, _LEFT_PARTS, _RIGHT_PARTS)
+    if how == "full":
+        # A right row is copied only if its key was seen on the left, so it has a partner somewhere.
+        joined = joined.where(F.isnotnull(_LEFT_PARTS) | ~F.col(_COPIED))
+    return joined.drop(_ALSO, _CELL, _MATCHED, _COPIED, _LEFT_PARTS, _RIGHT_PARTS)
 
 
 def _grid(key: Any, in_left: float, in_right: float, cells: float) -> Grid:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from holdfast.bank import Bank
 from holdfast.operators.changefeed import UPDATE_ORDER, apply_updates, latest_updates
 from holdfast.operators.pairing import per_customer
-from holdfast.operators.skew import salted_join
+from holdfast.operators.skew import salted_join, tasks_for
 from holdfast.sources.increments import Increment, Merge, read_keyed, since_compaction
 from holdfast.sources.schemas import ACCOUNT_VALUES, CUSTOMER_VALUES
 from holdfast.sources.scratch import materialize
@@ -147,18 +147,21 @@ def _net_changes(patches: DataFrame) -> DataFrame:
 
 def _apply_patches(customers: DataFrame, patches: DataFrame) -> DataFrame:
     """Apply one patch per customer. Applying it to the result again changes nothing."""
-    changes, was_deleted = _net_changes(patches), F.col("was_deleted")
+    return _apply_changes(customers, _net_changes(patches))
+
+
+def _apply_changes(customers: DataFrame, changes: DataFrame) -> DataFrame:
+    """One full join amends known customers and adds new ones. Deleted ones start afresh."""
+    was_deleted = F.col("was_deleted")
     amended = (
-        salted_join(customers, changes, "customer_id", "left")
+        salted_join(customers, changes, "customer_id", "full", tasks=tasks_for(customers, changes))
         .where(~was_deleted.eqNullSafe(True))
         .withColumns({name: F.coalesce(f"new_{name}", name) for name in CUSTOMER_VALUES})
     )
-    newcomers = changes.where(~was_deleted).join(per_customer(customers), "customer_id", "anti")
-    returners = changes.where(was_deleted & F.col("is_alive"))
-    inserted = newcomers.unionByName(returners).withColumnsRenamed(
+    returners = changes.where(was_deleted & F.col("is_alive")).withColumnsRenamed(
         {f"new_{name}": name for name in CUSTOMER_VALUES}
     )
-    return amended.select(customers.columns).union(inserted.select(customers.columns))
+    return amended.select(customers.columns).union(returners.select(customers.columns))
 
 
 ACCOUNTS = MergedTable("accounts", "winning_updates", _winning_updates, _apply_winners)

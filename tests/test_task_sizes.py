@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.timelines import Nearest, Timelines
-from holdfast.plans import journeys
+from holdfast.plans import journeys, merges
 from holdfast.session import configured
 from tests.support.compare import rows
 from tests.support.tables import account, account_update, customer, customer_update, day
@@ -74,3 +74,23 @@ def test_regions_are_looked_up_among_few_events_in_each_task(timeline_of):
 
 def test_product_changes_are_found_among_few_events_in_each_task(timeline_of):
     assert largest_share(timeline_of(journeys.exits_after_product_change)) < 0.1
+
+
+def test_a_merge_amends_few_customers_in_each_task(spark, crowded_bank, output):
+    merged = merges.merge_customerinfo_updates(spark, crowded_bank, output)
+    assert dict(rows(merged.groupBy("age").count())) == {35: CUSTOMERS // 2, 40: CUSTOMERS}
+    assert max(rows(merged.groupBy(F.input_file_name()).count(), "count")) < (150,)
+
+
+def test_a_busy_customer_gains_no_rows_from_the_copies_of_their_update(spark, bank):
+    folder = bank(
+        customerinfo=[customer(1)] * 50 + [customer(None)] * 50 + [customer(2)] * 50,
+        customerinfo_updates=[
+            customer_update(1, 1, day(1), age=41),
+            customer_update(2, 2, day(1), is_delete=True),
+            customer_update(3, 2, day(2), age=42),
+            customer_update(4, 3, day(1), age=43),
+        ],
+    )
+    counts = merges.merge_customerinfo_updates(spark, folder).groupBy("customer_id", "age").count()
+    assert set(rows(counts)) == {(1, 41, 50), (None, 35, 50), (2, 42, 1), (3, 43, 1)}
