@@ -94,3 +94,7 @@ def test_a_busy_customer_gains_no_rows_from_the_copies_of_their_update(spark, ba
     )
     counts = merges.merge_customerinfo_updates(spark, folder).groupBy("customer_id", "age").count()
     assert set(rows(counts)) == {(1, 41, 50), (None, 35, 50), (2, 42, 1), (3, 43, 1)}
+
+
+def test_returns_are_found_among_few_events_in_each_task(timeline_of):
+    assert largest_share(timeline_of(journeys.winback_by_exit_month)) < 0.1
