@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.timelines import Nearest, Timelines
-from holdfast.plans import journeys, merges
+from holdfast.plans import journeys, merges, movements
 from holdfast.session import configured
 from tests.support.compare import rows
 from tests.support.tables import account, account_update, customer, customer_update, day
@@ -98,3 +98,7 @@ def test_a_busy_customer_gains_no_rows_from_the_copies_of_their_update(spark, ba
 
 def test_returns_are_found_among_few_events_in_each_task(timeline_of):
     assert largest_share(timeline_of(journeys.winback_by_exit_month)) < 0.1
+
+
+def test_deposits_are_followed_through_few_events_in_each_task(timeline_of):
+    assert largest_share(timeline_of(movements.average_deposits_by_month)) < 0.1
