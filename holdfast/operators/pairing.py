@@ -7,14 +7,14 @@ before the shuffle. Each row of the other side then meets those subtotals, and t
 joined rows is the sum over all pairs. If an id could have many subtotals, both sides are reduced.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import ColumnOrName, as_column
-from holdfast.operators.skew import salted_join
+from holdfast.operators.skew import busy_keys, dealt_out, salted_join, tasks_for
 from holdfast.sources.scratch import materialize
 
 
@@ -47,9 +47,11 @@ class SharedJoin:
             for number, need in enumerate(needs)
             for name, measure in {**need.measures, "matches": "count(*)"}.items()
         }
-        labels = (label for need in needs for label in need.labels)
-        subtotals = per_customer(accounts, *labels, **aggregates)
-        self._rows = materialize(with_subtotals(customers, subtotals, "left"))
+        labels = [label for need in needs for label in need.labels]
+        joined = _with_wide_subtotals(
+            customers, accounts, lambda rows: per_customer(rows, *labels, **aggregates)
+        )
+        self._rows = materialize(joined, compression="zstd")
 
     def read(self, need: Subtotals, how: str) -> DataFrame | None:
         """The inner or left join to some subtotals; None if they are not among the stored ones."""
@@ -60,6 +62,29 @@ class SharedJoin:
         return rows.withColumnsRenamed({f"{name}_{number}": name for name in need.measures})
 
 
+def _with_wide_subtotals(
+    customers: DataFrame, accounts: DataFrame, subtotals_of: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """A left ``with_subtotals`` for subtotals that are many times as wide as an account.
+
+    Most ids have one account, so reducing them first would only widen the shuffle. They are reduced
+    in the task that joins them, and only the busy ids before the shuffle.
+    """
+    key, tasks = "customer_id", tasks_for(customers, accounts)
+    ids = customers.select(key).union(accounts.select(key)).where(F.isnotnull(key))
+    busy_ids = sorted(busy_keys(ids, key, tasks))
+    is_busy = F.col(key).isin(busy_ids)
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        return dealt_out(rows.where(F.isnotnull(key) & ~is_busy), tasks, key)
+
+    joined = ordinary(customers).join(subtotals_of(ordinary(accounts)), key, "left")
+    if busy_ids:
+        busy = subtotals_of(accounts.where(is_busy))
+        joined = joined.unionByName(with_subtotals(customers.where(is_busy), busy, "left"))
+    return joined.unionByName(customers.where(F.isnull(key)), allowMissingColumns=True)
+
+
 def per_customer(rows: DataFrame, /, *labels: ColumnOrName, **measures: Column) -> DataFrame:
     """One row per non-null ``customer_id`` and combination of labels, with the named aggregates."""
     known = rows.where(F.isnotnull("customer_id"))
@@ -129,9 +154,15 @@ def consolidated(rows: DataFrame) -> DataFrame:
 
 
 def _singles_and_repeats(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of the ids that have one and of those that have more, with their ``row_count``."""
+    """The rows of the ids that have one and of those that have more, with their ``row_count``.
+
+    The counts of the few busy ids are sent to their rows, which therefore stay where they are.
+    """
     rows = rows.where(F.isnotnull("customer_id"))
-    counted = salted_join(rows, materialize(repeated_ids(rows)), "customer_id", "left")
+    repeated = materialize(repeated_ids(rows))
+    is_busy = F.col("customer_id").isin(sorted(busy_keys(rows, "customer_id")))
+    busy = rows.where(is_busy).join(F.broadcast(repeated.where(is_busy)), "customer_id", "left")
+    counted = rows.where(~is_busy).join(repeated, "customer_id", "left").union(busy)
     singles = counted.where(F.isnull("row_count")).fillna({"row_count": 1})
     return singles, counted.where(F.isnotnull("row_count"))
 

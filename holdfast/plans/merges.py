@@ -91,7 +91,8 @@ def merge_customerinfo_updates(
 
 def with_customer_updates(customers: DataFrame, updates: DataFrame) -> DataFrame:
     """Cleaned customers after cleaned updates, by the rules of ``merge_customerinfo_updates``."""
-    return _apply_patches(customers, materialize(_combine_patches(_as_patches(updates))))
+    changes = _net_changes(_combine_patches(_as_patches(updates)))
+    return _apply_changes(customers, materialize(changes))
 
 
 def _winning_updates(updates: DataFrame) -> DataFrame:

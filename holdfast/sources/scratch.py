@@ -51,13 +51,13 @@ def fresh_folder(spark: SparkSession) -> str:
     return f"{parent}/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once, into a Parquet table in the shared folder, and read them back.
 
     This cuts the lineage like a checkpoint. Unlike a checkpoint it lets later passes read only the
     columns they need, and tells the planner the true size before it chooses a broadcast.
     """
-    return write_snapshot(rows, fresh_folder(rows.sparkSession))
+    return write_snapshot(rows, fresh_folder(rows.sparkSession), compression)
 
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:

@@ -36,9 +36,9 @@ def with_column_names(spark: SparkSession, source: Source, **tables: Mapping[str
     return {**source, **{name: _renamed(source[name], names) for name, names in tables.items()}}
 
 
-def write_snapshot(rows: DataFrame, path: str) -> DataFrame:
+def write_snapshot(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write the rows to a path that must not exist yet, and return them as read back."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
