@@ -9,6 +9,7 @@ where rows are sent, never which of them count.
 import logging
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from typing import Any, NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators.joins import null_safe_join
+from holdfast.session import configured
 from holdfast.sources.scratch import small_frame
 
 logger = logging.getLogger(__name__)
@@ -77,6 +79,18 @@ def dealt_out(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks > 1 else rows.repartition(*keys)
 
 
+def shuffling_to(spark: SparkSession, tasks: int) -> AbstractContextManager:
+    """A block in which the session shuffles to that many tasks, or as it sees fit if one would do.
+
+    Unlike ``dealt_out``, this lets an aggregate shrink the rows of a key before they are shuffled.
+    """
+    settings = {
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return configured(spark, settings if tasks > 1 else {})
+
+
 def plan_grids(left: DataFrame, right: DataFrame | None, key: str, tasks: int = 1) -> list[Grid]:
     """A grid for each key whose pairs would fill half of an average shuffle partition.
 

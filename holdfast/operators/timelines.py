@@ -16,7 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.operators.changefeed import UPDATE_ORDER
-from holdfast.operators.skew import busy_keys, dealt_out, shuffle_partitions, tasks_for
+from holdfast.operators.skew import (
+    busy_keys,
+    dealt_out,
+    shuffle_partitions,
+    shuffling_to,
+    tasks_for,
+)
 from holdfast.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -82,6 +88,7 @@ class Timelines:
     ordinary: DataFrame
     busy: DataFrame | None
     tasks: int
+    busy_tasks: int = 1
 
     @classmethod
     def of(
@@ -105,9 +112,11 @@ class Timelines:
         if not busy_ids:
             return cls(group, tuple(order), ordinary, None, tasks)
         slices = max(shuffle_partitions(events.sparkSession), tasks)
-        busy = prepare(events.where(is_busy)).repartitionByRange(slices, *group, *order)
+        busy = events.where(is_busy)
+        busy_tasks = tasks_for(busy) if tasks > 1 else 1
+        busy = prepare(busy).repartitionByRange(slices, *group, *order)
         busy = busy.withColumn(_SLICE, F.spark_partition_id())
-        return cls(group, tuple(order), ordinary, busy, tasks)
+        return cls(group, tuple(order), ordinary, busy, tasks, busy_tasks)
 
     def look(self, **views: Nearest | Largest) -> Self:
         """Add one column per keyword, with what each event sees among its customer's others."""
@@ -128,7 +137,8 @@ class Timelines:
 
     def _look_across_slices(self, views: dict[str, Nearest | Largest]) -> DataFrame:
         # Range bounds are sampled, so the slices are written down before they are read twice.
-        sliced = materialize(self.busy)
+        with shuffling_to(self.busy.sparkSession, self.busy_tasks):
+            sliced = materialize(self.busy)
         keys = [*self.group, _SLICE]
         summaries = sliced.groupBy(*keys).agg(
             *(view.summary(self.order).alias(name) for name, view in views.items())

@@ -1,5 +1,6 @@
 """Tasks get a bounded number of rows, whatever the session's shuffle partitions."""
 
+import re
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -102,3 +103,53 @@ def test_returns_are_found_among_few_events_in_each_task(timeline_of):
 
 def test_deposits_are_followed_through_few_events_in_each_task(timeline_of):
     assert largest_share(timeline_of(movements.average_deposits_by_month)) < 0.1
+
+
+@pytest.fixture
+def pooled_run(spark, bank, monkeypatch) -> Callable[..., tuple[DataFrame, int]]:
+    """A job's result for one pooled account, and the most of its events that one task prepared.
+
+    Once a minute the account is reported in turn with one product, with two, and as exited.
+    """
+    states = [{}, {"num_of_products": 2}, {"num_of_products": 2, "exited": 1}]
+    updates = [account_update(n, 7, day(0, minutes=n), **states[n % 3]) for n in range(2_400)]
+    folder = bank(
+        customerinfo=[customer(7)],
+        churn=[account(7)],
+        churn_updates=updates + updates[:100],
+        customerinfo_updates=[customer_update(1, 7, day(1), geography_id=2)],
+    )
+    seen, arrange, events = [], Timelines.of, Timelines.events
+
+    def noting_tasks(*args, prepare: Callable[[DataFrame], DataFrame]) -> Timelines:
+        task = F.spark_partition_id()
+        return arrange(*args, prepare=lambda table: prepare(table).withColumn("task", task))
+
+    def record(timelines: Timelines) -> DataFrame:
+        seen.append(events(timelines))
+        return seen[-1]
+
+    def run(job: Callable[..., DataFrame]) -> tuple[DataFrame, int]:
+        result = job(spark, folder)
+        return result, max(rows(seen.pop().groupBy("task").count(), "count"))[0]
+
+    monkeypatch.setattr(Timelines, "of", noting_tasks)
+    monkeypatch.setattr(Timelines, "events", record)
+    return run
+
+
+def test_a_pooled_account_gets_its_regions_in_small_tasks(pooled_run):
+    located, most_events = pooled_run(journeys.updates_by_region_as_of)
+    counts = located.groupBy("geography_id", "region_source").count()
+    assert set(rows(counts)) == {(1, "base", 1_440), (2, "update", 960)}
+    assert most_events < 150
+
+
+def test_sizing_a_busy_customers_tasks_leaves_the_session_as_it_was(spark):
+    events = spark.range(400).selectExpr(
+        "7L AS customer_id", "timestamp_seconds(id) AS changed_at", "id AS update_id"
+    )
+    settings = spark.conf.getAll
+    timelines = Timelines.of(events).look(previous=Nearest("update_id", "before"))
+    assert timelines.busy_tasks > 1
+    assert spark.conf.getAll == settings
