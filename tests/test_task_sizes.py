@@ -153,3 +153,10 @@ def test_sizing_a_busy_customers_tasks_leaves_the_session_as_it_was(spark):
     timelines = Timelines.of(events).look(previous=Nearest("update_id", "before"))
     assert timelines.busy_tasks > 1
     assert spark.conf.getAll == settings
+
+
+def test_the_product_changes_of_a_pooled_account_are_found_in_small_tasks(pooled_run):
+    outcomes, most_events = pooled_run(journeys.exits_after_product_change)
+    changes = rows(outcomes, "from_products", "to_products", "recent_changes")
+    assert set(changes) == {(1, 2, 800), (2, 1, 799)}
+    assert most_events < 150
