@@ -160,3 +160,9 @@ def test_the_product_changes_of_a_pooled_account_are_found_in_small_tasks(pooled
     changes = rows(outcomes, "from_products", "to_products", "recent_changes")
     assert set(changes) == {(1, 2, 800), (2, 1, 799)}
     assert most_events < 150
+
+
+def test_the_returns_of_a_pooled_account_are_found_in_small_tasks(pooled_run):
+    months, most_events = pooled_run(journeys.winback_by_exit_month)
+    assert rows(months, "exits", "returned") == [(800, 799)]
+    assert most_events < 150
