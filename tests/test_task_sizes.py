@@ -166,3 +166,10 @@ def test_the_returns_of_a_pooled_account_are_found_in_small_tasks(pooled_run):
     months, most_events = pooled_run(journeys.winback_by_exit_month)
     assert rows(months, "exits", "returned") == [(800, 799)]
     assert most_events < 150
+
+
+def test_the_deposits_of_a_pooled_account_are_followed_in_small_tasks(pooled_run):
+    months, most_events = pooled_run(movements.average_deposits_by_month)
+    average = pytest.approx(1_000 * 1_600 / (31 * 1_440))
+    assert rows(months, "closing_deposits", "average_deposits") == [(0.0, average)]
+    assert most_events < 150
